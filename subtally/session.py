@@ -1,6 +1,7 @@
 """Spark session settings, the shared scratch folder and side-by-side actions."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on these settings; they only make the jobs quicker and quieter.
@@ -39,6 +39,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within its threshold for a broadcast."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -63,12 +69,21 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
 
 
 def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 4
 ) -> list[Result]:
-    """Run an action per item, several at a time, so that small jobs do not idle the cluster."""
-    pool = ThreadPoolExecutor(at_once)
-    try:
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    """Run independent actions several at a time, so that small jobs do not idle the cluster.
+
+    Once an action has failed, no further one is started.
+    """
+    failed = threading.Event()
+
+    def attempt(action: Callable[[], Result]) -> Result | None:
+        try:
+            return None if failed.is_set() else action()
+        except BaseException:
+            failed.set()
+            raise
+
+    with ThreadPoolExecutor(at_once) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(attempt), one) for one in actions]
         return [future.result() for future in started]
-    finally:
-        pool.shutdown(cancel_futures=True)

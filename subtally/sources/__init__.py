@@ -2,6 +2,18 @@
 
 from subtally.sources.database import DatabaseSource
 from subtally.sources.files import FileSource
-from subtally.sources.warehouse import Snapshot, Transaction, Warehouse
+from subtally.sources.parts import Parts
+from subtally.sources.warehouse import NotCommitted, Snapshot, Transaction, Warehouse
 
-__all__ = ["DatabaseSource", "FileSource", "Snapshot", "Transaction", "Warehouse"]
+Source = FileSource | DatabaseSource
+
+__all__ = [
+    "DatabaseSource",
+    "FileSource",
+    "NotCommitted",
+    "Parts",
+    "Snapshot",
+    "Source",
+    "Transaction",
+    "Warehouse",
+]

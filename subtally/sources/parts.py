@@ -1,8 +1,10 @@
-"""Ways to split a stored table into parts, so that a batch only touches a few of them.
+"""Ways to partition a stored table, so that a batch reads and rewrites only what it touches.
 
 Both give a bounded number of parts: one per calendar month, or at most ``ID_PARTS``.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,23 @@ ID_RANGE_BITS = 24
 ID_PARTS = 1024
 
 
-def by_month(column: str) -> Column:
-    """The part for the month of a date or timestamp."""
-    return month_number(column)
+class Parts(NamedTuple):
+    """Some parts of a table: the expression that numbers a row's part, and the numbers meant."""
+
+    split_by: Column
+    numbers: frozenset[int]
+
+
+def months_of(rows: DataFrame, column: str) -> Parts:
+    """The months of a date or timestamp column that ``rows`` fall in."""
+    return _touched(rows, month_number(column))
 
 
-def by_id_range(column: str) -> Column:
-    """The part for a range of consecutive ids."""
-    return F.pmod(F.shiftright(column, ID_RANGE_BITS), F.lit(ID_PARTS))
+def id_ranges_of(rows: DataFrame, column: str) -> Parts:
+    """The ranges of consecutive ids that ``rows`` fall in."""
+    return _touched(rows, F.pmod(F.shiftright(column, ID_RANGE_BITS), F.lit(ID_PARTS)))
 
 
-def parts_touched(rows: DataFrame, part: Column) -> set[int]:
-    """The numbers of the parts that ``rows`` belong to."""
-    return {number for (number,) in rows.select(part).distinct().collect()}
+def _touched(rows: DataFrame, split_by: Column) -> Parts:
+    found = rows.select(split_by).distinct().collect()
+    return Parts(split_by, frozenset(number for (number,) in found))

@@ -1,224 +1,206 @@
-"""Parquet tables that change together or not at all.
+"""A folder of Parquet tables that are published together or not at all.
 
-Every write goes to a new folder, ``<root>/<table>/<random name>``. A commit is one small file,
-``<root>/_commits/<version>.json``, that lists the folders of every table. Readers only follow
-commit files, so they see neither half of a change nor the leftovers of a job that died. No table
-data is ever overwritten or removed.
+Spark writes every table to a new folder, ``<root>/<table>/<random name>``. A commit is one small
+manifest, ``<root>/_commits/<version>.json``, that names the folders of each table. Readers only
+follow manifests, so they see neither half of a change nor the leftovers of a job that died. No
+table data is ever overwritten or removed.
 
-A large table that changes a little at a time can be split into numbered parts, by month or by
-range of ids, so that a change reads and rewrites only the parts it touches.
+One job writes to a warehouse at a time; any number may read.
 """
 
 import json
 import logging
-import threading
 import uuid
-from collections.abc import Container, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from subtally.session import side_by_side
+from subtally.session import scratch_folder, side_by_side
+from subtally.sources.parts import Parts
 from subtally.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
 PART_COLUMN = "_part"
-ONLY_PART = "0"
+WHOLE = "whole"
 
-# Appends leave a folder each. A part of a split table with more than this is rewritten as one.
-MAX_FOLDERS_PER_PART = 32
+# Each task writes a file for every part that it has rows of. Beyond this many parts, the rows are
+# first gathered by part.
+MAX_PARTS_PER_TASK = 4
 
-# A local file system renames onto an existing name, so threads of one process take turns.
-_COMMIT_TURN = threading.Lock()
+# Appends leave a folder each. A part with more than this many is rewritten as one.
+MAX_FOLDERS_PER_PART = 32
 
 
 class NotCommitted(LookupError):
-    """A table or tag was asked for that no commit holds."""
+    """A table was asked for that no commit holds."""
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another job changed a table that this transaction read or wrote."""
+    """Another job committed to the warehouse while this one was writing."""
 
 
 class Snapshot:
-    """The tables as one commit left them. Later commits do not change what it reads."""
+    """The tables as one commit left them. Later commits do not change what it reads.
+
+    ``notes`` are small JSON values that jobs commit along with their tables, and ``rows_written``
+    has the rows that this commit wrote to each table.
+    """
 
-    def __init__(self, warehouse: "Warehouse", version: int, commit: Mapping[str, Any]):
+    def __init__(self, warehouse: "Warehouse", version: int, manifest: Mapping[str, Any]):
         self.warehouse = warehouse
         self.version = version
-        self.tables: dict[str, dict] = dict(commit.get("tables", {}))
-        self.notes: dict[str, Any] = dict(commit.get("notes", {}))
-        self.tags: dict[str, int] = dict(commit.get("tags", {}))
-        self.rows_written: dict[str, int] = dict(commit.get("rows_written", {}))
+        self.tables: dict[str, dict] = dict(manifest.get("tables", {}))
+        self.notes: dict[str, Any] = dict(manifest.get("notes", {}))
+        self.rows_written: dict[str, int] = dict(manifest.get("rows_written", {}))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def table(self, name: str, parts: Container[int] | None = None) -> DataFrame:
-        """Read a table, or only some parts of a split one."""
-        if name not in self:
-            raise NotCommitted(f"{name} was never committed to {self.warehouse.root}")
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        return self._read(schema, self.folders(name, parts))
+    def table(self, name: str, parts: Parts | None = None) -> DataFrame:
+        """Read a table, or only some parts of a partitioned one."""
+        folders = self.folders(name, parts)
+        return self._read(StructType.fromJson(self.tables[name]["schema"]), folders)
+
+    def table_or_empty(self, name: str, like: DataFrame, parts: Parts | None = None) -> DataFrame:
+        """Read a table; before its first commit, that is no rows with the columns of ``like``."""
+        return self.table(name, parts) if name in self else like.limit(0)
 
-    def folders(self, name: str, parts: Container[int] | None = None) -> list[str]:
+    def folders(self, name: str, parts: Parts | None = None) -> list[str]:
         """The folders that hold a table, relative to the warehouse's root."""
+        if name not in self:
+            raise NotCommitted(f"{name} was never committed to {self.warehouse.root}")
         return [
             folder
-            for part, folders in self.tables[name]["parts"].items()
-            if parts is None or int(part) in parts
+            for part, folders in self._layout(name, parts).items()
+            if parts is None or int(part) in parts.numbers
             for folder in folders
         ]
 
-    def create_views(self, names: Iterable[str] | None = None) -> None:
-        """Make tables readable by name in the session's SQL."""
-        for name in self.tables if names is None else names:
-            self.table(name).createOrReplaceTempView(name)
+    def _layout(self, name: str, parts: Parts | None) -> dict[str, list[str]]:
+        layout = dict(self.tables[name]["parts"]) if name in self else {}
+        if parts is not None and WHOLE in layout:
+            raise ValueError(f"{name} in {self.warehouse.root} is stored whole, not in parts")
+        return layout
 
-    def _read(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
         urls = map(self.warehouse.storage.url, folders)
-        return self.warehouse.spark.read.schema(schema).parquet(*urls)
+        rows = self.warehouse.spark.read.schema(schema).parquet(*urls)
+        # The optimizer removes joins and unions with a relation that it knows to be empty.
+        return rows if folders else rows.limit(0)
 
 
 class Transaction(Snapshot):
-    """A snapshot with changes on top, which only it can read until they are committed."""
+    """The next version of a warehouse, which only its writer can read until it is committed."""
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.warehouse, base.version, {"tables": base.tables, "notes": base.notes})
+        manifest = {"tables": base.tables, "notes": base.notes}
+        super().__init__(base.warehouse, base.version + 1, manifest)
         self.base = base
-        self._tables_read: set[str] = set()
-        self._new_tags: set[str] = set()
-
-    def table(self, name: str, parts: Container[int] | None = None) -> DataFrame:
-        self._tables_read.add(name)
-        return super().table(name, parts)
-
-    def create_missing(self, schemas: Mapping[str, StructType]) -> None:
-        """Create, without rows, those of the tables that do not exist yet."""
-        for name, schema in schemas.items():
-            self.tables.setdefault(name, {"schema": schema.jsonValue(), "parts": {}})
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": self._write(name, rows)}
+        self._record(name, rows, self._write(name, rows))
         return self.table(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
-        spark, at_once = self.warehouse.spark, self.warehouse.parallel_writes
-        side_by_side(spark, lambda name: self.replace(name, tables[name]), tables, at_once)
-
-    def replace_parts(
-        self, name: str, rows: DataFrame, split_by: Column, parts: Container[int]
-    ) -> None:
-        """Make ``rows`` the content of some parts of a split table; the others keep their files."""
-        stored = self.tables[name]
-        kept = {part: files for part, files in stored["parts"].items() if int(part) not in parts}
-        written = self._write(name, self._aligned(name, rows), split_by)
-        if written.keys() & kept.keys():
-            raise ValueError(f"some rows for {name} lie outside the parts that they replace")
-        self.tables[name] = {**stored, "parts": {**kept, **written}}
-
-    def append(self, name: str, rows: DataFrame, split_by: Column | None = None) -> DataFrame:
-        """Add rows to a table, and return the added rows as stored. Missing columns are null."""
+        writes = [lambda name=name: self.replace(name, tables[name]) for name in tables]
+        self.side_by_side(*writes)
+
+    def replace_parts(self, name: str, rows: DataFrame, parts: Parts) -> None:
+        """Make ``rows`` the content of some parts of a table; the other parts keep their files."""
+        layout = self._layout(name, parts)
+        kept = {part: folders for part, folders in layout.items() if int(part) not in parts.numbers}
         rows = self._aligned(name, rows)
-        written = self._write(name, rows, split_by)
-        parts = dict(self.tables[name]["parts"])
-        for part, folders in written.items():
-            parts[part] = parts.get(part, []) + folders
-        self.tables[name] = {**self.tables[name], "parts": parts}
+        self._record(name, rows, kept | self._write(name, rows, parts))
 
-        crowded = {int(part) for part in written if len(parts[part]) > MAX_FOLDERS_PER_PART}
-        if crowded and split_by is not None:
-            self.replace_parts(name, self.table(name, crowded), split_by, crowded)
-        return self._read(rows.schema, (folder for (folder,) in written.values()))
+    def upsert(self, name: str, rows: DataFrame, key: str, parts: Parts) -> None:
+        """Put ``rows``, which lie in ``parts``, in place of any stored rows with their keys."""
+        others = self.table_or_empty(name, rows, parts).join(rows, key, "left_anti")
+        self.replace_parts(name, others.unionByName(rows), parts)
 
-    def expose(self, name: str, stored_as: str, without: Iterable[str]) -> None:
-        """Make ``name`` a table of the files of ``stored_as``, less some columns."""
-        schema = self.table(stored_as).drop(*without).schema
-        self.tables[name] = {**self.tables[stored_as], "schema": schema.jsonValue()}
+    def append(self, name: str, rows: DataFrame, parts: Parts | None = None) -> DataFrame:
+        """Add rows to a table, creating it if need be, and return the added rows as stored."""
+        layout, rows = self._layout(name, parts), self._aligned(name, rows)
+        written = self._write(name, rows, parts)
+        for part, folders in written.items():
+            layout[part] = layout.get(part, []) + folders
+        self._record(name, rows, layout)
+
+        crowded = [part for part in written if len(layout[part]) > MAX_FOLDERS_PER_PART]
+        if crowded and parts is not None:
+            parts = Parts(parts.split_by, frozenset(map(int, crowded)))
+            self.replace_parts(name, self.table(name, parts), parts)
+        return self._read(rows.schema, [folder for (folder,) in written.values()])
 
-    def tag(self, name: str) -> None:
-        """Let ``Warehouse.tagged(name)`` find this commit until another one takes the tag."""
-        self._new_tags.add(name)
+    def side_by_side(self, *writes) -> None:
+        """Run functions that each write to other tables, several at a time."""
+        side_by_side(self.warehouse.spark, writes, self.warehouse.parallel_writes)
 
     def commit(self) -> None:
-        """Publish the changes on top of any commits of other jobs that do not collide with them."""
-        tables = _changed(self.base.tables, self.tables)
-        notes = _changed(self.base.notes, self.notes)
-        while tables or notes or self._new_tags:
-            latest = self.warehouse.snapshot()
-            theirs = _changed(self.base.tables, latest.tables).keys()
-            if collisions := theirs & (tables.keys() | self._tables_read):
-                raise ConcurrentCommit(f"another job changed {', '.join(sorted(collisions))}")
-            version = latest.version + 1
-            commit = {
-                "tables": {**latest.tables, **tables},
-                "notes": {**latest.notes, **notes},
-                "tags": {**latest.tags, **dict.fromkeys(self._new_tags, version)},
-                "rows_written": self.rows_written,
-            }
-            with _COMMIT_TURN:
-                if self.warehouse.storage.create_text(_commit_file(version), json.dumps(commit)):
-                    self.version = version
-                    return
+        """Publish the changes, if there are any."""
+        if (self.tables, self.notes) == (self.base.tables, self.base.notes):
+            return
+        manifest = {"tables": self.tables, "notes": self.notes, "rows_written": self.rows_written}
+        if not self.warehouse.storage.create_text(_manifest(self.version), json.dumps(manifest)):
+            raise ConcurrentCommit(f"another job made version {self.version} of the warehouse")
+
+    def _record(self, name: str, rows: DataFrame, layout: dict[str, list[str]]) -> None:
+        self.tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "parts": layout}
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        stored = self.table(name, parts=())
-        if unknown := set(rows.columns) - set(stored.columns):
+        """``rows`` with the columns of the stored table; those that they lack are null."""
+        if name not in self:
+            return rows
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        if unknown := set(rows.columns) - set(schema.names):
             raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
-        return rows.to(stored.schema)
+        return rows.to(schema)
 
     def _write(
-        self, name: str, rows: DataFrame, split_by: Column | None = None
+        self, name: str, rows: DataFrame, parts: Parts | None = None
     ) -> dict[str, list[str]]:
-        """Write rows to a new folder, counting them on the way, and list the folder of each part."""
-        storage, folder = self.warehouse.storage, f"{name}/{uuid.uuid4().hex}"
-        if split_by is not None:
-            # Rebalancing gathers a part's rows into few files and cuts up a part that is too large.
-            rows = rows.withColumn(PART_COLUMN, split_by).hint("rebalance", PART_COLUMN)
-        counted = Observation()
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
-        writer.parquet(storage.url(folder), partitionBy=None if split_by is None else PART_COLUMN)
-
-        count = counted.get["rows"]
+        """Write rows to a new folder, and list the folder of each part."""
+        folder, count = self.warehouse.write_folder(name, rows, parts)
         self.rows_written[name] = self.rows_written.get(name, 0) + count
-        log.info("wrote %d rows to %s", count, name)
-        if split_by is None:
-            return {ONLY_PART: [folder]} if count else {}
-        return {part.partition("=")[2]: [f"{folder}/{part}"] for part in storage.folders(folder)}
+        if parts is None:
+            return {WHOLE: [folder]} if count else {}
+        found = self.warehouse.storage.folders(folder)
+        layout = {part.partition("=")[2]: [f"{folder}/{part}"] for part in found}
+        if not layout.keys() <= set(map(str, parts.numbers)):
+            raise ValueError(f"some rows for {name} lie outside the parts named")
+        return layout
 
 
 class Warehouse:
-    """A folder of tables on storage that all executors share."""
+    """A folder on storage that all executors share; without ``root``, a new scratch folder."""
 
-    def __init__(self, spark: SparkSession, root: str, parallel_writes: int = 4):
+    def __init__(self, spark: SparkSession, root: str | None = None, parallel_writes: int = 4):
         self.spark = spark
-        self.storage = Storage(spark, root)
+        self.storage = Storage(spark, root or scratch_folder(spark, "warehouse"))
         self.root = self.storage.root
         self.parallel_writes = parallel_writes
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest. Version 0 is the empty warehouse."""
-        version = self._latest_version() if version is None else version
-        commit = json.loads(self.storage.read_text(_commit_file(version))) if version else {}
-        return Snapshot(self, version, commit)
-
-    def tagged(self, tag: str) -> Snapshot:
-        """The tables as of the latest commit with this tag."""
-        tags = self.snapshot().tags
-        if tag not in tags:
-            raise NotCommitted(f"no commit in {self.root} is tagged {tag}")
-        return self.snapshot(tags[tag])
+        version = self.latest_version() if version is None else version
+        manifest = json.loads(self.storage.read_text(_manifest(version))) if version else {}
+        return Snapshot(self, version, manifest)
 
     def table(self, name: str) -> DataFrame:
         """The latest committed state of one table."""
         return self.snapshot().table(name)
 
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Commit ``rows`` as the whole of one table, and return them as stored."""
+        with self.transaction() as changes:
+            return changes.replace(name, rows)
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends, and none of them if it raises."""
@@ -226,23 +208,34 @@ class Warehouse:
         yield changes
         changes.commit()
 
-    def _latest_version(self) -> int:
+    def write_folder(self, name: str, rows: DataFrame, parts: Parts | None) -> tuple[str, int]:
+        """Write rows where no reader looks yet. Return the folder and the rows counted on the way."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        if parts is not None:
+            rows = rows.withColumn(PART_COLUMN, parts.split_by)
+            if len(parts.numbers) > MAX_PARTS_PER_TASK:
+                # Unlike a repartition, a rebalance cuts up a part that is too large for one task.
+                rows = rows.hint("rebalance", PART_COLUMN)
+        counted = Observation()
+        writer = rows.observe(counted, F.count("*").alias("rows")).write
+        writer.parquet(self.storage.url(folder), partitionBy=None if parts is None else PART_COLUMN)
+        count = counted.get["rows"]
+        log.info("wrote %d rows to %s", count, name)
+        return folder, count
+
+    def latest_version(self) -> int:
         """Versions have no gaps, so a binary search finds the last without listing them all."""
         present, absent = 0, 1
-        while self.storage.exists(_commit_file(absent)):
+        while self.storage.exists(_manifest(absent)):
             present, absent = absent, absent * 2
         while absent - present > 1:
             middle = (present + absent) // 2
-            if self.storage.exists(_commit_file(middle)):
+            if self.storage.exists(_manifest(middle)):
                 present = middle
             else:
                 absent = middle
         return present
 
 
-def _commit_file(version: int) -> str:
+def _manifest(version: int) -> str:
     return f"_commits/{version:010d}.json"
-
-
-def _changed(before: Mapping[str, Any], after: Mapping[str, Any]) -> dict[str, Any]:
-    return {key: value for key, value in after.items() if before.get(key) != value}
