@@ -1,0 +1,17 @@
+"""The plain SQL that defines each job's result, for checking the jobs against DuckDB.
+
+The statements read the input tables by name and are written for the default run day.
+"""
+
+from importlib.resources import files
+
+PACKAGES = ("subtally.plans", "subtally.streaming")
+
+
+def definitions() -> dict[str, str]:
+    """The statement of every job whose result SQL can state, by the name of the job."""
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in PACKAGES
+        for file in sorted((files(package) / "sql").iterdir(), key=lambda file: file.name)
+    }

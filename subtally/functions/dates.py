@@ -59,3 +59,8 @@ def hour_start(moment: str) -> Column:
 def utc_clock(instant: Column) -> Column:
     """What a clock in UTC showed at a timestamp with zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(EPOCH))
+
+
+def utc_now() -> Column:
+    """The insert time of a new row: the start of the query, by a clock in UTC."""
+    return utc_clock(F.current_timestamp())

@@ -28,6 +28,17 @@ def daily_revenue(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def restatement(
+    before: DataFrame, after: DataFrame, added: DataFrame, subscriptions: DataFrame
+) -> DataFrame:
+    """The daily revenue mart ``after`` payments were ``added``, with what changed in each row."""
+    key = ["date", "plan_type"]
+    previous = before.select(*key, F.col("daily_revenue").alias("previous_revenue"))
+    additions = with_plan(paid_by_day(added), subscriptions).groupBy(*key)
+    additions = additions.agg(F.sum("payment_count").alias("added_payments"))
+    return after.join(previous, key, "left").join(additions, key, "left").fillna(0, "added_payments")
+
+
 def monthly_churn(subscriptions: DataFrame) -> DataFrame:
     """Subscriptions per start month and plan, and how many of them were ever cancelled.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from subtally.functions.dates import month_from_number, month_number
 from subtally.functions.subscriptions import is_running
 from subtally.operators.rows import each_between, latest, total, totals
-from subtally.operators.skew import lookup
+from subtally.operators.star import with_price
 from subtally.session import materialise
 
 
@@ -32,6 +32,7 @@ def contracted_mrr(subscriptions: DataFrame, plans: DataFrame, run_day: date) ->
             "until": F.coalesce(F.date_sub(F.lead("at").over(timeline), 1), F.lit(run_day)),
         }
     )
+    levels = levels.where(F.col("running_subscriptions") > 0)
     return levels.join(plans, "plan_type", "left").select(
         each_between(F.col("at"), F.col("until")).alias("date"),
         "plan_type",
@@ -46,8 +47,7 @@ def mrr_movements(subscriptions: DataFrame, plans: DataFrame, last_month: date)
     Changes are judged per user, so a switch of plan is an expansion or a contraction and not one
     loss and one gain. A plan without a positive price brings nothing.
     """
-    owned = subscriptions.dropna(subset="user_id")
-    priced = lookup(owned, plans, "plan_type", spread_by="subscription_id", how="left")
+    priced = with_price(subscriptions.dropna(subset="user_id"), plans)
     price = F.greatest("monthly_price", F.lit(0))
     user_changes = (
         priced.select("user_id", _rise_and_fall(month_number("start_date"), _end_month(), price))

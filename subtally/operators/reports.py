@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.payments import is_refunded
 from subtally.functions.ratios import percent, rounded_ratio
-from subtally.operators.rows import totals
+from subtally.operators.rows import bucket_offsets, totals
 from subtally.operators.star import paid_by_day, with_plan
 
 # The two kinds of payment in the revenue split.
@@ -106,9 +106,7 @@ def _newest_month_first(mart: DataFrame, then: Column) -> DataFrame:
     Rows are ranked within their month; only the sizes of the months meet in one task. The mart is
     read twice, so it should be a stored one.
     """
-    newer = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = mart.groupBy("month").count()
-    offsets = offsets.select("month", F.sum("count").over(newer).alias("rows_before"))
+    offsets = bucket_offsets(mart, "month", descending=True)
     rank = F.rank().over(Window.partitionBy("month").orderBy(then))
-    position = (F.coalesce("rows_before", F.lit(0)) + rank).cast("int").alias("position")
+    position = (F.col("rows_before") + rank).cast("int").alias("position")
     return mart.join(offsets, "month").select(*mart.columns, position).orderBy("position")

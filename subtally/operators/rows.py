@@ -51,26 +51,48 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The rows whose id is not in ``seen``.
+    """The rows whose id is not in ``seen``, each once however many copies it has.
 
     Only the range of ids that ``rows`` span is read from ``seen``, which skips nearly all of its
     files when ids grow with time.
     """
     low, high = (rows.agg(bound(key)).scalar() for bound in (F.min, F.max))
-    return rows.join(seen.where(F.col(key).between(low, high)), key, "left_anti")
+    return rows.distinct().join(seen.where(F.col(key).between(low, high)), key, "left_anti")
 
 
-def with_fresh_ids(rows: DataFrame, name: str, taken: DataFrame, unique_by: str) -> DataFrame:
-    """Add the column ``name`` with distinct ids above all of those in ``taken``.
+def bucket_offsets(rows: DataFrame, bucket: str, descending: bool = False) -> DataFrame:
+    """Per value of ``bucket``, the ``rows_before`` it in bucket order and the ``rows_in_all``.
+
+    A rank within the bucket plus its offset is the rank among all rows. Only one count per bucket
+    meets in a single task, so there must be a bounded number of buckets.
+    """
+    order = Window.orderBy(F.desc(bucket) if descending else F.asc(bucket))
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = rows.groupBy(bucket).count()
+    return sizes.select(
+        bucket,
+        (F.sum("count").over(order) - F.col("count")).alias("rows_before"),
+        F.sum("count").over(everything).alias("rows_in_all"),
+    )
+
+
+def fresh_ids(
+    rows: DataFrame, name: str, taken: DataFrame, unique_by: str, wanted: Column | bool = True
+) -> DataFrame:
+    """Add the column ``name``: where ``wanted``, distinct ids above all of those in ``taken``.
 
     Rows are hashed into lanes that count on their own and interleave, so no task sees all rows.
     The ids have small gaps, and depend only on the rows: a retried task hands out the same ones.
     """
-    lane = F.pmod(F.xxhash64(unique_by), F.lit(ID_LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(unique_by)).cast("long") - 1
+    wanted, lane = F.lit(wanted), F.col("lane")
+    place = F.count_if(wanted).over(Window.partitionBy(lane).orderBy(unique_by)) - 1
     highest = taken.agg(F.coalesce(F.max(name), F.lit(0))).scalar()
-    numbered = rows.withColumn(name, place * ID_LANES + lane)
-    return numbered.withColumn(name, F.col(name) + highest + 1)
+    return (
+        rows.withColumn("lane", F.pmod(F.xxhash64(unique_by), F.lit(ID_LANES)))
+        .withColumn(name, F.when(wanted, place * ID_LANES + lane))
+        .withColumn(name, F.col(name) + highest + 1)
+        .drop("lane")
+    )
 
 
 def _extreme(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:

@@ -48,6 +48,26 @@ def fact_payments(payments: DataFrame) -> DataFrame:
     return _extended(payments, net_amount=net_amount())
 
 
+def payment_details(
+    payments: DataFrame, subscriptions: DataFrame, users: DataFrame, plans: DataFrame
+) -> DataFrame:
+    """Every payment with its subscription, user and list price; null where one is unknown."""
+    owned = with_owner(subscriptions, users, "country", "marketing_channel", how="left")
+    described = with_price(owned, plans).select(
+        "subscription_id",
+        "user_id",
+        "plan_type",
+        "is_churned",
+        "subscription_days",
+        "country",
+        "marketing_channel",
+        "monthly_price",
+    )
+    amounts = payments.select("payment_id", "subscription_id", "net_amount")
+    details = lookup(amounts, described, "subscription_id", spread_by="payment_id", how="left")
+    return details.select(*amounts.columns, *described.columns[1:])
+
+
 def paid_by_day(payments: DataFrame) -> DataFrame:
     """``revenue`` and ``payment_count`` of the paid payments per subscription and ``date``.
 
@@ -76,6 +96,11 @@ def with_owner(
     return lookup(subscriptions, owners, "user_id", spread_by="subscription_id", how=how)
 
 
+def with_price(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add its plan's ``monthly_price`` to each subscription; null for an unlisted plan."""
+    return lookup(subscriptions, plans, "plan_type", spread_by="subscription_id", how="left")
+
+
 def _paid_by(payments: DataFrame, period: Column) -> DataFrame:
     return (
         payments.where(is_paid() & F.col("subscription_id").isNotNull())

@@ -1,19 +1,47 @@
 """Where tables come from and where they are kept."""
 
+from pyspark.sql import SparkSession
+
 from subtally.sources.database import DatabaseSource
 from subtally.sources.files import FileSource
-from subtally.sources.parts import Parts
+from subtally.sources.parts import Parts, id_ranges_of, months_of
+from subtally.sources.stored import StoredSource, published
 from subtally.sources.warehouse import NotCommitted, Snapshot, Transaction, Warehouse
 
-Source = FileSource | DatabaseSource
+Source = FileSource | DatabaseSource | StoredSource
+
+# Jobs take a source, or the address of one.
+Location = str | Source
+
+
+def open_source(spark: SparkSession, location: Location, published_only: bool = True) -> Source:
+    """The tables at a JDBC address, in a warehouse, or in a folder of files.
+
+    A warehouse is read in its published state. Without ``published_only``, the stages of a run
+    that has not reached its marts yet are seen too.
+    """
+    if not isinstance(location, str):
+        return location
+    if location.startswith("jdbc:"):
+        return DatabaseSource(spark, location)
+    warehouse = Warehouse(spark, location)
+    snapshot = published(warehouse) if published_only else warehouse.snapshot()
+    return StoredSource(snapshot) if snapshot.version else FileSource(spark, location)
+
 
 __all__ = [
     "DatabaseSource",
     "FileSource",
+    "Location",
     "NotCommitted",
     "Parts",
     "Snapshot",
     "Source",
+    "StoredSource",
     "Transaction",
     "Warehouse",
+    "id_ranges_of",
+    "months_of",
+    "open_source",
+    "published",
 ]

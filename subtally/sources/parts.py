@@ -1,6 +1,6 @@
 """Ways to partition a stored table, so that a batch reads and rewrites only what it touches.
 
-Both give a bounded number of parts: one per calendar month, or at most ``ID_PARTS``.
+The number of parts is bounded: one per calendar month, or about 1,200 for all 64-bit ids.
 """
 
 from typing import NamedTuple
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_number
 
-# Ids are handed out in sequence, so the recent ones that a batch names share a few ranges.
-ID_RANGE_BITS = 24
-ID_PARTS = 1024
+# A range of ids is about two million wide at first, and 2% of the ids below it later on.
+ID_SCALE = 100_000_000
+RANGES_PER_SCALE = 48
 
 
 class Parts(NamedTuple):
@@ -21,6 +21,9 @@ class Parts(NamedTuple):
     split_by: Column
     numbers: frozenset[int]
 
+    def holds_row(self) -> Column:
+        return self.split_by.isin(*self.numbers)
+
 
 def months_of(rows: DataFrame, column: str) -> Parts:
     """The months of a date or timestamp column that ``rows`` fall in."""
@@ -28,8 +31,13 @@ def months_of(rows: DataFrame, column: str) -> Parts:
 
 
 def id_ranges_of(rows: DataFrame, column: str) -> Parts:
-    """The ranges of consecutive ids that ``rows`` fall in."""
-    return _touched(rows, F.pmod(F.shiftright(column, ID_RANGE_BITS), F.lit(ID_PARTS)))
+    """The ranges of consecutive ids that ``rows`` fall in.
+
+    Ids are handed out in sequence, so the recent ones that a batch names share a few ranges. The
+    ranges widen with the ids, which keeps that true for a table of any size.
+    """
+    magnitude = F.log1p(F.greatest(column, F.lit(0)) / ID_SCALE)
+    return _touched(rows, F.floor(magnitude * RANGES_PER_SCALE))
 
 
 def _touched(rows: DataFrame, split_by: Column) -> Parts:

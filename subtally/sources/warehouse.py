@@ -11,12 +11,12 @@ One job writes to a warehouse at a time; any number may read.
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from subtally.session import scratch_folder, side_by_side
@@ -26,7 +26,6 @@ from subtally.sources.storage import Storage
 log = logging.getLogger(__name__)
 
 PART_COLUMN = "_part"
-WHOLE = "whole"
 
 # Each task writes a file for every part that it has rows of. Beyond this many parts, the rows are
 # first gathered by part.
@@ -47,8 +46,7 @@ class ConcurrentCommit(RuntimeError):
 class Snapshot:
     """The tables as one commit left them. Later commits do not change what it reads.
 
-    ``notes`` are small JSON values that jobs commit along with their tables, and ``rows_written``
-    has the rows that this commit wrote to each table.
+    ``notes`` are small JSON values that jobs commit along with their tables.
     """
 
     def __init__(self, warehouse: "Warehouse", version: int, manifest: Mapping[str, Any]):
@@ -56,40 +54,35 @@ class Snapshot:
         self.version = version
         self.tables: dict[str, dict] = dict(manifest.get("tables", {}))
         self.notes: dict[str, Any] = dict(manifest.get("notes", {}))
-        self.rows_written: dict[str, int] = dict(manifest.get("rows_written", {}))
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def table(self, name: str, parts: Parts | None = None) -> DataFrame:
-        """Read a table, or only some parts of a partitioned one."""
-        folders = self.folders(name, parts)
-        return self._read(StructType.fromJson(self.tables[name]["schema"]), folders)
+        """Read a table, or only its rows in some parts."""
+        if name not in self:
+            raise NotCommitted(f"{name} was never committed to {self.warehouse.root}")
+        folders = self.folders(name)
+        if parts is None:
+            return self._read(name, folders)
+        wanted = {*parts.numbers, None}
+        rows = self._read(name, [folder for folder in folders if _part_of(folder) in wanted])
+        return rows.where(parts.holds_row()) if None in map(_part_of, folders) else rows
 
     def table_or_empty(self, name: str, like: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Read a table; before its first commit, that is no rows with the columns of ``like``."""
         return self.table(name, parts) if name in self else like.limit(0)
 
-    def folders(self, name: str, parts: Parts | None = None) -> list[str]:
+    def folders(self, name: str) -> list[str]:
         """The folders that hold a table, relative to the warehouse's root."""
-        if name not in self:
-            raise NotCommitted(f"{name} was never committed to {self.warehouse.root}")
-        return [
-            folder
-            for part, folders in self._layout(name, parts).items()
-            if parts is None or int(part) in parts.numbers
-            for folder in folders
-        ]
-
-    def _layout(self, name: str, parts: Parts | None) -> dict[str, list[str]]:
-        layout = dict(self.tables[name]["parts"]) if name in self else {}
-        if parts is not None and WHOLE in layout:
-            raise ValueError(f"{name} in {self.warehouse.root} is stored whole, not in parts")
-        return layout
-
-    def _read(self, schema: StructType, folders: list[str]) -> DataFrame:
+        return self.tables[name]["folders"] if name in self else []
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
         urls = map(self.warehouse.storage.url, folders)
-        rows = self.warehouse.spark.read.schema(schema).parquet(*urls)
+        rows = self.warehouse.spark.read.schema(self._schema(name)).parquet(*urls)
         # The optimizer removes joins and unions with a relation that it knows to be empty.
         return rows if folders else rows.limit(0)
 
@@ -104,20 +97,22 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._record(name, rows, self._write(name, rows))
-        return self.table(name)
+        return self._store(name, rows, kept=[])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables, writing them side by side."""
-        writes = [lambda name=name: self.replace(name, tables[name]) for name in tables]
-        self.side_by_side(*writes)
+        self.side_by_side(*(partial(self.replace, name, rows) for name, rows in tables.items()))
 
-    def replace_parts(self, name: str, rows: DataFrame, parts: Parts) -> None:
-        """Make ``rows`` the content of some parts of a table; the other parts keep their files."""
-        layout = self._layout(name, parts)
-        kept = {part: folders for part, folders in layout.items() if int(part) not in parts.numbers}
-        rows = self._aligned(name, rows)
-        self._record(name, rows, kept | self._write(name, rows, parts))
+    def replace_parts(self, name: str, rows: DataFrame, parts: Parts) -> DataFrame:
+        """Make ``rows`` the content of some parts of a table, and return them as stored.
+
+        The other parts keep their files. Whatever was stored without parts is split into them now.
+        """
+        rows, folders = self._aligned(name, rows), self.folders(name)
+        if unsplit := [folder for folder in folders if _part_of(folder) is None]:
+            rows = rows.unionByName(self._read(name, unsplit).where(~parts.holds_row()))
+        self._store(name, rows, _outside(folders, {*parts.numbers, None}), parts)
+        return self.table(name, parts)
 
     def upsert(self, name: str, rows: DataFrame, key: str, parts: Parts) -> None:
         """Put ``rows``, which lie in ``parts``, in place of any stored rows with their keys."""
@@ -126,55 +121,41 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
-        layout, rows = self._layout(name, parts), self._aligned(name, rows)
-        written = self._write(name, rows, parts)
-        for part, folders in written.items():
-            layout[part] = layout.get(part, []) + folders
-        self._record(name, rows, layout)
-
-        crowded = [part for part in written if len(layout[part]) > MAX_FOLDERS_PER_PART]
-        if crowded and parts is not None:
-            parts = Parts(parts.split_by, frozenset(map(int, crowded)))
-            self.replace_parts(name, self.table(name, parts), parts)
-        return self._read(rows.schema, [folder for (folder,) in written.values()])
-
-    def side_by_side(self, *writes) -> None:
+        added = self._store(name, self._aligned(name, rows), self.folders(name), parts)
+        folders = self.folders(name)
+        numbers = list(map(_part_of, folders))
+        if crowded := {part for part in set(numbers) if numbers.count(part) > MAX_FOLDERS_PER_PART}:
+            merged = self._read(name, [folder for folder in folders if _part_of(folder) in crowded])
+            self._store(name, merged, _outside(folders, crowded), parts)
+        return added
+
+    def side_by_side(self, *writes: Callable[[], Any]) -> list:
         """Run functions that each write to other tables, several at a time."""
-        side_by_side(self.warehouse.spark, writes, self.warehouse.parallel_writes)
+        return side_by_side(self.warehouse.spark, writes, self.warehouse.parallel_writes)
 
     def commit(self) -> None:
         """Publish the changes, if there are any."""
         if (self.tables, self.notes) == (self.base.tables, self.base.notes):
             return
-        manifest = {"tables": self.tables, "notes": self.notes, "rows_written": self.rows_written}
+        manifest = {"tables": self.tables, "notes": self.notes}
         if not self.warehouse.storage.create_text(_manifest(self.version), json.dumps(manifest)):
             raise ConcurrentCommit(f"another job made version {self.version} of the warehouse")
 
-    def _record(self, name: str, rows: DataFrame, layout: dict[str, list[str]]) -> None:
-        self.tables[name] = {"schema": rows.schema.toNullable().jsonValue(), "parts": layout}
-
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` with the columns of the stored table; those that they lack are null."""
         if name not in self:
             return rows
-        schema = StructType.fromJson(self.tables[name]["schema"])
-        if unknown := set(rows.columns) - set(schema.names):
+        if unknown := set(rows.columns) - set(self._schema(name).names):
             raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
-        return rows.to(schema)
-
-    def _write(
-        self, name: str, rows: DataFrame, parts: Parts | None = None
-    ) -> dict[str, list[str]]:
-        """Write rows to a new folder, and list the folder of each part."""
-        folder, count = self.warehouse.write_folder(name, rows, parts)
-        self.rows_written[name] = self.rows_written.get(name, 0) + count
-        if parts is None:
-            return {WHOLE: [folder]} if count else {}
-        found = self.warehouse.storage.folders(folder)
-        layout = {part.partition("=")[2]: [f"{folder}/{part}"] for part in found}
-        if not layout.keys() <= set(map(str, parts.numbers)):
-            raise ValueError(f"some rows for {name} lie outside the parts named")
-        return layout
+        return rows.to(self._schema(name))
+
+    def _store(
+        self, name: str, rows: DataFrame, kept: list[str], parts: Parts | None = None
+    ) -> DataFrame:
+        written = self.warehouse.write_folders(name, rows, parts)
+        schema = rows.schema.toNullable().jsonValue()
+        self.tables[name] = {"schema": schema, "folders": kept + written}
+        return self._read(name, written)
 
 
 class Warehouse:
@@ -186,6 +167,10 @@ class Warehouse:
         self.root = self.storage.root
         self.parallel_writes = parallel_writes
 
+    def in_session(self, spark: SparkSession) -> "Warehouse":
+        """The same warehouse, read and written through another session."""
+        return type(self)(spark, self.root, self.parallel_writes)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of a version, by default the latest. Version 0 is the empty warehouse."""
         version = self.latest_version() if version is None else version
@@ -208,20 +193,19 @@ class Warehouse:
         yield changes
         changes.commit()
 
-    def write_folder(self, name: str, rows: DataFrame, parts: Parts | None) -> tuple[str, int]:
-        """Write rows where no reader looks yet. Return the folder and the rows counted on the way."""
+    def write_folders(self, name: str, rows: DataFrame, parts: Parts | None) -> list[str]:
+        """Write rows where no reader looks yet, and return their folders."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        if parts is not None:
-            rows = rows.withColumn(PART_COLUMN, parts.split_by)
-            if len(parts.numbers) > MAX_PARTS_PER_TASK:
-                # Unlike a repartition, a rebalance cuts up a part that is too large for one task.
-                rows = rows.hint("rebalance", PART_COLUMN)
-        counted = Observation()
-        writer = rows.observe(counted, F.count("*").alias("rows")).write
-        writer.parquet(self.storage.url(folder), partitionBy=None if parts is None else PART_COLUMN)
-        count = counted.get["rows"]
-        log.info("wrote %d rows to %s", count, name)
-        return folder, count
+        log.info("writing %s", folder)
+        if parts is None:
+            rows.write.parquet(self.storage.url(folder))
+            return [folder]
+        rows = rows.withColumn(PART_COLUMN, parts.split_by)
+        if len(parts.numbers) > MAX_PARTS_PER_TASK:
+            # Unlike a repartition, a rebalance cuts up a part that is too large for one task.
+            rows = rows.hint("rebalance", PART_COLUMN)
+        rows.write.parquet(self.storage.url(folder), partitionBy=PART_COLUMN)
+        return [f"{folder}/{part}" for part in self.storage.folders(folder)]
 
     def latest_version(self) -> int:
         """Versions have no gaps, so a binary search finds the last without listing them all."""
@@ -239,3 +223,13 @@ class Warehouse:
 
 def _manifest(version: int) -> str:
     return f"_commits/{version:010d}.json"
+
+
+def _part_of(folder: str) -> int | None:
+    """The number of the part that a folder holds; None if it was written without parts."""
+    _, found, number = folder.rpartition(f"/{PART_COLUMN}=")
+    return int(number) if found else None
+
+
+def _outside(folders: Iterable[str], numbers: set) -> list[str]:
+    return [folder for folder in folders if _part_of(folder) not in numbers]
