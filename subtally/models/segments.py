@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between
-from subtally.session import cached, materialise, side_by_side
+from subtally.session import materialise, side_by_side
 
 # For fitting, users are counted in cells that are this many standard deviations wide.
 CELL_WIDTH = 0.05
@@ -51,8 +51,12 @@ def _standardised(rows: DataFrame, axes: list[Column]) -> list[Column]:
 def _centres(rows: DataFrame, point: list[Column], count: int, seed: int) -> list[list[float]]:
     cell = F.array(*(F.rint(axis / CELL_WIDTH) * CELL_WIDTH for axis in point))
     grid = rows.groupBy(cell.alias("cell")).count().sortWithinPartitions("cell")
-    with cached(grid.select(array_to_vector("cell").alias("features"), "count")) as grid:
-        starts = [KMeans(k=count, seed=seed + start, weightCol="count") for start in range(STARTS)]
-        models = side_by_side(rows.sparkSession, [partial(one.fit, grid) for one in starts])
+    grid = materialise(grid, "grid").withColumn("features", array_to_vector("cell"))
+    # The default solver fails on fewer points than centres.
+    starts = [
+        KMeans(k=count, seed=seed + start, weightCol="count", tol=CELL_WIDTH / 5, solver="row")
+        for start in range(STARTS)
+    ]
+    models = side_by_side(rows.sparkSession, [partial(start.fit, grid) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())

@@ -1,14 +1,21 @@
 """Accounts that belong to one person, as far as shared email addresses tell."""
 
 import string
-from itertools import count
+from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import count, islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.skew import lookup
 from subtally.session import materialise
 
+# A task solves at most this many Arrow batches of links at a time, which bounds its memory.
+BATCHES_PER_SOLVE = 200
+
 
 def address(email: str) -> Column:
     """An email as it is compared: without surrounding spaces, with A to Z in lower case."""
@@ -30,12 +37,12 @@ def linked_accounts(emails: DataFrame) -> DataFrame:
     )
     shared = materialise(shared.select("address", "first"), "shared-addresses")
     links = lookup(held, shared, "address", spread_by="user_id")
-    members = components(links.select("first", "user_id")).toDF("user_id", "component")
+    members = components(links.select("first", "user_id")).toDF("user_id", "label")
 
-    groups = members.groupBy("component").agg(
+    groups = members.groupBy("label").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    grouped = lookup(members, groups, "component", spread_by="user_id")
+    grouped = lookup(members, groups, "label", spread_by="user_id")
     return (
         emails.select("user_id")
         .distinct()
@@ -52,22 +59,20 @@ def components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with a ``label`` that exactly the nodes connected to it share.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node takes the name of
-    the neighbour with the lowest hash, and the links are renamed accordingly, until none is left.
-    The graph shrinks by a constant factor each time, however long its chains are.
+    the node with the lowest hash that any one task can connect it to, and the links are renamed
+    accordingly, until none is left. The graph shrinks by a constant factor each time, however long
+    its chains are.
     """
     links = materialise(_simplified(links.toDF("a", "b")), "links")
     renamings = []
     for seed in count():
-        renamings.append(materialise(_lowest_neighbours(links, seed), "renaming"))
+        renamings.append(materialise(_lowest_reached(links, seed), "renaming"))
         renamed = _renamed(_renamed(links, "a", renamings[-1]), "b", renamings[-1])
         links = materialise(_simplified(renamed), "links")
         if links.isEmpty():
             break
-
-    labels = renamings.pop()
-    while renamings:
-        labels = materialise(_renamed(renamings.pop(), "label", labels), "labels")
-    return labels
+    labels = reduce(lambda so_far, later: _renamed(so_far, "label", later), renamings)
+    return materialise(labels, "labels") if len(renamings) > 1 else labels
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -75,18 +80,38 @@ def _simplified(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _lowest_reached(links: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.xxhash64(F.lit(seed), node).alias(f"lot_{node}")
 
-    lower = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("label"))
+        links.select("a", "b", lot("a"), lot("b"))
+        .mapInArrow(_local_solver(), "node bigint, label bigint")
         .groupBy("node")
         .agg(F.min_by("label", lot("label")).alias("label"))
     )
 
 
+def _local_solver() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Components of a task's own links. A nested function needs no package on the executors."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, BATCHES_PER_SOLVE)):
+            a, b, lot_a, lot_b = (part.to_numpy() for part in pa.Table.from_batches(some).columns)
+            lots = np.concatenate([lot_a, lot_b])
+            _, first, ends = np.unique(lots, return_index=True, return_inverse=True)
+            nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+            root = np.arange(len(nodes))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(higher := root[root], root):
+                    root = higher
+                ends = root[ends]
+            yield pa.record_batch([nodes, nodes[root]], names=["node", "label"])
+
+    return solve
+
+
 def _renamed(pairs: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     """Two-column rows with the nodes in ``column`` replaced by their labels, if they have any."""
     (other,) = set(pairs.columns) - {column}

@@ -13,7 +13,6 @@ from subtally.functions.dates import month_from_number, month_number
 from subtally.functions.subscriptions import is_running
 from subtally.operators.rows import each_between, latest, total, totals
 from subtally.operators.star import with_price
-from subtally.session import materialise
 
 
 def contracted_mrr(subscriptions: DataFrame, plans: DataFrame, run_day: date) -> DataFrame:
@@ -139,34 +138,6 @@ def plan_moves(subscriptions: DataFrame, last_month: date) -> DataFrame:
     )
 
 
-def project_plan_mix(moves: DataFrame, months: int = 12) -> DataFrame:
-    """Carry the current users forward by the observed chances of each move: a Markov chain."""
-    stays = F.col("state").eqNullSafe(F.col("next_state"))
-    observed = F.sum("moves").over(Window.partitionBy("state"))
-    chance = F.coalesce(F.try_divide("moves", observed), F.lit(1.0))
-    chain = materialise(moves.withColumn("chance", chance), "plan-moves")
-
-    start = chain.where(stays).select(
-        F.lit(0).alias("months_ahead"),
-        F.col("state").alias("plan_type"),
-        F.col("current_users").cast("double").alias("expected_users"),
-    )
-    steps = chain.select("state", "next_state", "chance")
-    # Each pass moves all months so far on by one, which keeps the plan a simple chain.
-    projected = start.limit(0)
-    for _ in range(months):
-        projected = (
-            projected.unionByName(start)
-            .join(steps, F.col("plan_type").eqNullSafe(F.col("state")))
-            .groupBy(
-                (F.col("months_ahead") + 1).alias("months_ahead"),
-                F.col("next_state").alias("plan_type"),
-            )
-            .agg(F.sum(F.col("expected_users") * F.col("chance")).alias("expected_users"))
-        )
-    return projected
-
-
 def _end_month() -> Column:
     """The first month at whose end a subscription no longer runs; null while it is not cancelled."""
     end = F.greatest("cancelled_at", "start_date")

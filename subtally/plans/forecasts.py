@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.days import RUN_DAY, previous_month_end, source_end
-from subtally.models import churn_risk, daily_revenue, regression, segments, user_value
+from subtally.models import churn_risk, daily_revenue, plan_mix, regression, segments, user_value
 from subtally.operators import customers, recurring
 from subtally.plans.tables import read
 from subtally.sources import Location, Warehouse
@@ -74,7 +74,7 @@ def plan_mix_projection(
 ) -> DataFrame:
     """Project how today's subscribers spread over the plans or leave, from their past moves."""
     moves = recurring.plan_moves(*read(spark, source, "subscriptions"), previous_month_end(run_day))
-    return recurring.project_plan_mix(moves, months)
+    return plan_mix.project(moves, months)
 
 
 def user_segments(

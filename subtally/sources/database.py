@@ -86,18 +86,16 @@ class DatabaseSource:
         return cuts
 
     def _ranges(self, query: str) -> list[IdRange]:
-        """Let the database answer a query for at most ``PIECES`` ranges."""
+        """Let the database answer a query for about ``PIECES`` ranges."""
         found = self.spark.read.jdbc(self.url, f"({query}) id_ranges", properties=self.options)
         return [IdRange(*map(int, row)) for row in found.collect() if row[2]]
 
 
 def _histogram_query(table: str, key: str, whole: IdRange) -> str:
-    """SQL for the pieces of a range. It only compares ids, which means the same in any dialect."""
+    """SQL for the pieces of a range. It holds whether a dialect divides integers exactly or not."""
     width = (whole.high - whole.low) // PIECES + 1
-    edges = range(whole.low + width, whole.high + 1, width)
-    branches = " ".join(f"WHEN {key} < {edge} THEN {i}" for i, edge in enumerate(edges))
     return (
         "SELECT MIN(id) lo, MAX(id) hi, COUNT(*) n FROM ("
-        f"SELECT {key} id, CASE {branches} ELSE {len(edges)} END piece FROM {table} "
+        f"SELECT {key} id, FLOOR({key} / {width} - ({whole.low // width})) piece FROM {table} "
         f"WHERE {key} BETWEEN {whole.low} AND {whole.high}) pieces GROUP BY piece"
     )

@@ -142,12 +142,12 @@ class Transaction(Snapshot):
             raise ConcurrentCommit(f"another job made version {self.version} of the warehouse")
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` with the columns of the stored table; those that they lack are null."""
+        """``rows`` with the stored table's columns, null where they lack one, and then their own."""
         if name not in self:
             return rows
-        if unknown := set(rows.columns) - set(self._schema(name).names):
-            raise ValueError(f"{name} has no column {', '.join(sorted(unknown))}")
-        return rows.to(self._schema(name))
+        stored = self._schema(name)
+        added = [field for field in rows.schema if field.name not in stored.names]
+        return rows.to(StructType([*stored, *added]))
 
     def _store(
         self, name: str, rows: DataFrame, kept: list[str], parts: Parts | None = None
