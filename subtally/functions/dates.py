@@ -1,5 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -27,9 +28,9 @@ def month_start(day: Day) -> Column:
     return F.trunc(as_column(day), "month")
 
 
-def day_number(day: Day) -> Column:
-    """Days since 1970-01-01."""
-    return F.unix_date(as_column(day))
+def is_among(day: Day, days: Iterable[date]) -> Column:
+    """Whether a day is one of the given ones."""
+    return F.unix_date(as_column(day)).isin([(one - EPOCH).days for one in days])
 
 
 def month_number(day: Day) -> Column:

@@ -1,11 +1,11 @@
 """The chance that a running subscription is cancelled soon: a logistic regression."""
 
+import logging
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between
@@ -15,13 +15,15 @@ from subtally.operators.rows import literal_rows, total, union_all
 from subtally.operators.star import with_owner
 from subtally.session import materialise
 
+log = logging.getLogger(__name__)
+
 TRAINING_SNAPSHOTS = 4
 
 CATEGORIES = ("plan_type", "marketing_channel")
 MEASURES = ("tenure", "unreliability")
 
-# Plans and channels are hashed, so the model has this size however many spellings there are.
-FEATURE_SLOTS = 2048
+# The commonest plans and channels get an effect of their own; rarer spellings share the baseline.
+MAX_EFFECTS = 64
 
 
 def risk_scores(
@@ -38,21 +40,10 @@ def risk_scores(
     """
     days = snapshot_days(cut_off, horizon_days, TRAINING_SNAPSHOTS)
     examples = materialise(_examples(users, subscriptions, payments, days, horizon_days), "churn")
-    alike = examples.where(F.col("day") < cut_off).groupBy(*CATEGORIES, *MEASURES, "churned").count()
-    # One blank example of each outcome keeps the fit defined without a history.
-    blanks = [(0.0, 0.0, churned, 1) for churned in (0, 1)]
-    blanks = literal_rows(users.sparkSession, blanks, *MEASURES, "churned", "count")
-
-    hasher = FeatureHasher(
-        inputCols=[*CATEGORIES, *MEASURES], outputCol="features", numFeatures=FEATURE_SLOTS
-    )
-    regression = LogisticRegression(
-        labelCol="churned", weightCol="count", regParam=5e-4, standardization=False
-    )
-    model = regression.fit(hasher.transform(union_all([alike, blanks])))
-    scored = model.transform(hasher.transform(examples.where(F.col("day") == cut_off)))
-    risk = F.round(vector_to_array("probability")[1], 6)
-    return scored.select("subscription_id", "churned", risk.alias("risk"))
+    past = examples.where(F.col("day") < cut_off)
+    risk = _fit(materialise(past.groupBy(*CATEGORIES, *MEASURES, "churned").count(), "churn-cells"))
+    current = examples.where(F.col("day") == cut_off)
+    return current.select("subscription_id", "churned", risk.alias("risk"))
 
 
 def quality(scores: DataFrame) -> DataFrame:
@@ -60,7 +51,7 @@ def quality(scores: DataFrame) -> DataFrame:
 
     Risks are compared to four decimals, which leaves at most 10,001 rows for the window.
     """
-    bands = scores.groupBy(F.round("risk", 4).alias("band")).agg(
+    bands = scores.groupBy(F.rint(F.col("risk") * 10_000).alias("band")).agg(
         F.count("*").alias("size"), F.sum("churned").alias("lost"), F.sum("risk").alias("expected")
     )
     lost, kept = F.col("lost"), F.col("size") - F.col("lost")
@@ -74,6 +65,35 @@ def quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def _fit(cells: DataFrame) -> Column:
+    """Learn from counted examples, and return the risk as an expression."""
+    commonest = (
+        cells.unpivot("count", CATEGORIES, "category", "value")
+        .groupBy("category", "value")
+        .agg(F.sum("count").alias("examples"))
+        .orderBy(F.desc("examples"), "category", "value")
+        .head(MAX_EFFECTS)
+    )
+    features = {name: F.col(name) for name in MEASURES} | {
+        f"{name}={value!r}": F.col(name).eqNullSafe(value).cast("double")
+        for name, value, _ in commonest
+    }
+    # One blank example of each outcome keeps the fit defined without a history.
+    blanks = [(0.0, 0.0, churned, 1) for churned in (0, 1)]
+    blanks = literal_rows(cells.sparkSession, blanks, *MEASURES, "churned", "count")
+    vector = array_to_vector(F.array(*features.values()))
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol="churned", weightCol="count", regParam=0.005, tol=1e-4
+    )
+    model = regression.fit(union_all([cells, blanks]).withColumn("features", vector))
+
+    # The last digits depend on the order in which the tasks finished.
+    baseline, *effects = (round(float(value), 8) for value in (model.intercept, *model.coefficients))
+    log.info("learned effects on the log odds of churn: %s", dict(zip(features, effects)))
+    log_odds = sum(feature * effect for feature, effect in zip(features.values(), effects))
+    return 1 / (1 + F.exp(-log_odds - baseline))
+
+
 def _examples(
     users: DataFrame,
     subscriptions: DataFrame,
@@ -92,8 +112,12 @@ def _examples(
             "day",
             "plan_type",
             channel.alias("marketing_channel"),
-            F.round(F.log1p(days_between("start_date", "day") / 60), 1).alias("tenure"),
-            F.round(F.log1p(failure_share() * 10), 1).alias("unreliability"),
+            _coarse_log(days_between("start_date", "day") / 60).alias("tenure"),
+            _coarse_log(failure_share() * 10).alias("unreliability"),
             churned.cast("int").alias("churned"),
         )
     )
+
+
+def _coarse_log(value: Column) -> Column:
+    return F.rint(F.log1p(value) * 10) / 10

@@ -19,9 +19,11 @@ from subtally.functions.dates import (
     month_number,
     month_start,
 )
+from subtally.functions.payments import is_failed, is_paid
 from subtally.functions.ratios import floor_div, percent, wilson_interval
 from subtally.functions.subscriptions import cancelled_within
-from subtally.operators.rows import each_between, total, totals
+from subtally.operators.rows import each_between, latest, total, totals
+from subtally.operators.skew import lookup
 from subtally.operators.star import with_owner
 
 HORIZONS = (30, 60, 90, 180, 365)
@@ -187,6 +189,25 @@ def survival_curve(subscriptions: DataFrame) -> DataFrame:
     )
 
 
+def involuntary_churn(subscriptions: DataFrame, payments: DataFrame, run_day: date) -> DataFrame:
+    """Per month and plan, the cancellations so far and those whose last charge had failed."""
+    ended = subscriptions.where(F.col("cancelled_at") <= run_day)
+    ended = ended.select("subscription_id", "plan_type", "cancelled_at")
+    attempts = payments.where(is_paid() | is_failed())
+    last_attempts = (
+        lookup(attempts, ended.drop("plan_type"), "subscription_id", spread_by="payment_id")
+        .where(F.col("payment_date") <= F.col("cancelled_at"))
+        .select("subscription_id", "payment_date", "payment_id", is_failed().alias("failed"))
+        .transform(latest, ["subscription_id"], order=["payment_date", "payment_id"])
+    )
+    return (
+        ended.join(last_attempts, "subscription_id", "left")
+        .groupBy(month_start("cancelled_at").alias("month"), "plan_type")
+        .agg(F.count("*").alias("cancelled"), F.count_if("failed").alias("after_failed_charge"))
+        .withColumn("involuntary_pct", percent("after_failed_charge", "cancelled"))
+    )
+
+
 def _cohort_month() -> Column:
     return month_start("start_date").alias("cohort_month")
 

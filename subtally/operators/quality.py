@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_start
-from subtally.functions.payments import FAILED, SUCCESS, is_paid, is_refunded
+from subtally.functions.payments import FAILED, SUCCESS, is_paid, is_refunded, net_amount
 from subtally.functions.subscriptions import ACTIVE, CANCELLED, has_cancel_date
+from subtally.operators.billing import final_outcomes
 from subtally.operators.rows import each_between, literal_rows, totals, union_all
 from subtally.operators.skew import lookup
-from subtally.operators.star import STANDARD_PRICES, dim_users, with_owner
+from subtally.operators.star import STANDARD_PRICES, dim_users, paid_by_month, with_owner
 
 
 class CheckFailed(RuntimeError):
@@ -104,22 +105,17 @@ def reconcile_revenue(
     really tests the marts.
     """
     owned = with_owner(subscriptions, users, F.lit(True).alias("is_known"), how="left")
-    has_user = F.col("has_user")
-    facts = (
-        payments.where(is_paid())
-        .groupBy("subscription_id", month_start("payment_date").alias("month"))
-        .agg(F.sum("net_amount").alias("fact_revenue"))
-        .join(
-            owned.select("subscription_id", F.isnotnull("is_known").alias("has_user")),
-            "subscription_id",
-            "left",
-        )
-        .select(
-            "month",
-            "fact_revenue",
-            F.when(has_user.isNull(), F.col("fact_revenue")).alias("lost_no_subscription"),
-            F.when(~has_user, F.col("fact_revenue")).alias("lost_no_user"),
-        )
+    owned = owned.select("subscription_id", F.isnotnull("is_known").alias("has_user"))
+    unassigned = payments.where(is_paid() & F.isnull("subscription_id")).select(
+        month_start("payment_date").alias("month"), F.col("net_amount").alias("revenue")
+    )
+    assigned = paid_by_month(payments).join(owned, "subscription_id", "left")
+    revenue, has_user = F.col("revenue"), F.col("has_user")
+    facts = union_all([assigned, unassigned]).select(
+        "month",
+        revenue.alias("fact_revenue"),
+        F.when(has_user.isNull(), revenue).alias("lost_no_subscription"),
+        F.when(~has_user, revenue).alias("lost_no_user"),
     )
     daily = daily_revenue.select(
         month_start("date").alias("month"), F.col("daily_revenue").alias("daily_mart_revenue")
@@ -175,6 +171,41 @@ def revenue_alerts(daily_revenue: DataFrame, last_day: date, days: int = 28) ->
     )
 
 
+def provider_differences(payments: DataFrame, messages: DataFrame, last_day: date) -> DataFrame:
+    """The charges up to ``last_day`` on which the payments and the provider's last word differ.
+
+    Only the days that the messages reach back to are searched for payments without a message.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        outcome = F.struct("status", is_refunded().alias("refunded")).alias("outcome")
+        revenue = F.when(is_paid(), net_amount()).otherwise(0).alias("revenue")
+        told = F.struct("payment_date", "amount", outcome, revenue)
+        return rows.select("payment_id", told.alias(name))
+
+    first_day, first_id = (messages.agg(F.min(of)).scalar() for of in ("charge_date", "payment_id"))
+    recent = payments.where((F.col("payment_date") >= first_day) | (F.col("payment_id") >= first_id))
+    booked, reported = F.col("booked"), F.col("reported")
+    finding = (
+        F.when(booked.isNull(), "not_booked")
+        .when(reported.isNull() & (booked["payment_date"] >= first_day), "not_reported")
+        .when(booked["amount"] != reported["amount"], "amount_differs")
+        .when(booked["outcome"] != reported["outcome"], "outcome_differs")
+    )
+    return (
+        side(recent, "booked")
+        .join(side(final_outcomes(messages), "reported"), "payment_id", "full")
+        .select(
+            "payment_id",
+            F.coalesce("booked.payment_date", "reported.payment_date").alias("payment_date"),
+            finding.alias("finding"),
+            booked["revenue"].alias("booked_revenue"),
+            reported["revenue"].alias("reported_revenue"),
+        )
+        .where(F.isnotnull("finding") & (F.col("payment_date") <= last_day))
+    )
+
+
 def _none_of(column: str, *allowed: str) -> Column:
     return ~F.col(column).isin(*allowed).eqNullSafe(True)
 

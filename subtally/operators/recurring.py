@@ -9,7 +9,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import month_from_number, month_number
+from subtally.functions.dates import days_between, month_from_number, month_number, month_start
+from subtally.functions.ratios import percent
 from subtally.functions.subscriptions import is_running
 from subtally.operators.rows import each_between, latest, total, totals
 from subtally.operators.star import with_price
@@ -46,10 +47,8 @@ def mrr_movements(subscriptions: DataFrame, plans: DataFrame, last_month: date)
     Changes are judged per user, so a switch of plan is an expansion or a contraction and not one
     loss and one gain. A plan without a positive price brings nothing.
     """
-    priced = with_price(subscriptions.dropna(subset="user_id"), plans)
-    price = F.greatest("monthly_price", F.lit(0))
     user_changes = (
-        priced.select("user_id", _rise_and_fall(month_number("start_date"), _end_month(), price))
+        _mrr_changes(subscriptions, plans)
         .where(F.col("at") <= month_number(last_month))
         .groupBy("user_id", "at")
         .agg(*totals("change"))
@@ -86,6 +85,66 @@ def mrr_movements(subscriptions: DataFrame, plans: DataFrame, last_month: date)
     )
 
 
+def revenue_retention(
+    subscriptions: DataFrame, plans: DataFrame, last_month: date, months: int = 12
+) -> DataFrame:
+    """Per month, what is left of the recurring revenue of those who paid ``months`` earlier.
+
+    Net retention lets users who grew make up for others; gross retention counts each user with no
+    more than they had. A user's changes are replayed ``months`` later to give their level then.
+    """
+    at, change, none = F.col("at"), F.col("change"), F.lit(0)
+    replayed = F.stack(F.lit(2), at, change, none, at + months, none, change)
+    history = Window.partitionBy("user_id").orderBy("at")
+    spells = (
+        _mrr_changes(subscriptions, plans)
+        .select("user_id", replayed.alias("at", "mrr_now", "mrr_then"))
+        .where(at <= month_number(last_month))
+        .groupBy("user_id", "at")
+        .agg(*totals("mrr_now", "mrr_then"))
+        .withColumns({level: F.sum(level).over(history) for level in ("mrr_now", "mrr_then")})
+        .withColumn("until", F.coalesce(F.lead(at).over(history) - 1, month_number(last_month)))
+        .where(F.col("mrr_then") > 0)
+        .withColumns({"users_then": F.lit(1), "mrr_kept": F.least("mrr_now", "mrr_then")})
+    )
+    sums = totals("users_then", "mrr_then", "mrr_now", "mrr_kept")
+    return (
+        spells.groupBy("at", "until")
+        .agg(*sums)
+        .withColumn("number", each_between(at, F.col("until")))
+        .groupBy(month_from_number("number").alias("month"))
+        .agg(*sums)
+        .withColumn("net_retention_pct", percent("mrr_now", "mrr_then"))
+        .withColumn("gross_retention_pct", percent("mrr_kept", "mrr_then"))
+    )
+
+
+def winbacks(subscriptions: DataFrame, last_day: date, within_days: int = 90) -> DataFrame:
+    """Per month, how often a user was left without a subscription, and came back in time.
+
+    A switch of plan on one day is no lapse. Lapses too close to ``last_day`` to judge are left out.
+    """
+    history = Window.partitionBy("user_id").orderBy("at")
+    away = days_between("at", F.lead("at").over(history))
+    return (
+        subscriptions.where(is_running("start_date") & F.isnotnull("user_id"))
+        .select("user_id", _rise_and_fall(F.col("start_date"), F.col("cancelled_at"), F.lit(1)))
+        .where(F.col("at") <= last_day)
+        .groupBy("user_id", "at")
+        .agg(*totals("change"))
+        .withColumns({"running": F.sum("change").over(history), "away": away})
+        .where((F.col("running") == 0) & (days_between("at", last_day) >= within_days))
+        .withColumn("away", F.when(F.col("away") <= within_days, F.col("away")))
+        .groupBy(month_start("at").alias("month"))
+        .agg(
+            F.count("*").alias("lapses"),
+            F.count("away").alias("returns"),
+            percent(F.count("away"), F.count("*")).alias("return_rate_pct"),
+            F.avg("away").alias("avg_days_away"),
+        )
+    )
+
+
 def plan_moves(subscriptions: DataFrame, last_month: date) -> DataFrame:
     """How often users went from one ``state`` to a ``next_state`` between two month ends.
 
@@ -138,6 +197,13 @@ def plan_moves(subscriptions: DataFrame, last_month: date) -> DataFrame:
     )
 
 
+def _mrr_changes(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
+    """The months ``at`` whose end a subscription makes a ``change`` to its user's revenue."""
+    priced = with_price(subscriptions.dropna(subset="user_id"), plans)
+    price = F.greatest("monthly_price", F.lit(0))
+    return priced.select("user_id", _rise_and_fall(month_number("start_date"), _end_month(), price))
+
+
 def _end_month() -> Column:
     """The first month at whose end a subscription no longer runs; null while it is not cancelled."""
     end = F.greatest("cancelled_at", "start_date")

@@ -163,3 +163,24 @@ def failure_recovery(
             F.avg("wait").alias("avg_days_to_recover"),
         )
     )
+
+
+def recognition(daily_revenue: DataFrame, last_month: date) -> DataFrame:
+    """Per month and plan, the revenue that was ``collected`` and the part that was earned.
+
+    A payment buys the month that begins on its date. The days of it that fall in the next calendar
+    month are ``deferred`` to that month, along with the fraction that is left over.
+    """
+    collected, month = F.col("daily_revenue"), month_start("date")
+    next_month = F.add_months(month, 1)
+    bought_days = days_between("date", F.add_months("date", 1))
+    earned = F.call_function("div", collected * days_between("date", next_month), bought_days)
+    deferred, none = collected - earned, F.lit(0).cast("long")
+    figures = ("collected", "recognised", "deferred")
+    both = F.stack(F.lit(2), month, collected, earned, deferred, next_month, none, deferred, none)
+    return (
+        daily_revenue.select("plan_type", both.alias("month", *figures))
+        .where(F.col("month") <= last_month)
+        .groupBy("month", "plan_type")
+        .agg(*totals(*figures))
+    )

@@ -16,8 +16,8 @@ PERCENTILES = (25, 50, 75, 90, 99)
 # A percentile is off by at most one part in this many of the group.
 RANK_ACCURACY = 2000
 
-# With this many counters, a count is off by less than 0.05% of the month's payments.
-HEAVY_COUNTERS = 5000
+# With this number divided by the share as counters, a count is off by under a fifth of the share.
+COUNTERS_PER_SHARE = 15
 
 
 def daily_payer_sketches(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def heavy_subscriptions(payments: DataFrame, share: float = 0.01) -> DataFrame:
     """
     cut = 0.75 * share
     most = int(1 / cut) + 1
-    counters = max(HEAVY_COUNTERS, 20 * most)
+    counters = int(COUNTERS_PER_SHARE / share)
     top = F.call_function("approx_top_k", F.col("subscription_id"), F.lit(most), F.lit(counters))
     return (
         payments.dropna(subset="subscription_id")

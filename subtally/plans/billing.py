@@ -13,10 +13,10 @@ from subtally.days import RUN_DAY, next_month_end, source_end
 from subtally.functions.dates import utc_now
 from subtally.functions.payments import has_known_outcome
 from subtally.operators import billing, signups
-from subtally.operators.rows import fresh_ids, unseen
+from subtally.operators.rows import fresh_ids, union_all, unseen
 from subtally.plans.books import Books
 from subtally.plans.tables import read
-from subtally.sources import Location, Warehouse, open_source
+from subtally.sources import Location, Warehouse, id_ranges_of, open_source
 from subtally.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -125,7 +125,7 @@ def register_signups(
     Returns each form's verdict and keys. Refused forms are kept in ``rejected_signups``.
     """
     source = open_source(spark, source)
-    forms = source.table("signups")
+    forms = source.table("signups").distinct()
     with Warehouse(spark, warehouse).transaction() as changes:
         books = Books(changes, source)
         fresh = unseen(forms, changes.table_or_empty("handled_signups", forms), "signup_id")
@@ -140,7 +140,7 @@ def register_signups(
             lambda: insert("subscriptions", "subscription_id"),
             lambda: changes.append("rejected_signups", signups.rejected(judged)),
         )
-    asked = forms.select("signup_id").distinct()
+    asked = source.table("signups").select("signup_id").distinct()
     return changes.table("handled_signups").join(asked, "signup_id").select(*VERDICT_COLUMNS)
 
 
@@ -154,31 +154,36 @@ def post_charge_results(
     """
     source = open_source(spark, source)
     messages = source.table("charge_results")
+    parts = id_ranges_of(messages, "payment_id")
     with Warehouse(spark, warehouse).transaction() as changes:
         books = Books(changes, source)
 
         def post() -> None:
-            payments = books.table("payments", around=messages)
-            changed = billing.changed_payments(payments, billing.final_outcomes(messages))
-            books.upsert("payments", changes.replace("last_posted", changed).drop("action"))
+            outcomes = billing.final_outcomes(messages)
+            changed = billing.changed_payments(books.table("payments", parts), outcomes)
+            books.upsert("payments", changes.replace("last_posted", changed).drop("action"), parts)
 
         def quarantine() -> None:
-            unknown = messages.where(~has_known_outcome())
+            unknown = messages.where(~has_known_outcome()).distinct()
             kept = changes.table_or_empty("unrecognised_messages", unknown)
             changes.append("unrecognised_messages", unseen(unknown, kept, "event_id"))
 
         changes.side_by_side(post, quarantine)
     actions = changes.table("last_posted").select("payment_id", "action")
-    merged = changes.table("payments").join(actions, "payment_id", "left")
+    touched = changes.table("payments", parts).join(actions, "payment_id", "left")
+    merged = union_all([touched, changes.table_outside("payments", parts)])
     return merged.fillna("unchanged", "action")
 
 
 def _cancel(books: Books, day: date) -> None:
     requests = books.source.table("cancellations")
-    ended = billing.newly_cancelled(books.table("subscriptions"), requests, day)
+    parts = id_ranges_of(requests, "subscription_id")
+    ended = billing.newly_cancelled(books.table("subscriptions", parts), requests, day)
     ended = books.changes.append("applied_cancellations", ended)
-    _, count = books.changes.side_by_side(lambda: books.upsert("subscriptions", ended), ended.count)
-    log.info("cancelled %d subscriptions", count)
+    books.changes.side_by_side(
+        lambda: books.upsert("subscriptions", ended, parts),
+        lambda: log.info("cancelled %d subscriptions", ended.count()),
+    )
 
 
 def _charge(books: Books, day: date) -> None:

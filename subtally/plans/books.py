@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from subtally.operators.rows import union_all
-from subtally.sources import Source, Transaction, id_ranges_of
+from subtally.sources import Parts, Source, Transaction, id_ranges_of
 from subtally.sources.schemas import key_of
 
 
@@ -18,13 +18,15 @@ class Books:
     def __init__(self, changes: Transaction, source: Source):
         self.changes = changes
         self.source = source
+        self._originals: dict[str, DataFrame] = {}
 
-    def table(self, name: str, around: DataFrame | None = None) -> DataFrame:
-        """A table as it is now. With ``around``, it may lack ids that are far from those rows'."""
-        if name not in self.changes:
-            return self.source.whole_table(name)
-        parts = None if around is None else id_ranges_of(around, key_of(name))
-        return self.changes.table(name, parts)
+    def table(self, name: str, parts: Parts | None = None) -> DataFrame:
+        """A table as it is now, or only its rows in some ranges of ids."""
+        if name in self.changes:
+            return self.changes.table(name, parts)
+        if name not in self._originals:
+            self._originals[name] = self.source.whole_table(name)
+        return self._originals[name].where(parts.holds_row()) if parts else self._originals[name]
 
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows that have new ids."""
@@ -32,12 +34,15 @@ class Books:
             rows = union_all([self.table(name), rows])
         self.changes.append(name, rows, id_ranges_of(rows, key_of(name)))
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Put rows in place of those with the same ids, and add the others."""
+    def upsert(self, name: str, rows: DataFrame, parts: Parts) -> None:
+        """Put rows that lie in ``parts`` in place of those with their ids, and add the others."""
         key = key_of(name)
         if name in self.changes:
-            self.changes.upsert(name, rows, key, id_ranges_of(rows, key))
+            self.changes.upsert(name, rows, key, parts)
             return
         original = self.table(name)
-        merged = original.join(rows, key, "left_anti").unionByName(rows).select(*original.columns)
-        self.changes.append(name, merged, id_ranges_of(original.unionByName(rows), key))
+        merged = self.table(name, parts).join(rows, key, "left_anti").unionByName(rows)
+        all_parts = parts.and_those_of(original)
+        if all_parts.numbers != parts.numbers:
+            merged = merged.unionByName(original.where(~parts.holds_row()))
+        self.changes.append(name, merged.select(*original.columns), all_parts)

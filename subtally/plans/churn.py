@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY, previous_month_end
-from subtally.operators import churn, sketches
+from subtally.days import RUN_DAY, previous_month_end, source_end
+from subtally.operators import churn, recurring, sketches
 from subtally.plans.tables import read
 from subtally.sources import Location
 
@@ -64,6 +64,19 @@ def survival_curve(spark: SparkSession, source: Location) -> DataFrame:
     return churn.survival_curve(*read(spark, source, "subscriptions"))
 
 
+def involuntary_churn(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+    """The share of cancellations that followed a failed charge, which better retries could save."""
+    return churn.involuntary_churn(*read(spark, source, "subscriptions", "payments"), run_day)
+
+
+def winback_rate(
+    spark: SparkSession, source: Location, run_day: date = RUN_DAY, within_days: int = 90
+) -> DataFrame:
+    """How many users who gave up their last subscription took a new one soon after, per month."""
+    (subscriptions,) = read(spark, source, "subscriptions")
+    return recurring.winbacks(subscriptions, source_end(run_day), within_days)
+
+
 def approx_tenure_quantiles(
     spark: SparkSession, source: Location, run_day: date = RUN_DAY
 ) -> DataFrame:

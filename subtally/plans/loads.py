@@ -5,13 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import month_number
+from subtally.functions.dates import is_among
 from subtally.functions.payments import is_paid
 from subtally.operators import exports, history, marts, quality, star
+from subtally.operators.rows import unseen
 from subtally.plans.tables import read
 from subtally.session import materialise
-from subtally.sources import Location, Parts, Warehouse, id_ranges_of, months_of
-from subtally.sources.stored import READERS_VERSION
+from subtally.sources import Location, Warehouse, id_ranges_of, months_of, months_with
 
 log = logging.getLogger(__name__)
 
@@ -86,21 +86,20 @@ def fold_payments(warehouse: Warehouse, payments: DataFrame, subscriptions: Data
     with each row's ``previous_revenue`` and its ``added_payments``.
     """
     with warehouse.transaction() as changes:
-        if READERS_VERSION in changes.notes:
+        if changes.holds_readers:
             raise RuntimeError("the marts are older than the facts; finish the nightly run first")
         facts = star.fact_payments(payments)
         months = months_of(facts, "payment_date")
         known = changes.table_or_empty("fact_payments", facts, months)
-        added = changes.append("fact_payments", facts.join(known, "payment_id", "left_anti"), months)
+        added = changes.append("fact_payments", unseen(facts, known, "payment_id"), months)
 
-        dates = materialise(added.where(is_paid()).select("payment_date").distinct(), "dates")
-        months = months_of(dates, "payment_date")
-        affected = changes.table("fact_payments", months).join(dates, "payment_date", "left_semi")
-        restated = marts.daily_revenue(affected, subscriptions)
+        days = [day for (day,) in added.where(is_paid()).select("payment_date").distinct().collect()]
+        affected = changes.table("fact_payments", months_with(days, "payment_date"))
+        restated = marts.daily_revenue(affected.where(is_among("payment_date", days)), subscriptions)
 
-        months = Parts(month_number("date"), months.numbers)
-        stored = changes.table_or_empty("mart_mrr_daily", restated, months)
-        others = stored.join(dates.toDF("date"), "date", "left_anti")
-        changes.replace_parts("mart_mrr_daily", others.unionByName(restated), months)
+        months = months_with(days, "date")
+        kept = changes.table_or_empty("mart_mrr_daily", restated, months)
+        kept = kept.where(~is_among("date", days))
+        changes.replace_parts("mart_mrr_daily", kept.unionByName(restated), months)
     before = changes.base.table_or_empty("mart_mrr_daily", restated)
     return marts.restatement(before, changes.table("mart_mrr_daily"), added, subscriptions)

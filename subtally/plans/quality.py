@@ -5,12 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.days import RUN_DAY, source_end
-from subtally.operators import quality, shifts
+from subtally.operators import profiles, quality, shifts
 from subtally.operators.rows import union_all
 from subtally.plans.tables import Tables, read
 from subtally.session import side_by_side
 from subtally.sources import Location, Warehouse
-from subtally.sources.schemas import OPERATIONAL_TABLES
+from subtally.sources.schemas import EVENT_DATES, OPERATIONAL_TABLES
 
 
 def duplicate_user_keys(spark: SparkSession, source: Location) -> DataFrame:
@@ -50,6 +50,20 @@ def revenue_reconciliation(
     return months
 
 
+def provider_reconciliation(
+    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+) -> DataFrame:
+    """The charges on which the books and the payment provider disagree, with the money at stake."""
+    tables = read(spark, source, "payments", "charge_results")
+    return quality.provider_differences(*tables, source_end(run_day))
+
+
+def late_arrival_profile(spark: SparkSession, source: Location) -> DataFrame:
+    """How soon the rows of each table arrive, and so how long a day's figures keep changing."""
+    tables = Tables(spark, source)
+    return union_all(profiles.arrivals(tables[name], name, day) for name, day in EVENT_DATES.items())
+
+
 def daily_revenue_alerts(
     spark: SparkSession, source: Location, run_day: date = RUN_DAY
 ) -> DataFrame:

@@ -23,6 +23,19 @@ def mrr_movements(spark: SparkSession, source: Location, run_day: date = RUN_DAY
     return recurring.mrr_movements(*tables, previous_month_end(run_day))
 
 
+def net_revenue_retention(
+    spark: SparkSession, source: Location, run_day: date = RUN_DAY, months: int = 12
+) -> DataFrame:
+    """How much of last year's recurring revenue the same users still bring, net and gross."""
+    tables = read(spark, source, "subscriptions", "plan_prices")
+    return recurring.revenue_retention(*tables, previous_month_end(run_day), months)
+
+
+def recognised_revenue(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+    """Collected revenue spread over the days that it pays for, per complete month and plan."""
+    return revenue.recognition(*read(spark, source, "mart_mrr_daily"), previous_month_end(run_day))
+
+
 def rolling_arpu(
     spark: SparkSession, source: Location, run_day: date = RUN_DAY, days: int = 30
 ) -> DataFrame:

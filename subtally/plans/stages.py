@@ -10,7 +10,6 @@ from subtally.operators import star
 from subtally.plans.tables import MARTS, Tables
 from subtally.sources import Snapshot, Source, StoredSource, Transaction
 from subtally.sources.schemas import OPERATIONAL_TABLES
-from subtally.sources.stored import READERS_VERSION
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +63,7 @@ def build_marts(changes: Transaction, run_day: date) -> None:
         changes.replace(name, MARTS[name](tables))
 
     changes.side_by_side(*(partial(build, name) for name in MARTS))
-    changes.notes.pop(READERS_VERSION, None)
+    changes.release_readers()
 
 
 def count_published(snapshot: Snapshot) -> int:
@@ -77,4 +76,4 @@ def count_published(snapshot: Snapshot) -> int:
 def _hold_readers(changes: Transaction) -> None:
     """Keep readers on the last run's tables until this run has its marts."""
     if CHECKED_MART in changes:
-        changes.notes.setdefault(READERS_VERSION, changes.base.version)
+        changes.hold_readers()

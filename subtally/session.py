@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,10 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,6 +50,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def hadoop_location(spark: SparkSession, address: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for an address, as the session's own reads would use them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(address)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
@@ -62,11 +72,14 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the scratch folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the true
-    size of the result.
+    size of the result. The folder, which this call creates, is removed when the application ends.
     """
-    folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder, mode="errorifexists")
+    files, made = hadoop_location(spark, folder)
+    files.deleteOnExit(made)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

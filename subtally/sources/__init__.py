@@ -1,11 +1,13 @@
 """Where tables come from and where they are kept."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 from subtally.sources.database import DatabaseSource
 from subtally.sources.files import FileSource
-from subtally.sources.parts import Parts, id_ranges_of, months_of
-from subtally.sources.stored import StoredSource, published
+from subtally.sources.parts import Parts, id_ranges_of, months_of, months_with
+from subtally.sources.stored import StoredSource
 from subtally.sources.warehouse import NotCommitted, Snapshot, Transaction, Warehouse
 
 Source = FileSource | DatabaseSource | StoredSource
@@ -20,12 +22,13 @@ def open_source(spark: SparkSession, location: Location, published_only: bool =
     A warehouse is read in its published state. Without ``published_only``, the stages of a run
     that has not reached its marts yet are seen too.
     """
-    if not isinstance(location, str):
+    if isinstance(location, Source):
         return location
+    location = os.fspath(location)
     if location.startswith("jdbc:"):
         return DatabaseSource(spark, location)
     warehouse = Warehouse(spark, location)
-    snapshot = published(warehouse) if published_only else warehouse.snapshot()
+    snapshot = warehouse.published() if published_only else warehouse.snapshot()
     return StoredSource(snapshot) if snapshot.version else FileSource(spark, location)
 
 
@@ -42,6 +45,6 @@ __all__ = [
     "Warehouse",
     "id_ranges_of",
     "months_of",
+    "months_with",
     "open_source",
-    "published",
 ]

@@ -1,17 +1,22 @@
 """Input tables that lie in a folder as Parquet."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.sources.schemas import SCHEMAS, conform
 from subtally.sources.storage import Storage
 
+# A stream works off a backlog in batches of this size, so that a failure costs one batch at most.
+MAX_BYTES_PER_BATCH = 2**39
+
 
 class FileSource:
     """A folder in which each table is a file, or a folder of files, named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self.folder = os.fspath(folder).rstrip("/")
 
     def __contains__(self, name: str) -> bool:
         return Storage(self.spark, self.folder).exists(f"{name}.parquet")
@@ -32,5 +37,7 @@ class FileSource:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
         # A plain path must be a folder; a pattern may match a single file too.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

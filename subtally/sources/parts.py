@@ -3,12 +3,14 @@
 The number of parts is bounded: one per calendar month, or about 1,200 for all 64-bit ids.
 """
 
+from collections.abc import Iterable
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import month_number
+from subtally.functions.dates import EPOCH, month_number
 
 # A range of ids is about two million wide at first, and 2% of the ids below it later on.
 ID_SCALE = 100_000_000
@@ -22,14 +24,25 @@ class Parts(NamedTuple):
     numbers: frozenset[int]
 
     def holds_row(self) -> Column:
+        """Whether a row lies in these parts."""
         return self.split_by.isin(*self.numbers)
 
+    def and_those_of(self, rows: DataFrame) -> "Parts":
+        """These parts together with the ones that ``rows`` fall in."""
+        return Parts(self.split_by, self.numbers | _touched(rows, self.split_by).numbers)
+
 
 def months_of(rows: DataFrame, column: str) -> Parts:
     """The months of a date or timestamp column that ``rows`` fall in."""
     return _touched(rows, month_number(column))
 
 
+def months_with(days: Iterable[date], column: str) -> Parts:
+    """The months of a date column that hold the given days."""
+    numbers = ((day.year - EPOCH.year) * 12 + day.month - 1 for day in days)
+    return Parts(month_number(column), frozenset(numbers))
+
+
 def id_ranges_of(rows: DataFrame, column: str) -> Parts:
     """The ranges of consecutive ids that ``rows`` fall in.
 

@@ -4,14 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from subtally.session import hadoop_location
+
 
 class Storage:
     """A folder on shared storage. All paths are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        folder = self._hadoop_path(root)
-        self._files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, folder = hadoop_location(spark, root)
         self.root = self._files.makeQualified(folder).toString().rstrip("/")
 
     def url(self, path: str) -> str:

@@ -3,10 +3,7 @@
 from pyspark.sql import DataFrame
 
 from subtally.sources.schemas import SCHEMAS
-from subtally.sources.warehouse import Snapshot, Warehouse
-
-# While raw tables or facts are newer than the marts, this note has the version to read instead.
-READERS_VERSION = "readers_version"
+from subtally.sources.warehouse import Snapshot
 
 # The names under which the nightly run keeps the input tables.
 NIGHTLY_NAMES = {
@@ -17,13 +14,6 @@ NIGHTLY_NAMES = {
 }
 
 
-def published(warehouse: Warehouse) -> Snapshot:
-    """The latest state in which facts and marts stem from the same run."""
-    latest = warehouse.snapshot()
-    version = latest.notes.get(READERS_VERSION, latest.version)
-    return latest if version == latest.version else warehouse.snapshot(version)
-
-
 class StoredSource:
     """One state of a warehouse, be it the nightly run's or the one that the billing jobs keep."""
 

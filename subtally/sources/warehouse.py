@@ -11,7 +11,7 @@ One job writes to a warehouse at a time; any number may read.
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 
 PART_COLUMN = "_part"
 
+# While a change that spans several commits is under way, this note has the version to read.
+READERS_VERSION = "readers_version"
+
 # Each task writes a file for every part that it has rows of. Beyond this many parts, the rows are
 # first gathered by part.
 MAX_PARTS_PER_TASK = 4
@@ -58,6 +61,11 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    @property
+    def holds_readers(self) -> bool:
+        """Whether this state is only a step of a larger change."""
+        return READERS_VERSION in self.notes
+
     def table(self, name: str, parts: Parts | None = None) -> DataFrame:
         """Read a table, or only its rows in some parts."""
         if name not in self:
@@ -69,6 +77,11 @@ class Snapshot:
         rows = self._read(name, [folder for folder in folders if _part_of(folder) in wanted])
         return rows.where(parts.holds_row()) if None in map(_part_of, folders) else rows
 
+    def table_outside(self, name: str, parts: Parts) -> DataFrame:
+        """Read the rows of a table that lie in none of ``parts``."""
+        folders = _outside(self.folders(name), parts.numbers)
+        return self._read(name, folders).where(~parts.holds_row())
+
     def table_or_empty(self, name: str, like: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Read a table; before its first commit, that is no rows with the columns of ``like``."""
         return self.table(name, parts) if name in self else like.limit(0)
@@ -109,9 +122,11 @@ class Transaction(Snapshot):
         The other parts keep their files. Whatever was stored without parts is split into them now.
         """
         rows, folders = self._aligned(name, rows), self.folders(name)
+        written = parts
         if unsplit := [folder for folder in folders if _part_of(folder) is None]:
-            rows = rows.unionByName(self._read(name, unsplit).where(~parts.holds_row()))
-        self._store(name, rows, _outside(folders, {*parts.numbers, None}), parts)
+            others = self._read(name, unsplit).where(~parts.holds_row())
+            rows, written = rows.unionByName(others), parts.and_those_of(others)
+        self._store(name, rows, _outside(folders, {*parts.numbers, None}), written)
         return self.table(name, parts)
 
     def upsert(self, name: str, rows: DataFrame, key: str, parts: Parts) -> None:
@@ -133,6 +148,14 @@ class Transaction(Snapshot):
         """Run functions that each write to other tables, several at a time."""
         return side_by_side(self.warehouse.spark, writes, self.warehouse.parallel_writes)
 
+    def hold_readers(self) -> None:
+        """Leave the published state as it is, until a later commit releases the readers."""
+        self.notes.setdefault(READERS_VERSION, self.base.version)
+
+    def release_readers(self) -> None:
+        """Make this commit the published state."""
+        self.notes.pop(READERS_VERSION, None)
+
     def commit(self) -> None:
         """Publish the changes, if there are any."""
         if (self.tables, self.notes) == (self.base.tables, self.base.notes):
@@ -177,6 +200,11 @@ class Warehouse:
         manifest = json.loads(self.storage.read_text(_manifest(version))) if version else {}
         return Snapshot(self, version, manifest)
 
+    def published(self) -> Snapshot:
+        """The state that readers should use: the latest one, unless a writer holds them back."""
+        latest = self.snapshot()
+        return self.snapshot(latest.notes[READERS_VERSION]) if latest.holds_readers else latest
+
     def table(self, name: str) -> DataFrame:
         """The latest committed state of one table."""
         return self.snapshot().table(name)
@@ -194,10 +222,13 @@ class Warehouse:
         changes.commit()
 
     def write_folders(self, name: str, rows: DataFrame, parts: Parts | None) -> list[str]:
-        """Write rows where no reader looks yet, and return their folders."""
+        """Write rows that lie in ``parts`` where no reader looks yet, and return their folders."""
+        if parts and not parts.numbers:
+            return []
         folder = f"{name}/{uuid.uuid4().hex}"
         log.info("writing %s", folder)
-        if parts is None:
+        if parts is None or len(parts.numbers) == 1:
+            folder += f"/{PART_COLUMN}={min(parts.numbers)}" if parts else ""
             rows.write.parquet(self.storage.url(folder))
             return [folder]
         rows = rows.withColumn(PART_COLUMN, parts.split_by)
@@ -207,6 +238,24 @@ class Warehouse:
         rows.write.parquet(self.storage.url(folder), partitionBy=PART_COLUMN)
         return [f"{folder}/{part}" for part in self.storage.folders(folder)]
 
+    def unused_folders(self, versions_kept: int) -> list[str]:
+        """The folders that none of the latest versions reads, for a retention policy to remove.
+
+        Those of a job that is writing right now are among them.
+        """
+        latest = self.latest_version()
+        kept = [self.snapshot(latest - back) for back in range(min(versions_kept, latest))]
+        kept.append(self.published())
+        used = {
+            folder.partition(f"/{PART_COLUMN}=")[0]
+            for snapshot in kept
+            for name in snapshot.tables
+            for folder in snapshot.folders(name)
+        }
+        tables = [name for name in self.storage.folders("") if name in kept[0]]
+        found = [f"{name}/{folder}" for name in tables for folder in self.storage.folders(name)]
+        return [self.storage.url(folder) for folder in found if folder not in used]
+
     def latest_version(self) -> int:
         """Versions have no gaps, so a binary search finds the last without listing them all."""
         present, absent = 0, 1
@@ -231,5 +280,5 @@ def _part_of(folder: str) -> int | None:
     return int(number) if found else None
 
 
-def _outside(folders: Iterable[str], numbers: set) -> list[str]:
+def _outside(folders: Iterable[str], numbers: Container) -> list[str]:
     return [folder for folder in folders if _part_of(folder) not in numbers]

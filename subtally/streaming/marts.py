@@ -44,10 +44,11 @@ def stream_churn_monthly(
 ) -> DataFrame:
     """Keep the churn per start month and plan current as cancellation requests arrive.
 
-    Requests count if they are dated on or before the run day.
+    A request that is dated after the run day is put off to the first batch of a run that reaches it.
     """
     files = FileSource(spark, source)
-    requests = files.stream("cancellations", files_per_batch).drop("reason")
+    requests = files.stream("cancellations", files_per_batch)
+    requests = requests.select("subscription_id", "cancel_date").dropna()
     fold = partial(_fold_requests, subscriptions=files.table("subscriptions"), day=run_day)
     return follow(requests, fold, Warehouse(spark, warehouse), LIVE_CHURN, every)
 
@@ -78,8 +79,19 @@ def _fold_payments(changes: Transaction, batch: DataFrame, subscriptions: DataFr
 def _fold_requests(
     changes: Transaction, batch: DataFrame, subscriptions: DataFrame, day: date
 ) -> None:
-    parts = id_ranges_of(batch, "subscription_id")
-    ended = billing.newly_cancelled(subscriptions, batch, day).select(
+    requests = changes.table_or_empty("postponed_requests", batch).unionByName(batch)
+    postponed = requests.where(F.col("cancel_date") > day).distinct()
+    changes.side_by_side(
+        lambda: _count_cancellations(changes, requests, subscriptions, day),
+        lambda: changes.replace("postponed_requests", postponed),
+    )
+
+
+def _count_cancellations(
+    changes: Transaction, requests: DataFrame, subscriptions: DataFrame, day: date
+) -> None:
+    parts = id_ranges_of(requests, "subscription_id")
+    ended = billing.newly_cancelled(subscriptions, requests, day).select(
         "subscription_id", month_start("start_date").alias("month"), "plan_type"
     )
     counted = changes.table_or_empty("counted_cancellations", ended, parts)

@@ -74,7 +74,7 @@ def _fold_payments(changes: Transaction, batch: DataFrame) -> None:
 def _fold_outcomes(changes: Transaction, batch: DataFrame) -> None:
     parts = id_ranges_of(batch, "event_id")
     counted = changes.table_or_empty("counted_messages", batch, parts)
-    fresh = changes.append("counted_messages", unseen(batch, counted, "event_id"), parts)
+    fresh = changes.append("counted_messages", unseen(batch.distinct(), counted, "event_id"), parts)
     kinds = {
         "succeeded": F.col("outcome") == SUCCESS,
         "failed": F.col("outcome") == FAILED,

@@ -1,7 +1,7 @@
 """Made-up tables that keep to the declared keys and to nothing else.
 
 Values come from small pools, so that ties, repeats and boundary days are the rule. A third of the
-references point to a single key, and others are null or point nowhere.
+foreign keys point to a single key, and others are null or point nowhere.
 """
 
 from datetime import date, datetime, time, timedelta
@@ -36,7 +36,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         """Ids with gaps, among them negative ones and ones that no double can hold."""
         return number * 3 + (0, 0, 0, 0, -10_000, 2**60)[number % 6]
 
-    def reference(count: int) -> int | None:
+    def foreign_key(count: int) -> int | None:
         others = [key(random.randrange(count + 10)) for _ in range(7)]
         return pick([*others, None, *[key(1)] * 4])
 
@@ -64,7 +64,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     subscriptions = [
         {
             "subscription_id": subscription,
-            "user_id": reference(USERS),
+            "user_id": foreign_key(USERS),
             "plan_type": pick(PLANS),
             "start_date": start,
             "status": pick(["active", "active", "active", "cancelled", "Active", None]),
@@ -76,7 +76,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     payments = [
         {
             "payment_id": key(n),
-            "subscription_id": (paying := reference(SUBSCRIPTIONS)),
+            "subscription_id": (paying := foreign_key(SUBSCRIPTIONS)),
             "amount": pick(AMOUNTS),
             "payment_date": pick([starts.get(paying, RUN_DAY), pick(DAYS)]) + timedelta(pick(GAPS)),
             "status": pick([*["success"] * 4, "failed", "failed", "SUCCESS", "success ", None]),
@@ -89,7 +89,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         {
             "event_id": key(n),
             "payment_id": key(PAYMENTS + random.randrange(-150, 50)),
-            "subscription_id": reference(SUBSCRIPTIONS),
+            "subscription_id": foreign_key(SUBSCRIPTIONS),
             "amount": pick(AMOUNTS),
             "charge_date": pick(DAYS[-4:-2]),
             "outcome": pick(["success", *["failed"] * 3, "refunded", "Refunded", "pending", None]),
@@ -101,7 +101,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     requests = [
         {
             "request_id": key(n),
-            "subscription_id": reference(SUBSCRIPTIONS),
+            "subscription_id": foreign_key(SUBSCRIPTIONS),
             "cancel_date": maybe(pick(DAYS[-8:])),
             "requested_at": moment(),
         }
@@ -120,7 +120,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     extracts = [
         {
             "extract_id": key(n),
-            "user_id": reference(USERS) or key(1),
+            "user_id": foreign_key(USERS) or key(1),
             **(pick(often_seen) if random.random() < 0.6 else person()),
             "extracted_at": moment(),
         }

@@ -56,11 +56,11 @@ def judge(payload: str | None) -> tuple:
 
     try:
         read = json.loads(payload, parse_float=Decimal, parse_int=Decimal, parse_constant=refuse)
-        key, reference, amount, when, status, flag = map(read.get, FIELDS)
+        key, payer, amount, when, status, flag = map(read.get, FIELDS)
     except (TypeError, ValueError, AttributeError):
         return ("malformed", *[None] * 6)
     faults = {
-        "bad_id": whole(key) is None or (reference is not None and whole(reference) is None),
+        "bad_id": whole(key) is None or (payer is not None and whole(payer) is None),
         "bad_amount": whole(amount) is None,
         "bad_date": day(when) is None,
     }
@@ -68,7 +68,7 @@ def judge(payload: str | None) -> tuple:
         return (verdict, *[None] * 6)
     status = status if isinstance(status, str) else None
     flag = flag if isinstance(flag, bool) else None
-    return ("ok", whole(key), whole(reference), whole(amount), day(when), status, flag)
+    return ("ok", whole(key), whole(payer), whole(amount), day(when), status, flag)
 
 
 def test_hard_lines(spark, tables):

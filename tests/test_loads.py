@@ -64,7 +64,7 @@ def test_a_refresh_restates_only_the_dates_with_new_payments(spark, tables, root
     assert january_folder in refreshed.folders("mart_mrr_daily")
 
     assert [row[-2:] for row in refresh(paid)] == [(100, 0), (200, 0), (100, 0)]
-    assert warehouse.latest_version() == refreshed.version
+    assert warehouse.snapshot().tables == refreshed.tables
 
 
 def test_a_refresh_goes_on_from_the_nightly_run(spark, awkward, tables, root):

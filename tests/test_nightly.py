@@ -144,8 +144,9 @@ def test_layers_can_be_run_one_by_one(spark, source_paying, root):
     for amount in (100, 250):
         layers.load_raw_tables(spark, source_paying(amount), root)
         layers.build_star_schema(spark, root, root)
-        layers.publish_marts(spark, root, root)
-        assert rows_of(spark.sql("SELECT daily_revenue FROM mart_mrr_daily")) == [(amount,)]
+        layers.publish_marts(spark, root, root, database="default")
+        for session in (spark, spark.newSession()):
+            assert rows_of(session.sql("SELECT daily_revenue FROM mart_mrr_daily")) == [(amount,)]
 
 
 def test_the_check_fails_without_a_mart(spark, source_paying, root):

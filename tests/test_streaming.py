@@ -1,5 +1,6 @@
 """Streams whose files arrive in any order, with stops in between, end as the batch definition."""
 
+from datetime import date
 from pathlib import Path
 from random import Random
 
@@ -8,9 +9,17 @@ from pyspark.errors import StreamingQueryException
 
 from subtally.jobs import definitions, jobs
 from subtally.sources import Transaction, Warehouse
-from subtally.streaming import provider
+from subtally.streaming import marts, provider
 from tests.awkward import awkward_rows
-from tests.support import assert_same, message, rows_of, run_sql, write_file
+from tests.support import (
+    assert_same,
+    cancellation,
+    message,
+    rows_of,
+    run_sql,
+    subscription,
+    write_file,
+)
 
 STREAMED_TABLES = {
     "stream_fact_payments": ["charge_results"],
@@ -84,3 +93,14 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, root):
     assert provider.stream_fact_payments(spark, str(tmp_path), root).isEmpty()
     deliver(tmp_path, "charge_results", [message(1, payment_id=5)])
     assert provider.stream_fact_payments(spark, str(tmp_path), root).count() == 1
+
+
+def test_a_request_for_a_later_day_counts_once_that_day_has_come(spark, tmp_path, root):
+    deliver(tmp_path, "subscriptions", [subscription(1), subscription(2)])
+    counts = []
+    for key, day in ((1, date(2025, 6, 20)), (2, date(2025, 6, 21))):
+        request = cancellation(key, subscription_id=key, cancel_date="2025-06-21")
+        deliver(tmp_path, "cancellations", [request])
+        mart = marts.stream_churn_monthly(spark, str(tmp_path), root, run_day=day)
+        counts += rows_of(mart, "newly_cancelled")
+    assert counts == [(0,), (2,)]

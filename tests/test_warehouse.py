@@ -109,3 +109,15 @@ def test_recent_ids_share_few_ranges_in_a_table_of_any_size(spark):
         assert len(id_ranges_of(newest_percent, "id").numbers) <= 2
     extremes = literal_rows(spark, [(-(2**63),), (2**63 - 1,)], "id")
     assert id_ranges_of(extremes, "id").numbers <= set(range(1250))
+
+
+def test_unused_folders_are_those_that_no_kept_version_reads(warehouse, dated):
+    folders = []
+    for number in range(4):
+        with warehouse.transaction() as changes:
+            changes.replace("a", dated((number, JANUARY)))
+            if number == 1:
+                changes.hold_readers()
+        folders += map(warehouse.storage.url, changes.folders("a"))
+    assert sorted_rows(warehouse.published().table("a"), "id") == [(0,)]
+    assert warehouse.unused_folders(versions_kept=2) == [folders[1]]
