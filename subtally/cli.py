@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 from typing import get_args
@@ -54,13 +54,16 @@ def _parser() -> argparse.ArgumentParser:
             default = date.today() if parameter.name == "run_day" else parameter.default
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_reader(parameter.annotation),
                 default=default,
                 help=None if default is None else f"default: {default}",
+                **_reading(parameter.annotation),
             )
     return parser
 
 
-def _reader(annotation: type) -> Callable[[str], object]:
+def _reading(annotation: type) -> dict:
+    """How the parser is to read an option of this type, which may also allow None."""
     kind = (get_args(annotation) or (annotation,))[0]
-    return date.fromisoformat if kind is date else kind
+    if kind is bool:
+        return {"action": argparse.BooleanOptionalAction}
+    return {"type": date.fromisoformat if kind is date else kind}

@@ -88,7 +88,7 @@ def _fit(cells: DataFrame) -> Column:
     model = regression.fit(union_all([cells, blanks]).withColumn("features", vector))
 
     # The last digits depend on the order in which the tasks finished.
-    baseline, *effects = (round(float(value), 8) for value in (model.intercept, *model.coefficients))
+    baseline, *effects = (round(float(term), 8) for term in (model.intercept, *model.coefficients))
     log.info("learned effects on the log odds of churn: %s", dict(zip(features, effects)))
     log_odds = sum(feature * effect for feature, effect in zip(features.values(), effects))
     return 1 / (1 + F.exp(-log_odds - baseline))

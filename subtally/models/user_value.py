@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import days_between
+from subtally.functions.dates import days_between, month_number
 from subtally.functions.payments import is_paid, net_amount
 from subtally.functions.subscriptions import is_running
 from subtally.models.regression import fit_revenue
@@ -76,12 +76,12 @@ def _record(day: date, horizon_days: int) -> dict[str, Column]:
 def _amounts(horizon_days: int) -> dict[str, Column]:
     """What a running subscription promises. One that pays more than weekly is not a monthly one."""
 
-    def renewals_until(day: Column) -> Column:
-        return F.floor(F.months_between(day, "start_date"))
+    def last_renewal_month(day: Column) -> Column:
+        return month_number(day) - (F.dayofmonth(day) < F.dayofmonth("start_date")).cast("int")
 
     metered = (F.col("recently_paid") > horizon_days / 7).eqNullSafe(True)
-    renewals = renewals_until(F.date_add("day", horizon_days)) - renewals_until(F.col("day"))
-    renewals = F.when(~metered, renewals)
+    day = F.col("day")
+    renewals = F.when(~metered, last_renewal_month(day + horizon_days) - last_renewal_month(day))
     due = renewals * F.coalesce("usual_amount", "monthly_price")
     return {
         "due_at_usual_amount": due,

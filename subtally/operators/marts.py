@@ -36,7 +36,8 @@ def restatement(
     previous = before.select(*key, F.col("daily_revenue").alias("previous_revenue"))
     additions = with_plan(paid_by_day(added), subscriptions).groupBy(*key)
     additions = additions.agg(F.sum("payment_count").alias("added_payments"))
-    return after.join(previous, key, "left").join(additions, key, "left").fillna(0, "added_payments")
+    compared = after.join(previous, key, "left").join(additions, key, "left")
+    return compared.fillna(0, "added_payments")
 
 
 def monthly_churn(subscriptions: DataFrame) -> DataFrame:

@@ -184,7 +184,7 @@ def provider_differences(payments: DataFrame, messages: DataFrame, last_day: dat
         return rows.select("payment_id", told.alias(name))
 
     first_day, first_id = (messages.agg(F.min(of)).scalar() for of in ("charge_date", "payment_id"))
-    recent = payments.where((F.col("payment_date") >= first_day) | (F.col("payment_id") >= first_id))
+    is_recent = (F.col("payment_date") >= first_day) | (F.col("payment_id") >= first_id)
     booked, reported = F.col("booked"), F.col("reported")
     finding = (
         F.when(booked.isNull(), "not_booked")
@@ -193,7 +193,7 @@ def provider_differences(payments: DataFrame, messages: DataFrame, last_day: dat
         .when(booked["outcome"] != reported["outcome"], "outcome_differs")
     )
     return (
-        side(recent, "booked")
+        side(payments.where(is_recent), "booked")
         .join(side(final_outcomes(messages), "reported"), "payment_id", "full")
         .select(
             "payment_id",

@@ -205,7 +205,7 @@ def _mrr_changes(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _end_month() -> Column:
-    """The first month at whose end a subscription no longer runs; null while it is not cancelled."""
+    """The first month at whose end a subscription no longer runs; null without a cancellation."""
     end = F.greatest("cancelled_at", "start_date")
     return F.when(F.col("cancelled_at").isNotNull(), month_number(end))
 

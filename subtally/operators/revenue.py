@@ -111,7 +111,8 @@ def by_country_at_payment(
         .orderBy("date", "subscription_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    located = union_all([hot.spread(paid, "subscription_id"), hot.replicate(countries)]).withColumns(
+    events = union_all([hot.spread(paid, "subscription_id"), hot.replicate(countries)])
+    located = events.withColumns(
         {
             "country": F.last("whereabouts", ignorenulls=True).over(timeline)["country"],
             "is_known": F.max("is_known").over(timeline),

@@ -141,7 +141,8 @@ def weigh(parts: DataFrame) -> DataFrame:
     """
     dimension = Window.partitionBy("metric", "dimension")
     change = F.col("after") - F.col("before")
-    shift = F.round(F.sum(change).over(dimension), 9)
+    shift = F.sum(change).over(dimension)
+    shift = F.when(F.abs(shift) > 1e-6, shift).otherwise(0)
     in_step = F.col("before") * F.try_divide(shift, F.sum("before").over(dimension))
     largest_first = dimension.orderBy(F.abs(F.round(change, 6)).desc(), "segment")
     is_fault = (F.col("dimension") == "cause") & F.col("segment").isin(*DATA_FAULTS)

@@ -4,6 +4,7 @@ Most operators avoid the problem by aggregating to the key before they join. Thi
 joins that must keep every row.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from subtally.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
-SALTS_PER_PARTITION = 4
+PIECES_PER_PARTITION = 16
+
+# A null key matches nothing, so its rows can be spread freely.
+NULL_SALTS = 2**20
 
 # Hot keys are spotted in a sample. Which keys are found changes where rows go, never a result.
 SAMPLE_FRACTION = 0.01
@@ -29,22 +33,25 @@ class HotKeys(NamedTuple):
 
     @classmethod
     def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """The values that alone would take a good part of one shuffle partition."""
-        salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+        """The values that alone would take a good part of one shuffle partition.
+
+        The hottest is cut into pieces of that size, but not into more than it was sighted, so that
+        the copies on the other side stay few next to its rows.
+        """
+        pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         sightings = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=0).rollup(key).count()
-        largest = sightings.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect()
-        counts = {value: count for value, count in largest}
-        least = max(MIN_SIGHTINGS, counts.pop(None, 0) / salts)
-        return cls(key, [value for value, count in counts.items() if count >= least], salts)
+        counts = dict(sightings.orderBy(F.desc("count")).head(MAX_HOT_KEYS + 1))
+        piece = max(counts.pop(None, 0) / pieces, 1)
+        hot = [value for value, count in counts.items() if count >= max(piece, MIN_SIGHTINGS)]
+        return cls(key, hot, math.ceil(max(counts.values(), default=1) / piece))
 
     def is_hot(self) -> Column:
         return F.col(self.key).isin(self.values)
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Add the salt: a hash of the column ``by`` where the key is hot or null, else 0."""
-        crowded = self.is_hot() | F.col(self.key).isNull()
-        salt = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
-        return rows.withColumn(SALT, F.when(crowded, salt).otherwise(0))
+        salts = F.when(self.is_hot(), self.salts).when(F.isnull(self.key), NULL_SALTS).otherwise(1)
+        return rows.withColumn(SALT, F.pmod(F.xxhash64(by), salts).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add the salt to the other side: a hot key's rows are repeated once for each salt."""

@@ -111,8 +111,10 @@ def billing_day_run(
         closed = changes.notes.get(CLOSED_DAYS, [])
         if run_day.isoformat() not in closed:
             books = Books(changes, open_source(spark, source))
-            _cancel(books, run_day)
-            _charge(books, run_day)
+            charges, _ = changes.side_by_side(
+                lambda: _cancel_and_charge(books, run_day), lambda: books.adopt("payments")
+            )
+            books.insert("payments", charges.drop("kind").withColumn("created_at", utc_now()))
             changes.notes[CLOSED_DAYS] = [*closed, run_day.isoformat()]
     return changes.table("charges").where(F.col("payment_date") == run_day)
 
@@ -186,14 +188,16 @@ def _cancel(books: Books, day: date) -> None:
     )
 
 
-def _charge(books: Books, day: date) -> None:
+def _cancel_and_charge(books: Books, day: date) -> DataFrame:
+    _cancel(books, day)
     due = billing.charges_of_day(books.table("subscriptions"), day)
-    terms = map(books.source.table, ("plan_prices", "charge_results"))
-    priced, unpriced = billing.price_charges(due, *terms)
-
-    def record() -> None:
-        charges = fresh_ids(priced, "payment_id", books.table("payments"), "subscription_id")
-        charges = books.changes.append("charges", charges.select(*CHARGE_COLUMNS))
-        books.insert("payments", charges.drop("kind").withColumn("created_at", utc_now()))
-
-    books.changes.side_by_side(record, lambda: books.changes.append("unpriced_charges", unpriced))
+    plans, messages = map(books.source.table, ("plan_prices", "charge_results"))
+    priced, unpriced = billing.price_charges(due, plans, messages)
+    # An id that the provider already uses would draw another charge's messages.
+    taken = books.table("payments").select("payment_id").union(messages.select("payment_id"))
+    charges = fresh_ids(priced, "payment_id", taken, unique_by="subscription_id")
+    stored, _ = books.changes.side_by_side(
+        lambda: books.changes.append("charges", charges.select(*CHARGE_COLUMNS)),
+        lambda: books.changes.append("unpriced_charges", unpriced),
+    )
+    return stored

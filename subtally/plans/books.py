@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from subtally.operators.rows import union_all
 from subtally.sources import Parts, Source, Transaction, id_ranges_of
 from subtally.sources.schemas import key_of
 
@@ -28,21 +27,20 @@ class Books:
             self._originals[name] = self.source.whole_table(name)
         return self._originals[name].where(parts.holds_row()) if parts else self._originals[name]
 
+    def adopt(self, name: str, except_for: Parts | None = None) -> None:
+        """Copy a table from the source, unless that was done before."""
+        if name not in self.changes:
+            rows = self.table(name)
+            rows = rows.where(~except_for.holds_row()) if except_for else rows
+            self.changes.append(name, rows, id_ranges_of(rows, key_of(name)).for_copying(rows))
+
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows that have new ids."""
-        if name not in self.changes:
-            rows = union_all([self.table(name), rows])
+        self.adopt(name)
         self.changes.append(name, rows, id_ranges_of(rows, key_of(name)))
 
     def upsert(self, name: str, rows: DataFrame, parts: Parts) -> None:
         """Put rows that lie in ``parts`` in place of those with their ids, and add the others."""
-        key = key_of(name)
-        if name in self.changes:
-            self.changes.upsert(name, rows, key, parts)
-            return
-        original = self.table(name)
-        merged = self.table(name, parts).join(rows, key, "left_anti").unionByName(rows)
-        all_parts = parts.and_those_of(original)
-        if all_parts.numbers != parts.numbers:
-            merged = merged.unionByName(original.where(~parts.holds_row()))
-        self.changes.append(name, merged.select(*original.columns), all_parts)
+        kept = self.table(name, parts).join(rows, key_of(name), "left_anti")
+        self.adopt(name, except_for=parts)
+        self.changes.replace_parts(name, kept.unionByName(rows), parts)

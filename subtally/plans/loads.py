@@ -90,12 +90,17 @@ def fold_payments(warehouse: Warehouse, payments: DataFrame, subscriptions: Data
             raise RuntimeError("the marts are older than the facts; finish the nightly run first")
         facts = star.fact_payments(payments)
         months = months_of(facts, "payment_date")
-        known = changes.table_or_empty("fact_payments", facts, months)
-        added = changes.append("fact_payments", unseen(facts, known, "payment_id"), months)
-
-        days = [day for (day,) in added.where(is_paid()).select("payment_date").distinct().collect()]
+        if "fact_payments" in changes:
+            facts = unseen(facts, changes.table("fact_payments", months), "payment_id")
+        else:
+            months = months.for_copying(facts)
+        added = changes.append("fact_payments", facts, months)
+
+        paid_dates = added.where(is_paid()).select("payment_date").distinct()
+        days = [day for (day,) in paid_dates.collect()]
         affected = changes.table("fact_payments", months_with(days, "payment_date"))
-        restated = marts.daily_revenue(affected.where(is_among("payment_date", days)), subscriptions)
+        affected = affected.where(is_among("payment_date", days))
+        restated = marts.daily_revenue(affected, subscriptions)
 
         months = months_with(days, "date")
         kept = changes.table_or_empty("mart_mrr_daily", restated, months)

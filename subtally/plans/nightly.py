@@ -35,12 +35,14 @@ def daily_warehouse_run(
     warehouse: str | None = None,
     run_day: date = RUN_DAY,
     retry_delay: float = RETRY_DELAY_SECONDS,
+    resume: bool = True,
 ) -> DataFrame:
     """Rebuild and publish the whole warehouse, or finish a run that stopped halfway.
 
     Returns each table's row count and a control total, read back from what was published.
     """
-    result = run(open_source(spark, source), Warehouse(spark, warehouse), run_day, retry_delay)
+    source = open_source(spark, source)
+    result = run(source, Warehouse(spark, warehouse), run_day, retry_delay, resume)
     totals = {
         "raw_users": F.count("country"),
         "raw_subscriptions": F.count("cancelled_at"),
@@ -58,12 +60,17 @@ def daily_warehouse_run(
 
 
 def run(
-    source: Source, warehouse: Warehouse, run_day: date, retry_delay: float = RETRY_DELAY_SECONDS
+    source: Source,
+    warehouse: Warehouse,
+    run_day: date,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+    resume: bool = True,
 ) -> Snapshot:
     """Commit the stages one by one, each from what the earlier ones stored, and return the result.
 
     A stage that fails is tried once more after ``retry_delay`` seconds. Progress is committed with
     each stage's tables, so a stopped run for the same day resumes at the stage that it lacks.
+    Without ``resume`` it starts over, as it must once the source has been repaired.
     """
 
     def load(changes: Transaction) -> None:
@@ -85,7 +92,7 @@ def run(
             changes.notes[PROGRESS] = {"run_day": day, "left": names[names.index(stage) + 1 :]}
 
     progress = warehouse.snapshot().notes.get(PROGRESS, {})
-    resumes = progress.get("run_day") == day and progress["left"]
+    resumes = resume and progress.get("run_day") == day and progress["left"]
     for stage in progress["left"] if resumes else names:
         log.info("run for %s: starting stage %s", day, stage)
         try:

@@ -61,7 +61,9 @@ def provider_reconciliation(
 def late_arrival_profile(spark: SparkSession, source: Location) -> DataFrame:
     """How soon the rows of each table arrive, and so how long a day's figures keep changing."""
     tables = Tables(spark, source)
-    return union_all(profiles.arrivals(tables[name], name, day) for name, day in EVENT_DATES.items())
+    return union_all(
+        profiles.arrivals(tables[name], name, day) for name, day in EVENT_DATES.items()
+    )
 
 
 def daily_revenue_alerts(

@@ -10,7 +10,7 @@ from subtally.days import RUN_DAY
 from subtally.operators import reports
 from subtally.operators.profiles import control_totals
 from subtally.plans.layers import publish
-from subtally.plans.tables import read
+from subtally.plans.tables import Tables, read
 from subtally.sources import Location, Snapshot, StoredSource, Warehouse, open_source
 
 # The column of each report whose sum accounts for it.
@@ -40,12 +40,12 @@ def revenue_by_plan(spark: SparkSession, source: Location) -> DataFrame:
 
 def monthly_churn_report(spark: SparkSession, source: Location) -> DataFrame:
     """The churn table for analysts: start months newest first, plans in name order."""
-    return reports.monthly_churn_report(*read(spark, source, "mart_churn_monthly"))
+    return reports.monthly_churn_report(Tables(spark, source).settled("mart_churn_monthly"))
 
 
 def country_revenue_report(spark: SparkSession, source: Location) -> DataFrame:
     """Revenue per country and month for a map, newest month and largest revenue first."""
-    return reports.country_revenue_report(*read(spark, source, "mart_revenue_by_country"))
+    return reports.country_revenue_report(Tables(spark, source).settled("mart_revenue_by_country"))
 
 
 def channel_efficiency(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:

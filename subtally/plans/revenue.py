@@ -1,4 +1,4 @@
-"""Revenue jobs beyond the marts: what was collected, and what is under contract."""
+"""Revenue jobs beyond the marts: what was collected, and what recurs."""
 
 from datetime import date
 

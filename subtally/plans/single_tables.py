@@ -1,4 +1,7 @@
-"""Jobs that each rebuild one dimension, fact or mart, and return it as stored."""
+"""Jobs that each rebuild one dimension, fact or mart, and return it as stored.
+
+On a warehouse, they build on its newest tables, also on those that readers do not see yet.
+"""
 
 from datetime import date
 
@@ -8,32 +11,32 @@ from subtally.days import RUN_DAY
 from subtally.operators import star
 from subtally.plans import stages
 from subtally.plans.tables import MARTS, Tables
-from subtally.sources import Location, Warehouse, open_source
+from subtally.sources import Location, Source, Warehouse, open_source
 
 
 def dim_users(spark: SparkSession, source: Location, warehouse: str | None = None) -> DataFrame:
     """Replace the user dimension: the distinct descriptive rows of the users."""
-    users = open_source(spark, source).table("users")
+    users = _newest(spark, source).table("users")
     return Warehouse(spark, warehouse).replace("dim_users", star.dim_users(users))
 
 
 def dim_plans(spark: SparkSession, source: Location, warehouse: str | None = None) -> DataFrame:
     """Add missing standard plans to the kept plan dimension, so that hand-made prices survive."""
     with Warehouse(spark, warehouse).transaction() as changes:
-        return stages.merge_plans(changes, open_source(spark, source))
+        return stages.merge_plans(changes, _newest(spark, source))
 
 
 def fact_subscriptions(
     spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
     """Replace the subscription fact: every subscription with a churn flag and its length."""
-    facts = star.fact_subscriptions(open_source(spark, source).whole_table("subscriptions"), run_day)
+    facts = star.fact_subscriptions(_newest(spark, source).whole_table("subscriptions"), run_day)
     return Warehouse(spark, warehouse).replace("fact_subscriptions", facts)
 
 
 def fact_payments(spark: SparkSession, source: Location, warehouse: str | None = None) -> DataFrame:
     """Replace the payment fact: every payment with its amount net of refunds."""
-    facts = star.fact_payments(open_source(spark, source).whole_table("payments"))
+    facts = star.fact_payments(_newest(spark, source).whole_table("payments"))
     return Warehouse(spark, warehouse).replace("fact_payments", facts)
 
 
@@ -41,31 +44,36 @@ def mart_mrr_daily(
     spark: SparkSession, source: Location, warehouse: str | None = None
 ) -> DataFrame:
     """Replace the mart of revenue, paying subscriptions and mean payment per day and plan."""
-    return _replace_mart("mart_mrr_daily", Tables(spark, source), Warehouse(spark, warehouse))
+    return _replace_mart("mart_mrr_daily", spark, source, warehouse)
 
 
 def mart_churn_monthly(
     spark: SparkSession, source: Location, warehouse: str | None = None
 ) -> DataFrame:
     """Replace the mart of new and since cancelled subscriptions per start month and plan."""
-    return _replace_mart("mart_churn_monthly", Tables(spark, source), Warehouse(spark, warehouse))
+    return _replace_mart("mart_churn_monthly", spark, source, warehouse)
 
 
 def mart_revenue_by_country(
     spark: SparkSession, source: Location, warehouse: str | None = None
 ) -> DataFrame:
     """Replace the mart of revenue and paying subscriptions per country and month."""
-    tables = Tables(spark, source)
-    return _replace_mart("mart_revenue_by_country", tables, Warehouse(spark, warehouse))
+    return _replace_mart("mart_revenue_by_country", spark, source, warehouse)
 
 
 def mart_user_cohort(
     spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date = RUN_DAY
 ) -> DataFrame:
     """Replace the mart of users, and of recent ones, per signup month and marketing channel."""
-    tables = Tables(spark, source, run_day)
-    return _replace_mart("mart_user_cohort", tables, Warehouse(spark, warehouse))
+    return _replace_mart("mart_user_cohort", spark, source, warehouse, run_day)
+
 
+def _newest(spark: SparkSession, source: Location) -> Source:
+    return open_source(spark, source, published_only=False)
 
-def _replace_mart(name: str, tables: Tables, warehouse: Warehouse) -> DataFrame:
-    return warehouse.replace(name, MARTS[name](tables))
+
+def _replace_mart(
+    name: str, spark: SparkSession, source: Location, warehouse: str | None, run_day: date = RUN_DAY
+) -> DataFrame:
+    tables = Tables(spark, _newest(spark, source), run_day)
+    return Warehouse(spark, warehouse).replace(name, MARTS[name](tables))

@@ -4,4 +4,5 @@ WITH cohorts AS (
         count(*) FILTER (cancelled_at <= start_date + 30) AS churned_30d
     FROM subscriptions GROUP BY ALL
 )
-SELECT *, (20000 * churned_30d + cohort_size) // (2 * cohort_size) / 100 AS churn_rate_pct FROM cohorts
+SELECT *, (20000 * churned_30d + cohort_size) // (2 * cohort_size) / 100 AS churn_rate_pct
+FROM cohorts

@@ -12,7 +12,8 @@ WITH paid AS (
     UNION ALL SELECT 'raw_payments', count(*), sum(amount) FROM payments
     UNION ALL SELECT 'fact_payments', count(*), sum(if(refund_flag, -amount, amount)) FROM payments
     UNION ALL
-    SELECT 'fact_subscriptions', count(*), sum(coalesce(cancelled_at, DATE '2025-06-20') - start_date)
+    SELECT 'fact_subscriptions', count(*),
+        sum(coalesce(cancelled_at, DATE '2025-06-20') - start_date)
     FROM subscriptions
     UNION ALL
     SELECT 'dim_plans', count(*), sum(monthly_price)
@@ -23,7 +24,8 @@ WITH paid AS (
     SELECT 'mart_revenue_by_country', count(DISTINCT (country, last_day(payment_date))), sum(net)
     FROM paid JOIN users USING (user_id)
     UNION ALL
-    SELECT 'mart_churn_monthly', count(DISTINCT (last_day(start_date), plan_type)), count(cancelled_at)
+    SELECT 'mart_churn_monthly', count(DISTINCT (last_day(start_date), plan_type)),
+        count(cancelled_at)
     FROM subscriptions
     UNION ALL
     SELECT 'mart_user_cohort', count(DISTINCT (last_day(signup_date), marketing_channel)), count(*)

@@ -20,7 +20,8 @@ WITH RECURSIVE months AS (
     UNION ALL
     SELECT state, state, (min(month) = DATE '2025-05-01')::INT FROM states GROUP BY state
 ), projected(months_ahead, plan_type, expected_users) AS (
-    SELECT 0, state, (count(*) FILTER (month = DATE '2025-05-01'))::DOUBLE FROM states GROUP BY state
+    SELECT 0, state, (count(*) FILTER (month = DATE '2025-05-01'))::DOUBLE
+    FROM states GROUP BY state
     UNION ALL
     SELECT months_ahead + 1, b, sum(expected_users * chance)
     FROM projected JOIN chances ON a IS NOT DISTINCT FROM plan_type

@@ -13,5 +13,6 @@ SELECT payment_id, p.subscription_id, p.amount, payment_date,
         'unchanged', 'updated') AS action
 FROM payments p LEFT JOIN winners w USING (payment_id)
 UNION ALL
-SELECT payment_id, subscription_id, amount, charge_date, status, refund_flag, occurred_at, 'inserted'
+SELECT payment_id, subscription_id, amount, charge_date, status, refund_flag, occurred_at,
+    'inserted'
 FROM winners ANTI JOIN payments USING (payment_id)

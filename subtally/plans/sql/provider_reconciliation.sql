@@ -7,8 +7,9 @@ WITH reported AS (
     SELECT payment_id, coalesce(payment_date, charge_date) AS payment_date,
         CASE
             WHEN p.amount IS NULL THEN 'not_booked'
-            WHEN r.amount IS NULL THEN
-                if(p.payment_date >= (SELECT min(charge_date) FROM charge_results), 'not_reported', NULL)
+            WHEN outcome IS NULL AND p.payment_date >= (SELECT min(charge_date) FROM charge_results)
+                THEN 'not_reported'
+            WHEN outcome IS NULL THEN NULL
             WHEN p.amount <> r.amount THEN 'amount_differs'
             WHEN status IS DISTINCT FROM if(outcome = 'failed', 'failed', 'success')
                 OR coalesce(refund_flag, false) <> (outcome = 'refunded') THEN 'outcome_differs'

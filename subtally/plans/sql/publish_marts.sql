@@ -1,6 +1,7 @@
 -- The main figures of the four marts in one shape.
 WITH paid AS (
-    SELECT payment_date, plan_type, user_id, subscription_id, if(refund_flag, -amount, amount) AS net
+    SELECT payment_date, plan_type, user_id, subscription_id,
+        if(refund_flag, -amount, amount) AS net
     FROM payments p JOIN subscriptions USING (subscription_id)
     WHERE p.status = 'success'
 )

@@ -26,7 +26,8 @@ WITH paid AS (
     UNION ALL
     SELECT 'avg_subscription_days', count(DISTINCT plan_type), count(*) FROM subscriptions
     UNION ALL
-    SELECT 'channel_efficiency', count(DISTINCT (last_day(signup_date), marketing_channel)), count(*)
+    SELECT 'channel_efficiency', count(DISTINCT (last_day(signup_date), marketing_channel)),
+        count(*)
     FROM users
 )
 SELECT report, row_count, coalesce(total, 0)::BIGINT AS total FROM totals

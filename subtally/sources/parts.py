@@ -16,12 +16,19 @@ from subtally.functions.dates import EPOCH, month_number
 ID_SCALE = 100_000_000
 RANGES_PER_SCALE = 48
 
+# A task writes a file for every part that it has rows of. More than this many are too small.
+MAX_PARTS_PER_TASK = 8
+
 
 class Parts(NamedTuple):
-    """Some parts of a table: the expression that numbers a row's part, and the numbers meant."""
+    """Some parts of a table: the expression that numbers a row's part, and the numbers meant.
+
+    ``scattered`` says that rows for them must be gathered by part before they are written.
+    """
 
     split_by: Column
     numbers: frozenset[int]
+    scattered: bool
 
     def holds_row(self) -> Column:
         """Whether a row lies in these parts."""
@@ -29,7 +36,15 @@ class Parts(NamedTuple):
 
     def and_those_of(self, rows: DataFrame) -> "Parts":
         """These parts together with the ones that ``rows`` fall in."""
-        return Parts(self.split_by, self.numbers | _touched(rows, self.split_by).numbers)
+        return _parts(self.split_by, self.numbers | _touched(rows, self.split_by).numbers)
+
+    def for_copying(self, scan: DataFrame) -> "Parts":
+        """These parts for writing a table just as it is read, which is often in their order."""
+        if not self.scattered:
+            return self
+        pieces = scan.select(self.split_by, F.spark_partition_id().alias("task")).distinct()
+        files, tasks = pieces.agg(F.count("*"), F.max("task") + 1).first()
+        return self._replace(scattered=files > len(self.numbers) + MAX_PARTS_PER_TASK * tasks)
 
 
 def months_of(rows: DataFrame, column: str) -> Parts:
@@ -40,7 +55,7 @@ def months_of(rows: DataFrame, column: str) -> Parts:
 def months_with(days: Iterable[date], column: str) -> Parts:
     """The months of a date column that hold the given days."""
     numbers = ((day.year - EPOCH.year) * 12 + day.month - 1 for day in days)
-    return Parts(month_number(column), frozenset(numbers))
+    return _parts(month_number(column), numbers)
 
 
 def id_ranges_of(rows: DataFrame, column: str) -> Parts:
@@ -55,4 +70,9 @@ def id_ranges_of(rows: DataFrame, column: str) -> Parts:
 
 def _touched(rows: DataFrame, split_by: Column) -> Parts:
     found = rows.select(split_by).distinct().collect()
-    return Parts(split_by, frozenset(number for (number,) in found))
+    return _parts(split_by, (number for (number,) in found))
+
+
+def _parts(split_by: Column, numbers: Iterable[int]) -> Parts:
+    numbers = frozenset(numbers)
+    return Parts(split_by, numbers, scattered=len(numbers) > MAX_PARTS_PER_TASK)

@@ -30,10 +30,6 @@ PART_COLUMN = "_part"
 # While a change that spans several commits is under way, this note has the version to read.
 READERS_VERSION = "readers_version"
 
-# Each task writes a file for every part that it has rows of. Beyond this many parts, the rows are
-# first gathered by part.
-MAX_PARTS_PER_TASK = 4
-
 # Appends leave a folder each. A part with more than this many is rewritten as one.
 MAX_FOLDERS_PER_PART = 32
 
@@ -129,11 +125,6 @@ class Transaction(Snapshot):
         self._store(name, rows, _outside(folders, {*parts.numbers, None}), written)
         return self.table(name, parts)
 
-    def upsert(self, name: str, rows: DataFrame, key: str, parts: Parts) -> None:
-        """Put ``rows``, which lie in ``parts``, in place of any stored rows with their keys."""
-        others = self.table_or_empty(name, rows, parts).join(rows, key, "left_anti")
-        self.replace_parts(name, others.unionByName(rows), parts)
-
     def append(self, name: str, rows: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""
         added = self._store(name, self._aligned(name, rows), self.folders(name), parts)
@@ -165,7 +156,7 @@ class Transaction(Snapshot):
             raise ConcurrentCommit(f"another job made version {self.version} of the warehouse")
 
     def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` with the stored table's columns, null where they lack one, and then their own."""
+        """``rows`` with the stored table's columns, null where they lack one, then their own."""
         if name not in self:
             return rows
         stored = self._schema(name)
@@ -232,7 +223,7 @@ class Warehouse:
             rows.write.parquet(self.storage.url(folder))
             return [folder]
         rows = rows.withColumn(PART_COLUMN, parts.split_by)
-        if len(parts.numbers) > MAX_PARTS_PER_TASK:
+        if parts.scattered:
             # Unlike a repartition, a rebalance cuts up a part that is too large for one task.
             rows = rows.hint("rebalance", PART_COLUMN)
         rows.write.parquet(self.storage.url(folder), partitionBy=PART_COLUMN)

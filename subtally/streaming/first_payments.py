@@ -32,8 +32,8 @@ def stream_first_payment_match(
     """Match each subscription with its first paid payment in its first days; null if unpaid."""
     files = FileSource(spark, source)
     starts = files.stream("subscriptions", files_per_batch).select(*START_COLUMNS)
-    paid = files.stream("payments", files_per_batch).where(is_paid() & F.isnotnull("subscription_id"))
-    both = union_all([starts, paid.select(*PAYMENT_COLUMNS)])
+    paid = files.stream("payments", files_per_batch).where(is_paid()).select(*PAYMENT_COLUMNS)
+    both = union_all([starts, paid]).where(F.isnotnull("subscription_id"))
     fold = partial(_fold, within_days=within_days)
     return follow(both, fold, Warehouse(spark, warehouse), MATCHES, every)
 

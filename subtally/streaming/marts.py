@@ -29,7 +29,7 @@ def stream_mrr_daily(
     files = FileSource(spark, source)
     payments = star.fact_payments(files.stream("payments", files_per_batch))
     payments = payments.select("subscription_id", "payment_date", "status", "net_amount")
-    fold = partial(_fold_payments, subscriptions=files.table("subscriptions"))
+    fold = partial(_fold_payments, files=files)
     mart = follow(payments, fold, Warehouse(spark, warehouse), LIVE_REVENUE, every)
     return mart.select(*marts.DAILY_REVENUE_COLUMNS)
 
@@ -44,7 +44,7 @@ def stream_churn_monthly(
 ) -> DataFrame:
     """Keep the churn per start month and plan current as cancellation requests arrive.
 
-    A request that is dated after the run day is put off to the first batch of a run that reaches it.
+    A request dated after the run day is put off to the first batch of a run that reaches its date.
     """
     files = FileSource(spark, source)
     requests = files.stream("cancellations", files_per_batch)
@@ -53,10 +53,10 @@ def stream_churn_monthly(
     return follow(requests, fold, Warehouse(spark, warehouse), LIVE_CHURN, every)
 
 
-def _fold_payments(changes: Transaction, batch: DataFrame, subscriptions: DataFrame) -> None:
+def _fold_payments(changes: Transaction, batch: DataFrame, files: FileSource) -> None:
     """Sums add up across batches. Payers do not, so it is noted who was counted on which date."""
     payer = ["subscription_id", "date"]
-    with cached(star.with_plan(star.paid_by_day(batch), subscriptions)) as paid:
+    with cached(star.with_plan(star.paid_by_day(batch), files.table("subscriptions"))) as paid:
         months = months_of(paid, "date")
         payers = paid.select(*payer, "plan_type")
         counted = changes.table_or_empty("counted_payers", payers, months)

@@ -11,5 +11,6 @@ WITH marked AS (
     FROM marked GROUP BY ALL
 )
 SELECT month, plan_type, started AS new_subscriptions, newly_cancelled,
-    ended AS churned_subscriptions, (20000 * ended + started) // (2 * started) / 100 AS churn_rate_pct
+    ended AS churned_subscriptions,
+    (20000 * ended + started) // (2 * started) / 100 AS churn_rate_pct
 FROM cohorts

@@ -9,7 +9,8 @@ from random import Random
 
 from subtally.days import RUN_DAY
 
-PLANS = ["Basic", "Basic", "Pro", "Enterprise", "Free", "Custom", "Rebate", "pro", "Basic ", "", "É"]
+PLANS = ["Basic", "Basic", "Pro", "Enterprise", "Free", "Custom", "Rebate"]
+PLANS += ["pro", "Basic ", "", "É"]
 PRICES = {"Basic": 19000, "Pro": 79000, "Custom": None, "Rebate": -500, "É": 2_000_000_000}
 COUNTRIES = ["KR", "KR", "US", "kr", " US", "", "한국", None]
 CHANNELS = ["Organic", "Referral", "organic", "", None]

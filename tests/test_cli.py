@@ -31,4 +31,5 @@ def test_the_run_day_is_today_by_default(spark, tables, root, capsys):
     source = tables(subscriptions=[subscription(1, start_date=date.today() - timedelta(3))])
     cli.main(["fact_subscriptions", source, "--warehouse", root])
     assert "subscription_days" in capsys.readouterr().out
-    assert rows_of(Warehouse(spark, root).table("fact_subscriptions"), "subscription_days") == [(3,)]
+    stored = Warehouse(spark, root).table("fact_subscriptions")
+    assert rows_of(stored, "subscription_days") == [(3,)]

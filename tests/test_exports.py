@@ -24,11 +24,12 @@ VALUES = [
     *('" 2025-06-01"', '"17/05/2025"', '"２０２５-06-01"', '"2025-13-01"'),
     *("NaN", "Infinity", "01", "+1", "1.", ".5", "'x'", '"a\tb"', '"\\q"', "TRUE", ""),
 ]
+ENDINGS = ["", " \r\n\t", " x", "}", "]", ",", ",0]", ",{}", "{}", "//"]
 FIELDS = ["payment_id", "subscription_id", "amount", "payment_date", "status", "refund_flag"]
 
 PAYLOADS = [
     *(f'{{{GOOD},"{field}":{value}}}' for field in (*FIELDS, "memo", "Amount") for value in VALUES),
-    *(f"{{{GOOD}}}{rest}" for rest in ("", " \r\n\t", " x", "}", "]", ",", ",0]", ",{}", "{}", "//")),
+    *(f"{{{GOOD}}}{rest}" for rest in ENDINGS),
     *(f"{{{GOOD}}}"[:length] for length in range(len(GOOD) + 2)),
     *(None, "null", "7", '"text"', "[]", "{}", f"[{{{GOOD}}}]", f" \n{{{GOOD}}}", f"{{{GOOD},}}"),
     '{"payment_id":1,"amount":3,"payment_date":0}',

@@ -103,7 +103,7 @@ def test_daily_totals_are_close(spark, large, root):
     ],
     ids=["churn", "user_value", "daily_revenue"],
 )
-def test_outcomes_are_exact_and_the_future_does_not_leak(spark, awkward, tables, job, cut_off, facts):
+def test_outcomes_are_exact_and_do_not_leak(spark, awkward, tables, job, cut_off, facts):
     result = job(spark, awkward)
     *_, outcome, learned = result.columns
     assert_same(result.drop(learned), run_sql(facts, awkward))

@@ -140,6 +140,15 @@ def test_a_stopped_run_is_invisible_and_resumes_at_its_stage(spark, source_payin
     assert restarted.writes.keys() == MARTS.keys()
 
 
+def test_a_run_can_start_over_once_the_source_is_repaired(spark, source_paying, root):
+    faulty = source_paying(100)
+    set_column(faulty, "payments", "net_amount", pa.array([1]))
+    with pytest.raises(SchemaError):
+        nightly.daily_warehouse_run(spark, faulty, root, retry_delay=0)
+    totals = nightly.daily_warehouse_run(spark, source_paying(250), root, resume=False)
+    assert ("mart_mrr_daily", 1, 250) in rows_of(totals)
+
+
 def test_layers_can_be_run_one_by_one(spark, source_paying, root):
     for amount in (100, 250):
         layers.load_raw_tables(spark, source_paying(amount), root)
@@ -157,7 +166,8 @@ def test_the_check_fails_without_a_mart(spark, source_paying, root):
 
 def test_kept_plans_are_never_changed(spark, tables, root):
     single_tables.dim_plans(spark, tables(plan_prices=[price("Pro"), price("basic")]), root)
-    plans = single_tables.dim_plans(spark, tables(plan_prices=[price("Pro", monthly_price=1)]), root)
+    repriced = tables(plan_prices=[price("Pro", monthly_price=1)])
+    plans = single_tables.dim_plans(spark, repriced, root)
     assert dict(rows_of(plans)) == {
         "Pro": None,
         "basic": None,

@@ -15,7 +15,7 @@ def leaders(explained, metric: str) -> dict[str, tuple]:
     """The segment that changed most in each dimension, with its share of the move."""
     first = explained.where((F.col("metric") == metric) & (F.col("position") == 1))
     rows = rows_of(first, "dimension", "period", "segment", "share_of_shift", "is_data_fault")
-    return {name: (period, part, round(share, 6), fault) for name, period, part, share, fault in rows}
+    return {name: (day, part, round(share, 6), fault) for name, day, part, share, fault in rows}
 
 
 def steady_business(tables, spoil) -> str:
@@ -42,8 +42,8 @@ def steady_business(tables, spoil) -> str:
     ],
 )
 def test_a_planted_revenue_move_is_traced(spark, tables, cause, is_fault, spoil):
-    day = date(2025, 5, 20)
-    found = leaders(quality.explain_metric_shift(spark, steady_business(tables, spoil)), "daily_revenue")
+    day, source = date(2025, 5, 20), steady_business(tables, spoil)
+    found = leaders(quality.explain_metric_shift(spark, source), "daily_revenue")
     assert found["cause"] == (day, cause, 1.0, is_fault)
     assert found["country"] == (day, "KR", 1.0, False)
 
@@ -53,7 +53,8 @@ def test_a_fall_in_churn_is_put_down_to_a_young_cohort(spark, tables):
     rows = [subscription(key, start_date=start) for key, start in enumerate(starts)]
     for row in rows[:30:2]:
         row["cancelled_at"] = row["start_date"] + timedelta(30)
-    found = leaders(quality.explain_metric_shift(spark, tables(subscriptions=rows)), "churn_rate_pct")
+    source = tables(subscriptions=rows)
+    found = leaders(quality.explain_metric_shift(spark, source), "churn_rate_pct")
     assert found["cause"] == (date(2025, 6, 1), "longer_observed", 1.0, False)
 
 
@@ -65,12 +66,14 @@ def test_every_dimension_adds_up_to_the_mart(spark, awkward):
     for cohort, _, new, lost, _ in rows_of(run_sql(definitions()["mart_churn_monthly"], awkward)):
         started[cohort] += new
         ended[cohort] += lost
+    baseline = sum(revenue[day - timedelta(ago)] for ago in range(1, 29)) / 28
     expected = {
-        "daily_revenue": [sum(revenue[day - timedelta(n + 1)] for n in range(28)) / 28, revenue[day]],
+        "daily_revenue": [baseline, revenue[day]],
         "churn_rate_pct": [100 * ended[m] / started[m] for m in (date(2025, 4, 1), month)],
     }
     explained = quality.explain_metric_shift(spark, awkward, revenue_day=day, churn_month=month)
-    sums = rows_of(explained.groupBy("metric", "dimension").sum("before", "after", "share_of_shift"))
+    dimensions = explained.groupBy("metric", "dimension")
+    sums = rows_of(dimensions.sum("before", "after", "share_of_shift"))
     assert len(sums) == 11
     for metric, _, *figures in sums:
         assert figures == pytest.approx([*expected[metric], 1])

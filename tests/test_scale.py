@@ -1,5 +1,7 @@
 """What keeps the jobs working on large tables: spread keys, lean scans and shared scratch space."""
 
+from contextlib import redirect_stdout
+from io import StringIO
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +16,9 @@ from tests.support import assert_same, rows_of
 
 
 def plan_of(rows: DataFrame) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def largest_share(rows: DataFrame, column: str) -> float:

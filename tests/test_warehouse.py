@@ -61,9 +61,9 @@ def test_untouched_parts_keep_their_files(warehouse, dated):
     with warehouse.transaction() as changes:
         changes.append("a", first, months_of(first, "day"))
         january, february = changes.folders("a")
-        changes.upsert("a", update, "id", months_of(update, "day"))
+        changes.replace_parts("a", update, months_of(update, "day"))
     assert january in changes.folders("a") and february not in changes.folders("a")
-    assert sorted_rows(warehouse.table("a")) == [(1, JANUARY), (2, FEBRUARY), (3, date(2025, 2, 1))]
+    assert sorted_rows(warehouse.table("a")) == [(1, JANUARY), (3, date(2025, 2, 1))]
 
 
 def test_a_whole_table_is_split_by_its_first_partial_change(warehouse, dated):
@@ -111,6 +111,14 @@ def test_recent_ids_share_few_ranges_in_a_table_of_any_size(spark):
     assert id_ranges_of(extremes, "id").numbers <= set(range(1250))
 
 
+def test_a_copy_is_shuffled_only_if_its_rows_are_out_of_order(spark):
+    ordered = spark.range(0, 10**9, 10**5, numPartitions=8)
+    shuffled = ordered.select((F.col("id") * 7919 % 10**9).alias("id"))
+    parts = id_ranges_of(ordered, "id")
+    assert parts.scattered and parts.for_copying(shuffled).scattered
+    assert not parts.for_copying(ordered).scattered
+
+
 def test_unused_folders_are_those_that_no_kept_version_reads(warehouse, dated):
     folders = []
     for number in range(4):
