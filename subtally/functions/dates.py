@@ -28,9 +28,10 @@ def month_start(day: Day) -> Column:
     return F.trunc(as_column(day), "month")
 
 
-def is_among(day: Day, days: Iterable[date]) -> Column:
-    """Whether a day is one of the given ones."""
-    return F.unix_date(as_column(day)).isin([(one - EPOCH).days for one in days])
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a date is one of the given days. As one text, a long list reaches Spark at once."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"{column} IN ({listed})") if listed else F.lit(False)
 
 
 def month_number(day: Day) -> Column:

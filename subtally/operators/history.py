@@ -41,8 +41,10 @@ def versions(extracts: DataFrame) -> DataFrame:
     )
     day = Window.partitionBy("user_id", "day").orderBy("valid_from")
     whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The join would put the null filter on one side only, and the two could not share their work.
     spells = (
-        pulls.withColumn("is_repeat", F.col("values").eqNullSafe(F.lag("values").over(day)))
+        pulls.where(F.isnotnull("day"))
+        .withColumn("is_repeat", F.col("values").eqNullSafe(F.lag("values").over(day)))
         .where(~F.col("is_repeat"))
         .withColumns(
             {

@@ -20,10 +20,9 @@ BATCHES_PER_SOLVE = 200
 def address(email: str) -> Column:
     """An email as it is compared: without surrounding spaces, with A to Z in lower case."""
     trimmed = F.trim(email)
-    letter_by_letter = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
-    # For pure ASCII, ``lower`` does the same and is much quicker.
-    is_ascii = F.length(email) == F.octet_length(email)
-    return F.when(is_ascii, F.lower(trimmed)).otherwise(letter_by_letter)
+    lowered = F.translate(trimmed, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and most addresses have no capitals.
+    return F.when(F.col(email).rlike("[A-Z]"), lowered).otherwise(trimmed)
 
 
 def linked_accounts(emails: DataFrame) -> DataFrame:
