@@ -58,6 +58,12 @@ def hour_start(moment: str) -> Column:
     return F.timestamp_add("HOUR", F.hour(moment), midnight(F.col(moment).cast("date")))
 
 
+def clock_seconds(moment: str) -> Column:
+    """Seconds since 1970 of a timestamp without zone; a clock change cannot upset their order."""
+    hours = F.unix_date(F.col(moment).cast("date")).cast("long") * 24 + F.hour(moment)
+    return (hours * 60 + F.minute(moment)) * 60 + F.extract(F.lit("second"), moment).cast("double")
+
+
 def utc_clock(instant: Column) -> Column:
     """What a clock in UTC showed at a timestamp with zone."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(EPOCH))

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtally.functions.dates import clock_seconds
 from subtally.operators.rows import latest
+from subtally.operators.skew import with_stretch
 from subtally.operators.star import USER_ATTRIBUTES
 
 # A later pull outranks an earlier one, whichever of them arrived first.
@@ -30,62 +32,61 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
 def versions(extracts: DataFrame) -> DataFrame:
     """One row per user and spell of unchanged values, valid from its first pull to the next spell.
 
-    Changes are found within each day of a user, and the days are then linked through one row each.
-    A user with very many extracts is thus spread over as many tasks as they have days.
+    Time is cut into stretches. Changes are found within each stretch of a user, and the stretches
+    are then linked through one row each, so a user with very many extracts fills no single task.
     """
+    extracts = with_stretch(extracts, clock_seconds("extracted_at"))
     pulls = latest(extracts, ["user_id", "extracted_at"], order=["extract_id"]).select(
         "user_id",
-        F.col("extracted_at").cast("date").alias("day"),
+        # A key that cannot be null lets both sides of the join below share their work.
+        F.coalesce(F.col("stretch").cast("int"), F.lit(0)).alias("stretch"),
         F.col("extracted_at").alias("valid_from"),
         F.struct(*USER_ATTRIBUTES).alias("values"),
     )
-    day = Window.partitionBy("user_id", "day").orderBy("valid_from")
-    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The join would put the null filter on one side only, and the two could not share their work.
+    stretch = Window.partitionBy("user_id", "stretch").orderBy("valid_from")
+    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spells = (
-        pulls.where(F.isnotnull("day"))
-        .withColumn("is_repeat", F.col("values").eqNullSafe(F.lag("values").over(day)))
+        pulls.withColumn("is_repeat", F.col("values").eqNullSafe(F.lag("values").over(stretch)))
         .where(~F.col("is_repeat"))
         .withColumns(
             {
-                "nth": F.row_number().over(day),
-                "next_in_day": F.lead("valid_from").over(day),
-                "spells_in_day": F.count("*").over(whole_day),
-                "closing_values": F.last("values").over(whole_day),
+                "nth": F.row_number().over(stretch),
+                "next_within": F.lead("valid_from").over(stretch),
+                "spells_within": F.count("*").over(whole),
+                "closing_values": F.last("values").over(whole),
             }
         )
     )
+    version = F.col("versions_before") + F.col("nth") - F.col("carried_over")
     return (
-        spells.join(_link_days(spells.where(F.col("nth") == 1)), ["user_id", "day"])
+        spells.join(_link_stretches(spells.where(F.col("nth") == 1)), ["user_id", "stretch"])
         .where(F.col("nth") > F.col("carried_over"))
         .select(
             "user_id",
-            (F.col("versions_before") + F.col("nth") - F.col("carried_over"))
-            .cast("int")
-            .alias("version"),
+            version.cast("int").alias("version"),
             "values.*",
             "valid_from",
-            F.coalesce("next_in_day", "next_after_day").alias("valid_to"),
+            F.coalesce("next_within", "next_after").alias("valid_to"),
         )
     )
 
 
-def _link_days(first_spells: DataFrame) -> DataFrame:
-    """What each day of a user needs to know of the others, from the first spell of every day.
+def _link_stretches(first_spells: DataFrame) -> DataFrame:
+    """What each stretch of a user needs to know of the others, from the first spell of each.
 
-    ``carried_over`` is 1 if that spell only continues the version of the day before, else 0.
+    ``carried_over`` is 1 if that spell only continues the version of the stretch before, else 0.
     """
-    days = Window.partitionBy("user_id")
-    earlier = days.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    later = days.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    continues = F.col("values").eqNullSafe(F.lag("closing_values").over(days.orderBy("day")))
+    user = Window.partitionBy("user_id")
+    earlier = user.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    later = user.orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.col("values").eqNullSafe(F.lag("closing_values").over(user.orderBy("stretch")))
     carried_over = F.col("carried_over")
-    opened = F.col("spells_in_day") - carried_over
-    first_change = F.when(carried_over == 0, F.col("valid_from")).otherwise(F.col("next_in_day"))
+    opened = F.col("spells_within") - carried_over
+    first_change = F.when(carried_over == 0, F.col("valid_from")).otherwise(F.col("next_within"))
     return first_spells.withColumn("carried_over", continues.cast("int")).select(
         "user_id",
-        "day",
+        "stretch",
         "carried_over",
         F.coalesce(F.sum(opened).over(earlier), F.lit(0)).alias("versions_before"),
-        F.min(first_change).over(later).alias("next_after_day"),
+        F.min(first_change).over(later).alias("next_after"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtally.functions.dates import days_between, month_start
 from subtally.functions.payments import is_failed, is_paid
 from subtally.operators.rows import each_between, latest, total, totals, union_all
-from subtally.operators.skew import SALT, HotKeys
+from subtally.operators.skew import SALT, HotKeys, lookup
 from subtally.operators.star import paid_by_day, paid_by_month, with_owner, with_plan
 
 DRILLDOWN_DIMENSIONS = ("month", "plan_type", "country", "marketing_channel")
@@ -137,7 +137,8 @@ def failure_recovery(
     subscription and day; the single failures only look up their own day.
     """
     attempts = payments.where((is_paid() | is_failed()) & F.col("subscription_id").isNotNull())
-    days = attempts.groupBy("subscription_id", "payment_date").agg(
+    day = ["subscription_id", "payment_date"]
+    days = attempts.groupBy(*day).agg(
         F.max(F.when(is_paid(), F.col("payment_id"))).alias("last_success_id"),
         F.bool_or(is_failed()).alias("has_failure"),
     )
@@ -153,8 +154,7 @@ def failure_recovery(
     same_day = F.col("payment_id") < F.col("last_success_id")
     wait = F.when(same_day, 0).otherwise(days_between("payment_date", "next_success"))
     return (
-        attempts.where(is_failed())
-        .join(failure_days, ["subscription_id", "payment_date"])
+        lookup(attempts.where(is_failed()), failure_days, day, spread_by="payment_id")
         .withColumn("wait", F.when(wait <= within_days, wait))
         .groupBy(month_start("payment_date").alias("month"), "plan_type")
         .agg(

@@ -50,14 +50,16 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _extreme(rows, keys, order, F.min)
 
 
-def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """The rows whose id is not in ``seen``.
+def unseen(rows: DataFrame, seen: DataFrame, *key: str) -> DataFrame:
+    """Those of the distinct ``rows`` whose key is not in ``seen``.
 
-    Only the range of ids that ``rows`` span is read from ``seen``, which skips nearly all of its
-    files when ids grow with time.
+    Only the range that ``rows`` span in the first key column is read from ``seen``, which skips
+    nearly all of its files when that column grows with time. What is read is then narrowed to the
+    keys of ``rows``, so that a small batch needs no shuffle of it.
     """
-    low, high = (rows.agg(bound(key)).scalar() for bound in (F.min, F.max))
-    return rows.join(seen.where(F.col(key).between(low, high)), key, "left_anti")
+    low, high = (rows.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
+    repeats = seen.where(F.col(key[0]).between(low, high)).join(rows, list(key), "left_semi")
+    return rows.join(repeats, list(key), "left_anti")
 
 
 def bucket_offsets(rows: DataFrame, bucket: str, descending: bool = False) -> DataFrame:

@@ -1,73 +1,93 @@
-"""Joins for keys of which a single one may hold a large share of all rows.
+"""Keys of which a single one may hold a large share of all rows.
 
-Most operators avoid the problem by aggregating to the key before they join. This module is for the
-joins that must keep every row.
+Most operators avoid the problem by aggregating to the key first. This module is for the joins and
+windows that must keep every row.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.session import fits_broadcast, shuffle_partitions
 
 SALT = "_salt"
-PIECES_PER_PARTITION = 16
 
-# A null key matches nothing, so its rows can be spread freely.
-NULL_SALTS = 2**20
+# A key is hot once it would fill one such piece of an average shuffle partition.
+PIECES_PER_PARTITION = 16
 
 # Hot keys are spotted in a sample. Which keys are found changes where rows go, never a result.
 SAMPLE_FRACTION = 0.01
 MIN_SIGHTINGS = 5
 MAX_HOT_KEYS = 256
 
+MAX_STRETCHES = 4096
+
 
 class HotKeys(NamedTuple):
-    """The most frequent values of a key column, and over how many salts each is spread."""
+    """Which values of a key are very frequent, as null may be, and how many salts each gets."""
 
-    key: str
-    values: list
+    is_hot: Column
     salts: int
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """The values that alone would take a good part of one shuffle partition.
+    def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
+        """Spot the hot values of a key of one or more columns.
 
-        The hottest is cut into pieces of that size, but not into more than it was sighted, so that
-        the copies on the other side stay few next to its rows.
+        The hottest is cut into pieces that are no longer hot, but not into more than it was
+        sighted, so that the copies on the other side stay few next to its rows.
         """
+        value = F.xxhash64(*key)
+        sample = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
+        with_total = sample.rollup("value").count()
+        counts = dict(with_total.orderBy(F.desc("count")).head(MAX_HOT_KEYS + 1))
         pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        sightings = rows.select(key).dropna().sample(SAMPLE_FRACTION, seed=0).rollup(key).count()
-        counts = dict(sightings.orderBy(F.desc("count")).head(MAX_HOT_KEYS + 1))
         piece = max(counts.pop(None, 0) / pieces, 1)
-        hot = [value for value, count in counts.items() if count >= max(piece, MIN_SIGHTINGS)]
-        return cls(key, hot, math.ceil(max(counts.values(), default=1) / piece))
-
-    def is_hot(self) -> Column:
-        return F.col(self.key).isin(self.values)
+        hot = [found for found, count in counts.items() if count >= max(piece, MIN_SIGHTINGS)]
+        return cls(value.isin(hot), math.ceil(max(counts.values(), default=1) / piece))
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Add the salt: a hash of the column ``by`` where the key is hot or null, else 0."""
-        salts = F.when(self.is_hot(), self.salts).when(F.isnull(self.key), NULL_SALTS).otherwise(1)
-        return rows.withColumn(SALT, F.pmod(F.xxhash64(by), salts).cast("int"))
+        """Add the salt: a hash of the column ``by`` where the key is hot, else 0."""
+        salt = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
+        return rows.withColumn(SALT, F.when(self.is_hot, salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add the salt to the other side: a hot key's rows are repeated once for each salt."""
-        last = F.when(self.is_hot(), self.salts - 1).otherwise(0)
+        last = F.when(self.is_hot, self.salts - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
 def lookup(
-    rows: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    key: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
 ) -> DataFrame:
     """Join many ``rows`` to the one row per ``key`` of ``dimension``; an inner or a left join.
 
     A dimension that is small enough is left for Spark to broadcast. Beyond that size, the rows of
     each hot key are spread over all tasks by the column ``spread_by``.
     """
+    key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return rows.join(dimension, key, how)
-    hot = HotKeys.find(rows, key)
-    return hot.spread(rows, spread_by).join(hot.replicate(dimension), [key, SALT], how).drop(SALT)
+    hot = HotKeys.find(rows, *key)
+    return hot.spread(rows, spread_by).join(hot.replicate(dimension), [*key, SALT], how).drop(SALT)
+
+
+def with_stretch(rows: DataFrame, order: Column) -> DataFrame:
+    """Add a ``stretch`` that rises with the number ``order``, each with about as many rows.
+
+    A window over key and stretch sees only a small share of even the hottest key, wherever in the
+    order its rows lie.
+    """
+    count = min(4 * shuffle_partitions(rows.sparkSession), MAX_STRETCHES)
+    placed = rows.withColumn("_place", order.cast("double"))
+    cuts = placed.approxQuantile("_place", [cut / count for cut in range(1, count)], 0.5 / count)
+    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
+    stretches = Bucketizer(splits=splits, inputCol="_place", outputCol="stretch")
+    return stretches.transform(placed).drop("_place")

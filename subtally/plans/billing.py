@@ -86,7 +86,10 @@ def renewal_payments(
     due = billing.renewals_between(subscriptions, first_day, last_day or next_month_end(run_day))
     priced, unpriced = billing.price_charges(due, *terms)
     with Warehouse(spark, warehouse).transaction() as changes:
-        changes.replace_all({"renewal_payments": priced, "unpriced_renewals": unpriced})
+        changes.side_by_side(
+            lambda: changes.replace("renewal_payments", priced),
+            lambda: changes.replace("unpriced_renewals", unpriced),
+        )
     return changes.table("renewal_payments")
 
 

@@ -13,7 +13,6 @@ import logging
 import uuid
 from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,10 +107,6 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table, and return them as stored."""
         return self._store(name, rows, kept=[])
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Replace several independent tables, writing them side by side."""
-        self.side_by_side(*(partial(self.replace, name, rows) for name, rows in tables.items()))
-
     def replace_parts(self, name: str, rows: DataFrame, parts: Parts) -> DataFrame:
         """Make ``rows`` the content of some parts of a table, and return them as stored.
 

@@ -10,7 +10,7 @@ from subtally.functions.payments import is_paid
 from subtally.operators.rows import earliest, union_all
 from subtally.operators.skew import lookup
 from subtally.session import cached
-from subtally.sources import FileSource, Transaction, Warehouse, id_ranges_of
+from subtally.sources import FileSource, Parts, Transaction, Warehouse, id_ranges_of
 from subtally.streaming.runner import follow
 
 MATCHES = "first_payment_matches"
@@ -39,27 +39,37 @@ def stream_first_payment_match(
 
 
 def _fold(changes: Transaction, batch: DataFrame, within_days: int) -> None:
-    """A payment is kept only until its subscription is known, and only the first of each date."""
-    parts = id_ranges_of(batch, "subscription_id")
+    """A payment is kept only until its subscription is known, and only the first of each date.
+
+    Most payments are renewals, which change nothing. They are dropped before the parts to rewrite
+    are chosen, which leaves those of the recent subscriptions.
+    """
     arrived = batch.dropna(subset="start_date").select(*START_COLUMNS)
-    starts = changes.table_or_empty(MATCHES, arrived, parts).select(*START_COLUMNS).union(arrived)
     payments = batch.dropna(subset="payment_id").select(*PAYMENT_COLUMNS)
-    payments = changes.table_or_empty(WAITING, payments, parts).unionByName(payments)
 
-    wait = F.col("days_to_pay")
-    placed = (
-        lookup(payments, starts.drop("plan_type"), "subscription_id", "payment_id", "left")
-        .withColumn("days_to_pay", days_between("start_date", "payment_date"))
-        .where(wait.isNull() | wait.between(0, within_days))
-    )
-    with cached(placed):
-        waiting = placed.where(wait.isNull()).select(*PAYMENT_COLUMNS)
+    def with_stored(rows: DataFrame, table: str, parts: Parts | None = None) -> DataFrame:
+        return changes.table_or_empty(table, rows, parts).select(*rows.columns).union(rows)
+
+    with cached(_placed(payments, with_stored(arrived, MATCHES), within_days)) as placed:
+        parts = id_ranges_of(union_all([arrived, placed]), "subscription_id")
+        if WAITING in changes:
+            placed = placed.union(_placed(changes.table(WAITING, parts), arrived, within_days))
+        waiting = placed.where(F.isnull("days_to_pay")).select(*PAYMENT_COLUMNS)
         waiting = earliest(waiting, ["subscription_id", "payment_date"], order=["payment_id"])
-        rivals = placed.select(*MATCH_COLUMNS)
-        rivals = changes.table_or_empty(MATCHES, rivals, parts).select(*MATCH_COLUMNS).union(rivals)
-        best = earliest(rivals.dropna(), ["subscription_id"], order=["days_to_pay", "payment_id"])
-        matches = starts.join(best, "subscription_id", "left")
+        rivals = with_stored(placed.select(*MATCH_COLUMNS), MATCHES, parts).dropna()
+        best = earliest(rivals, ["subscription_id"], order=["days_to_pay", "payment_id"])
+        matches = with_stored(arrived, MATCHES, parts).join(best, "subscription_id", "left")
         changes.side_by_side(
             lambda: changes.replace_parts(MATCHES, matches, parts),
             lambda: changes.replace_parts(WAITING, waiting, parts),
         )
+
+
+def _placed(payments: DataFrame, starts: DataFrame, within_days: int) -> DataFrame:
+    """The payments that may be a match, with ``days_to_pay``; null while the start is unknown."""
+    wait = days_between("start_date", "payment_date")
+    return (
+        lookup(payments, starts, "subscription_id", spread_by="payment_id", how="left")
+        .where(wait.isNull() | wait.between(0, within_days))
+        .select(*PAYMENT_COLUMNS, wait.alias("days_to_pay"))
+    )

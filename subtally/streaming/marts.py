@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from subtally.days import RUN_DAY
 from subtally.functions.dates import month_start
 from subtally.operators import billing, marts, star
-from subtally.operators.rows import totals, union_all
+from subtally.operators.rows import totals, union_all, unseen
 from subtally.session import cached
 from subtally.sources import FileSource, Transaction, Warehouse, id_ranges_of, months_of
 from subtally.streaming.runner import follow
@@ -55,12 +55,12 @@ def stream_churn_monthly(
 
 def _fold_payments(changes: Transaction, batch: DataFrame, files: FileSource) -> None:
     """Sums add up across batches. Payers do not, so it is noted who was counted on which date."""
-    payer = ["subscription_id", "date"]
+    payer = ("date", "subscription_id")
     with cached(star.with_plan(star.paid_by_day(batch), files.table("subscriptions"))) as paid:
         months = months_of(paid, "date")
         payers = paid.select(*payer, "plan_type")
         counted = changes.table_or_empty("counted_payers", payers, months)
-        fresh = changes.append("counted_payers", payers.join(counted, payer, "left_anti"), months)
+        fresh = changes.append("counted_payers", unseen(payers, counted, *payer), months)
         added = union_all(
             [
                 paid.withColumnRenamed("revenue", "daily_revenue"),
@@ -95,7 +95,7 @@ def _count_cancellations(
         "subscription_id", month_start("start_date").alias("month"), "plan_type"
     )
     counted = changes.table_or_empty("counted_cancellations", ended, parts)
-    fresh = ended.join(counted, "subscription_id", "left_anti")
+    fresh = unseen(ended, counted, "subscription_id")
     added = changes.append("counted_cancellations", fresh, parts).withColumns(
         {"newly_cancelled": F.lit(1), "churned_subscriptions": F.lit(1)}
     )

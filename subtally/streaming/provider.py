@@ -10,7 +10,7 @@ from subtally.operators.billing import MESSAGE_ORDER, as_payments
 from subtally.operators.rows import latest, totals, union_all, unseen
 from subtally.operators.skew import lookup
 from subtally.operators.star import fact_payments
-from subtally.sources import FileSource, Transaction, Warehouse, id_ranges_of
+from subtally.sources import FileSource, Transaction, Warehouse, id_ranges_of, months_of
 from subtally.streaming.runner import follow
 
 LIVE_PAYMENTS = "live_fact_payments"
@@ -92,26 +92,32 @@ def _fold_outcomes(changes: Transaction, batch: DataFrame) -> None:
 
 
 def _fold_attempts(changes: Transaction, batch: DataFrame) -> None:
-    """Keep each subscription's last success, and the single failures after it.
+    """Keep the single failures since each subscription's last success, and a log of successes.
 
-    A late success may fall between any two of those failures, so a count would not do. Earlier
-    failures can never matter again and are dropped.
+    A late success may fall between any two of those failures, so a count would not do. A late
+    failure may precede a success, so the log is read back as far as the batch's earliest failure.
     """
-    parts = id_ranges_of(batch, "subscription_id")
-
-    def so_far(table: str, outcome: str) -> DataFrame:
-        arrived = batch.where(F.col("outcome") == outcome).drop("outcome")
-        return changes.table_or_empty(table, arrived, parts).unionByName(arrived)
+    succeeded, failed = (
+        batch.where(F.col("outcome") == outcome).drop("outcome") for outcome in (SUCCESS, FAILED)
+    )
+    logged = changes.table_or_empty("successes", succeeded)
+    logged = logged.where(F.col("occurred_at") >= failed.agg(F.min("occurred_at")).scalar())
+    changes.side_by_side(
+        lambda: _update_streaks(changes, batch, failed, logged.unionByName(succeeded)),
+        lambda: changes.append("successes", succeeded, months_of(succeeded, "occurred_at")),
+    )
 
-    successes = latest(so_far("last_successes", SUCCESS), ["subscription_id"], MESSAGE_ORDER)
-    successes = changes.replace_parts("last_successes", successes, parts)
 
-    moment = F.struct(*MESSAGE_ORDER)
-    cuts = successes.select("subscription_id", moment.alias("cut"))
-    failures = lookup(so_far("open_failures", FAILED), cuts, "subscription_id", "event_id", "left")
-    failures = failures.where(F.isnull("cut") | (moment > F.col("cut"))).drop("cut").distinct()
+def _update_streaks(
+    changes: Transaction, batch: DataFrame, failed: DataFrame, successes: DataFrame
+) -> None:
+    parts, moment = id_ranges_of(batch, "subscription_id"), F.struct(*MESSAGE_ORDER)
+    cuts = successes.groupBy("subscription_id").agg(F.max(moment).alias("cut"))
+    failures = changes.table_or_empty("open_failures", failed, parts).unionByName(failed).distinct()
+    failures = lookup(failures, cuts, "subscription_id", spread_by="event_id", how="left")
+    still_open = failures.where(F.isnull("cut") | (moment > F.col("cut"))).drop("cut")
     streaks = (
-        changes.replace_parts("open_failures", failures, parts)
+        changes.replace_parts("open_failures", still_open, parts)
         .groupBy("subscription_id")
         .agg(
             F.count("*").alias("failures"),

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from subtally.days import RUN_DAY
 from subtally.jobs import definitions
@@ -74,3 +74,15 @@ def test_a_refresh_goes_on_from_the_nightly_run(spark, awkward, tables, root):
     loads.incremental_mrr_refresh(spark, awkward, root)
     for name in ("mart_mrr_daily", "fact_payments"):
         assert_same(Warehouse(spark, root).table(name), run_sql(definitions()[name], awkward))
+
+
+def test_history_keeps_its_order_through_a_clock_change(spark, tables):
+    pulls = [datetime(2025, 3, 9, 1) + timedelta(minutes=20 * step) for step in range(10)]
+    rows = [
+        extract(step, user_id=1, country=str(step // 2), extracted_at=pull)
+        for step, pull in enumerate(pulls)
+    ]
+    history = loads.dim_users_history(spark, tables(user_extracts=rows))
+    assert sorted_rows(history, "version", "valid_from", "valid_to") == list(
+        zip(range(1, 6), pulls[::2], [*pulls[2::2], None])
+    )

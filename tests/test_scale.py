@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.operators.rows import fresh_ids
-from subtally.operators.skew import lookup
+from subtally.operators.skew import lookup, with_stretch
 from subtally.plans import customers, reports
 from subtally.session import materialise, scratch_folder
 from tests.support import assert_same, rows_of
@@ -44,6 +44,15 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, sixteen_tasks, how):
     assert_same(*(both.groupBy("key", "value").sum("id") for both in (joined, plain)))
 
 
+def test_stretches_cut_up_a_dense_cluster_in_order(spark, sixteen_tasks):
+    number = F.col("id")
+    rows = spark.range(30_000).select(F.when(number % 3 == 0, number).otherwise(number * 10**9))
+    stretches = with_stretch(rows.toDF("id"), number).groupBy("stretch")
+    found = sorted(rows_of(stretches.agg(F.count("*"), F.min("id"), F.max("id"))))
+    assert max(size for _, size, _, _ in found) < 1500
+    assert all(one[3] < following[2] for one, following in zip(found, found[1:]))
+
+
 def test_fresh_ids_are_handed_out_by_all_tasks(spark, sixteen_tasks):
     rows = fresh_ids(spark.range(50_000), "key", spark.range(10).toDF("key"), unique_by="id")
     assert largest_share(rows, "key") < 0.15

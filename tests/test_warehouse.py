@@ -24,7 +24,8 @@ def dated(spark):
 
 def test_changes_show_only_once_committed(warehouse, dated):
     with warehouse.transaction() as changes:
-        changes.replace_all({"a": dated((1, JANUARY)), "b": dated((2, MARCH))})
+        changes.replace("a", dated((1, JANUARY)))
+        changes.replace("b", dated((2, MARCH)))
         assert sorted_rows(changes.table("a")) == [(1, JANUARY)]
         with pytest.raises(NotCommitted):
             warehouse.table("a")
