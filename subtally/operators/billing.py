@@ -19,7 +19,7 @@ from subtally.operators.star import with_price
 # A later message outranks an earlier one, whichever of them arrived first.
 MESSAGE_ORDER = ("occurred_at", "event_id")
 
-# The lots of a sample are ranked in 2**this many buckets.
+# The lots of a sample are ranked in 2**this many buckets, which bounds what is broadcast.
 LOT_BUCKET_BITS = 14
 
 LISTED = ("subscription_id", "plan_type", "start_date")

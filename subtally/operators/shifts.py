@@ -72,6 +72,7 @@ def revenue_shift(
         payments.where(F.col("payment_date").between(day - timedelta(BASELINE_DAYS), day))
         .groupBy("subscription_id", "payment_date", "amount")
         .agg(
+            F.count("*").alias("size"),
             F.sum(amount).alias("billed"),
             total(F.when(is_failed(), amount)).alias("failed"),
             total(F.when(is_paid(), amount)).alias("paid"),
@@ -84,10 +85,10 @@ def revenue_shift(
     owned = with_owner(subscriptions, users, "country", "marketing_channel", how="left")
     cells = (
         charges.groupBy("subscription_id", (F.col("payment_date") == day).alias("is_after"))
-        .agg(*totals(*sums))
+        .agg(*totals("size", *sums))
         .join(owned, "subscription_id", "left")
         .groupBy("is_after", *SEGMENTS, month_start("start_date").alias("start_month"))
-        .agg(*totals(*sums))
+        .agg(*totals("size", *sums))
         .withColumn("weight", F.when(F.col("is_after"), 1.0).otherwise(1 / BASELINE_DAYS))
     )
     billed, failed, paid, net, repeated = map(F.col, sums)
@@ -136,6 +137,9 @@ def churn_shift(
 def weigh(parts: DataFrame) -> DataFrame:
     """Add each segment's ``change``, its ``share_of_shift`` and its ``position`` by size of change.
 
+    ``volume_effect`` is the part of the change that is due to more or fewer charges, or to another
+    share of the cohort; ``rate_effect`` is the rest, due to what became of each of them.
+
     ``excess_change`` is what remains after moving in step with the whole figure. It is near 0 for
     a segment that is merely large, and far from it for one that behaved differently.
     """
@@ -146,15 +150,19 @@ def weigh(parts: DataFrame) -> DataFrame:
     in_step = F.col("before") * F.try_divide(shift, F.sum("before").over(dimension))
     largest_first = dimension.orderBy(F.abs(F.round(change, 6)).desc(), "segment")
     is_fault = (F.col("dimension") == "cause") & F.col("segment").isin(*DATA_FAULTS)
-    return parts.withColumns(
+    volume = F.coalesce(F.col("before") * (F.col("growth") - 1), change)
+    weighed = parts.withColumns(
         {
             "change": change,
+            "volume_effect": volume,
+            "rate_effect": change - volume,
             "share_of_shift": F.try_divide(change, shift),
             "excess_change": change - in_step,
             "is_data_fault": is_fault,
             "position": F.row_number().over(largest_first),
         }
-    ).orderBy("metric", "dimension", "position")
+    )
+    return weighed.drop("growth").orderBy("metric", "dimension", "position")
 
 
 def _taken_apart(
@@ -165,7 +173,10 @@ def _taken_apart(
     segments: tuple[str, ...],
     causes: Mapping[str, Column],
 ) -> DataFrame:
-    """Sum a figure of ``cells``, scaled by their side's ``weight``, along each dimension."""
+    """Sum a figure of ``cells``, scaled by their side's ``weight``, along each dimension.
+
+    ``growth`` is the factor by which a segment's ``size`` changed; null for a new segment.
+    """
     parts = [
         (F.lit("overall"), F.lit("all"), figure),
         *((F.lit(name), F.col(name).cast("string"), figure) for name in segments),
@@ -173,14 +184,19 @@ def _taken_apart(
     ]
     stacked = F.stack(F.lit(len(parts)), *(column for part in parts for column in part))
 
-    def side(taken: Column) -> Column:
+    def side(taken: Column, column: str) -> Column:
         weight = F.coalesce(F.max(F.when(taken, F.col("weight"))), F.lit(0.0))
-        return total(F.when(taken, F.col("value"))) * weight
+        return total(F.when(taken, F.col(column))) * weight
 
+    before, after = ~F.col("is_after"), F.col("is_after")
     return (
-        cells.select("is_after", "weight", stacked.alias("dimension", "segment", "value"))
+        cells.select("is_after", "weight", "size", stacked.alias("dimension", "segment", "value"))
         .dropna(subset="value")
         .groupBy("dimension", "segment")
-        .agg(side(~F.col("is_after")).alias("before"), side(F.col("is_after")).alias("after"))
+        .agg(
+            side(before, "value").alias("before"),
+            side(after, "value").alias("after"),
+            F.try_divide(side(after, "size"), side(before, "size")).alias("growth"),
+        )
         .select(F.lit(metric).alias("metric"), F.lit(period).alias("period"), "*")
     )

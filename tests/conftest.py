@@ -13,14 +13,16 @@ from tests.support import write_tables
 def spark(tmp_path_factory) -> SparkSession:
     """A session in a time zone with clock changes, on which no result may depend."""
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.log.level": "OFF",
     }
-    return build_session("local[4]", settings)
+    session = build_session("local[4]", settings)
+    if not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("scratch")))
+    return session
 
 
 @pytest.fixture

@@ -58,6 +58,19 @@ def test_a_fall_in_churn_is_put_down_to_a_young_cohort(spark, tables):
     assert found["cause"] == (date(2025, 6, 1), "longer_observed", 1.0, False)
 
 
+def test_a_change_of_mix_is_told_from_one_of_behaviour(spark, tables):
+    sizes = {("Basic", 1): 2, ("Pro", 1): 8, ("Basic", 2): 8, ("Pro", 2): 2}
+    rows = []
+    for (plan, month), size in sizes.items():
+        for place in range(size):
+            end = date(2025, month, 20) if plan == "Basic" and place % 2 else None
+            start = date(2025, month, 1)
+            rows.append(subscription(len(rows), plan_type=plan, start_date=start, cancelled_at=end))
+    explained = quality.explain_metric_shift(spark, tables(subscriptions=rows))
+    (basic,) = rows_of(explained.where("segment = 'Basic'"), "volume_effect", "rate_effect")
+    assert basic == pytest.approx((30, 0))
+
+
 def test_every_dimension_adds_up_to_the_mart(spark, awkward):
     day, month = date(2025, 6, 13), date(2025, 5, 1)
     revenue, started, ended = Counter(), Counter(), Counter()

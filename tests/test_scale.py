@@ -3,6 +3,7 @@
 from contextlib import redirect_stdout
 from io import StringIO
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -72,7 +73,8 @@ def test_top_users_are_thinned_out_before_the_shuffle(spark, small):
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (file,) = materialise(spark.range(3, numPartitions=1), "numbers").inputFiles()
-    assert spark.conf.get("spark.checkpoint.dir") in file
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
