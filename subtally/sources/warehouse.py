@@ -117,8 +117,8 @@ class Transaction(Snapshot):
         if unsplit := [folder for folder in folders if _part_of(folder) is None]:
             others = self._read(name, unsplit).where(~parts.holds_row())
             rows, written = rows.unionByName(others), parts.and_those_of(others)
-        self._store(name, rows, _outside(folders, {*parts.numbers, None}), written)
-        return self.table(name, parts)
+        stored = self._store(name, rows, _outside(folders, {*parts.numbers, None}), written)
+        return stored.where(parts.holds_row()) if unsplit else stored
 
     def append(self, name: str, rows: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Add rows to a table, creating it if need be, and return the added rows as stored."""

@@ -8,6 +8,8 @@ from subtally.sources import Transaction, Warehouse
 
 Fold = Callable[[Transaction, DataFrame], None]
 
+COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def follow(
     stream: DataFrame, fold: Fold, warehouse: Warehouse, table: str, every: str | None = None
@@ -20,6 +22,8 @@ def follow(
     last_batch = f"last_batch_of_{table}"
 
     def commit(batch: DataFrame, number: int) -> None:
+        # In the stream's own session only: a small cached batch is kept in few partitions.
+        batch.sparkSession.conf.set(COALESCE_CACHED, "true")
         with warehouse.in_session(batch.sparkSession).transaction() as changes:
             if number > changes.notes.get(last_batch, -1):
                 fold(changes, batch)
