@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import Day, month_number
+from subtally.functions.dates import month_number
 from subtally.functions.payments import has_known_outcome, stored_outcome
 from subtally.functions.subscriptions import CANCELLED, is_active, is_cancellable, is_running
 from subtally.operators.rows import bucket_offsets, each_between, latest
@@ -92,8 +92,15 @@ def charges_of_day(subscriptions: DataFrame, day: date) -> DataFrame:
 
 def renewals_between(subscriptions: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The charges to make for the renewals of active subscriptions in a range of days."""
-    due = _renewal_dates(subscriptions.where(is_active()), first_day, last_day)
-    return due.select("subscription_id", "plan_type", "payment_date")
+    started, due = month_number("start_date"), F.col("payment_date")
+    first = F.greatest(month_number(first_day) - started, F.lit(1))
+    return (
+        subscriptions.where(is_active())
+        .withColumn("nth", each_between(first, month_number(last_day) - started))
+        .withColumn("payment_date", F.add_months("start_date", "nth"))
+        .where(due.between(first_day, last_day) & (F.dayofmonth(due) == F.dayofmonth("start_date")))
+        .select("subscription_id", "plan_type", "payment_date")
+    )
 
 
 def price_charges(
@@ -120,15 +127,30 @@ def price_charges(
 def missed_renewals(
     subscriptions: DataFrame, payments: DataFrame, plans: DataFrame, last_day: date
 ) -> DataFrame:
-    """The renewals up to ``last_day`` for which no charge was attempted on the very day."""
-    due = _renewal_dates(with_price(subscriptions, plans), F.col("start_date"), last_day)
-    attempts = payments.select("subscription_id", "payment_date").distinct()
+    """The renewals up to ``last_day`` for which no charge was attempted on the very day.
+
+    The months with an attempt are kept as the bits of one number per subscription and year. The
+    join is then many times smaller than one of single renewals.
+    """
+    cycle = ["subscription_id", "year", "day"]
+    attempts = payments.groupBy(
+        "subscription_id",
+        F.year("payment_date").alias("year"),
+        F.dayofmonth("payment_date").alias("day"),
+    ).agg(F.bit_or(F.expr("shiftleft(1, month(payment_date))")).alias("months_tried"))
+
+    years = each_between(F.year("start_date"), F.year(F.least("cancelled_at", F.lit(last_day))))
+    nth = (F.col("year") - F.year("start_date")) * 12 + F.col("month") - F.month("start_date")
+    due = F.col("due_date")
     return (
-        due.where(is_running("payment_date"))
-        .join(attempts, attempts.columns, "left_anti")
-        .select(
-            "subscription_id", F.col("payment_date").alias("due_date"), "plan_type", "monthly_price"
-        )
+        with_price(subscriptions, plans)
+        .withColumns({"year": years, "day": F.dayofmonth("start_date")})
+        .join(attempts, cycle, "left")
+        .withColumn("month", each_between(F.lit(1), F.lit(12)))
+        .where((nth > 0) & (F.getbit(F.coalesce("months_tried", F.lit(0)), "month") == 0))
+        .withColumn("due_date", F.add_months("start_date", nth))
+        .where((F.dayofmonth(due) == F.col("day")) & (due <= last_day) & is_running(due))
+        .select("subscription_id", "due_date", "plan_type", "monthly_price")
     )
 
 
@@ -169,17 +191,5 @@ def changed_payments(payments: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _renewal_dates(subscriptions: DataFrame, first_day: Day, last_day: date) -> DataFrame:
-    """Each subscription once for every ``payment_date`` in the range on which it would renew."""
-    started = month_number("start_date")
-    first = F.greatest(month_number(first_day) - started, F.lit(1))
-    return (
-        subscriptions.withColumn("nth", each_between(first, month_number(last_day) - started))
-        .withColumn("payment_date", F.add_months("start_date", "nth"))
-        .where(F.dayofmonth("payment_date") == F.dayofmonth("start_date"))
-        .where(F.col("payment_date").between(first_day, last_day))
-    )
-
-
 def _renews_on(day: date) -> Column:
     return is_active() & (F.col("start_date") < day) & (F.dayofmonth("start_date") == day.day)
