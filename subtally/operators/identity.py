@@ -32,7 +32,7 @@ def linked_accounts(emails: DataFrame) -> DataFrame:
     holder only, so an address that very many share gives as many links and not all pairs.
     """
     held = emails.where(F.col("email").contains("@"))
-    held = held.select("user_id", address("email").alias("address"))
+    held = materialise(held.select("user_id", address("email").alias("address")).distinct(), "held")
     shared = (
         held.groupBy("address")
         .agg(F.min("user_id").alias("first"), F.max("user_id").alias("last"))
@@ -104,6 +104,7 @@ def _local_solver() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             lots = np.concatenate([lot_a, lot_b])
             _, first, ends = np.unique(lots, return_index=True, return_inverse=True)
             nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+            # Nodes are numbered by lot. Linked trees hook under the lower root, and are flattened.
             root = np.arange(len(nodes))
             while (ends := ends[:, ends[0] != ends[1]]).size:
                 np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

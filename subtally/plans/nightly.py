@@ -36,13 +36,17 @@ def daily_warehouse_run(
     run_day: date = RUN_DAY,
     retry_delay: float = RETRY_DELAY_SECONDS,
     resume: bool = True,
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild and publish the whole warehouse, or finish a run that stopped halfway.
 
+    SQL clients find the marts in ``database``, one of the catalog or one at a JDBC address.
     Returns each table's row count and a control total, read back from what was published.
     """
     source = open_source(spark, source)
     result = run(source, Warehouse(spark, warehouse), run_day, retry_delay, resume)
+    if database:
+        stages.serve_marts(result, database)
     totals = {
         "raw_users": F.count("country"),
         "raw_subscriptions": F.count("cancelled_at"),

@@ -1,4 +1,4 @@
-"""The stages that lead from source tables to marts. Each is one transaction of a warehouse."""
+"""The stages that lead from source tables to marts that others can read."""
 
 import logging
 from datetime import date
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from subtally.operators import star
 from subtally.plans.tables import MARTS, Tables
 from subtally.sources import Snapshot, Source, StoredSource, Transaction
+from subtally.sources.database import replace_tables
 from subtally.sources.schemas import OPERATIONAL_TABLES
 
 log = logging.getLogger(__name__)
@@ -73,6 +74,24 @@ def count_published(snapshot: Snapshot) -> int:
     return rows
 
 
+def serve_marts(snapshot: Snapshot, database: str | None = None) -> None:
+    """Make the marts readable by name in the session's SQL, and in ``database`` if there is one.
+
+    A database at a JDBC address gets copies of them, all in one transaction. One of Spark's catalog
+    gets views, which are switched one after another.
+    """
+    spark, marts = snapshot.warehouse.spark, {name: snapshot.table(name) for name in MARTS}
+    for name, rows in marts.items():
+        rows.createOrReplaceTempView(name)
+    if database and database.startswith("jdbc:"):
+        replace_tables(spark, database, marts)
+    elif database:
+        for name in marts:
+            urls = map(snapshot.warehouse.storage.url, snapshot.folders(name))
+            scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{url}`" for url in urls)
+            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {scans}")
+
+
 def _hold_readers(changes: Transaction) -> None:
     """Keep readers on the last run's tables until this run has its marts."""
     if CHECKED_MART in changes:

@@ -1,6 +1,7 @@
-"""Input tables in an operational SQL database, read in parallel over JDBC."""
+"""SQL databases over JDBC: reading the operational tables in parallel, and handing out marts."""
 
 from collections.abc import Mapping
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +92,36 @@ class DatabaseSource:
         return [IdRange(*map(int, row)) for row in found.collect() if row[2]]
 
 
+def replace_tables(
+    spark: SparkSession,
+    url: str,
+    tables: Mapping[str, DataFrame],
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Replace the rows of some small tables in a database, all together or not at all.
+
+    Spark's tasks each commit on their own, so they fill ``<table>_incoming`` first. One transaction
+    then copies these over, which leaves the grants and views on the tables in place.
+    """
+    options = dict(options or {})
+    for name, rows in tables.items():
+        rows.limit(0).write.jdbc(url, name, mode="ignore", properties=options)
+        rows.write.jdbc(url, f"{name}_incoming", mode="overwrite", properties=options)
+
+    properties = spark._jvm.java.util.Properties()
+    properties.putAll(options)
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url, properties)) as connection:
+        connection.setAutoCommit(False)
+        try:
+            statement = connection.createStatement()
+            for name in tables:
+                statement.execute(f"DELETE FROM {name}")
+                statement.execute(f"INSERT INTO {name} SELECT * FROM {name}_incoming")
+            connection.commit()
+        finally:
+            connection.rollback()
+
+
 def _histogram_query(table: str, key: str, whole: IdRange) -> str:
     """SQL for the pieces of a range. It holds whether a dialect divides integers exactly or not."""
     width = (whole.high - whole.low) // PIECES + 1

@@ -1,20 +1,26 @@
-"""Reading over JDBC, from an embedded database that needs no server."""
+"""Reading and writing over JDBC, with an embedded database that needs no server."""
 
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from subtally.plans import layers
+from subtally.plans.tables import MARTS
 from subtally.sources import DatabaseSource, FileSource, Warehouse
+from subtally.sources.database import replace_tables
 from subtally.sources.schemas import OPERATIONAL_TABLES
 from tests.support import assert_same, payment, rows_of, sorted_rows
 
 
-@pytest.fixture
-def database(spark, tmp_path):
+@pytest.fixture(autouse=True)
+def log_to_temporary_folder(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
 
+
+@pytest.fixture
+def database(spark):
     def fill(folder: str, *names: str) -> DatabaseSource:
         url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
         for name in names:
@@ -53,3 +59,19 @@ def test_connections_share_the_rows_however_the_ids_lie(database, tables, ids):
 def test_tiny_tables(database, tables, ids):
     payments = database(tables(payments=map(payment, ids)), "payments").table("payments")
     assert payments.count() == len(ids)
+
+
+def test_marts_are_handed_to_a_database(spark, awkward, root):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    layers.publish_marts(spark, awkward, root, database=url)
+    for name in MARTS:
+        assert_same(spark.read.jdbc(url, name), Warehouse(spark, root).table(name))
+
+
+def test_database_tables_change_together_or_not_at_all(spark):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    for size in (1, 2):
+        replace_tables(spark, url, {"a": spark.range(size), "b": spark.range(size)})
+    with pytest.raises(Py4JJavaError):
+        replace_tables(spark, url, {"a": spark.range(3), "b": spark.range(3).select("*", F.lit(0))})
+    assert [spark.read.jdbc(url, name).count() for name in "ab"] == [2, 2]
