@@ -13,9 +13,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.days import previous_month_end
+from subtally.days import next_month_end, previous_month_end
 from subtally.functions.dates import month_start
 from subtally.functions.payments import is_failed, is_paid, is_refunded, net_amount
+from subtally.functions.subscriptions import CANCELLED
 from subtally.operators.quality import revenue_alerts
 from subtally.operators.rows import total, totals
 from subtally.operators.star import with_owner
@@ -31,6 +32,7 @@ DATA_FAULTS = (
     "unknown_subscription",
     "cancelled_before_start",
     "cancelled_after_data_end",
+    "cancel_date_missing",
 )
 
 
@@ -111,11 +113,13 @@ def churn_shift(
     """The parts of a start month's churn rate and of that of the month before, in percent.
 
     The earlier cohort had one more month to cancel in. What it lost in that month is the cause
-    'longer_observed'; only 'like_for_like' says that subscribers behave differently.
+    'longer_observed'; only 'like_for_like' says that subscribers behave differently. It includes
+    the cancellations without a date, which the mart misses and 'cancel_date_missing' takes off.
     """
     month = month.replace(day=1)
     started, ended = month_start("start_date"), F.col("cancelled_at")
-    cohorts = subscriptions.where(started.between(previous_month_end(month).replace(day=1), month))
+    earlier = previous_month_end(month).replace(day=1)
+    cohorts = subscriptions.where(F.col("start_date").between(earlier, next_month_end(earlier)))
     conditions = {
         "cancelled_before_start": ended < F.col("start_date"),
         "cancelled_after_data_end": ended > last_day,
@@ -126,11 +130,17 @@ def churn_shift(
     cells = (
         with_owner(cohorts, users, "country", "marketing_channel", how="left")
         .groupBy((started == month).alias("is_after"), *SEGMENTS, cause.alias("cause"))
-        .agg(F.count("*").alias("size"), F.count("cancelled_at").alias("lost"))
+        .agg(
+            F.count("*").alias("size"),
+            F.count(ended).alias("lost"),
+            F.count_if(ended.isNull() & (F.col("status") == CANCELLED)).alias("undated"),
+        )
         .withColumn("weight", 100 / F.sum("size").over(Window.partitionBy("is_after")))
     )
     lost = F.col("lost")
     causes = {name: F.when(F.col("cause") == name, lost).otherwise(0) for name in conditions}
+    causes["like_for_like"] += F.col("undated")
+    causes["cancel_date_missing"] = -F.col("undated")
     return _taken_apart(cells, "churn_rate_pct", month, lost, SEGMENTS, causes)
 
 

@@ -58,6 +58,18 @@ def test_a_fall_in_churn_is_put_down_to_a_young_cohort(spark, tables):
     assert found["cause"] == (date(2025, 6, 1), "longer_observed", 1.0, False)
 
 
+def test_a_fall_in_churn_is_put_down_to_lost_cancel_dates(spark, tables):
+    rows = [
+        subscription(1, start_date="2025-01-31", status="cancelled", cancelled_at="2025-03-01"),
+        subscription(2, start_date="2025-01-01"),
+        subscription(3, start_date="2025-02-28", status="cancelled"),
+        subscription(4, start_date="2025-02-01"),
+    ]
+    source = tables(subscriptions=rows)
+    found = leaders(quality.explain_metric_shift(spark, source), "churn_rate_pct")
+    assert found["cause"] == (date(2025, 2, 1), "cancel_date_missing", 1.0, True)
+
+
 def test_a_change_of_mix_is_told_from_one_of_behaviour(spark, tables):
     sizes = {("Basic", 1): 2, ("Pro", 1): 8, ("Basic", 2): 8, ("Pro", 2): 2}
     rows = []
