@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import EPOCH, month_number
+from subtally.session import estimated_bytes
 
 # A range of ids is about two million wide at first, and 2% of the ids below it later on.
 ID_SCALE = 100_000_000
@@ -19,6 +20,9 @@ RANGES_PER_SCALE = 48
 # A task writes a file for every part that it has rows of. More than this many are too small.
 MAX_PARTS_PER_TASK = 8
 
+# Less than this is written in one piece instead of as many tiny parts.
+MIN_SCATTERED_BYTES = 2**24
+
 
 class Parts(NamedTuple):
     """Some parts of a table: the expression that numbers a row's part, and the numbers meant.
@@ -38,9 +42,13 @@ class Parts(NamedTuple):
         """These parts together with the ones that ``rows`` fall in."""
         return _parts(self.split_by, self.numbers | _touched(rows, self.split_by).numbers)
 
+    def too_many_for(self, rows: DataFrame) -> bool:
+        """Whether ``rows`` are too few to be worth splitting into these parts."""
+        return self.scattered and estimated_bytes(rows) < MIN_SCATTERED_BYTES
+
     def for_copying(self, scan: DataFrame) -> "Parts":
         """These parts for writing a table just as it is read, which is often in their order."""
-        if not self.scattered:
+        if not self.scattered or self.too_many_for(scan):
             return self
         pieces = scan.select(self.split_by, F.spark_partition_id().alias("task")).distinct()
         files, tasks = pieces.agg(F.count("*"), F.max("task") + 1).first()

@@ -110,7 +110,7 @@ class Transaction(Snapshot):
     def replace_parts(self, name: str, rows: DataFrame, parts: Parts) -> DataFrame:
         """Make ``rows`` the content of some parts of a table, and return them as stored.
 
-        The other parts keep their files. Whatever was stored without parts is split into them now.
+        The other parts keep their files. Only what was stored in one piece is written again.
         """
         rows, folders = self._aligned(name, rows), self.folders(name)
         written = parts
@@ -127,6 +127,7 @@ class Transaction(Snapshot):
         numbers = list(map(_part_of, folders))
         if crowded := {part for part in set(numbers) if numbers.count(part) > MAX_FOLDERS_PER_PART}:
             merged = self._read(name, [folder for folder in folders if _part_of(folder) in crowded])
+            parts = parts and parts.and_those_of(merged)
             self._store(name, merged, _outside(folders, crowded), parts)
         return added
 
@@ -213,8 +214,9 @@ class Warehouse:
             return []
         folder = f"{name}/{uuid.uuid4().hex}"
         log.info("writing %s", folder)
-        if parts is None or len(parts.numbers) == 1:
-            folder += f"/{PART_COLUMN}={min(parts.numbers)}" if parts else ""
+        if parts is None or parts.too_many_for(rows) or len(parts.numbers) == 1:
+            if parts and len(parts.numbers) == 1:
+                folder += f"/{PART_COLUMN}={min(parts.numbers)}"
             rows.write.parquet(self.storage.url(folder))
             return [folder]
         rows = rows.withColumn(PART_COLUMN, parts.split_by)

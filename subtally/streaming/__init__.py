@@ -2,7 +2,7 @@
 
 No row is ever too late for these tables, so a watermark could never release any state. The state
 is therefore kept in partitioned warehouse tables instead of on the executors, and each micro-batch
-reads only the parts that its rows fall in.
+rewrites only the parts that its rows fall in.
 
 A job reads what has arrived and returns its table. Called again with the same warehouse, it goes
 on where it stopped; with ``every``, such as "5 minutes", it keeps running.

@@ -40,9 +40,10 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def as_if_huge(configure) -> None:
-    """Make every job take the way that it takes for tables too large to broadcast."""
+def as_if_huge(configure, monkeypatch) -> None:
+    """Make every job take the way that it takes for very large tables."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("subtally.sources.parts.MIN_SCATTERED_BYTES", 0)
 
 
 @pytest.fixture(scope="session")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from subtally.operators.rows import literal_rows
 from subtally.sources import NotCommitted, Warehouse, id_ranges_of, months_of
-from subtally.sources import warehouse as module
 from subtally.sources.warehouse import ConcurrentCommit
 from tests.support import sorted_rows
 
@@ -87,7 +86,7 @@ def test_a_part_can_be_emptied(warehouse, dated):
 
 @pytest.mark.parametrize("in_parts", [True, False])
 def test_many_appends_are_gathered(warehouse, dated, monkeypatch, in_parts):
-    monkeypatch.setattr(module, "MAX_FOLDERS_PER_PART", 2)
+    monkeypatch.setattr("subtally.sources.warehouse.MAX_FOLDERS_PER_PART", 2)
     parts = months_of(dated((0, JANUARY)), "day") if in_parts else None
     with warehouse.transaction() as changes:
         for number in range(4):
@@ -112,7 +111,22 @@ def test_recent_ids_share_few_ranges_in_a_table_of_any_size(spark):
     assert id_ranges_of(extremes, "id").numbers <= set(range(1250))
 
 
-def test_a_copy_is_shuffled_only_if_its_rows_are_out_of_order(spark):
+@pytest.mark.parametrize(("least_bytes", "folders"), [(0, 12), (2**24, 1)])
+def test_only_large_writes_are_split_into_many_parts(
+    warehouse, dated, monkeypatch, least_bytes, folders
+):
+    monkeypatch.setattr("subtally.sources.parts.MIN_SCATTERED_BYTES", least_bytes)
+    year, update = dated(*((n, date(2025, n, 15)) for n in range(1, 13))), dated((0, MARCH))
+    with warehouse.transaction() as changes:
+        changes.append("a", year, months_of(year, "day"))
+        assert len(changes.folders("a")) == folders
+        assert sorted_rows(changes.table("a", months_of(update, "day"))) == [(3, MARCH)]
+        changes.replace_parts("a", update, months_of(update, "day"))
+    assert sorted_rows(warehouse.table("a"), "id") == [(n,) for n in range(13) if n != 3]
+
+
+def test_a_copy_is_shuffled_only_if_its_rows_are_out_of_order(spark, monkeypatch):
+    monkeypatch.setattr("subtally.sources.parts.MIN_SCATTERED_BYTES", 0)
     ordered = spark.range(0, 10**9, 10**5, numPartitions=8)
     shuffled = ordered.select((F.col("id") * 7919 % 10**9).alias("id"))
     parts = id_ranges_of(ordered, "id")
