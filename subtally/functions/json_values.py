@@ -59,11 +59,14 @@ def as_whole(text: Column, fields: Column, name: str) -> Column:
     """A field that is a JSON number with an integer value in 64 bits, such as 123.0; else null."""
     value = fields[name]
     kind, rough = F.schema_of_variant(value), value.try_cast("double")
-    # A number with an exponent is held as a double, which loses digits beyond 2**53.
+    # A number with an exponent is held as a double. That loses digits beyond 2**53, and turns a
+    # tiny fraction into 0, so in both cases the text is consulted again.
+    is_fraction = text.rlike(rf'"{name}"\s*:\s*-?[0.]*+[1-9][0-9.]*+[eE]-')
     reread = F.from_json(text, f"{name} decimal(38,19)", STRICT)[name]
     exact = (
         F.when(kind.startswith("DECIMAL") & kind.endswith(",0)"), value.try_cast("decimal(38,19)"))
         .when((kind != "DOUBLE") | (rough != F.rint(rough)), None)
+        .when((rough == 0) & is_fraction, None)
         .when(F.abs(rough) < 2.0**53, rough.try_cast("decimal(38,19)"))
         .when(F.abs(rough) <= 2.0**63, F.when(reread % 1 == 0, reread))
     )

@@ -18,6 +18,7 @@ VALUES = [
     *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "1" + "0" * 40),
     *("9223372036854775807.0", "9007199254740993.0", "9.007199254740993e15", "1e18", "1e19"),
     *("9.223372036854775807e18", "9007199254740993.5e0", "1.0000000000000000000000000001"),
+    *("2e-29000", "-0.01E-999999999", "0e-400", "0.0e7", "100e-2"),
     *("86399999", "-62135596800000", "-62135596800001", "253402300799999", "253402300800000"),
     *('"2024-02-29"', '"2025-02-29"', '"2025-06-01T23:00:00-08:00"', '"2025-06-015"'),
     *('"0000-01-01"', '"0001-01-01"', '"9999-12-31"', '"1582-10-10"', '"2025-6-1"'),
