@@ -51,11 +51,11 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            default = date.today() if parameter.name == "run_day" else parameter.default
+            shown = "today" if parameter.name == "run_day" else parameter.default
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                default=default,
-                help=None if default is None else f"default: {default}",
+                default=parameter.default,
+                help=None if shown is None else f"default: {shown}",
                 **_reading(parameter.annotation),
             )
     return parser

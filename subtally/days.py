@@ -1,15 +1,21 @@
 """The run day and the dates that jobs derive from it."""
 
+import os
 from datetime import date, timedelta
 
-# The day a job runs for when its Python caller names none. It is pinned instead of read from the
-# clock so that two calls agree; the command line passes today's date.
-RUN_DAY = date(2025, 6, 20)
+# A scheduler that catches up on a past day names it in this environment variable, as yyyy-mm-dd.
+RUN_DAY_VARIABLE = "SUBTALLY_RUN_DAY"
 
 # The operational database is copied with this delay; the feeds cover the days in between.
 SOURCE_LAG = timedelta(days=2)
 
 
+def today() -> date:
+    """The day that a job runs for if its caller names none: the clock's, or the environment's."""
+    named = os.environ.get(RUN_DAY_VARIABLE)
+    return date.fromisoformat(named) if named else date.today()
+
+
 def source_end(run_day: date) -> date:
     """The last day that the copies of the operational tables cover in full."""
     return run_day - SOURCE_LAG

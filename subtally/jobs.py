@@ -26,7 +26,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def definitions() -> dict[str, str]:
     """The DuckDB SQL that defines a job's result, for every job whose result SQL can state.
 
-    The statements read the input tables by name and are written for the default run day.
+    The statements read the input tables by name and are written for the run day 2025-06-20.
     """
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.days import RUN_DAY, next_month_end, source_end
+from subtally.days import next_month_end, source_end, today
 from subtally.functions.dates import utc_now
 from subtally.functions.payments import has_known_outcome
 from subtally.operators import billing, signups
@@ -36,20 +36,22 @@ CHARGE_COLUMNS = (
 VERDICT_COLUMNS = ("signup_id", "verdict", "user_id", "subscription_id", "start_date", "status")
 
 
-def renewals_due(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def renewals_due(spark: SparkSession, source: Location, run_day: date | None = None) -> DataFrame:
     """The subscriptions to bill again on the run day."""
-    return billing.renewals_due(*read(spark, source, "subscriptions"), run_day)
+    return billing.renewals_due(*read(spark, source, "subscriptions"), run_day or today())
 
 
-def churn_candidates(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def churn_candidates(
+    spark: SparkSession, source: Location, run_day: date | None = None
+) -> DataFrame:
     """The running subscriptions that are past their first 30 days, and so free to cancel."""
-    return billing.churn_candidates(*read(spark, source, "subscriptions"), run_day)
+    return billing.churn_candidates(*read(spark, source, "subscriptions"), run_day or today())
 
 
 def churn_sample(
     spark: SparkSession,
     source: Location,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
     share: float = 0.03,
     seed: int = 0,
 ) -> DataFrame:
@@ -57,10 +59,12 @@ def churn_sample(
     return billing.draw_sample(churn_candidates(spark, source, run_day), share, seed)
 
 
-def missed_renewals(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def missed_renewals(
+    spark: SparkSession, source: Location, run_day: date | None = None
+) -> DataFrame:
     """Replay the renewal rule over all history, and list the renewals that were never charged."""
     tables = read(spark, source, "subscriptions", "payments", "plan_prices")
-    return billing.missed_renewals(*tables, source_end(run_day))
+    return billing.missed_renewals(*tables, source_end(run_day or today()))
 
 
 def normalise_payment_status(spark: SparkSession, source: Location) -> DataFrame:
@@ -73,7 +77,7 @@ def renewal_payments(
     spark: SparkSession,
     source: Location,
     warehouse: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
@@ -81,6 +85,7 @@ def renewal_payments(
 
     By default, the range runs from the first day that the source lacks to the end of next month.
     """
+    run_day = run_day or today()
     subscriptions, *terms = read(spark, source, "subscriptions", "plan_prices", "charge_results")
     first_day = first_day or source_end(run_day) + timedelta(1)
     due = billing.renewals_between(subscriptions, first_day, last_day or next_month_end(run_day))
@@ -94,22 +99,23 @@ def renewal_payments(
 
 
 def apply_cancellations(
-    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date | None = None
 ) -> DataFrame:
     """End the subscriptions whose requested cancellation has come, and return all subscriptions."""
     with Warehouse(spark, warehouse).transaction() as changes:
-        _cancel(Books(changes, open_source(spark, source)), run_day)
+        _cancel(Books(changes, open_source(spark, source)), run_day or today())
     return changes.table("subscriptions")
 
 
 def billing_day_run(
-    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date | None = None
 ) -> DataFrame:
     """Close a business day: apply cancellations, then charge new and renewing subscriptions.
 
     Returns the day's charges, which are also added to the payments. Those without a price are set
     aside in ``unpriced_charges``. A day is closed only once.
     """
+    run_day = run_day or today()
     with Warehouse(spark, warehouse).transaction() as changes:
         closed = changes.notes.get(CLOSED_DAYS, [])
         if run_day.isoformat() not in closed:

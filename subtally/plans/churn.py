@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY, previous_month_end, source_end
+from subtally.days import previous_month_end, source_end, today
 from subtally.operators import churn, recurring, sketches
 from subtally.plans.tables import read
 from subtally.sources import Location
@@ -34,10 +34,10 @@ def churn30_comparison(
 
 
 def churn30_observation_ends(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:
     """Corrected 30-day churn as of the latest insert, the latest start and the run day."""
-    return churn.churn_by_observation_end(*read(spark, source, "subscriptions"), run_day)
+    return churn.churn_by_observation_end(*read(spark, source, "subscriptions"), run_day or today())
 
 
 def churn_by_horizon(spark: SparkSession, source: Location) -> DataFrame:
@@ -46,9 +46,10 @@ def churn_by_horizon(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def calendar_churn_rate(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:
     """The share of each complete month's opening subscriptions cancelled during it, per plan."""
+    run_day = run_day or today()
     return churn.calendar_churn(*read(spark, source, "subscriptions"), previous_month_end(run_day))
 
 
@@ -64,21 +65,24 @@ def survival_curve(spark: SparkSession, source: Location) -> DataFrame:
     return churn.survival_curve(*read(spark, source, "subscriptions"))
 
 
-def involuntary_churn(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def involuntary_churn(
+    spark: SparkSession, source: Location, run_day: date | None = None
+) -> DataFrame:
     """The share of cancellations that followed a failed charge, which better retries could save."""
+    run_day = run_day or today()
     return churn.involuntary_churn(*read(spark, source, "subscriptions", "payments"), run_day)
 
 
 def winback_rate(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY, within_days: int = 90
+    spark: SparkSession, source: Location, run_day: date | None = None, within_days: int = 90
 ) -> DataFrame:
     """How many users who gave up their last subscription took a new one soon after, per month."""
     (subscriptions,) = read(spark, source, "subscriptions")
-    return recurring.winbacks(subscriptions, source_end(run_day), within_days)
+    return recurring.winbacks(subscriptions, source_end(run_day or today()), within_days)
 
 
 def approx_tenure_quantiles(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:
     """Percentiles of subscription length per plan, where a long tail makes the mean mislead."""
     return sketches.tenure_quantiles(*read(spark, source, "fact_subscriptions", run_day=run_day))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY, previous_month_end
+from subtally.days import previous_month_end, today
 from subtally.operators import customers, identity
 from subtally.operators.rows import union_all
 from subtally.plans.tables import read
@@ -28,15 +28,17 @@ def conversion_funnel(spark: SparkSession, source: Location) -> DataFrame:
     return customers.conversion_funnel(*read(spark, source, *ACCOUNT_TABLES))
 
 
-def cohort_ltv_curve(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def cohort_ltv_curve(
+    spark: SparkSession, source: Location, run_day: date | None = None
+) -> DataFrame:
     """Realised lifetime value: cumulative revenue per user by signup month, channel and age."""
     tables = read(spark, source, *ACCOUNT_TABLES)
-    return customers.cohort_ltv_curve(*tables, previous_month_end(run_day))
+    return customers.cohort_ltv_curve(*tables, previous_month_end(run_day or today()))
 
 
-def ltv_estimate(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def ltv_estimate(spark: SparkSession, source: Location, run_day: date | None = None) -> DataFrame:
     """The expected lifetime and lifetime value of a subscription, per plan and channel."""
-    return customers.ltv_estimate(*read(spark, source, *ACCOUNT_TABLES), run_day)
+    return customers.ltv_estimate(*read(spark, source, *ACCOUNT_TABLES), run_day or today())
 
 
 def linked_accounts(spark: SparkSession, source: Location) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY, previous_month_end, source_end
+from subtally.days import previous_month_end, source_end, today
 from subtally.models import churn_risk, daily_revenue, plan_mix, regression, segments, user_value
 from subtally.operators import customers, recurring
 from subtally.plans.tables import read
@@ -28,12 +28,12 @@ def churn_risk_scores(
     spark: SparkSession,
     source: Location,
     warehouse: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
     cut_off: date | None = None,
     horizon_days: int = 90,
 ) -> DataFrame:
     """Score each subscription running at the cut-off by its risk of cancelling soon."""
-    cut_off = cut_off or source_end(run_day) - timedelta(horizon_days)
+    cut_off = cut_off or source_end(run_day or today()) - timedelta(horizon_days)
     tables = read(spark, source, *OPERATIONAL_TABLES)
     scores = churn_risk.risk_scores(*tables, cut_off, horizon_days)
     return _publish(Warehouse(spark, warehouse), "churn_risk_scores", scores, churn_risk.quality)
@@ -43,12 +43,12 @@ def user_value_forecast(
     spark: SparkSession,
     source: Location,
     warehouse: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
     cut_off: date | None = None,
     horizon_days: int = 90,
 ) -> DataFrame:
     """Predict each user's net revenue for the days after the cut-off."""
-    cut_off = cut_off or source_end(run_day) - timedelta(horizon_days)
+    cut_off = cut_off or source_end(run_day or today()) - timedelta(horizon_days)
     tables = read(spark, source, *OPERATIONAL_TABLES, "plan_prices")
     values = user_value.predicted_values(*tables, cut_off, horizon_days)
     measure = partial(regression.errors, predicted="predicted_revenue")
@@ -59,31 +59,36 @@ def daily_revenue_forecast(
     spark: SparkSession,
     source: Location,
     warehouse: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
     cut_off: date | None = None,
 ) -> DataFrame:
     """Forecast the revenue per day and plan for the four weeks after the cut-off."""
-    cut_off = cut_off or source_end(run_day) - timedelta(daily_revenue.HORIZON_DAYS)
+    cut_off = cut_off or source_end(run_day or today()) - timedelta(daily_revenue.HORIZON_DAYS)
     days = daily_revenue.forecast(*read(spark, source, "payments", "subscriptions"), cut_off)
     measure = partial(regression.errors, predicted="forecast_revenue", per=["plan_type"])
     return _publish(Warehouse(spark, warehouse), "daily_revenue_forecast", days, measure)
 
 
 def plan_mix_projection(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY, months: int = 12
+    spark: SparkSession, source: Location, run_day: date | None = None, months: int = 12
 ) -> DataFrame:
     """Project how today's subscribers spread over the plans or leave, from their past moves."""
+    run_day = run_day or today()
     moves = recurring.plan_moves(*read(spark, source, "subscriptions"), previous_month_end(run_day))
     return plan_mix.project(moves, months)
 
 
 def user_segments(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY, count: int = 5, seed: int = 0
+    spark: SparkSession,
+    source: Location,
+    run_day: date | None = None,
+    count: int = 5,
+    seed: int = 0,
 ) -> DataFrame:
     """Cluster the paying users by how recently, how often and how much they paid."""
     users, *facts = read(spark, source, "users", "fact_payments", "subscriptions")
     payers = customers.paying_users(*facts).join(users, "user_id", "left_semi")
-    return segments.segment_users(payers, run_day, count, seed)
+    return segments.segment_users(payers, run_day or today(), count, seed)
 
 
 def _publish(

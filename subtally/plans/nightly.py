@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.days import RUN_DAY
+from subtally.days import today
 from subtally.operators.profiles import control_totals
 from subtally.plans import stages
 from subtally.sources import (
@@ -33,7 +33,7 @@ def daily_warehouse_run(
     spark: SparkSession,
     source: Location,
     warehouse: str | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
     retry_delay: float = RETRY_DELAY_SECONDS,
     resume: bool = True,
     database: str | None = None,
@@ -44,7 +44,7 @@ def daily_warehouse_run(
     Returns each table's row count and a control total, read back from what was published.
     """
     source = open_source(spark, source)
-    result = run(source, Warehouse(spark, warehouse), run_day, retry_delay, resume)
+    result = run(source, Warehouse(spark, warehouse), run_day or today(), retry_delay, resume)
     if database:
         stages.serve_marts(result, database)
     totals = {

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY, source_end
+from subtally.days import source_end, today
 from subtally.operators import profiles, quality, shifts
 from subtally.operators.rows import union_all
 from subtally.plans.tables import Tables, read
@@ -51,11 +51,11 @@ def revenue_reconciliation(
 
 
 def provider_reconciliation(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:
     """The charges on which the books and the payment provider disagree, with the money at stake."""
     tables = read(spark, source, "payments", "charge_results")
-    return quality.provider_differences(*tables, source_end(run_day))
+    return quality.provider_differences(*tables, source_end(run_day or today()))
 
 
 def late_arrival_profile(spark: SparkSession, source: Location) -> DataFrame:
@@ -67,16 +67,17 @@ def late_arrival_profile(spark: SparkSession, source: Location) -> DataFrame:
 
 
 def daily_revenue_alerts(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:
     """Flag empty days and sudden drops in the daily revenue mart, which a row count would miss."""
+    run_day = run_day or today()
     return quality.revenue_alerts(*read(spark, source, "mart_mrr_daily"), run_day - timedelta(1))
 
 
 def explain_metric_shift(
     spark: SparkSession,
     source: Location,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
     revenue_day: date | None = None,
     churn_month: date | None = None,
 ) -> DataFrame:
@@ -85,6 +86,7 @@ def explain_metric_shift(
     Without a day or a month, the sharpest move in the mart is taken. ``operators.shifts``
     describes the result.
     """
+    run_day = run_day or today()
     tables, last_day = Tables(spark, source, run_day), source_end(run_day)
     users, subscriptions, payments = (tables[name] for name in OPERATIONAL_TABLES)
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.days import RUN_DAY
+from subtally.days import today
 from subtally.operators import reports
 from subtally.operators.profiles import control_totals
 from subtally.plans.layers import publish
@@ -27,9 +27,10 @@ CONTROL_COLUMNS = {
 
 
 def recent_daily_revenue(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY, days: int = 7
+    spark: SparkSession, source: Location, run_day: date | None = None, days: int = 7
 ) -> DataFrame:
     """Revenue and paying subscriptions for each of the last days, newest first."""
+    run_day = run_day or today()
     return reports.recent_daily_revenue(*read(spark, source, "mart_mrr_daily"), run_day, days)
 
 
@@ -48,13 +49,15 @@ def country_revenue_report(spark: SparkSession, source: Location) -> DataFrame:
     return reports.country_revenue_report(Tables(spark, source).settled("mart_revenue_by_country"))
 
 
-def channel_efficiency(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def channel_efficiency(
+    spark: SparkSession, source: Location, run_day: date | None = None
+) -> DataFrame:
     """Users won per marketing channel and signup month, with the share who signed up lately."""
     return reports.channel_efficiency(*read(spark, source, "mart_user_cohort", run_day=run_day))
 
 
 def avg_subscription_days(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:
     """The mean length of a subscription per plan, on which lifetime value estimates rest."""
     (subscriptions,) = read(spark, source, "fact_subscriptions", run_day=run_day)
@@ -72,13 +75,14 @@ def first_vs_renewal_revenue(spark: SparkSession, source: Location) -> DataFrame
 
 
 def run_analyst_reports(
-    spark: SparkSession, source: Location, output: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, output: str | None = None, run_day: date | None = None
 ) -> DataFrame:
     """Store all eight reports from one published state of a warehouse, replacing the last set.
 
     The source is the warehouse; from plain source tables, one is published in a scratch folder
     first. Returns each stored report's row count and a control total.
     """
+    run_day = run_day or today()
     state = open_source(spark, source)
     if not isinstance(state, StoredSource):
         state = StoredSource(publish(spark, state, None, run_day))

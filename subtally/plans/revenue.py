@@ -4,44 +4,48 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY, previous_month_end
+from subtally.days import previous_month_end, today
 from subtally.operators import recurring, revenue, sketches
 from subtally.plans.tables import read
 from subtally.sources import Location, Warehouse
 
 
 def contracted_mrr_daily(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:
     """Running subscriptions and their recurring revenue at list price, for every day and plan."""
+    run_day = run_day or today()
     return recurring.contracted_mrr(*read(spark, source, "subscriptions", "plan_prices"), run_day)
 
 
-def mrr_movements(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def mrr_movements(spark: SparkSession, source: Location, run_day: date | None = None) -> DataFrame:
     """Each complete month's recurring revenue from opening to closing, by kind of change."""
     tables = read(spark, source, "subscriptions", "plan_prices")
-    return recurring.mrr_movements(*tables, previous_month_end(run_day))
+    return recurring.mrr_movements(*tables, previous_month_end(run_day or today()))
 
 
 def net_revenue_retention(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY, months: int = 12
+    spark: SparkSession, source: Location, run_day: date | None = None, months: int = 12
 ) -> DataFrame:
     """How much of last year's recurring revenue the same users still bring, net and gross."""
     tables = read(spark, source, "subscriptions", "plan_prices")
-    return recurring.revenue_retention(*tables, previous_month_end(run_day), months)
+    return recurring.revenue_retention(*tables, previous_month_end(run_day or today()), months)
 
 
-def recognised_revenue(spark: SparkSession, source: Location, run_day: date = RUN_DAY) -> DataFrame:
+def recognised_revenue(
+    spark: SparkSession, source: Location, run_day: date | None = None
+) -> DataFrame:
     """Collected revenue spread over the days that it pays for, per complete month and plan."""
+    run_day = run_day or today()
     return revenue.recognition(*read(spark, source, "mart_mrr_daily"), previous_month_end(run_day))
 
 
 def rolling_arpu(
-    spark: SparkSession, source: Location, run_day: date = RUN_DAY, days: int = 30
+    spark: SparkSession, source: Location, run_day: date | None = None, days: int = 30
 ) -> DataFrame:
     """Revenue per distinct paying user over the trailing days, for every date."""
     tables = read(spark, source, "fact_payments", "subscriptions")
-    return revenue.rolling_arpu(*tables, run_day, days)
+    return revenue.rolling_arpu(*tables, run_day or today(), days)
 
 
 def revenue_drilldown(spark: SparkSession, source: Location) -> DataFrame:

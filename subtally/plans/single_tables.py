@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY
+from subtally.days import today
 from subtally.operators import star
 from subtally.plans import stages
 from subtally.plans.tables import MARTS, Tables
@@ -27,9 +27,10 @@ def dim_plans(spark: SparkSession, source: Location, warehouse: str | None = Non
 
 
 def fact_subscriptions(
-    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date | None = None
 ) -> DataFrame:
     """Replace the subscription fact: every subscription with a churn flag and its length."""
+    run_day = run_day or today()
     facts = star.fact_subscriptions(_newest(spark, source).whole_table("subscriptions"), run_day)
     return Warehouse(spark, warehouse).replace("fact_subscriptions", facts)
 
@@ -62,7 +63,7 @@ def mart_revenue_by_country(
 
 
 def mart_user_cohort(
-    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, warehouse: str | None = None, run_day: date | None = None
 ) -> DataFrame:
     """Replace the mart of users, and of recent ones, per signup month and marketing channel."""
     return _replace_mart("mart_user_cohort", spark, source, warehouse, run_day)
@@ -73,7 +74,11 @@ def _newest(spark: SparkSession, source: Location) -> Source:
 
 
 def _replace_mart(
-    name: str, spark: SparkSession, source: Location, warehouse: str | None, run_day: date = RUN_DAY
+    name: str,
+    spark: SparkSession,
+    source: Location,
+    warehouse: str | None,
+    run_day: date | None = None,
 ) -> DataFrame:
     tables = Tables(spark, _newest(spark, source), run_day)
     return Warehouse(spark, warehouse).replace(name, MARTS[name](tables))

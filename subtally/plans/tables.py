@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subtally.days import RUN_DAY
+from subtally.days import today
 from subtally.operators import marts, star
 from subtally.session import materialise
 from subtally.sources import Location, StoredSource, open_source
@@ -33,9 +33,9 @@ DERIVED: dict[str, Definition] = {"dim_users": lambda t: t["users"], **FACTS, **
 class Tables:
     """The input tables, facts and marts of one source."""
 
-    def __init__(self, spark: SparkSession, source: Location, run_day: date = RUN_DAY):
+    def __init__(self, spark: SparkSession, source: Location, run_day: date | None = None):
         self.source = open_source(spark, source)
-        self.run_day = run_day
+        self.run_day = run_day or today()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in DERIVED:
@@ -52,7 +52,7 @@ class Tables:
 
 
 def read(
-    spark: SparkSession, source: Location, *names: str, run_day: date = RUN_DAY
+    spark: SparkSession, source: Location, *names: str, run_day: date | None = None
 ) -> list[DataFrame]:
     """Several tables, all from the same state of the source."""
     tables = Tables(spark, source, run_day)

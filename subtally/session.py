@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -62,13 +63,19 @@ def hadoop_location(spark: SparkSession, address: str) -> tuple[JavaObject, Java
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach."""
+    """Name a new folder below ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a session that runs in a single process may leave that unset. It gets a temporary folder,
+    which is removed when it ends.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="subtally-"))
+        made = Path(tempfile.mkdtemp(prefix="subtally-")).as_uri()
+        _remove_at_exit(spark, made)
+        context.setCheckpointDir(made)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/subtally/{label}-{uuid.uuid4().hex}"
 
@@ -82,8 +89,7 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder, mode="errorifexists")
-    files, made = hadoop_location(spark, folder)
-    files.deleteOnExit(made)
+    _remove_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -115,3 +121,8 @@ def side_by_side(
     with ThreadPoolExecutor(at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(attempt), one) for one in actions]
         return [future.result() for future in started]
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    files, path = hadoop_location(spark, folder)
+    files.deleteOnExit(path)

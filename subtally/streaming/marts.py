@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.days import RUN_DAY
+from subtally.days import today
 from subtally.functions.dates import month_start
 from subtally.operators import billing, marts, star
 from subtally.operators.rows import totals, union_all, unseen
@@ -40,12 +40,13 @@ def stream_churn_monthly(
     warehouse: str | None = None,
     every: str | None = None,
     files_per_batch: int | None = None,
-    run_day: date = RUN_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
     """Keep the churn per start month and plan current as cancellation requests arrive.
 
     A request dated after the run day is put off to the first batch of a run that reaches its date.
     """
+    run_day = run_day or today()
     files = FileSource(spark, source)
     requests = files.stream("cancellations", files_per_batch)
     requests = requests.select("subscription_id", "cancel_date").dropna()

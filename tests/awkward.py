@@ -7,7 +7,7 @@ foreign keys point to a single key, and others are null or point nowhere.
 from datetime import date, datetime, time, timedelta
 from random import Random
 
-from subtally.days import RUN_DAY
+from tests.support import RUN_DAY
 
 PLANS = ["Basic", "Basic", "Pro", "Enterprise", "Free", "Custom", "Rebate"]
 PLANS += ["pro", "Basic ", "", "É"]

@@ -4,9 +4,17 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from subtally.days import RUN_DAY_VARIABLE
 from subtally.session import build_session
 from tests.awkward import awkward_rows
-from tests.support import write_tables
+from tests.support import RUN_DAY, write_tables
+
+
+@pytest.fixture(scope="session", autouse=True)
+def pinned_run_day() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DAY_VARIABLE, RUN_DAY.isoformat())
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -46,19 +54,25 @@ def as_if_huge(configure, monkeypatch) -> None:
     monkeypatch.setattr("subtally.sources.parts.MIN_SCATTERED_BYTES", 0)
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from subtally.sources.schemas import SCHEMAS, key_of
 
+# The day that the sample tables and the SQL definitions are made for.
+RUN_DAY = date(2025, 6, 20)
+
 # What a row has in the columns that a test does not care about; null in all others.
 DEFAULTS = {
     "email": "someone@example.com",

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from subtally import cli
+from subtally.days import RUN_DAY_VARIABLE
 from subtally.jobs import jobs
 from subtally.sources import Warehouse
 from tests.support import rows_of, subscription
@@ -27,9 +28,11 @@ def test_options_reach_the_job(tables, tmp_path):
     assert rows_of(pq.read_table(tmp_path / "due"), "subscription_id") == [(2,)]
 
 
-def test_the_run_day_is_today_by_default(spark, tables, root, capsys):
+def test_the_run_day_is_today_by_default(spark, tables, root, capsys, monkeypatch):
+    monkeypatch.delenv(RUN_DAY_VARIABLE)
     source = tables(subscriptions=[subscription(1, start_date=date.today() - timedelta(3))])
     cli.main(["fact_subscriptions", source, "--warehouse", root])
     assert "subscription_days" in capsys.readouterr().out
     stored = Warehouse(spark, root).table("fact_subscriptions")
     assert rows_of(stored, "subscription_days") == [(3,)]
+    assert rows_of(jobs()["fact_subscriptions"](spark, source), "subscription_days") == [(3,)]

@@ -1,10 +1,10 @@
 from datetime import date, datetime, timedelta
 
-from subtally.days import RUN_DAY
 from subtally.jobs import definitions
 from subtally.plans import loads, nightly
 from subtally.sources import FileSource, Warehouse
 from tests.support import (
+    RUN_DAY,
     assert_same,
     extract,
     payment,

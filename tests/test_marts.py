@@ -2,11 +2,10 @@
 
 from datetime import date
 
-from subtally.days import RUN_DAY
 from subtally.operators import marts, star
 from subtally.plans import reports, single_tables
 from subtally.plans.tables import read
-from tests.support import payment, rows_of, sorted_rows, subscription, user
+from tests.support import RUN_DAY, payment, rows_of, sorted_rows, subscription, user
 
 
 def test_a_refund_counts_as_paying_and_against_the_revenue(spark, tables):

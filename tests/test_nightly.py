@@ -5,13 +5,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from subtally.days import RUN_DAY
 from subtally.jobs import definitions, jobs
 from subtally.plans import layers, nightly, reports, single_tables
 from subtally.plans.tables import FACTS, MARTS, read
 from subtally.sources import FileSource, NotCommitted, Warehouse
 from subtally.sources.schemas import SchemaError
 from tests.support import (
+    RUN_DAY,
     assert_same,
     payment,
     price,
