@@ -5,10 +5,3 @@ its docstring says otherwise, an operator reads only the columns that it names,
 an empty one, leaves out rows without an id, counts rows that share an id once (see
 ``frames.one_per_id``), and returns no rows for an empty table.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they need, so executors do not have to have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

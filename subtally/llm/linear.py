@@ -1,12 +1,11 @@
 """Logistic regression over feature sets, fitted on a bounded sample and applied inside of tasks."""
 
-from collections import deque
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
 from subtally.llm.features import FEATURE_COUNT, FeatureSets
+from subtally.models.optimise import minimise
 
 # Among a million features that say nothing, only a few reach this G statistic by chance.
 SIGNIFICANT = 20.0
@@ -14,8 +13,6 @@ SIGNIFICANT = 20.0
 # The weight of the squared coefficients against the summed log loss.
 PENALTY = 0.3
 
-MAX_ITERATIONS = 100
-
 
 class Classifier(NamedTuple):
     """Softmax regression: for each class, a ``bias`` and ``weights`` for the chosen ``features``."""
@@ -80,39 +77,6 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
-) -> np.ndarray:
-    """The minimum of a strictly convex function that returns its value and gradient, by L-BFGS."""
-    value, gradient = objective(point)
-    history = deque(maxlen=10)
-    for _ in range(MAX_ITERATIONS):
-        if np.abs(gradient).max() < 1e-3:
-            break
-        step = _newton_step(gradient, history)
-        while (found := objective(point + step))[0] > value + 1e-4 * gradient @ step:
-            step = step / 2
-        if found[0] >= value:
-            break
-        history.append((step, found[1] - gradient))
-        point, (value, gradient) = point + step, found
-    return point
-
-
-def _newton_step(gradient: np.ndarray, history: deque) -> np.ndarray:
-    if not history:
-        return -gradient / np.linalg.norm(gradient)
-    step, shares = -gradient, []
-    for moved, bent in reversed(history):
-        shares.append(moved @ step / (moved @ bent))
-        step = step - shares[-1] * bent
-    moved, bent = history[-1]
-    step = step * (moved @ bent) / (bent @ bent)
-    for moved, bent in history:
-        step = step + (shares.pop() - bent @ step / (moved @ bent)) * moved
-    return step
-
-
 def _telling_features(examples: FeatureSets, labels: np.ndarray, classes: int) -> np.ndarray:
     """The features that pass a G-test; or, if labels are too few for that, the strongest ones."""
     features = np.flatnonzero(np.bincount(examples.feature))
