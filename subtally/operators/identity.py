@@ -1,7 +1,7 @@
 """Accounts that belong to one person, as far as shared email addresses tell."""
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
 
@@ -58,18 +58,20 @@ def linked_accounts(emails: DataFrame) -> DataFrame:
     )
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, in_jvm: bool = False) -> DataFrame:
     """Each linked ``node`` with a ``label`` that exactly the nodes connected to it share.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Every node takes the name of
     the node with the lowest hash that any one task can connect it to, and the links are renamed
     accordingly, until none is left. The graph shrinks by a constant factor each time, however long
-    its chains are.
+    its chains are. With ``in_jvm``, a node looks only at its neighbours, which takes more steps but
+    no Python workers.
     """
+    lowest = _lowest_neighbour if in_jvm else _lowest_reached
     links = materialise(_simplified(links.toDF("a", "b")), "links")
     renamings = []
     for seed in count():
-        renamings.append(materialise(_lowest_reached(links, seed), "renaming"))
+        renamings.append(materialise(lowest(links, seed), "renaming"))
         renamed = _renamed(_renamed(links, "a", renamings[-1]), "b", renamings[-1])
         links = materialise(_simplified(renamed), "links")
         if links.isEmpty():
@@ -83,37 +85,42 @@ def _simplified(links: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _lowest_neighbour(links: DataFrame, seed: int) -> DataFrame:
+    lots = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("label")) for end in "ab"]
+    return (
+        links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lot"))
+        .groupBy("node")
+        .agg(F.min("lot")["label"].alias("label"))
+    )
+
+
 def _lowest_reached(links: DataFrame, seed: int) -> DataFrame:
     def lot(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node).alias(f"lot_{node}")
 
     return (
         links.select("a", "b", lot("a"), lot("b"))
-        .mapInArrow(_local_solver(), "node bigint, label bigint")
+        .mapInArrow(_solve_locally, "node bigint, label bigint")
         .groupBy("node")
         .agg(F.min_by("label", lot("label")).alias("label"))
     )
 
 
-def _local_solver() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Components of a task's own links. A nested function needs no package on the executors."""
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, BATCHES_PER_SOLVE)):
-            a, b, lot_a, lot_b = (part.to_numpy() for part in pa.Table.from_batches(some).columns)
-            lots = np.concatenate([lot_a, lot_b])
-            _, first, ends = np.unique(lots, return_index=True, return_inverse=True)
-            nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
-            # Nodes are numbered by lot. Linked trees hook under the lower root, and are flattened.
-            root = np.arange(len(nodes))
-            while (ends := ends[:, ends[0] != ends[1]]).size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(higher := root[root], root):
-                    root = higher
-                ends = root[ends]
-            yield pa.record_batch([nodes, nodes[root]], names=["node", "label"])
-
-    return solve
+def _solve_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of a task's own links."""
+    while some := list(islice(batches, BATCHES_PER_SOLVE)):
+        a, b, lot_a, lot_b = (part.to_numpy() for part in pa.Table.from_batches(some).columns)
+        lots = np.concatenate([lot_a, lot_b])
+        _, first, ends = np.unique(lots, return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate([a, b])[first], ends.reshape(2, -1)
+        # Nodes are numbered by lot. Linked trees hook under the lower root, and are flattened.
+        root = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(higher := root[root], root):
+                root = higher
+            ends = root[ends]
+        yield pa.record_batch([nodes, nodes[root]], names=["node", "label"])
 
 
 def _renamed(pairs: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
