@@ -192,7 +192,7 @@ def _classes(places: DataFrame, links: DataFrame) -> DataFrame:
     """For each line that has a copy or a link: where its class first occurs, and its links."""
     degrees = links.select(F.explode(F.array("digest", "other")).alias("digest"))
     degrees = degrees.groupBy("digest").agg(F.count("*").alias("n_links"))
-    linked = components(links.select("digest", "other")).toDF("digest", "label")
+    linked = components(links.select("digest", "other"), in_jvm=True).toDF("digest", "label")
     members = (
         places.groupBy("digest")
         .agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("copies"))
