@@ -15,6 +15,8 @@ from subtally.llm.words import Words, pieces
 # Rates are written out after this many steps, so that the expression for them stays small.
 STEPS_PER_WRITE = 10
 
+MAX_STEP_SIZE = 30.0
+
 
 def mix_domains(
     docs: DataFrame,
@@ -76,9 +78,10 @@ def fit_rates(
 
     This is projected gradient descent on the squared gaps between each domain's expected tokens and
     its target, each divided by the domain's supply. Measuring a change of rate by the tokens that it
-    affects makes 1 a safe step size. A step is one aggregation over all rows, and only the domains'
-    totals leave the executors. The descent ends when a step has moved no total by more than
-    ``tolerance`` of all tokens wanted. Targets out of reach are approached as far as possible.
+    affects makes 1 a safe step size; longer steps (Barzilai and Borwein, 1988) are kept if they
+    help. A step is one aggregation over all rows, and only the domains' totals leave the executors.
+    The descent ends when a step has moved no total by more than ``tolerance`` of all tokens wanted.
+    Targets out of reach are approached as far as possible.
     """
     expected = F.col("rate") * F.col("n_tokens")
     sums = [F.sum(expected * F.col("posteriors")[domain]) for domain in range(len(weights))]
@@ -95,14 +98,21 @@ def fit_rates(
     if total_tokens is None:
         total_tokens = (supply[wanted] / shares[wanted]).min()
 
+    supply, step_size = np.where(supply > 0, supply, 1), 1.0
     for step in range(1, max_steps + 1):
-        gaps = (totals - shares * total_tokens) / np.where(supply > 0, supply, 1)
-        rated = rated.withColumn("rate", _stepped(gaps, max_rate))
+        gaps = (totals - shares * total_tokens) / supply
+        stepped = rated.withColumn("rate", _stepped(step_size * gaps, max_rate))
+        moved = totals_of(stepped) - totals
+        gain, curvature = -gaps @ moved, moved @ (moved / supply)
+        if 2 * gain < curvature and step_size > 1:
+            step_size = max(step_size / 4, 1.0)
+            continue
+        rated, totals = stepped, totals + moved
+        if np.abs(moved).max() <= tolerance * total_tokens:
+            break
+        step_size = min(step_size * gain / curvature, MAX_STEP_SIZE)
         if step % STEPS_PER_WRITE == 0:
             rated = stored(rated, "rates")
-        before, totals = totals, totals_of(rated)
-        if np.abs(totals - before).max() <= tolerance * total_tokens:
-            break
     return rated
 
 
