@@ -27,6 +27,15 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
         settings.set(RELEASE_SHUFFLES, before)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark the slim side of a join as one that grows with the corpus.
+
+    It is then never broadcast, so a trial on a sample has the plan of the full run. It is hashed by
+    partition, which spares the other side, that of the texts, a sort.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def one_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
     """The rows that have a ``key``; of several with the same, the greatest by the ``order`` columns.
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.edit_distance import banded_distance
-from subtally.llm.frames import constant, stored, texts_by_id
+from subtally.llm.frames import constant, growing, stored, texts_by_id
 from subtally.operators.identity import components
 from subtally.operators.skew import lookup
 
@@ -68,7 +68,7 @@ def dedup_lines(docs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFram
         .groupBy("doc_id")
         .agg(F.sum("n_links").alias("n_links"), F.sort_array(gone).alias("removed"))
     )
-    judged = docs.join(stored(verdicts, "line-verdicts"), "doc_id", "left").select(
+    judged = docs.join(growing(stored(verdicts, "line-verdicts")), "doc_id", "left").select(
         "doc_id",
         F.split("text", "\n").alias("lines"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -148,11 +148,7 @@ def _lines_that_meet(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """The distinct lines that probe a segment of another line, or have one that is probed."""
     probes = _probed(lines, tolerance).select("doc_id", "digest", "key", "is_segment")
     probes = stored(probes, "probes")
-    index = (
-        probes.where("is_segment")
-        .groupBy("key")
-        .agg(F.min("digest").alias("owner"))
-    )
+    index = probes.where("is_segment").groupBy("key").agg(F.min("digest").alias("owner"))
     met = (
         lookup(probes, index, "key", spread_by="doc_id")
         .where(F.col("digest") != F.col("owner"))
@@ -160,7 +156,7 @@ def _lines_that_meet(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
         .distinct()
     )
     contents = lines.select("digest", "content")
-    return contents.join(stored(met, "lines-met"), "digest", "left_semi").distinct()
+    return contents.join(growing(stored(met, "lines-met")), "digest", "left_semi").distinct()
 
 
 def _with_sketches(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
