@@ -7,11 +7,11 @@ import numpy as np
 from subtally.llm.features import FEATURE_COUNT, FeatureSets
 from subtally.models.optimise import minimise
 
-# Among a million features that say nothing, only a few reach this G statistic by chance.
-SIGNIFICANT = 20.0
+# Of ten thousand features that say nothing about two classes, one reaches this G statistic.
+SIGNIFICANT = 15.0
 
 # The weight of the squared coefficients against the summed log loss.
-PENALTY = 0.3
+PENALTY = 1.0
 
 
 class Classifier(NamedTuple):
@@ -23,8 +23,12 @@ class Classifier(NamedTuple):
 
     @classmethod
     def fit(cls, examples: FeatureSets, labels: np.ndarray, classes: int) -> "Classifier":
-        """Learn ``labels``, which count from 0, from the features that depend on them."""
-        features = _telling_features(examples, labels, classes)
+        """Learn ``labels``, which count from 0, from the features that depend on them.
+
+        As in Wang and Manning (2012), a feature is held back the less by the penalty, the more
+        lopsided its counts are. One rare word can then outweigh many that lean a little.
+        """
+        features, leeway = _telling_features(examples, labels, classes)
         rows, columns = _restricted(examples, features)
         truth = np.eye(classes)[:, labels]
 
@@ -33,11 +37,12 @@ class Classifier(NamedTuple):
             logs = _log_softmax(model._sums(examples.size, rows, columns))
             errors = np.exp(logs) - truth
             slopes = [np.bincount(columns, error[rows], len(features)) for error in errors]
-            gradient = np.concatenate([errors.sum(axis=1), *slopes])
+            gradient = np.concatenate([errors.sum(axis=1), *(slopes * leeway)])
             return PENALTY / 2 * flat @ flat - (truth * logs).sum(), gradient + PENALTY * flat
 
         def unpacked(flat: np.ndarray) -> "Classifier":
-            return cls(features, flat[classes:].reshape(classes, len(features)), flat[:classes])
+            weights = flat[classes:].reshape(classes, len(features)) * leeway
+            return cls(features, weights, flat[:classes])
 
         return unpacked(minimise(objective, np.zeros(classes * (len(features) + 1))))
 
@@ -77,8 +82,13 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def _telling_features(examples: FeatureSets, labels: np.ndarray, classes: int) -> np.ndarray:
-    """The features that pass a G-test; or, if labels are too few for that, the strongest ones."""
+def _telling_features(
+    examples: FeatureSets, labels: np.ndarray, classes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The features that pass a G-test, or the strongest if labels are too few for that.
+
+    Each comes with the log of the ratio between its highest and its lowest frequency in a class.
+    """
     features = np.flatnonzero(np.bincount(examples.feature))
     rows, columns = _restricted(examples, features)
     cells = np.bincount(labels[rows] * len(features) + columns, minlength=classes * len(features))
@@ -89,7 +99,9 @@ def _telling_features(examples: FeatureSets, labels: np.ndarray, classes: int) -
         expected = sizes * seen.sum(axis=0) / max(examples.size, 1)
         ratio = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
         strength += 2 * (seen * np.log(ratio)).sum(axis=0)
-    return features[strength > min(SIGNIFICANT, 0.7 * strength.max(initial=0))]
+    telling = strength > min(SIGNIFICANT, 0.7 * strength.max(initial=0))
+    by_chance = sizes * having.sum(axis=0) / max(examples.size, 1)
+    return features[telling], np.ptp(np.log((having + 1) / (by_chance + 1)), axis=0)[telling]
 
 
 def _restricted(documents: FeatureSets, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

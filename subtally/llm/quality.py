@@ -12,16 +12,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.llm.features import FeatureSets, content_features, page_features
-from subtally.llm.frames import drawn, labelled_sample, stored, texts_by_id
+from subtally.llm.frames import drawn, growing, labelled_sample, let, stored, texts_by_id, whole_text
 from subtally.llm.linear import Blend, Classifier, probability
 from subtally.llm.words import pieces
 from subtally.operators.rows import union_all
 
 VIEWS = ("content", "page")
+METADATA = ("source", "lang")
 
 # The reasons to reject a document. Each is learnt on its own.
 FLAWS = ("junk", "toxic")
@@ -29,6 +30,9 @@ FLAWS = ("junk", "toxic")
 # One in so many labelled documents is kept from the classifiers, to calibrate them.
 CALIBRATE_ONE_IN = 4
 
+# Documents that agree in so many of their lowest feature hashes are taken for near copies.
+SKETCH_FEATURES = 8
+
 
 class Judge(NamedTuple):
     """For one flaw: a classifier and its calibration per view, and the blend of the two."""
@@ -49,42 +53,57 @@ class Judge(NamedTuple):
 
 
 def score_quality(
+    docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = METADATA, **settings
+) -> DataFrame:
+    """Each ``doc_id`` with the fields of its ``quality_verdict``, which explains the arguments.
+
+    Rows without an id are left out and rows that share one count once. Other columns are ignored.
+    """
+    docs = texts_by_id(docs, *(F.col(name).cast("string") for name in metadata))
+    verdict = quality_verdict(docs, labels, metadata, **settings)
+    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+
+
+def quality_verdict(
     docs: DataFrame,
     labels: DataFrame,
-    metadata: Sequence[str] = ("source", "lang"),
-    max_labelled: int = 10_000,
+    metadata: Sequence[str] = METADATA,
+    max_labelled: int = 20_000,
     exchanges: int = 2,
     per_exchange: int = 250,
     confidence: float = 0.98,
     threshold: float = 0.5,
-) -> DataFrame:
-    """Score every document of ``docs`` (``doc_id``, ``text`` and the ``metadata`` columns).
+) -> Column:
+    """Learn from ``docs`` (``doc_id``, ``text``, ``metadata``) an expression that judges such rows.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``, each 0 or 1, for some documents. At most
     ``max_labelled`` of them are learnt from. In each of the ``exchanges``, both views judge all
     unlabelled documents, and each hands the other ``per_exchange`` per flaw and class of those on
     which it has the given ``confidence``.
 
-    Returns ``doc_id``; ``score``, the probability of good quality, with the ``content_score`` and
-    ``page_score`` that it combines; ``toxicity``; and ``keep``, which is false if either flaw is
+    The verdict is a struct of ``score``, the probability of good quality, with the ``content_score``
+    and ``page_score`` that it combines; ``toxicity``; and ``keep``, which is false if either flaw is
     likelier than ``threshold``.
 
-    A null text is empty, and null metadata is a value like any other. Rows without an id are left
-    out and rows that share one count once. Null labels and labels of unknown documents teach
-    nothing; of conflicting ones, the flaw counts. A flaw that lacks examples for or against it has
-    probability 0, so without labels everything is kept. Other columns are ignored.
+    A null text is empty, and null metadata is a value like any other. Null labels and labels of
+    unknown documents teach nothing; of conflicting ones, the flaw counts. A flaw that lacks examples
+    for or against it has probability 0, so without labels everything is kept.
     """
     hashed = (F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata)
-    docs = texts_by_id(docs, F.array(*hashed).cast("array<long>").alias("metadata"))
+    hashed = F.array(*hashed).cast("array<long>").alias("metadata")
+    docs = texts_by_id(docs, hashed)
     judges = co_train(docs, _flaws(labels), max_labelled, exchanges, per_exchange, confidence)
-    return _judged(docs, judges).select(
-        "doc_id",
-        (1 - F.col("junk")).alias("score"),
-        (1 - F.col("junk_content")).alias("content_score"),
-        (1 - F.col("junk_page")).alias("page_score"),
-        F.col("toxic").alias("toxicity"),
-        (F.greatest(*FLAWS) <= threshold).alias("keep"),
-    )
+
+    def verdict(chances: Column) -> Column:
+        return F.struct(
+            (1 - chances["junk"]).alias("score"),
+            (1 - chances["junk_content"]).alias("content_score"),
+            (1 - chances["junk_page"]).alias("page_score"),
+            chances["toxic"].alias("toxicity"),
+            (F.greatest(*(chances[flaw] for flaw in FLAWS)) <= threshold).alias("keep"),
+        )
+
+    return let(_chances(judges, whole_text("text"), hashed), verdict)
 
 
 def co_train(
@@ -101,7 +120,10 @@ def co_train(
     judges = {flaw: _fit_judge(flaw, labelled, []) for flaw in learnable}
     lessons, taken = [], flaws.select("doc_id")
     for exchange in range(exchanges if judges else 0):
-        opinions = stored(_judged(docs, judges).join(taken, "doc_id", "left_anti"), "opinions")
+        chances = _chances(judges, F.col("text"), F.col("metadata")).alias("chances")
+        # Written first, lest the join be moved below the scoring, where it would shuffle the texts.
+        opinions = stored(docs.select("doc_id", chances), "opinions").select("doc_id", "chances.*")
+        opinions = stored(opinions.join(growing(taken), "doc_id", "left_anti"), "open-opinions")
         picked = union_all(
             drawn(_confident(opinions, flaw, pupil, label, confidence), per_exchange, exchange)
             for flaw, pupil, label in product(judges, VIEWS, (0, 1))
@@ -167,7 +189,10 @@ def _views(batch: pa.RecordBatch) -> tuple[FeatureSets, FeatureSets]:
 
 
 def _fetch_views(sample: DataFrame) -> pa.Table:
-    """A bounded sample as a local table, with its two views in place of text and metadata."""
+    """A bounded sample as a local table, with its two views in place of text and metadata.
+
+    Of near copies with the same labels one is kept, or their every word would seem telling.
+    """
     rest = sample.drop("text", "metadata").schema
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,16 +202,23 @@ def _fetch_views(sample: DataFrame) -> pa.Table:
 
     fields = [f"{field.name} {field.dataType.simpleString()}" for field in rest]
     schema = ", ".join(fields + [f"{view} array<int>" for view in VIEWS])
-    return sample.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
+    alike = [F.slice("content", 1, SKETCH_FEATURES), *set(rest.names) - {"doc_id"}]
+    first = F.row_number().over(Window.partitionBy(*alike).orderBy("doc_id")) == 1
+    described = sample.mapInArrow(describe, schema).withColumn("is_first", first)
+    return described.where("is_first").toArrow().sort_by("doc_id")
 
 
-def _judged(docs: DataFrame, judges: dict[str, Judge]) -> DataFrame:
+def _chances(judges: dict[str, Judge], text: Column, metadata: Column) -> Column:
+    """A struct with the probability of each flaw, and with that by each view as ``flaw_view``."""
     names = [f"{flaw}{by}" for flaw in FLAWS for by in ("_content", "_page", "")]
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            views, never = _views(batch), np.zeros((3, len(batch)))
-            chances = [judges[flaw].chances(views) if flaw in judges else never for flaw in FLAWS]
-            yield pa.record_batch([batch["doc_id"], *np.vstack(chances)], ["doc_id", *names])
+    def of_piece(piece: pa.RecordBatch) -> np.ndarray:
+        views, never = _views(piece), np.zeros((3, len(piece)))
+        return np.vstack([judges[flaw].chances(views) if flaw in judges else never for flaw in FLAWS])
+
+    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    def judge(texts: pa.Array, hashes: pa.Array) -> pa.Array:
+        batch = pa.record_batch({"text": texts, "metadata": hashes})
+        return pa.StructArray.from_arrays(np.hstack(list(map(of_piece, pieces([batch])))), names)
 
-    return docs.mapInArrow(judge, ", ".join(["doc_id long", *(f"{n} double" for n in names)]))
+    return judge(text, metadata)
