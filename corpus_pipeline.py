@@ -9,14 +9,13 @@ id, and judges a null text as an empty one. An empty table passes through as an
 """
 
 import sys
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.llm.decontamination import find_contamination
-from subtally.llm.frames import one_per_id, stored
-from subtally.llm.quality import score_quality
+from subtally.llm.frames import growing, one_per_id, stored
+from subtally.llm.quality import quality_verdict
 from subtally.llm.queries import export_tokens, mix_languages, table
 from subtally.llm.simhash import near_duplicates
 from subtally.session import build_session
@@ -24,29 +23,28 @@ from subtally.session import build_session
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects as junk or as toxic. Without labels, that is nothing."""
-    labels = table(spark, sf_dir, "labels")
-    return _without(docs, lambda rows: score_quality(rows, labels).where(~F.col("keep")))
+    docs = _identified(docs)
+    return docs.where(quality_verdict(docs, table(spark, sf_dir, "labels"))["keep"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-
-    def copies(rows: DataFrame) -> DataFrame:
-        groups = near_duplicates(rows, shingle_words=3, max_distance=2)
-        return groups.where(F.col("doc_id") != F.col("component_id"))
-
-    return _without(docs, copies)
+    docs = _identified(docs)
+    groups = near_duplicates(docs, shingle_words=3, max_distance=2)
+    return _without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the benchmark."""
-    benchmark = table(spark, sf_dir, "benchmark")
-    return _without(docs, lambda rows: find_contamination(rows, benchmark).where("contaminated"))
+    docs = _identified(docs)
+    overlaps = find_contamination(docs, table(spark, sf_dir, "benchmark"))
+    return _without(docs, overlaps.where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the languages that have more than their share. No document is repeated."""
-    return _without(docs, lambda rows: mix_languages(rows).where(F.col("copies") == 0))
+    docs = _identified(docs)
+    return _without(docs, mix_languages(docs).where(F.col("copies") == 0))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,11 +69,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def _without(docs: DataFrame, rejects: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The rejected ids are written first, so that Spark knows their size when it plans the join."""
-    docs = one_per_id(docs, "doc_id", "text", "lang", "source")
-    rejected = stored(rejects(docs).select("doc_id"), "rejected")
-    return docs.join(rejected, docs["doc_id"] == rejected["doc_id"], "left_anti")
+def _identified(docs: DataFrame) -> DataFrame:
+    return one_per_id(docs, "doc_id", "text", "lang", "source")
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    ids = growing(stored(rejected.select("doc_id"), "rejected"))
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 if __name__ == "__main__":
