@@ -1,4 +1,12 @@
-"""Cut out text that stands earlier in the corpus, by hashing lines or paragraphs."""
+"""Cut out text that stands earlier in the corpus, by hashing lines or paragraphs.
+
+A quoted passage seldom starts and ends with a line, so passages of a fixed number of words are
+units too. A digest for every one of them would be several times as large as the corpus. Winnowing
+(Schleimer, Wilkerson and Aiken, 2003) avoids that: a passage's anchor is the run of half its length
+that has the lowest hash, and neighbouring passages with the same anchor are hashed as one stretch.
+Equal passages have equal anchors, so single passages need comparing only where different stretches
+share an anchor, which is at the edges of a quote.
+"""
 
 from collections.abc import Iterator
 
@@ -10,13 +18,16 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import stored, texts_by_id
+from subtally.llm.frames import growing, stored, texts_by_id
 from subtally.llm.words import Words, pieces, ranges, scramble
 from subtally.operators.skew import lookup
 
 # How many line breaks between two words end a unit.
 BREAKS = {"line": 1, "paragraph": 2}
 
+# A unit is ``size`` words from ``word`` on. The ``high`` half of a stretch's digest is its anchor.
+UNITS = "rank double, doc_id long, word int, size int, high long, low long"
+
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())])
 RESULT = (
     "doc_id long, text string, n_removed_chars long, "
@@ -31,147 +42,153 @@ def remove_repeats(
     passage_words: int | None = 50,
     rank: Column | None = None,
 ) -> DataFrame:
-    """Keep the first occurrence of every unit of ``docs`` (``doc_id``, ``text``) and cut the others.
+    """Keep the first occurrence of each unit of ``docs`` (``doc_id``, ``text``); cut the others.
 
     A unit is a ``"line"`` or a ``"paragraph"`` of at least ``min_words`` words; shorter ones, such
-    as headings, repeat without being copies. Because a quoted passage seldom starts and ends with a
-    line, every run of ``passage_words`` words is a unit too, unless that is None. Units are compared
-    by a 128-bit digest that ignores case and white space. The first occurrence is that of lowest
-    ``rank``, a number (nulls last); ties go to the smaller id and then to the earlier place.
+    as headings, repeat without being copies. Every run of ``passage_words`` words is a unit too,
+    unless that is None. Units are compared by a 128-bit digest that ignores case and white space.
+    The first occurrence is that of lowest ``rank``, a number (nulls last); ties go to the smaller
+    id and then to the earlier place.
 
-    Returns ``doc_id``, the remaining ``text``, ``n_removed_chars``, and the ``removed`` spans: their
-    ``start`` and ``end`` (exclusive) in code points of the original text, and the ``first_doc_id``
-    that keeps the span's first unit. Nothing outside of the spans is changed.
+    Returns ``doc_id``, the remaining ``text``, ``n_removed_chars``, and the ``removed`` spans:
+    their ``start`` and ``end`` (exclusive) in code points of the original text, and the
+    ``first_doc_id`` that has the span's first unit earlier. Nothing else in a text is changed.
 
     A null text is returned empty. Rows without an id are left out and rows that share one count
     once. A unit that overlaps its own first occurrence stays. Other columns are ignored.
     """
-    if unit not in BREAKS or min_words < 1 or passage_words is not None and passage_words < 4:
-        raise ValueError("units are lines or paragraphs of 1 or more words, passages have 4 or more")
+    if unit not in BREAKS or min_words < 1 or (passage_words is not None and passage_words < 4):
+        raise ValueError("a unit is a line or paragraph of 1 or more words, a passage has 4 or more")
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     docs = texts_by_id(docs, rank.alias("rank"))
+    units = stored(_units(docs, BREAKS[unit], min_words, passage_words), "units")
+    later = stored(_later_occurrences(units, passage_words), "later-units")
     if passage_words:
-        anchored = docs.join(_repeated_anchors(docs, passage_words), "doc_id", "left")
-    else:
-        anchored = docs.withColumn("anchors", F.lit(None).cast("array<int>"))
-    units = stored(_units(anchored, BREAKS[unit], min_words, passage_words), "units")
-    cuts = stored(_later_occurrences(units), "cuts")
-    return docs.drop("rank").join(cuts, "doc_id", "left").mapInArrow(_cut, RESULT)
+        edges = docs.join(growing(stored(_partly_shared(units, later), "edges")), "doc_id")
+        passages = stored(_passages(edges, passage_words), "passages")
+        later = later.union(_later_occurrences(passages, passage_words))
+    cuts = F.sort_array(F.collect_list(F.struct("word", "size", "first_doc_id"))).alias("cuts")
+    cuts = stored(later.groupBy("doc_id").agg(cuts), "cuts")
+    return docs.drop("rank").join(growing(cuts), "doc_id", "left").mapInArrow(_cut, RESULT)
 
 
-def _repeated_anchors(docs: DataFrame, passage_words: int) -> DataFrame:
-    """Per document, the words near which a passage may be repeated.
+def _later_occurrences(units: DataFrame, passage_words: int | None) -> DataFrame:
+    """The units that are not the first with their digest, nor overlap it passage by passage."""
+    firsts = (
+        units.groupBy("high", "low")
+        .agg(F.min(F.struct("rank", "doc_id", "word")).alias("first"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+        .select("high", "low", "first.doc_id", "first.word")
+        .toDF("high", "low", "first_doc_id", "first_word")
+    )
+    is_clear = F.col("word") - F.col("first_word") >= F.least("size", F.lit(passage_words))
+    return (
+        lookup(units, stored(firsts, "first-units"), ["high", "low"], spread_by="doc_id")
+        .where((F.col("doc_id") != F.col("first_doc_id")) | is_clear)
+        .select("doc_id", "word", "size", "first_doc_id")
+    )
 
-    Shuffling a digest per word would cost several times the corpus. Winnowing (Schleimer, Wilkerson
-    and Aiken, 2003) avoids that: the anchor of a passage is that stretch of half its length which
-    has the lowest hash. Equal passages have equal anchors, and neighbouring ones share theirs, so
-    there are few anchors, and a passage whose anchor occurs only once needs no digest.
-    """
-    length = passage_words // 2
 
+def _partly_shared(units: DataFrame, later: DataFrame) -> DataFrame:
+    """Per document, the ``stretches`` that are not cut whole but have the anchor of another."""
+    anchors = units.groupBy("high").agg((F.min("low") < F.max("low")).alias("is_shared"))
+    anchors = stored(anchors.where("is_shared").select("high"), "shared-anchors")
+    return (
+        lookup(units, anchors, "high", spread_by="doc_id")
+        .join(later, ["doc_id", "word", "size"], "left_anti")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("word", "size")).alias("stretches"))
+    )
+
+
+def _units(docs: DataFrame, breaks: int, min_words: int, passage_words: int | None) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
             words = Words.of(pc.utf8_lower(batch["text"]))
-            hashes, text = words.hashes(), words.text_of()
-            if len(hashes) < passage_words:
-                continue
-            sums = np.cumsum(scramble(hashes + scramble(np.roll(hashes, 1))))
-            stretches = sums[length - 1 :] - sums[: 1 - length]
-            lowest = sliding_window_view(stretches, passage_words - length + 1).argmin(axis=1)
-            starts = np.flatnonzero(text[: len(lowest)] == text[passage_words - 1 :])
-            at = np.flatnonzero(np.bincount(starts + lowest[starts]))
-            word = (at - words.first_word[text[at]]).astype(np.int32)
-            columns = [batch["doc_id"].take(text[at]), word, stretches[at].view(np.int64)]
-            yield pa.record_batch(columns, ["doc_id", "word", "anchor"])
-
-    anchors = stored(docs.mapInArrow(find, "doc_id long, word int, anchor long"), "anchors")
-    repeated = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    found = lookup(anchors, stored(repeated, "repeated-anchors"), "anchor", spread_by="doc_id")
-    return stored(found.groupBy("doc_id").agg(F.collect_list("word").alias("anchors")), "anchored")
+            hashes = words.hashes()
+            first, size = _blocks(words, breaks, min_words)
+            yield _as_units(batch, words, first, size, *_digests(hashes, first, size))
+            if passage_words and len(hashes) >= passage_words:
+                first, size, anchors = _stretches(words, hashes, passage_words)
+                yield _as_units(batch, words, first, size, anchors, _digests(hashes, first, size)[1])
 
+    return docs.mapInArrow(find, UNITS)
 
-def _units(docs: DataFrame, breaks: int, min_words: int, passage_words: int | None) -> DataFrame:
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _passages(docs: DataFrame, length: int) -> DataFrame:
+    """Every passage in the documents' ``stretches``, as a unit of its own."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):
-            words = Words.of(batch["text"])
-            first, end = np.hstack(
-                [
-                    _blocks(words, breaks, min_words),
-                    _passages(words, batch["anchors"], passage_words or 0),
-                ]
-            )
-            normalised = memoryview(Words.of(pc.utf8_lower(batch["text"])).hashes())
-            spans = map(slice, first.tolist(), end.tolist())
-            digests = [xxhash.xxh3_128_digest(normalised[span]) for span in spans]
-            text = words.text_of()[first]
-            yield pa.record_batch(
-                {
-                    "rank": batch["rank"].take(text),
-                    "doc_id": batch["doc_id"].take(text),
-                    "start": _code_points(words, text, words.start[first]),
-                    "end": _code_points(words, text, words.end[end - 1]),
-                    "digest": pa.array(digests, pa.binary()),
-                }
-            )
-
-    return docs.mapInArrow(digest, "rank double, doc_id long, start int, end int, digest binary")
-
-
-def _blocks(words: Words, breaks: int, min_words: int) -> np.ndarray:
-    """The first word of each line or paragraph that is long enough, and the word after its last."""
+            words, stretches = Words.of(pc.utf8_lower(batch["text"])), batch["stretches"]
+            word, size = (column.to_numpy() for column in stretches.flatten().flatten())
+            origin = np.repeat(words.first_word[:-1], pc.list_value_length(stretches).to_numpy())
+            first = ranges(origin + word, size - length + 1)
+            size = np.full_like(first, length)
+            yield _as_units(batch, words, first, size, *_digests(words.hashes(), first, size))
+
+    return docs.mapInArrow(find, UNITS)
+
+
+def _blocks(words: Words, breaks: int, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the size of each line or paragraph that is long enough."""
     line_ends = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
     breaks_before = np.bincount(np.searchsorted(words.start, line_ends))
     edges = np.union1d(np.flatnonzero(breaks_before >= breaks), words.first_word)
-    return np.array([edges[:-1], edges[1:]])[:, np.diff(edges) >= min_words]
+    sizes = np.diff(edges)
+    return edges[:-1][sizes >= min_words], sizes[sizes >= min_words]
 
 
-def _passages(words: Words, anchors: pa.Array, length: int) -> np.ndarray:
-    """The same for each run of ``length`` words that contains one of its text's ``anchors``."""
-    text = np.repeat(np.arange(len(anchors)), pc.list_value_length(anchors).fill_null(0).to_numpy())
-    at = words.first_word[text] + pc.list_flatten(anchors).to_numpy()
-    lowest = np.maximum(at + length // 2 - length, words.first_word[text])
-    highest = np.minimum(at, words.first_word[text + 1] - length)
-    first = np.flatnonzero(np.bincount(ranges(lowest, highest - lowest + 1)))
-    return np.array([first, first + length])
+def _stretches(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The first word, the size and the anchor's hash of each stretch."""
+    half, text = length // 2, words.text_of()
+    pair_sums = np.cumsum(scramble(hashes + scramble(np.roll(hashes, 1))))
+    runs = pair_sums[half - 1 :] - pair_sums[: 1 - half]
+    lowest = sliding_window_view(runs, length - half + 1).argmin(axis=1)
+    starts = np.flatnonzero(text[: len(lowest)] == text[length - 1 :])
+    at, first, count = np.unique(starts + lowest[starts], return_index=True, return_counts=True)
+    return starts[first], count + length - 1, runs[at].view(np.int64)
 
 
-def _code_points(words: Words, text: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """How many code points of its text lie before each byte."""
-    trailing = np.flatnonzero(np.frombuffer(words.data, np.uint8) >> 6 == 2)
-    here, origin = (at - np.searchsorted(trailing, at) for at in (byte, words.text_start[text]))
-    return (here - origin).astype(np.int32)
+def _digests(hashes: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The two halves of each unit's digest."""
+    view, spans = memoryview(hashes), map(slice, first.tolist(), (first + size).tolist())
+    digests = b"".join([xxhash.xxh3_128_digest(view[span]) for span in spans])
+    return np.frombuffer(digests, np.int64).reshape(-1, 2).T
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Per document, its units that are not the first with their digest, in order of place."""
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct("rank", "doc_id", "end")).alias("first"), F.count("*").alias("count"))
-        .where(F.col("count") > 1)
-        .select("digest", "first.doc_id", "first.end")
-        .toDF("digest", "first_doc_id", "first_end")
-    )
-    later = lookup(units, stored(firsts, "first-units"), "digest", spread_by="doc_id").where(
-        (F.col("doc_id") != F.col("first_doc_id")) | (F.col("start") >= F.col("first_end"))
-    )
-    spans = F.sort_array(F.collect_list(F.struct("start", "end", "first_doc_id")))
-    return later.groupBy("doc_id").agg(spans.alias("spans"))
+def _as_units(
+    batch: pa.RecordBatch, words: Words, first: np.ndarray, size: np.ndarray, *halves: np.ndarray
+) -> pa.RecordBatch:
+    text = words.text_of()[first]
+    place = [(first - words.first_word[text]).astype(np.int32), size.astype(np.int32)]
+    columns = [batch["rank"].take(text), batch["doc_id"].take(text), *place, *halves]
+    return pa.record_batch(columns, ["rank", "doc_id", "word", "size", "high", "low"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches):
-        removed = [_merged(spans.values) if spans.is_valid else [] for spans in batch["spans"]]
+        words = Words.of(batch["text"])
+        removed = [
+            _spans(words, text, cuts.values) if cuts.is_valid else []
+            for text, cuts in enumerate(batch["cuts"])
+        ]
         kept = pa.array(map(_without, batch["text"].to_pylist(), removed), pa.string())
         lost = pc.subtract(pc.utf8_length(batch["text"]), pc.utf8_length(kept)).cast(pa.int64())
         columns = [batch["doc_id"], kept, lost, pa.array(removed, pa.list_(SPAN))]
         yield pa.record_batch(columns, ["doc_id", "text", "n_removed_chars", "removed"])
 
 
-def _merged(spans: pa.StructArray) -> list[tuple[int, int, int]]:
-    start, end, first_doc_id = (column.to_numpy() for column in spans.flatten())
-    reach = np.maximum.accumulate(end)
-    opens = np.append(True, start[1:] > reach[:-1])
-    return list(zip(start[opens], reach[np.roll(opens, -1)], first_doc_id[opens]))
+def _spans(words: Words, text: int, cuts: pa.StructArray) -> list[tuple[int, int, int]]:
+    """A text's ordered cuts, merged where they overlap, and in code points instead of words."""
+    word, size, first_doc_id = (column.to_numpy() for column in cuts.flatten())
+    first = words.first_word[text] + word
+    last = np.maximum.accumulate(first + size - 1)
+    opens = np.append(True, first[1:] > last[:-1])
+    origin, limit = words.text_start[text : text + 2]
+    edges = np.array([words.start[first[opens]], words.end[last[np.roll(opens, -1)]]]) - origin
+    trailing_bytes = np.flatnonzero(np.frombuffer(words.data[origin:limit], np.uint8) >> 6 == 2)
+    return list(zip(*(edges - np.searchsorted(trailing_bytes, edges)), first_doc_id[opens]))
 
 
 def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
