@@ -57,7 +57,7 @@ class Seeding(NamedTuple):
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, seeding: Seeding = Seeding()
 ) -> DataFrame:
-    """Find every overlap of ``docs`` (``doc_id``, ``text``) with ``benchmark`` (``item_id``, ``text``).
+    """Find where ``docs`` (``doc_id``, ``text``) overlap ``benchmark`` (``item_id``, ``text``).
 
     Words are runs of letters and digits, compared without case. Returns for each document
     ``doc_id``, ``contaminated``, ``n_overlap_words`` and its ``overlaps``, merged where they touch:
@@ -111,7 +111,7 @@ def _seeds(texts: DataFrame, seeding: Seeding, bloom: Broadcast | None = None) -
                 seeds = _masked(hashes, mask)
                 at = np.arange(len(seeds)) if bloom is None else _passing(seeds, bloom.value)
                 at = at[text_of[at] == text_of[at + len(mask) - 1]]
-                first, end = words.first_word[[text_of[at], text_of[at] + 1],]
+                first, end = words.first_word[text_of[at]], words.first_word[text_of[at] + 1]
                 around = at[:, None] + frame
                 inside = (around >= first[:, None]) & (around < end[:, None])
                 context = (hashes.take(around, mode="clip").astype(np.int32) | 1) * inside

@@ -37,14 +37,15 @@ def growing(rows: DataFrame) -> DataFrame:
 
 
 def one_per_id(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    """The rows that have a ``key``; of several with the same, the greatest by the ``order`` columns.
+    """The rows that have a ``key``; of several with the same, the greatest by ``order``.
 
     Keys are nearly always unique. Finding that out reads one column and saves shuffling all others.
     """
     rows = rows.where(F.col(key).isNotNull())
     if rows.groupBy(key).count().where(F.col("count") > 1).isEmpty():
         return rows
-    return rows.groupBy(key).agg(F.max_by(F.struct("*"), F.struct(*order)).alias("row")).select("row.*")
+    greatest = F.max_by(F.struct("*"), F.struct(*order))
+    return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
 
 
 def whole_text(column: str) -> Column:

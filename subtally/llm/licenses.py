@@ -71,9 +71,9 @@ def scan_licenses(
     Priorities start at 1; the ``base_phrases`` rank below all rules, but are always reported.
 
     Returns ``doc_id``; ``n_words``; ``n_base``, the number of places of base phrases, with the
-    ``first_word`` and ``last_word`` at which one starts (from 0; else null); ``base_labels`` and all
-    ``labels``, sorted and joined by commas; ``score``, the highest confidence among them; and the
-    ``detections`` that were not suppressed, each from ``start_word`` to before ``end_word``.
+    ``first_word`` and ``last_word`` at which one starts (from 0; else null); ``base_labels`` and
+    all ``labels``, sorted and joined by commas; ``score``, the highest confidence among them; and
+    the ``detections`` that were not suppressed, each from ``start_word`` to before ``end_word``.
 
     A null or empty text has no words, empty labels and the score 0. Rows without an id are left out
     and rows that share one count once. Other columns are ignored.

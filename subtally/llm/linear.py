@@ -15,7 +15,7 @@ PENALTY = 1.0
 
 
 class Classifier(NamedTuple):
-    """Softmax regression: for each class, a ``bias`` and ``weights`` for the chosen ``features``."""
+    """Softmax regression: per class, a ``bias`` and ``weights`` for the chosen ``features``."""
 
     features: np.ndarray
     weights: np.ndarray

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.frames import stored, whole_text
-from subtally.llm.html_tree import is_heading, read_page
+from subtally.llm.html_tree import Run, is_heading, read_page
 from subtally.llm.words import pieces
 from subtally.operators.skew import lookup
 
@@ -42,7 +42,8 @@ class Page:
         # An article is taken whole, so nothing inside of it is a container of its own.
         self.paths, self.holder, hashes = {0: 0}, [0], [0]
         for number, element in enumerate(self.elements[1:], 1):
-            hashes.append(xxhash.xxh64_intdigest(element.step.encode(), hashes[element.parent]) >> 1)
+            path = xxhash.xxh64_intdigest(element.step.encode(), seed=hashes[element.parent])
+            hashes.append(path >> 1)
             around = self.holder[element.parent]
             in_article = self.elements[around].tag == "article"
             if element.tag in CONTAINERS and not in_article and not dropped[number]:
@@ -98,7 +99,7 @@ class Page:
             inside.append(number in roots or inside[element.parent])
         return inside
 
-    def _clutter(self, runs: list) -> list[bool]:
+    def _clutter(self, runs: list[Run]) -> list[bool]:
         """For each element, whether it lies in a menu or in something else that is no text.
 
         A form or an ill-named box that holds the story and most of the page only wraps the page.
@@ -133,9 +134,10 @@ class Page:
 def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
     """The article of each of ``pages`` (``page_id``, ``url``, ``html``), one line per block.
 
-    Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
-    left out. Character references are decoded, and white space within a block becomes one space. A
-    page that has none of its host's winning paths (see ``winning_paths``) is judged on its own.
+    Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments
+    are left out. Character references are decoded, and white space within a block becomes one
+    space. A page that has none of its host's winning paths (see ``winning_paths``) is judged on its
+    own.
 
     Returns ``page_id``, ``url``, ``text``, its ``n_chars`` and the ``path`` that it was taken from.
 
@@ -187,14 +189,15 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             best = page.best()
             bests.append(page.paths[best])
             paths.append(list(set(page.paths.values())) if page.scores[best] else [])
-        columns = [batch["host"], pa.array(bests, pa.int64()), pa.array(paths, pa.list_(pa.int64()))]
+        columns = [batch["host"], bests, pa.array(paths, pa.list_(pa.int64()))]
         yield pa.record_batch(columns, ["host", "best", "paths"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "html"):
         texts, paths = [], []
-        for page, winners in zip(map(Page, batch["html"].to_pylist()), batch["winners"].to_pylist()):
+        for source, winners in zip(batch["html"].to_pylist(), batch["winners"].to_pylist()):
+            page = Page(source)
             container = page.chosen(winners or ())
             texts.append(page.text(container))
             paths.append(page.path(container))

@@ -77,8 +77,8 @@ def fit_rates(
     """Add the ``rate`` to rows of ``n_tokens`` and ``posteriors``, an array as long as ``weights``.
 
     This is projected gradient descent on the squared gaps between each domain's expected tokens and
-    its target, each divided by the domain's supply. Measuring a change of rate by the tokens that it
-    affects makes 1 a safe step size; longer steps (Barzilai and Borwein, 1988) are kept if they
+    its target, each divided by the domain's supply. Measuring a change of rate by the tokens that
+    it affects makes 1 a safe step size; longer steps (Barzilai and Borwein, 1988) are kept if they
     help. A step is one aggregation over all rows, and only the domains' totals leave the executors.
     The descent ends when a step has moved no total by more than ``tolerance`` of all tokens wanted.
     Targets out of reach are approached as far as possible.

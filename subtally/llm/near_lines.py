@@ -19,7 +19,7 @@ REMOVED = "array<struct<line: int, kept_doc_id: long, kept_line: int>>"
 
 
 class Tolerance(NamedTuple):
-    """Two lines may differ by one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``."""
+    """Lines may differ by one edit per ``chars_per_edit`` of the shorter, up to ``max_edits``."""
 
     max_edits: int = 2
     chars_per_edit: int = 20

@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours with a forest of hash prefixes (Bawa, Condie and Ganesan, 2005)."""
+"""Approximate nearest neighbours by a forest of hash prefixes (Bawa, Condie and Ganesan, 2005)."""
 
 import math
 
@@ -22,8 +22,8 @@ class PrefixForest:
     """The index of one shard: per tree, the sorted hash strings of its vectors.
 
     A bit of a hash says on which side of a random plane a vector lies. Planes tell angles only, so
-    vectors are first projected stereographically onto a sphere, where near points have small angles.
-    All trees lie in one array, with the tree's number above the bits of the hash.
+    vectors are first projected stereographically onto a sphere, where near points have small
+    angles. All trees lie in one array, with the tree's number above the bits of the hash.
     """
 
     def __init__(self, vectors: np.ndarray, trees: int, seed: int):
@@ -55,13 +55,14 @@ class PrefixForest:
         """The ``k`` nearest rows found and their distances. Rows marked in ``seen`` are skipped.
 
         The search descends to the longest prefix that the query shares with any vector, and then
-        ascends in all trees together, one bit at a time, marking the rows that it compares. It stops
-        once a vector as near as the k-th would have been met with probability ``recall``.
+        ascends in all trees together, one bit at a time, marking the rows that it compares. It
+        stops once a vector as near as the k-th would have been met with probability ``recall``.
         """
         best, distances = np.empty(0, np.int32), np.empty(0)
         for depth in range(self._longest_prefix(hashes), -1, -1):
-            prefix = hashes >> HASH_BITS - depth
-            low, high = self.sorted_hashes.searchsorted([prefix, prefix + 1] << np.int64(HASH_BITS - depth))
+            width = 2 ** (HASH_BITS - depth)
+            lowest = hashes - hashes % width
+            low, high = self.sorted_hashes.searchsorted([lowest, lowest + width])
             met = np.zeros_like(seen)
             met[self.rows[ranges(low, high - low)] if depth else slice(None)] = True
             new = np.flatnonzero(met & ~seen)
@@ -100,13 +101,14 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query, the ``k`` nearest ``vectors`` found, other than the one with its own id.
 
-    Both tables have ``vec_id`` and ``embedding``. Every vector is indexed: they are dealt by id into
-    shards of about ``shard_rows``, so that no group of copies can overfill one, and each shard's
-    forest is searched with all queries, in blocks of the same size. Each true neighbour is found
-    with a probability of at least ``recall``; the clearer it stands out, the fewer are compared.
+    Both tables have ``vec_id`` and ``embedding``. Every vector is indexed: they are dealt by id
+    into shards of about ``shard_rows``, so that no group of copies can overfill one, and each
+    shard's forest is searched with all queries, in blocks of the same size. Each true neighbour is
+    found with a probability of at least ``recall``; the clearer it stands out, the fewer are
+    compared.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double
-    precision. Ties go to the smaller id.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in
+    double precision. Ties go to the smaller id.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or a number that is not finite. Rows that share an id count once, with the greatest vector.
@@ -144,7 +146,7 @@ def nearest_neighbours(
 
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), vector.cast("array<double>").alias("embedding"))
+    rows = rows.select(F.col("vec_id").cast("long"), vector.cast("array<double>"))
     finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     rows = rows.where(finite & F.exists(vector, lambda x: x != 0))
     return one_per_id(rows, "vec_id", "embedding").withColumn("length", F.size(vector))

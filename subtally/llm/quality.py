@@ -16,7 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.llm.features import FeatureSets, content_features, page_features
-from subtally.llm.frames import drawn, growing, labelled_sample, let, stored, texts_by_id, whole_text
+from subtally.llm.frames import (
+    drawn,
+    growing,
+    labelled_sample,
+    let,
+    stored,
+    texts_by_id,
+    whole_text,
+)
 from subtally.llm.linear import Blend, Classifier, probability
 from subtally.llm.words import pieces
 from subtally.operators.rows import union_all
@@ -81,13 +89,13 @@ def quality_verdict(
     unlabelled documents, and each hands the other ``per_exchange`` per flaw and class of those on
     which it has the given ``confidence``.
 
-    The verdict is a struct of ``score``, the probability of good quality, with the ``content_score``
-    and ``page_score`` that it combines; ``toxicity``; and ``keep``, which is false if either flaw is
-    likelier than ``threshold``.
+    The verdict is a struct of ``score``, the probability of good quality, with the
+    ``content_score`` and ``page_score`` that it combines; ``toxicity``; and ``keep``, which is
+    false if either flaw is likelier than ``threshold``.
 
     A null text is empty, and null metadata is a value like any other. Null labels and labels of
-    unknown documents teach nothing; of conflicting ones, the flaw counts. A flaw that lacks examples
-    for or against it has probability 0, so without labels everything is kept.
+    unknown documents teach nothing; of conflicting ones, the flaw counts. A flaw that lacks
+    examples for or against it has probability 0, so without labels everything is kept.
     """
     hashed = (F.xxhash64(F.lit(name), F.col(name).cast("string")) for name in metadata)
     hashed = F.array(*hashed).cast("array<long>").alias("metadata")
@@ -147,7 +155,7 @@ def _flaws(labels: DataFrame) -> DataFrame:
 
 
 def _confident(opinions: DataFrame, flaw: str, pupil: str, label: int, level: float) -> DataFrame:
-    """The documents that the other view labels for ``pupil``, unless that is sure of the opposite."""
+    """What the other view labels for ``pupil``, unless that is sure of the opposite."""
     (teacher,) = set(VIEWS) - {pupil}
     taught, own = (F.abs(1 - label - F.col(f"{flaw}_{view}")) for view in (teacher, pupil))
     return opinions.where((taught >= level) & (own > 1 - level)).select(
@@ -214,7 +222,8 @@ def _chances(judges: dict[str, Judge], text: Column, metadata: Column) -> Column
 
     def of_piece(piece: pa.RecordBatch) -> np.ndarray:
         views, never = _views(piece), np.zeros((3, len(piece)))
-        return np.vstack([judges[flaw].chances(views) if flaw in judges else never for flaw in FLAWS])
+        chances = [judges[flaw].chances(views) if flaw in judges else never for flaw in FLAWS]
+        return np.vstack(chances)
 
     @F.arrow_udf(", ".join(f"{name} double" for name in names))
     def judge(texts: pa.Array, hashes: pa.Array) -> pa.Array:

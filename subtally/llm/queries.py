@@ -86,8 +86,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def mix_languages(docs: DataFrame) -> DataFrame:
     """Mix ``docs`` to ``LANGUAGE_WEIGHTS``.
 
-    Their ``lang`` tags only teach the classifier, so a document whose tag is missing or wrong counts
-    for the language that it is written in.
+    Their ``lang`` tags only teach the classifier, so a document whose tag is missing or wrong
+    counts for the language that it is written in.
     """
     return mix_domains(docs, docs.select("doc_id", F.col("lang").alias("domain")), LANGUAGE_WEIGHTS)
 

@@ -58,7 +58,7 @@ def remove_repeats(
     once. A unit that overlaps its own first occurrence stays. Other columns are ignored.
     """
     if unit not in BREAKS or min_words < 1 or (passage_words is not None and passage_words < 4):
-        raise ValueError("a unit is a line or paragraph of 1 or more words, a passage has 4 or more")
+        raise ValueError("the unit must be a line or paragraph, and a passage needs four words")
     rank = F.lit(0.0) if rank is None else F.coalesce(rank.cast("double"), F.lit(float("inf")))
     docs = texts_by_id(docs, rank.alias("rank"))
     units = stored(_units(docs, BREAKS[unit], min_words, passage_words), "units")
@@ -110,7 +110,8 @@ def _units(docs: DataFrame, breaks: int, min_words: int, passage_words: int | No
             yield _as_units(batch, words, first, size, *_digests(hashes, first, size))
             if passage_words and len(hashes) >= passage_words:
                 first, size, anchors = _stretches(words, hashes, passage_words)
-                yield _as_units(batch, words, first, size, anchors, _digests(hashes, first, size)[1])
+                _, low = _digests(hashes, first, size)
+                yield _as_units(batch, words, first, size, anchors, low)
 
     return docs.mapInArrow(find, UNITS)
 

@@ -36,9 +36,9 @@ def write_tokens(
 ) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) in order of id into a new ``folder``.
 
-    Each text is encoded whole and followed by ``end_id``. Ids are stored in chunks of ``chunk_ids``,
-    as ``"byte"`` or ``"bit"`` planes. Each task streams one range of documents into one shard, so
-    ``folder`` must be one that all executors reach: a shared mount, HDFS, S3 or GCS.
+    Each text is encoded whole and followed by ``end_id``. Ids are stored in chunks of
+    ``chunk_ids``, as ``"byte"`` or ``"bit"`` planes. Each task streams one range of documents into
+    one shard, so ``folder`` must be one that all executors reach: a shared mount, HDFS, S3 or GCS.
 
     A null or empty text is the end id alone. Every row is written, so repeated rows are repeated in
     the files; rows that share an id are ordered by a hash of their text, and rows without an id

@@ -18,8 +18,8 @@ LETTER_OR_DIGIT = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(
 class Words(NamedTuple):
     """Where the words lie in ``data``, which holds some texts, each followed by a line break.
 
-    Text ``i`` has the bytes from ``text_start[i]`` and the words from ``first_word[i]``, up to those
-    of the next text.
+    Text ``i`` has the bytes from ``text_start[i]`` and the words from ``first_word[i]``, up to
+    those of the next text.
     """
 
     data: bytes
@@ -66,7 +66,8 @@ def pieces(
 
 def sliced(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
     """Runs of one or more rows whose ``sizes`` add up to about ``size``."""
-    _, firsts, counts = np.unique(offsets(sizes)[:-1] // size, return_index=True, return_counts=True)
+    run = offsets(sizes)[:-1] // size
+    _, firsts, counts = np.unique(run, return_index=True, return_counts=True)
     return map(batch.slice, firsts, counts)
 
 

@@ -31,7 +31,9 @@ def covered_by_brute_force(text: list[str], items: list[list[str]]) -> set[int]:
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     item = words(Random(1), 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("x" if at in out else word for at, word in enumerate(item)) for out in changes]
+    texts = [
+        " ".join("x" if at in out else word for at, word in enumerate(item)) for out in changes
+    ]
     benchmark = benchmark_of(spark, [(7, " ".join(item))])
     found = by_id(find_contamination(documents(spark, enumerate(texts)), benchmark))
     whole = {"start_word": 0, "end_word": 13, "item_id": 7, "substitutions": 2}
@@ -40,7 +42,9 @@ def test_any_two_substitutions_are_tolerated_and_no_three(spark):
 
 
 @pytest.mark.parametrize("filter_bits", [22, 1])
-def test_against_brute_force_also_with_an_overfull_filter(spark, as_if_huge, monkeypatch, filter_bits):
+def test_against_brute_force_also_with_an_overfull_filter(
+    spark, as_if_huge, monkeypatch, filter_bits
+):
     monkeypatch.setattr("subtally.llm.decontamination.MAX_FILTER_CELL_BITS", filter_bits)
     random = Random(2)
     items = [words(random, size, "es") for size in (3, 6, 7, 9, 12, 13, 14, 20, 35)]
@@ -64,7 +68,8 @@ def test_against_brute_force_also_with_an_overfull_filter(spark, as_if_huge, mon
 
 
 def test_every_quote_in_the_sample_corpus_is_found(spark, medium):
-    data, found = read_tables(medium, "documents", "benchmark"), by_id(benchmark_overlaps(spark, medium))
+    data = read_tables(medium, "documents", "benchmark")
+    found = by_id(benchmark_overlaps(spark, medium))
     items = [item["text"] for item in data["benchmark"]]
     quoting = {row["doc_id"] for row in data["documents"] if any(x in row["text"] for x in items)}
     flagged = {key for key, row in found.items() if row["contaminated"]}
@@ -80,7 +85,9 @@ def test_masks_that_can_miss_an_overlap_are_refused(spark):
 def test_odd_rows(spark):
     item, long = prose(Random(3), 15, "fr"), prose(Random(4), 300_000)
     disguised = "«" + item.upper().replace(" ", ", \n") + "»"
-    rows = [(None, item), (1, None), (2, ""), *[(3, disguised)] * 2, (4, f"{long} {item}"), (5, "?!")]
+    rows = [
+        (None, item), (1, None), (2, ""), *[(3, disguised)] * 2, (4, f"{long} {item}"), (5, "?!")
+    ]
     docs = with_clashing(documents(spark, rows), "id seed word size item_id overlaps")
     items = benchmark_of(spark, [(9, item), (8, item), (8, item), (None, item), (1, None), (2, "")])
     found = by_id(find_contamination(docs, with_clashing(items, "doc_id seed")))

@@ -66,7 +66,9 @@ def detections_without_prefilter(text: str) -> list[tuple]:
     def suppresses(one: tuple, other: tuple) -> bool:
         if one[2] != other[2]:
             return one[2] > other[2] and one[0] < other[1] and other[0] < one[1]
-        return one[3] < other[3] if one[:2] == other[:2] else one[0] <= other[0] and other[1] <= one[1]
+        if one[:2] == other[:2]:
+            return one[3] < other[3]
+        return one[0] <= other[0] and other[1] <= one[1]
 
     standing = [own for own in found if not any(suppresses(rival, own) for rival in found)]
     return sorted((start, end, label) for start, end, _, _, label in standing if label)
@@ -81,7 +83,9 @@ def test_against_brute_force(spark):
     random = Random(1)
     parts = [*STATEMENTS, *BASE_PHRASES, "cc", "BY", "écc by", "CC_by", "gnu", "İ", "cc by", "2"]
     texts = [
-        "".join(random.choice(parts) + random.choice(["", " ", " - ", "\n", "\0"]) for _ in range(size))
+        "".join(
+            random.choice(parts) + random.choice(["", " ", " - ", "\n", "\0"]) for _ in range(size)
+        )
         for size in random.choices(range(9), k=200)
     ]
     found = by_id(scan_licenses(documents(spark, enumerate(texts))))
@@ -108,7 +112,8 @@ def test_no_match_of_a_rule_lacks_its_keyword(priority):
         matches = [text for text in spellings(rule.pattern) if re.fullmatch(rule.pattern, text)]
         assert matches, rule
         for text in matches:
-            assert text.split(" ") == words_of(text) and set(rule.keywords) & set(text.split()), text
+            assert text.split(" ") == words_of(text)
+            assert set(rule.keywords) & set(text.split()), text
 
 
 def test_the_sample_corpus_is_scanned_without_python(spark, small):

@@ -16,14 +16,17 @@ from tests.support import read_tables, rows_of, sorted_rows
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a>" for n in range(5)) + "</ul>"
 
 LAYOUTS = {
-    "semantic": """<!DOCTYPE html><title>{noise}</title><header><h1>Site</h1></header><nav>{menu}</nav>
+    "semantic": """<!DOCTYPE html><title>{noise}</title><header><h1>Site</h1></header>
+        <nav>{menu}</nav>
         <main><article><header><h1>{title}</h1></header>{story}<aside>{noise}</aside>
         <footer>{noise}</footer></article><section id="comments"><article>{long}</article></section>
         </main><footer>{noise}""",
-    "classes": """<body class="has-sidebar"><div id=cookieNotice>{noise}</div><div class="wrap">{menu}
+    "classes": """<body class="has-sidebar"><div id=cookieNotice>{noise}</div>
+        <div class="wrap">{menu}
         <div class="post post-{n}"><h2>{title}</h2><div class="post-body">{story}
         <div class="ad-slot">{noise}</div></div></div><div class="sidebar">{long}</div></div>""",
-    "tables": """<TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{story}<TR><TD class=footer>{noise}</TABLE>""",
+    "tables": """<TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{story}
+        <TR><TD class=footer>{noise}</TABLE>""",
     "one_form": """<form action="/"><div role="navigation">{noise}</div><div class="text">
         <h1>{title}</h1>{story}</div><select><option>{noise}</select></form>""",
     "bare": "<script>a = '</div><p>{noise}'</script><h1>{title}</h1>{story}<!-- <p>{noise} -->",
@@ -31,7 +34,7 @@ LAYOUTS = {
 
 SNIPPETS = {
     "<p>a &amp;lt; b&nbsp;&#x1F600; &eacute;t&eacute &unknown;": "a &lt; b 😀 été &unknown;",
-    "<p>  one\n two<b>three</b> <i> four<p>five<br>six</p>seven": "one twothree four\nfive\nsix\nseven",
+    "<p>  a\n b<b>c</b> <i> d<p>e<br>f</p>g": "a bc d\ne\nf\ng",
     "<p title='a > b'>1 < 2 and 3 > 2</p>": "1 < 2 and 3 > 2",
     "<article><p>same<p>same<p>x<p><a href=/>a link</a></article>": "same\nsame\nx\na link",
     "<p>shown<span hidden>not <span>this</span> either</span> too": "shown too",
@@ -43,6 +46,8 @@ SNIPPETS = {
     "<p>cut off <a href='": "cut off",
 }
 
+SOUP = r"</?(div|p|a|nav|li|td|article|script|b)( class=ad)?/?>|[<>&x \"]"
+
 
 def pages_of(spark, rows):
     return spark.createDataFrame(list(rows), "page_id long, url string, html string")
@@ -59,7 +64,7 @@ def test_blocks_and_references(source):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.from_regex(r"</?(div|p|a|nav|li|td|article|script|b)( class=ad)?/?>|[<>&x \"]", fullmatch=True)))
+@given(st.lists(st.from_regex(SOUP, fullmatch=True)))
 def test_any_soup_of_tags_gives_tidy_lines(parts):
     text = text_alone("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -18,7 +18,9 @@ def tagged(docs):
 def expected_tokens(mixed: dict[int, dict]) -> Counter:
     totals = Counter()
     for row in mixed.values():
-        totals.update({name: share * row["rate"] * row["n_tokens"] for name, share in row["posteriors"]})
+        totals.update(
+            {name: share * row["rate"] * row["n_tokens"] for name, share in row["posteriors"]}
+        )
     return totals
 
 
@@ -26,7 +28,9 @@ def expected_tokens(mixed: dict[int, dict]) -> Counter:
 def corpus() -> list[tuple]:
     random = Random(1)
     languages = random.choices(["en", "de", "fr"], [6, 2, 2], k=900)
-    return [(n, prose(random, random.randint(30, 90), lang), lang) for n, lang in enumerate(languages)]
+    return [
+        (n, prose(random, random.randint(30, 90), lang), lang) for n, lang in enumerate(languages)
+    ]
 
 
 def test_unlabelled_documents_are_mixed_by_their_true_language(spark, corpus):

@@ -23,7 +23,7 @@ def levenshtein(one: str, other: str) -> int:
 def edited(random: Random, text: str, edits: int) -> str:
     for _ in range(edits):
         at = random.randint(0, len(text))
-        text = text[:at] + random.choice(["", "a", "b", "é", "😀"]) + text[at + random.randint(0, 1) :]
+        text = text[:at] + random.choice(["", *"abé😀"]) + text[at + random.randint(0, 1) :]
     return text
 
 
@@ -43,7 +43,9 @@ def test_against_brute_force(spark, as_if_huge, tolerance):
     stems = [prose(random, random.randint(1, 9), "fr") for _ in range(30)]
     stems += [f"posted by a reader on day {day} of the month" for day in (1, 12, 123, 9999)]
     texts = {
-        key: [edited(random, random.choice(stems), random.randint(0, 4)) for _ in range(key % 6 + 1)]
+        key: [
+            edited(random, random.choice(stems), random.randint(0, 4)) for _ in range(key % 6 + 1)
+        ]
         for key in range(70)
     }
     first = {}

@@ -14,7 +14,8 @@ SCHEMA = "vec_id long, embedding array<double>"
 
 def recall_of(found: list[tuple], vectors: dict[int, np.ndarray]) -> float:
     """Check the order and the scores of a result, and compare its neighbours with the true ones."""
-    ids, matrix, listed = np.array(list(vectors)), np.array(list(vectors.values())), defaultdict(list)
+    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()))
+    listed = defaultdict(list)
     for query, rank, key, score in sorted(found):
         assert rank == len(listed[query]) + 1 and key != query
         assert score == pytest.approx(math.dist(vectors[query], vectors[key]), rel=1e-12)
@@ -30,7 +31,7 @@ def recall_of(found: list[tuple], vectors: dict[int, np.ndarray]) -> float:
 def clustered(count: int) -> np.ndarray:
     random = np.random.default_rng(1)
     centres = random.normal(size=(count // 40, 32))
-    return centres[random.integers(len(centres), size=count)] + 0.2 * random.normal(size=(count, 32))
+    return random.normal(centres[random.integers(len(centres), size=count)], 0.2)
 
 
 def test_recall_on_the_sample_embeddings(spark, large):

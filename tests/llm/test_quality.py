@@ -59,7 +59,9 @@ def test_the_views_teach_each_other_what_no_label_shows(spark):
     random = Random(2)
     kinds = [("en", "news")] * 300 + [("es", "farm")] * 300 + [("fr", "farm"), ("en", "news")] * 150
     kinds += [("fr", "elsewhere")] * 20
-    rows = [(key, prose(random, 80, lang), None, source) for key, (lang, source) in enumerate(kinds)]
+    rows = [
+        (key, prose(random, 80, lang), None, source) for key, (lang, source) in enumerate(kinds)
+    ]
     docs = documents(spark, rows)
     labels = labels_of(spark, [(key, int(key < 300), 0) for key in range(600)])
     alone, together = (
@@ -73,7 +75,9 @@ def test_odd_rows(spark, corpus):
     rows, labels = zip(*corpus[:300])
     odd = [(-1, None), (-2, ""), (-3, "spam eggs " * 200_000), (None, "the of"), rows[0], rows[0]]
     docs = with_clashing(documents(spark, [*rows, *odd]), "metadata junk toxic score keep pupil")
-    odd_labels = [(None, 0, 1), (-2, None, None), (-3, None, 0), (10**9, 0, 1), labels[1], (2, 0, 1)]
+    odd_labels = [
+        (None, 0, 1), (-2, None, None), (-3, None, 0), (10**9, 0, 1), labels[1], (2, 0, 1)
+    ]
     labels = with_clashing(labels_of(spark, [*labels, *odd_labels]), "text junk")
     scored = by_id(score_quality(docs, labels, exchanges=1))
     assert len(scored) == 303 and not scored[-3]["keep"]
@@ -95,4 +99,5 @@ def test_a_single_example_of_a_flaw_is_enough_to_run(spark, count):
 
 
 def test_an_empty_table(spark):
-    assert by_id(score_quality(documents(spark, []), labels_of(spark, [(1, 1, 0), (2, 0, 1)]))) == {}
+    labels = labels_of(spark, [(1, 1, 0), (2, 0, 1)])
+    assert by_id(score_quality(documents(spark, []), labels)) == {}

@@ -30,7 +30,9 @@ def by_brute_force(texts: dict[int, str], breaks: int, min_words: int, passage:
 
 
 def assert_spans_explain(original: str, row: dict) -> None:
-    edges = [0, *(span[edge] for span in row["removed"] for edge in ("start", "end")), len(original)]
+    edges = [
+        0, *(span[edge] for span in row["removed"] for edge in ("start", "end")), len(original)
+    ]
     assert edges == sorted(edges)
     assert row["text"] == "".join(original[a:b] for a, b in zip(edges[::2], edges[1::2]))
     assert row["n_removed_chars"] == len(original) - len(row["text"])
@@ -82,7 +84,9 @@ def test_the_lowest_rank_keeps_a_line_and_ties_go_to_the_smaller_id(spark):
 def test_odd_rows(spark):
     random = Random(3)
     line, long = prose(random, 60), prose(random, 300_000)
-    rows = [(None, line), (1, None), (2, ""), (3, line), (3, line), (4, f"{long} {line}"), (5, " \n")]
+    rows = [
+        (None, line), (1, None), (2, ""), (3, line), (3, line), (4, f"{long} {line}"), (5, " \n")
+    ]
     found = by_id(remove_repeats(with_clashing(documents(spark, rows), "rank anchors spans start")))
     texts = {key: row["text"] for key, row in found.items()}
     assert texts == {1: "", 2: "", 3: line, 4: f"{long} ", 5: " \n"}

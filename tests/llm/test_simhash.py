@@ -51,7 +51,9 @@ def test_all_close_pairs_are_found(spark, as_if_huge, distance):
     }
     signed = sorted(value - (value >> 63 << 64) for value in prints)
     rows = spark.createDataFrame([(value,) for value in signed], "fingerprint long")
-    expected = [(a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    expected = [
+        (a, b) for a, b in combinations(signed, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
     assert sorted_rows(close_pairs(rows, distance)) == expected
 
 

@@ -83,7 +83,9 @@ def test_damage_is_noticed_and_spares_the_other_chunks():
         reader.read(0, 1)
 
 
-@pytest.mark.parametrize(("name", "planes"), [(TOKENIZER_FILE, "byte"), ("byte_bpe_50k.json", "bit")])
+@pytest.mark.parametrize(
+    ("name", "planes"), [(TOKENIZER_FILE, "byte"), ("byte_bpe_50k.json", "bit")]
+)
 def test_the_shards_hold_all_rows_in_order_of_id(spark, tmp_path, configure, name, planes):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     random, tokenizer = Random(1), Tokenizer.from_file(tokenizer_file(name))
@@ -110,7 +112,7 @@ def test_the_sample_corpus_round_trips(spark, small):
         ids = packed(tokenizer, row["text"])
         expected.append((row["doc_id"], start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
-    assert sorted_rows(token_checksums(spark, small), "doc_id", "start", "n_tokens", "ids_crc32") == expected
+    assert sorted_rows(token_checksums(spark, small).drop("folder")) == expected
 
 
 def test_an_empty_table_is_written_and_never_overwritten(spark, tmp_path):

@@ -21,7 +21,9 @@ def test_words_and_their_hashes_agree_with_splitting(texts):
 
 def test_pieces_hold_every_row_whole_and_in_order():
     texts = ["x" * size for size in (0, 3, 50, 4, 4, 4, 0)]
-    cut = [piece["text"].to_pylist() for piece in pieces([pa.record_batch({"text": texts})], size=10)]
+    cut = [
+        piece["text"].to_pylist() for piece in pieces([pa.record_batch({"text": texts})], size=10)
+    ]
     assert sum(cut, []) == texts and len(cut) == 3
 
 
