@@ -1,86 +1,89 @@
-"""Strict reading of JSON text: one whole object, and values of exactly the expected JSON type."""
+"""Exact reading of JSON text, for use inside of tasks.
 
-from collections.abc import Sequence
-from datetime import date
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+Spark's own reader rounds long numbers, stops at the end of the first object, and refuses valid text
+that is deeply nested or repeats a name. Here values stay text until their type is known.
+"""
 
-from subtally.functions.dates import EPOCH
-from subtally.functions.ratios import floor_div
+import json
+import re
+from datetime import date
 
 MILLISECONDS_PER_DAY = 86_400_000
-
-# Spark's reader accepts more than JSON unless it is told not to.
-STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
+EPOCH_ORDINAL = date(1970, 1, 1).toordinal()
+
+# The grammar of RFC 8259. An array or object that is not empty is matched by its opening bracket.
+SPACE = r"[ \t\r\n]*+"
+STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+NUMBER = r"(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([+-]?)([0-9]++))?"
+EMPTY = rf"\{{{SPACE}}}|\[{SPACE}]"
+VALUE = rf"{SPACE}(?P<value>{STRING}|{NUMBER}|true|false|null|{EMPTY}|[{{\[]){SPACE}"
+
+CLOSERS = {"{": "}", "[": "]"}
+ENTRY_BEFORE = {
+    "}": re.compile(rf"{SPACE}(?P<name>{STRING}){SPACE}:{VALUE}"),
+    "]": re.compile(VALUE),
 }
-
-
-def read_fields(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named fields as variants, which still know their JSON type."""
-    fields = ", ".join(f"{name} variant" for name in names)
-    return F.from_json(text, f"{fields}, _unreadable string", STRICT)
-
-
-def is_one_object(text: Column, fields: Column) -> Column:
-    """Whether ``text``, read into ``fields``, is one JSON object and nothing else; never null.
-
-    The reader stops at the end of the first object. To see whether anything follows, the text is
-    also read as the content of an array, with and without a further element behind it.
-    """
-
-    def elements(suffix: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
-
-    readable = fields.isNotNull() & fields["_unreadable"].isNull()
-    alone = (elements("]") == 1) & (~text.contains("]") | (elements(",0]") == 2))
-    return (readable & alone).eqNullSafe(True)
-
-
-def is_absent(value: Column) -> Column:
-    """The field is missing or JSON's null."""
-    return value.isNull() | F.is_variant_null(value)
-
-
-def as_text(value: Column) -> Column:
-    """A JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def as_flag(value: Column) -> Column:
-    """A JSON boolean; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
-
-
-def as_whole(text: Column, fields: Column, name: str) -> Column:
-    """A field that is a JSON number with an integer value in 64 bits, such as 123.0; else null."""
-    value = fields[name]
-    kind, rough = F.schema_of_variant(value), value.try_cast("double")
-    # A number with an exponent is held as a double. That loses digits beyond 2**53, and turns a
-    # tiny fraction into 0, so in both cases the text is consulted again.
-    is_fraction = text.rlike(rf'"{name}"\s*:\s*-?[0.]*+[1-9][0-9.]*+[eE]-')
-    reread = F.from_json(text, f"{name} decimal(38,19)", STRICT)[name]
-    exact = (
-        F.when(kind.startswith("DECIMAL") & kind.endswith(",0)"), value.try_cast("decimal(38,19)"))
-        .when((kind != "DOUBLE") | (rough != F.rint(rough)), None)
-        .when((rough == 0) & is_fraction, None)
-        .when(F.abs(rough) < 2.0**53, rough.try_cast("decimal(38,19)"))
-        .when(F.abs(rough) <= 2.0**63, F.when(reread % 1 == 0, reread))
-    )
-    return F.when(kind == "BIGINT", value.try_cast("long")).otherwise(exact.try_cast("long"))
-
-
-def day_of_milliseconds(milliseconds: Column) -> Column:
-    """The UTC day of a count of milliseconds since 1970; null outside the years 1 to 9999."""
-    days = floor_div(F.greatest(milliseconds, F.lit(-(2**62))), MILLISECONDS_PER_DAY)
-    in_calendar = days.between((date.min - EPOCH).days, (date.max - EPOCH).days)
-    return F.when(in_calendar, F.date_from_unix_date(days.try_cast("int")))
-
-
-def leading_date(text: Column) -> Column:
-    """The real yyyy-MM-dd date that a text begins with; else null."""
-    written = F.regexp_extract(text, r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
-    return written.try_cast("date")
+SPACES = re.compile(SPACE)
+NUMBER_PARTS = re.compile(NUMBER)
+LEADING_DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+
+def members(text: str) -> dict[str, str] | None:
+    """The text of each name's last value, if ``text`` is one JSON object and nothing else."""
+    values, closers = {}, []
+    found = ENTRY_BEFORE["]"].match(text) if text.lstrip().startswith("{") else None
+    while found:
+        value, at = found["value"], found.end()
+        if len(closers) == 1:
+            values[as_text(found["name"])] = value
+        if value in CLOSERS:
+            closers.append(CLOSERS[value])
+        else:
+            while closers and text.startswith(closers[-1], at):
+                closers.pop()
+                at = SPACES.match(text, at + 1).end()
+            if not closers or not text.startswith(",", at):
+                return values if not closers and at == len(text) else None
+            at += 1
+        found = ENTRY_BEFORE[closers[-1]].match(text, at)
+    return None
+
+
+def as_text(value: str) -> str | None:
+    """A JSON string; None for any other value. Half of a surrogate pair becomes a question mark."""
+    if not value.startswith('"'):
+        return None
+    return json.loads(value).encode(errors="replace").decode() if "\\" in value else value[1:-1]
+
+
+def as_flag(value: str) -> bool | None:
+    """A JSON boolean; None for any other value."""
+    return {"true": True, "false": False}.get(value)
+
+
+def as_whole(value: str) -> int | None:
+    """A JSON number with an integer value in 64 bits, such as 123.0 or 1.23e2; else None."""
+    if not (number := NUMBER_PARTS.fullmatch(value)):
+        return None
+    sign, units, fraction, exponent_sign, exponent = number.groups("")
+    digits = (units + fraction).rstrip("0")
+    if not digits:
+        return 0
+    # An exponent of twenty digits is already beyond what the length of any text could offset.
+    zeros = int(f"{exponent_sign}0{exponent.lstrip('0')[:20]}") + len(units) - len(digits)
+    digits = digits.lstrip("0")
+    if not 0 <= zeros <= 19 - len(digits):
+        return None
+    whole = int(sign + digits) * 10**zeros
+    return whole if -(2**63) <= whole < 2**63 else None
+
+
+def as_date(value: str) -> date | None:
+    """The UTC day of whole milliseconds since 1970, or the yyyy-MM-dd that a string begins with."""
+    try:
+        if (milliseconds := as_whole(value)) is not None:
+            return date.fromordinal(EPOCH_ORDINAL + milliseconds // MILLISECONDS_PER_DAY)
+        written = LEADING_DATE.match(as_text(value) or "")
+        return date.fromisoformat(written[0]) if written else None
+    except (ValueError, OverflowError):
+        return None

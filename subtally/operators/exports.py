@@ -4,10 +4,15 @@ JSON has no date type, and exporters tend to turn dates into milliseconds and nu
 fractions such as 123.0. Both are restored here; anything doubtful is rejected instead of guessed.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from subtally.functions import json_values as json
+from subtally.sources.schemas import SCHEMAS, TEXT, columns
 
 PAYMENT_FIELDS = (
     "payment_id",
@@ -17,6 +22,7 @@ PAYMENT_FIELDS = (
     "status",
     "refund_flag",
 )
+READERS = (json.as_whole, json.as_whole, json.as_whole, json.as_date, json.as_text, json.as_flag)
 
 OK = "ok"
 
@@ -27,28 +33,27 @@ def judge_lines(exports: DataFrame) -> DataFrame:
     A line that is not one JSON object is 'malformed'. Otherwise the verdict names its first bad
     value: 'bad_id', 'bad_amount' or 'bad_date'. Only the subscription may be left out.
     """
-    payload, fields = F.col("payload"), F.col("fields")
-    numbers = ("payment_id", "subscription_id", "amount")
-    values = exports.withColumn("fields", json.read_fields(payload, PAYMENT_FIELDS)).withColumns(
-        {
-            **{name: json.as_whole(payload, fields, name) for name in numbers},
-            "milliseconds": json.as_whole(payload, fields, "payment_date"),
-            "status": json.as_text(fields["status"]),
-            "refund_flag": json.as_flag(fields["refund_flag"]),
-        }
-    )
-    day = F.coalesce(
-        json.day_of_milliseconds(F.col("milliseconds")),
-        json.leading_date(json.as_text(fields["payment_date"])),
-    )
-    bad_reference = F.isnull("subscription_id") & ~json.is_absent(fields["subscription_id"])
-    verdict = (
-        F.when(~json.is_one_object(payload, fields), "malformed")
-        .when(F.isnull("payment_id") | bad_reference, "bad_id")
-        .when(F.isnull("amount"), "bad_amount")
-        .when(F.isnull("payment_date"), "bad_date")
-        .otherwise(OK)
-    )
-    payment = [F.when(F.col("verdict") == OK, F.col(name)).alias(name) for name in PAYMENT_FIELDS]
-    judged = values.withColumn("payment_date", day).withColumn("verdict", verdict)
-    return judged.select(*exports.columns, "verdict", *payment)
+    added = [*columns(verdict=TEXT), *(SCHEMAS["payments"][name] for name in PAYMENT_FIELDS)]
+    row_type = pa.struct(to_arrow_schema(StructType(added)))
+    schema = StructType([*exports.schema, *added])
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            judged = pa.array(map(_judged, batch["payload"].to_pylist()), row_type)
+            yield pa.record_batch(batch.columns + judged.flatten(), schema.names)
+
+    return exports.mapInArrow(judge, schema)
+
+
+def _judged(payload: str | None) -> dict:
+    if (given := json.members(payload or "")) is None:
+        return {"verdict": "malformed"}
+    payment = {name: read(given.get(name, "null")) for name, read in zip(PAYMENT_FIELDS, READERS)}
+    names_subscription = given.get("subscription_id", "null") != "null"
+    if payment["payment_id"] is None or (names_subscription and payment["subscription_id"] is None):
+        return {"verdict": "bad_id"}
+    if payment["amount"] is None:
+        return {"verdict": "bad_amount"}
+    if payment["payment_date"] is None:
+        return {"verdict": "bad_date"}
+    return {"verdict": OK, **payment}

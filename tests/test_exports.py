@@ -23,6 +23,9 @@ VALUES = [
     *('"2024-02-29"', '"2025-02-29"', '"2025-06-01T23:00:00-08:00"', '"2025-06-015"'),
     *('"0000-01-01"', '"0001-01-01"', '"9999-12-31"', '"1582-10-10"', '"2025-6-1"'),
     *('" 2025-06-01"', '"17/05/2025"', '"２０２５-06-01"', '"2025-13-01"'),
+    *("1.00000000000000001e0", f"1.{'0' * 40}1", f"1.{'0' * 5000}", "7" * 1200, "1e+0002"),
+    *('{"a":1,"a":2}', '{"amount":1e-3}', "[" * 1100 + "]" * 1100, "[ ]", '[{ },{"a":[1, 2]} ]'),
+    *("[1,]", "[1}", '{"a"}', '{"a":1,}', "[1 2]", '{1:2}', '["a":1]', "nullx", "1e", "-"),
     *("NaN", "Infinity", "01", "+1", "1.", ".5", "'x'", '"a\tb"', '"\\q"', "TRUE", ""),
 ]
 ENDINGS = ["", " \r\n\t", " x", "}", "]", ",", ",0]", ",{}", "{}", "//"]
@@ -34,6 +37,9 @@ PAYLOADS = [
     *(f"{{{GOOD}}}"[:length] for length in range(len(GOOD) + 2)),
     *(None, "null", "7", '"text"', "[]", "{}", f"[{{{GOOD}}}]", f" \n{{{GOOD}}}", f"{{{GOOD},}}"),
     '{"payment_id":1,"amount":3,"payment_date":0}',
+    f'{{{GOOD},"amount":0e0,"memo":{{"amount":1e-3}}}}',
+    f'{{"amount":{{"a":1,"a":2}},{GOOD}}}',
+    f'{{ {GOOD} , "\\u0061mount" : 4 }}',
     f'{{"payment_id":"x","amount":null,{GOOD},"_unreadable":"x","memo":"{"]}" * 50_000}"}}',
 ]
 
