@@ -1,4 +1,4 @@
-"""Learned figures. Spark builds the features over all rows, and MLlib fits the models.
+"""Learned figures. Spark builds the features over all rows, and MLlib fits most of the models.
 
 A forecast sees the tables only as they stood at its cut-off: statuses are never read, and dates
 after the cut-off count as unknown. What happened later serves only to measure its error.

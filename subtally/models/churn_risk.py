@@ -10,20 +10,20 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between
 from subtally.functions.subscriptions import is_running
-from subtally.models.snapshots import charge_record, failure_share, snapshot_days, snapshots
+from subtally.models.snapshots import failure_share, snapshots
 from subtally.operators.rows import literal_rows, total, union_all
+from subtally.operators.skew import lookup
 from subtally.operators.star import with_owner
 from subtally.session import materialise
 
 log = logging.getLogger(__name__)
 
-TRAINING_SNAPSHOTS = 4
-
 CATEGORIES = ("plan_type", "marketing_channel")
 MEASURES = ("tenure", "unreliability")
+FEATURES = (*MEASURES, *(f"{name}_effect" for name in CATEGORIES))
 
-# The commonest plans and channels get an effect of their own; rarer spellings share the baseline.
-MAX_EFFECTS = 64
+# The churn rate of a plan or channel is drawn towards the overall one as if by this many examples.
+PRIOR_EXAMPLES = 20
 
 
 def risk_scores(
@@ -35,14 +35,17 @@ def risk_scores(
 ) -> DataFrame:
     """The ``risk`` of each subscription running at the cut-off, and whether it ``churned``.
 
-    The model learns from earlier snapshots whose whole horizon lies before the cut-off. Examples
-    that look alike are counted first, so that fitting takes no longer for more subscriptions.
+    The model learns from all earlier snapshots, whose whole horizon lies before the cut-off.
+    Examples that look alike are counted first, so fitting takes no longer for more subscriptions.
     """
-    days = snapshot_days(cut_off, horizon_days, TRAINING_SNAPSHOTS)
-    examples = materialise(_examples(users, subscriptions, payments, days, horizon_days), "churn")
+    examples = _examples(users, subscriptions, payments, cut_off, horizon_days)
+    examples = materialise(examples, "churn")
     past = examples.where(F.col("day") < cut_off)
-    risk = _fit(materialise(past.groupBy(*CATEGORIES, *MEASURES, "churned").count(), "churn-cells"))
-    current = examples.where(F.col("day") == cut_off)
+    # With the two outcomes in cells of their own, the fit would start at extreme odds and diverge.
+    outcome = [F.count("*").alias("count"), F.avg("churned").alias("churned")]
+    cells = materialise(past.groupBy(*CATEGORIES, *MEASURES).agg(*outcome), "churn-cells")
+    risk = _fit(materialise(_with_effects(cells, cells, spread_by="tenure"), "churn-features"))
+    current = _with_effects(examples.where(F.col("day") == cut_off), cells, "subscription_id")
     return current.select("subscription_id", "churned", risk.alias("risk"))
 
 
@@ -65,23 +68,36 @@ def quality(scores: DataFrame) -> DataFrame:
     )
 
 
+def _with_effects(rows: DataFrame, cells: DataFrame, spread_by: str) -> DataFrame:
+    """Add by how much the log odds of churn of each row's plan and channel exceed the overall ones.
+
+    Every value has its own effect, null too. One that has no examples in ``cells`` has none.
+    """
+
+    def log_odds(rate: Column) -> Column:
+        return F.log(rate / (1 - rate))
+
+    size, lost = F.sum("count"), F.sum(F.col("count") * F.col("churned"))
+    overall = cells.agg((lost + 1) / (size + 2)).scalar()
+    rate = (F.col("lost") + PRIOR_EXAMPLES * overall) / (F.col("size") + PRIOR_EXAMPLES)
+    for name in CATEGORIES:
+        # Within a struct, null equals null.
+        value = F.struct(name).alias("value")
+        effects = (
+            cells.groupBy(value)
+            .agg(size.alias("size"), lost.alias("lost"))
+            .select("value", (log_odds(rate) - log_odds(overall)).alias(f"{name}_effect"))
+        )
+        rows = lookup(rows.select("*", value), effects, "value", spread_by, "left").drop("value")
+    return rows.fillna(0.0, list(FEATURES))
+
+
 def _fit(cells: DataFrame) -> Column:
     """Learn from counted examples, and return the risk as an expression."""
-    commonest = (
-        cells.unpivot("count", CATEGORIES, "category", "value")
-        .groupBy("category", "value")
-        .agg(F.sum("count").alias("examples"))
-        .orderBy(F.desc("examples"), "category", "value")
-        .head(MAX_EFFECTS)
-    )
-    features = {name: F.col(name) for name in MEASURES} | {
-        f"{name}={value!r}": F.col(name).eqNullSafe(value).cast("double")
-        for name, value, _ in commonest
-    }
     # One blank example of each outcome keeps the fit defined without a history.
-    blanks = [(0.0, 0.0, churned, 1) for churned in (0, 1)]
-    blanks = literal_rows(cells.sparkSession, blanks, *MEASURES, "churned", "count")
-    vector = array_to_vector(F.array(*features.values()))
+    blanks = [(*[0.0] * len(FEATURES), 0.5, 2)]
+    blanks = literal_rows(cells.sparkSession, blanks, *FEATURES, "churned", "count")
+    vector = array_to_vector(F.array(*FEATURES))
     regression = GeneralizedLinearRegression(
         family="binomial", labelCol="churned", weightCol="count", regParam=0.005, tol=1e-4
     )
@@ -89,8 +105,8 @@ def _fit(cells: DataFrame) -> Column:
 
     # The last digits depend on the order in which the tasks finished.
     baseline, *effects = (round(float(term), 8) for term in (model.intercept, *model.coefficients))
-    log.info("learned effects on the log odds of churn: %s", dict(zip(features, effects)))
-    log_odds = sum(feature * effect for feature, effect in zip(features.values(), effects))
+    log.info("learned effects on the log odds of churn: %s", dict(zip(FEATURES, effects)))
+    log_odds = sum(F.col(name) * effect for name, effect in zip(FEATURES, effects))
     return 1 / (1 + F.exp(-log_odds - baseline))
 
 
@@ -98,14 +114,14 @@ def _examples(
     users: DataFrame,
     subscriptions: DataFrame,
     payments: DataFrame,
-    days: list[date],
+    cut_off: date,
     horizon_days: int,
 ) -> DataFrame:
     owned = with_owner(subscriptions, users, "marketing_channel", "signup_date", how="left")
     channel = F.when(F.col("signup_date") <= F.col("day"), F.col("marketing_channel"))
     churned = (days_between("day", "cancelled_at") <= horizon_days).eqNullSafe(True)
     return (
-        snapshots(owned, payments, days, charge_record)
+        snapshots(owned, payments, cut_off, horizon_days)
         .where(is_running("day"))
         .select(
             "subscription_id",

@@ -1,20 +1,11 @@
 """Subscribers carried forward by the observed chances of each move between plans."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.operators.rows import union_all
 from subtally.session import materialise
 
-# A chain with at most this many different moves is a small model that needs no cluster.
-MAX_LOCAL_MOVES = 10_000
-
-COLUMNS = pa.schema(
-    {"months_ahead": pa.int32(), "plan_type": pa.string(), "expected_users": pa.float64()}
-)
-
 
 def project(moves: DataFrame, months: int = 12) -> DataFrame:
     """The users to expect in each state of ``recurring.plan_moves``, as a Markov chain.
@@ -23,26 +14,7 @@ def project(moves: DataFrame, months: int = 12) -> DataFrame:
     """
     observed = F.sum("moves").over(Window.partitionBy("state"))
     chain = moves.withColumn("chance", F.coalesce(F.try_divide("moves", observed), F.lit(1.0)))
-    steps = chain.head(MAX_LOCAL_MOVES + 1)
-    if len(steps) > MAX_LOCAL_MOVES:
-        return _by_joins(materialise(chain, "plan-moves"), months)
-    return moves.sparkSession.createDataFrame(_by_arrays(steps, months))
-
-
-def _by_arrays(steps: list[Row], months: int) -> pa.Table:
-    current = {step.state: step.current_users for step in steps if step.state == step.next_state}
-    places = {state: place for place, state in enumerate(current)}
-    origins = np.array([places[step.state] for step in steps], dtype=int)
-    targets = np.array([places[step.next_state] for step in steps], dtype=int)
-    chances = np.array([step.chance for step in steps])
-    users, rows = np.array(list(current.values()), dtype=float), []
-    for ahead in range(1, months + 1):
-        users = np.bincount(targets, users[origins] * chances, minlength=len(places))
-        rows += [dict(zip(COLUMNS.names, (ahead, *pair))) for pair in zip(places, users)]
-    return pa.Table.from_pylist(rows, COLUMNS)
-
-
-def _by_joins(chain: DataFrame, months: int) -> DataFrame:
+    chain = materialise(chain, "plan-moves")
     users = chain.where(F.col("state").eqNullSafe(F.col("next_state"))).select(
         F.col("state").alias("plan_type"), F.col("current_users").alias("expected_users")
     )

@@ -1,48 +1,58 @@
 """Subscriptions as they stood on past days, which gives examples whose outcome is known by now."""
 
-from collections.abc import Callable, Mapping
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subtally.functions.dates import days_between
 from subtally.functions.payments import is_failed
 
-Figures = Callable[[date], Mapping[str, Column]]
-
-
-def snapshot_days(cut_off: date, horizon_days: int, earlier: int) -> list[date]:
-    """The cut-off and some ``earlier`` days, each a whole horizon before the next."""
-    return [cut_off - timedelta(horizon_days * steps) for steps in range(earlier + 1)]
-
 
 def snapshots(
-    subscriptions: DataFrame, payments: DataFrame, days: list[date], figures: Figures
+    subscriptions: DataFrame,
+    payments: DataFrame,
+    cut_off: date,
+    horizon_days: int,
+    **figures: Column,
 ) -> DataFrame:
-    """Each subscription once per ``day``, with that day's ``figures`` of its payments.
+    """Each subscription on the cut-off ``day``, and every ``horizon_days`` back to its start.
 
-    The figures are aggregates, and null for a subscription without payments. All days share one
-    pass over the payments.
+    A row has the ``attempts`` to charge the subscription up to its day and the ``failures`` among
+    them. The structs ``recent`` and ``coming`` have the ``figures``, aggregates of the payments in
+    the horizon before and after the day; they are null without any.
     """
-    records = [
-        F.struct(*(figure.alias(name) for name, figure in figures(day).items())) for day in days
-    ]
-    history = payments.groupBy("subscription_id").agg(F.array(*records).alias("history"))
+
+    def period(day: str) -> Column:
+        return F.ceil(days_between(cut_off, day) / horizon_days).cast("int")
+
+    def so_far(name: str) -> Column:
+        past = F.map_values(F.map_filter("history", lambda number, _: number <= F.col("period")))
+        added = F.aggregate(past, F.lit(0).cast("long"), lambda total, record: total + record[name])
+        return F.coalesce(added, F.lit(0)).alias(name)
+
+    figures |= {"attempts": F.count("*"), "failures": F.count_if(is_failed())}
+    history = (
+        payments.groupBy("subscription_id", period("payment_date").alias("period"))
+        .agg(F.struct(*(figure.alias(name) for name, figure in figures.items())).alias("record"))
+        .groupBy("subscription_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("period", "record"))).alias("history"))
+    )
+    periods = F.sequence(F.least(period("start_date") - 1, F.lit(0)), F.lit(0))
     return (
         subscriptions.join(history, "subscription_id", "left")
-        .select("*", F.posexplode(F.lit(days)).alias("place", "day"))
-        .withColumn("record", F.get("history", "place"))
-        .select(*subscriptions.columns, "day", "record.*")
+        .withColumn("period", F.explode(periods))
+        .select(
+            *subscriptions.columns,
+            F.date_add(F.lit(cut_off), F.col("period") * horizon_days).alias("day"),
+            so_far("attempts"),
+            so_far("failures"),
+            F.col("history")[F.col("period")].alias("recent"),
+            F.col("history")[F.col("period") + 1].alias("coming"),
+        )
     )
 
 
-def charge_record(day: date) -> dict[str, Column]:
-    """The ``attempts`` to charge a subscription up to a day, and the ``failures`` among them."""
-    known = F.col("payment_date") <= day
-    return {"attempts": F.count_if(known), "failures": F.count_if(known & is_failed())}
-
-
 def failure_share() -> Column:
     """The share of failed charges. A short record is drawn towards one failure in ten."""
-    failures, attempts = (F.coalesce(name, F.lit(0)) for name in ("failures", "attempts"))
-    return (failures + 0.5) / (attempts + 5)
+    return (F.col("failures") + 0.5) / (F.col("attempts") + 5)

@@ -1,7 +1,6 @@
 """Each user's net revenue in the coming days, from the renewals that will fall due in them."""
 
-from datetime import date, timedelta
-from functools import partial
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +9,11 @@ from subtally.functions.dates import days_between, month_number
 from subtally.functions.payments import is_paid, net_amount
 from subtally.functions.subscriptions import is_running
 from subtally.models.regression import fit_revenue
-from subtally.models.snapshots import charge_record, failure_share, snapshot_days, snapshots
+from subtally.models.snapshots import failure_share, snapshots
 from subtally.operators.rows import total
 from subtally.operators.star import with_price
 from subtally.session import materialise
 
-TRAINING_SNAPSHOTS = 2
-
 # The amounts that a prediction is made of, with the factors to expect without any history.
 EXPECTED_FACTORS = {
     "due_at_usual_amount": 0.5,
@@ -35,18 +32,25 @@ def predicted_values(
     cut_off: date,
     horizon_days: int = 90,
 ) -> DataFrame:
-    """``predicted_revenue`` and ``actual_revenue`` of each user signed up by the cut-off."""
-    days = snapshot_days(cut_off, horizon_days, TRAINING_SNAPSHOTS)
+    """``predicted_revenue`` and ``actual_revenue`` of each user signed up by the cut-off.
+
+    The factors are learnt from every whole horizon between the first start and the cut-off.
+    """
     priced = with_price(subscriptions.dropna(subset="user_id"), plans)
     amounts = _amounts(horizon_days)
-    known_revenue = F.when(F.col("start_date") <= cut_off, F.col("coming_revenue"))
+    known_revenue = F.when(F.col("start_date") <= cut_off, F.col("coming.revenue"))
+    figures = {
+        "usual_amount": F.avg("amount"),
+        "paid": F.count_if(is_paid()),
+        "revenue": F.sum(F.when(is_paid(), net_amount())),
+    }
     per_user = (
-        snapshots(priced, payments, days, partial(_record, horizon_days=horizon_days))
+        snapshots(priced, payments, cut_off, horizon_days, **figures)
         .groupBy("user_id", "day")
         .agg(
             *(F.sum(F.when(is_running("day"), amounts[name])).alias(name) for name in amounts),
             total(known_revenue).alias("known_revenue"),
-            total("coming_revenue").alias("actual_revenue"),
+            total("coming.revenue").alias("actual_revenue"),
         )
     )
     per_user = materialise(per_user, "user-values")
@@ -61,32 +65,20 @@ def predicted_values(
     )
 
 
-def _record(day: date, horizon_days: int) -> dict[str, Column]:
-    horizon, dated = timedelta(horizon_days), F.col("payment_date")
-    recent = (dated > day - horizon) & (dated <= day)
-    coming = (dated > day) & (dated <= day + horizon)
-    return charge_record(day) | {
-        "usual_amount": F.avg(F.when(recent, F.col("amount"))),
-        "recently_paid": F.count_if(recent & is_paid()),
-        "recent_revenue": F.sum(F.when(recent & is_paid(), net_amount())),
-        "coming_revenue": F.sum(F.when(coming & is_paid(), net_amount())),
-    }
-
-
 def _amounts(horizon_days: int) -> dict[str, Column]:
     """What a running subscription promises. One that pays more than weekly is not a monthly one."""
 
     def last_renewal_month(day: Column) -> Column:
         return month_number(day) - (F.dayofmonth(day) < F.dayofmonth("start_date")).cast("int")
 
-    metered = (F.col("recently_paid") > horizon_days / 7).eqNullSafe(True)
+    metered = (F.col("recent.paid") > horizon_days / 7).eqNullSafe(True)
     day = F.col("day")
     renewals = F.when(~metered, last_renewal_month(day + horizon_days) - last_renewal_month(day))
-    due = renewals * F.coalesce("usual_amount", "monthly_price")
+    due = renewals * F.coalesce("recent.usual_amount", "monthly_price")
     return {
         "due_at_usual_amount": due,
-        "due_at_list_price": renewals * F.coalesce("monthly_price", "usual_amount"),
+        "due_at_list_price": renewals * F.coalesce("monthly_price", "recent.usual_amount"),
         "due_from_unreliable": due * failure_share(),
         "due_from_young": due * F.exp(-days_between("start_date", "day") / 180),
-        "metered_revenue": F.when(metered, F.col("recent_revenue")),
+        "metered_revenue": F.when(metered, F.col("recent.revenue")),
     }

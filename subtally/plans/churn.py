@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.days import previous_month_end, source_end, today
+from subtally.models import hazards
 from subtally.operators import churn, recurring, sketches
 from subtally.plans.tables import read
 from subtally.sources import Location
@@ -65,6 +66,11 @@ def survival_curve(spark: SparkSession, source: Location) -> DataFrame:
     return churn.survival_curve(*read(spark, source, "subscriptions"))
 
 
+def churn_hazard_ratios(spark: SparkSession, source: Location) -> DataFrame:
+    """How much each plan, channel and country changes the risk of cancelling, all else equal."""
+    return hazards.hazard_ratios(*read(spark, source, "subscriptions", "users"))
+
+
 def involuntary_churn(
     spark: SparkSession, source: Location, run_day: date | None = None
 ) -> DataFrame:

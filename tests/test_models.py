@@ -3,13 +3,12 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from subtally.jobs import definitions
-from subtally.models import plan_mix
-from subtally.plans import forecasts
+from subtally.plans import churn, forecasts
 from subtally.sources import Warehouse
 from tests.support import (
     assert_same,
     payment,
+    price,
     read_tables,
     rows_of,
     run_sql,
@@ -136,7 +135,64 @@ def test_users_who_are_all_alike_form_one_segment(spark, tables):
     assert rows_of(forecasts.user_segments(spark, source), "segment") == [(0,)] * 3
 
 
-def test_a_chain_too_large_for_arrays_gives_the_same_projection(spark, awkward, monkeypatch):
-    monkeypatch.setattr(plan_mix, "MAX_LOCAL_MOVES", 3)
-    expected = f"FROM ({definitions()['plan_mix_projection']}) WHERE months_ahead <= 3"
-    assert_same(forecasts.plan_mix_projection(spark, awkward, months=3), run_sql(expected, awkward))
+def test_even_the_rarest_plan_gets_its_own_risk(spark, tables):
+    plans = [f"plan {number % 70}" for number in range(700)] + ["fickle", "loyal"]
+    rows = [
+        subscription(key, plan_type=plan, start_date="2024-06-01") for key, plan in enumerate(plans)
+    ]
+    lost = {"plan_type": "fickle", "start_date": "2022-06-01", "cancelled_at": "2022-09-01"}
+    rows += [subscription(key, **lost) for key in range(1000, 1005)]
+    scores = forecasts.churn_risk_scores(spark, tables(subscriptions=rows))
+    risks = dict(rows_of(scores, "subscription_id", "risk"))
+    assert risks[700] > 2 * risks[701]
+
+
+def test_user_values_are_learnt_from_the_oldest_history_too(spark, tables):
+    def predicted(status: str) -> float:
+        old = subscription(1, user_id=1, start_date="2022-01-10", cancelled_at="2023-01-05")
+        days = [date(2022, month, 10) for month in range(1, 13)]
+        source = tables(
+            users=[user(2)],
+            subscriptions=[old, subscription(2, user_id=2)],
+            payments=[
+                payment(
+                    day.month, subscription_id=1, amount=90_000, payment_date=day, status=status
+                )
+                for day in days
+            ],
+            plan_prices=[price("Basic", monthly_price=90_000)],
+        )
+        return forecasts.user_value_forecast(spark, source).first().predicted_revenue
+
+    assert predicted("pending") < predicted("success") / 2
+
+
+LIFETIMES = """
+    SELECT plan_type, marketing_channel, country, coalesce(cancelled_at <= last, false) AS is_event,
+        least(cancelled_at, last) - start_date AS days
+    FROM (SELECT *, (max(created_at) OVER ())::DATE AS last FROM subscriptions)
+    LEFT JOIN users USING (user_id)
+    WHERE days >= 0"""
+
+
+@pytest.mark.parametrize("data", ["medium", "awkward"])
+def test_hazard_ratios_equal_those_of_newtons_method_row_by_row(spark, request, data):
+    source = request.getfixturevalue(data)
+    found = rows_of(churn.churn_hazard_ratios(spark, source))
+    rows = run_sql(LIFETIMES, source).to_pylist()
+    has = np.array([[row[factor] == value for factor, value, *_ in found] for row in rows], float)
+    days, is_event = (np.array([row[name] for row in rows]) for name in ("days", "is_event"))
+    assert (has.sum(axis=1) == 3).all()
+    assert [row[2:4] for row in found] == list(zip(has.sum(axis=0), is_event @ has))
+
+    betas = np.zeros(len(found))
+    for _ in range(12):
+        gradient, curvature = is_event @ has - betas, np.eye(len(found))
+        for day, events in zip(*np.unique(days[is_event], return_counts=True)):
+            at_risk = has[days >= day]
+            shares = np.exp(at_risk @ betas) / np.exp(at_risk @ betas).sum()
+            mean = shares @ at_risk
+            gradient -= events * mean
+            curvature += events * ((at_risk.T * shares) @ at_risk - np.outer(mean, mean))
+        betas += np.linalg.solve(curvature, gradient)
+    assert [row[4] for row in found] == pytest.approx(np.exp(betas), rel=1e-7)
