@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between, month_start
 from subtally.functions.ratios import percent
-from subtally.operators.star import paid_by_day, paid_by_month, with_owner, with_plan
+from subtally.operators.skew import SALT, HotKeys
+from subtally.operators.star import paid_by_day, paid_payments, with_owner, with_plan
 
 DAILY_REVENUE_COLUMNS = ("date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu")
 
@@ -17,14 +18,12 @@ def daily_revenue(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
     ``arpu`` is the mean net amount of a payment, not the revenue per user.
     """
-    return (
-        with_plan(paid_by_day(payments), subscriptions)
-        .groupBy("date", "plan_type")
-        .agg(
-            F.count("*").alias("paying_subscriptions"),
-            F.sum("revenue").alias("daily_revenue"),
-            (F.sum("revenue") / F.sum("payment_count")).alias("arpu"),
-        )
+    return _revenue_per(F.col("payment_date"), "plan_type", payments, subscriptions).select(
+        F.col("period").alias("date"),
+        "plan_type",
+        F.col("payers").alias("paying_subscriptions"),
+        F.col("revenue").alias("daily_revenue"),
+        (F.col("revenue") / F.col("payment_count")).alias("arpu"),
     )
 
 
@@ -67,20 +66,12 @@ def country_revenue(payments: DataFrame, subscriptions: DataFrame, users: DataFr
     with several rows in the dimension has their revenue counted once per row, but each of their
     subscriptions once per country; ``quality.duplicate_user_keys`` finds such users.
     """
-    countries = (
-        with_owner(subscriptions, users, "country")
-        .repartition("subscription_id")
-        .groupBy("subscription_id", "country")
-        .agg(F.count("*").alias("user_rows"))
-    )
-    return (
-        paid_by_month(payments)
-        .join(countries, "subscription_id")
-        .groupBy("country", "month")
-        .agg(
-            F.sum(F.col("revenue") * F.col("user_rows")).alias("revenue"),
-            F.count("*").alias("active_subscriptions"),
-        )
+    owned = with_owner(subscriptions, users, "country")
+    return _revenue_per(month_start("payment_date"), "country", payments, owned).select(
+        "country",
+        F.col("period").alias("month"),
+        "revenue",
+        F.col("payers").alias("active_subscriptions"),
     )
 
 
@@ -102,3 +93,29 @@ def user_cohorts(users: DataFrame, run_day: date) -> DataFrame:
         F.count_if(F.col("age") <= 30).alias("d30_active"),
         F.count("recent_user").alias("d90_active"),
     )
+
+
+def _revenue_per(
+    period: Column, segment: str, payments: DataFrame, subscriptions: DataFrame
+) -> DataFrame:
+    """``revenue``, ``payment_count`` and distinct ``payers`` per period and subscriptions' column.
+
+    The payments are shuffled once: those of a subscription are summed where the join has put them.
+    Only the few hot subscriptions lie in several tasks, and have to be told apart by id afterwards.
+    """
+    key, paid = "subscription_id", paid_payments(payments)
+    segments = subscriptions.select(key, segment)
+    hot = HotKeys.for_join(paid, segments, key)
+    payers = F.count_if(~hot.is_hot) + F.size(F.collect_set(F.when(hot.is_hot, F.col(key))))
+    return (
+        hot.spread(paid, by="payment_id")
+        .join(hot.replicate(segments), [key, SALT])
+        .groupBy(key, SALT, period.alias("period"), segment)
+        .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
+        .groupBy("period", segment)
+        .agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum("payment_count").alias("payment_count"),
+            (payers if hot.salts > 1 else F.count("*")).alias("payers"),
+        )
+    )

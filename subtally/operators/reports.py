@@ -5,10 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subtally.functions.dates import EPOCH
 from subtally.functions.payments import is_refunded
 from subtally.functions.ratios import percent, rounded_ratio
-from subtally.operators.rows import bucket_offsets, totals
-from subtally.operators.star import paid_by_day, with_plan
+from subtally.operators.rows import totals
+from subtally.operators.skew import SALT, HotKeys
+from subtally.operators.star import paid_payments, with_plan
 
 # The two kinds of payment in the revenue split.
 FIRST_PAYMENT = "First Payment"
@@ -80,17 +82,36 @@ def refund_rate_by_plan(payments: DataFrame, subscriptions: DataFrame) -> DataFr
 def first_vs_renewal_revenue(payments: DataFrame) -> DataFrame:
     """Revenue of each subscription's first paid day against that of all its later days.
 
-    Renewals are what remains of the total, so the payments are read once and never joined back.
+    Renewals are what remains of the total, so the payments are shuffled once and never joined back.
+    Only the few hot subscriptions are cut into pieces, whose first days must be compared again.
     """
-    sums = ("first_revenue", "first_count", "revenue", "payment_count")
-    overall = (
-        paid_by_day(payments)
-        .groupBy("subscription_id")
-        .agg(
-            F.min_by("revenue", "date").alias("first_revenue"),
-            F.min_by("payment_count", "date").alias("first_count"),
+    key, sums = "subscription_id", ("first_revenue", "first_count", "revenue", "payment_count")
+    paid = paid_payments(payments)
+    hot = HotKeys.find(paid, key)
+
+    def of_first_day(revenue: str, count: str) -> list[Column]:
+        return [
+            F.min_by(revenue, "payment_date").alias("first_revenue"),
+            F.min_by(count, "payment_date").alias("first_count"),
             *totals("revenue", "payment_count"),
-        )
+        ]
+
+    pieces = (
+        hot.spread(paid, by="payment_id")
+        .repartition(key, SALT)
+        .groupBy(key, SALT, "payment_date")
+        .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
+        .groupBy(key, SALT)
+        .agg(F.min("payment_date").alias("payment_date"), *of_first_day("revenue", "payment_count"))
+    )
+    # All other subscriptions are complete by now, and are added up as if they were one.
+    hot_key = F.when(hot.is_hot, F.col(key)).alias(key)
+    hot_day = F.when(hot.is_hot, F.col("payment_date")).otherwise(EPOCH).alias("payment_date")
+    overall = (
+        pieces.groupBy(hot_key, hot_day)
+        .agg(*totals(*sums))
+        .groupBy(key)
+        .agg(*of_first_day("first_revenue", "first_count"))
         .agg(*totals(*sums))
     )
     first_revenue, first_count, revenue, count = map(F.col, sums)
@@ -103,10 +124,7 @@ def first_vs_renewal_revenue(payments: DataFrame) -> DataFrame:
 def _newest_month_first(mart: DataFrame, then: Column) -> DataFrame:
     """Sort a monthly mart and add each row's rank as ``position``.
 
-    Rows are ranked within their month; only the sizes of the months meet in one task. The mart is
-    read twice, so it should be a stored one.
+    A mart has one row per month and plan or country, so one task can rank them all.
     """
-    offsets = bucket_offsets(mart, "month", descending=True)
-    rank = F.rank().over(Window.partitionBy("month").orderBy(then))
-    position = (F.col("rows_before") + rank).cast("int").alias("position")
-    return mart.join(offsets, "month").select(*mart.columns, position).orderBy("position")
+    position = F.rank().over(Window.orderBy(F.desc("month"), then))
+    return mart.withColumn("position", position).orderBy("position")

@@ -49,6 +49,11 @@ class HotKeys(NamedTuple):
         hot = [found for found, count in counts.items() if count >= max(piece, MIN_SIGHTINGS)]
         return cls(value.isin(hot), math.ceil(max(counts.values(), default=1) / piece))
 
+    @classmethod
+    def for_join(cls, rows: DataFrame, dimension: DataFrame, *key: str) -> "HotKeys":
+        """The keys to spread in a join; none if the dimension is small enough to be broadcast."""
+        return cls(F.lit(False), 1) if fits_broadcast(dimension) else cls.find(rows, *key)
+
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Add the salt: a hash of the column ``by`` where the key is hot, else 0."""
         salt = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
@@ -56,6 +61,8 @@ class HotKeys(NamedTuple):
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Add the salt to the other side: a hot key's rows are repeated once for each salt."""
+        if self.salts == 1:
+            return rows.withColumn(SALT, F.lit(0))
         last = F.when(self.is_hot, self.salts - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
@@ -67,7 +74,7 @@ def lookup(
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join many ``rows`` to the one row per ``key`` of ``dimension``; an inner or a left join.
+    """Join many ``rows`` to the few rows per ``key`` of ``dimension``; an inner or a left join.
 
     A dimension that is small enough is left for Spark to broadcast. Beyond that size, the rows of
     each hot key are spread over all tasks by the column ``spread_by``.

@@ -68,12 +68,16 @@ def payment_details(
     return details.select(*amounts.columns, *described.columns[1:])
 
 
+def paid_payments(payments: DataFrame) -> DataFrame:
+    """The payments that went through and name a subscription."""
+    return payments.where(is_paid() & F.col("subscription_id").isNotNull())
+
+
 def paid_by_day(payments: DataFrame) -> DataFrame:
     """``revenue`` and ``payment_count`` of the paid payments per subscription and ``date``.
 
-    Revenue figures start from this or from ``paid_by_month``. A subscription is left with one row
-    per period however many payments it has, so that joins on it are free of skew, and counting
-    these rows counts distinct subscriptions.
+    A subscription is left with one row per period however many payments it has, so that joins on it
+    are free of skew, and counting these rows counts distinct subscriptions.
     """
     return _paid_by(payments, F.col("payment_date").alias("date"))
 
@@ -103,7 +107,7 @@ def with_price(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 def _paid_by(payments: DataFrame, period: Column) -> DataFrame:
     return (
-        payments.where(is_paid() & F.col("subscription_id").isNotNull())
+        paid_payments(payments)
         .groupBy("subscription_id", period)
         .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
     )

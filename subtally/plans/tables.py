@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from subtally.days import today
 from subtally.operators import marts, star
-from subtally.session import materialise
 from subtally.sources import Location, StoredSource, open_source
 
 Definition = Callable[["Tables"], DataFrame]
@@ -42,10 +41,6 @@ class Tables:
             return self.source.table(name)
         return self.source.whole_table(name) if self.is_stored(name) else DERIVED[name](self)
 
-    def settled(self, name: str) -> DataFrame:
-        """A table that is cheap to read repeatedly: one that had to be derived is written first."""
-        return self[name] if self.is_stored(name) else materialise(self[name], name)
-
     def is_stored(self, name: str) -> bool:
         """Whether the source is a warehouse that holds this table."""
         return isinstance(self.source, StoredSource) and name in self.source

@@ -1,5 +1,6 @@
 """What keeps the jobs working on large tables: spread keys, lean scans and shared scratch space."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from types import SimpleNamespace
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subtally.operators import marts
+from subtally.operators.reports import first_vs_renewal_revenue
 from subtally.operators.rows import fresh_ids
 from subtally.operators.skew import lookup, with_stretch
 from subtally.plans import customers, reports
@@ -45,6 +48,36 @@ def test_a_lookup_spreads_hot_and_null_keys(spark, sixteen_tasks, how):
     assert_same(*(both.groupBy("key", "value").sum("id") for both in (joined, plain)))
 
 
+def test_revenue_figures_shuffle_the_payments_once_and_spread_a_hot_payer(spark, sixteen_tasks):
+    payments = spark.range(60_000).selectExpr(
+        "id AS payment_id",
+        "if(id % 3 = 0, 0, 1 + id % 1000) AS subscription_id",
+        "DATE '2025-01-30' + int(id / 30000) AS payment_date",
+        "'success' AS status",
+        "id % 2 AS net_amount",
+    )
+    subscriptions = spark.range(1001).selectExpr(
+        "id AS subscription_id", "id AS user_id", "'Pro' AS plan_type"
+    )
+    users = subscriptions.selectExpr("user_id", "'KR' AS country")
+    facts = (payments, subscriptions)
+    expected = [
+        (marts.daily_revenue(*facts).drop("date"), [("Pro", 1001, 15_000, 0.5)] * 2),
+        (marts.country_revenue(*facts, users).drop("month"), [("KR", 30_000, 1001)]),
+        (first_vs_renewal_revenue(payments).drop("payment_type"), [(15_000, 30_000)] * 2),
+    ]
+    for figures, rows in expected:
+        assert rows_of(figures) == rows
+        exchanges = re.findall(r"\) Exchange\n(.*)\n(.*)", plan_of(figures))
+        by_payer = [
+            keys
+            for columns, keys in exchanges
+            if "(subscription_id" in keys and "payment_date" in columns and "sum" not in columns
+        ]
+        assert len(by_payer) == 1 and "_salt" in by_payer[0]
+        assert not any("_salt" in keys and "sum" in columns for columns, keys in exchanges)
+
+
 def test_stretches_cut_up_a_dense_cluster_in_order(spark, sixteen_tasks):
     number = F.col("id")
     rows = spark.range(30_000).select(F.when(number % 3 == 0, number).otherwise(number * 10**9))
