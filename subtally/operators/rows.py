@@ -50,16 +50,20 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _extreme(rows, keys, order, F.min)
 
 
-def unseen(rows: DataFrame, seen: DataFrame, *key: str) -> DataFrame:
-    """Those of the distinct ``rows`` whose key is not in ``seen``.
+def among(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The ``stored`` rows whose key is in ``batch``.
 
-    Only the range that ``rows`` span in the first key column is read from ``seen``, which skips
-    nearly all of its files when that column grows with time. What is read is then narrowed to the
-    keys of ``rows``, so that a small batch needs no shuffle of it.
+    Only the range that the batch spans in the first key column is read, which skips nearly all
+    files when that column grows with time. A small batch needs no shuffle of what is read.
     """
-    low, high = (rows.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
-    repeats = seen.where(F.col(key[0]).between(low, high)).join(rows, list(key), "left_semi")
-    return rows.join(repeats, list(key), "left_anti")
+    low, high = (batch.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
+    found = stored.where(F.col(key[0]).between(low, high)).join(batch, list(key), "left_semi")
+    return found.to(stored.schema)
+
+
+def unseen(rows: DataFrame, seen: DataFrame, *key: str) -> DataFrame:
+    """Those of the distinct ``rows`` whose key is not in the much larger ``seen``."""
+    return rows.join(among(seen, rows, *key), list(key), "left_anti")
 
 
 def bucket_offsets(rows: DataFrame, bucket: str, descending: bool = False) -> DataFrame:

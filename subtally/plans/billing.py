@@ -16,13 +16,14 @@ from subtally.operators import billing, signups
 from subtally.operators.rows import fresh_ids, union_all, unseen
 from subtally.plans.books import Books
 from subtally.plans.tables import read
-from subtally.sources import Location, Warehouse, id_ranges_of, open_source
+from subtally.sources import Location, Snapshot, Transaction, Warehouse, open_source
+from subtally.sources.parts import id_ranges_of, months_with
 from subtally.sources.schemas import SCHEMAS
 
 log = logging.getLogger(__name__)
 
-# The note that lists the business days that were closed.
-CLOSED_DAYS = "closed_days"
+# The notes that list the days whose charges were booked under new ids, and under the provider's.
+CLOSED_DAYS, POSTED_DAYS = "closed_days", "posted_days"
 
 CHARGE_COLUMNS = (
     "subscription_id",
@@ -36,6 +37,10 @@ CHARGE_COLUMNS = (
 VERDICT_COLUMNS = ("signup_id", "verdict", "user_id", "subscription_id", "start_date", "status")
 
 
+class AlreadyBooked(RuntimeError):
+    """A job was about to book charges that another one has booked under other ids."""
+
+
 def renewals_due(spark: SparkSession, source: Location, run_day: date | None = None) -> DataFrame:
     """The subscriptions to bill again on the run day."""
     return billing.renewals_due(*read(spark, source, "subscriptions"), run_day or today())
@@ -103,7 +108,7 @@ def apply_cancellations(
 ) -> DataFrame:
     """End the subscriptions whose requested cancellation has come, and return all subscriptions."""
     with Warehouse(spark, warehouse).transaction() as changes:
-        _cancel(Books(changes, open_source(spark, source)), run_day or today())
+        _cancel(Books(changes, open_source(spark, source), "subscriptions"), run_day or today())
     return changes.table("subscriptions")
 
 
@@ -113,19 +118,15 @@ def billing_day_run(
     """Close a business day: apply cancellations, then charge new and renewing subscriptions.
 
     Returns the day's charges, which are also added to the payments. Those without a price are set
-    aside in ``unpriced_charges``. A day is closed only once.
+    aside in ``unpriced_charges``. A day is closed only once, and not at all if its charges were
+    already booked by ``post_charge_results``.
     """
-    run_day = run_day or today()
+    day = run_day or today()
     with Warehouse(spark, warehouse).transaction() as changes:
-        closed = changes.notes.get(CLOSED_DAYS, [])
-        if run_day.isoformat() not in closed:
-            books = Books(changes, open_source(spark, source))
-            charges, _ = changes.side_by_side(
-                lambda: _cancel_and_charge(books, run_day), lambda: books.adopt("payments")
-            )
-            books.insert("payments", charges.drop("kind").withColumn("created_at", utc_now()))
-            changes.notes[CLOSED_DAYS] = [*closed, run_day.isoformat()]
-    return changes.table("charges").where(F.col("payment_date") == run_day)
+        if not is_closed(changes, day):
+            close_day(Books(changes, open_source(spark, source), "subscriptions", "payments"), day)
+    charges = changes.table("charges", months_with([day], "payment_date"))
+    return charges.where(F.col("payment_date") == day)
 
 
 def register_signups(
@@ -136,22 +137,11 @@ def register_signups(
     Returns each form's verdict and keys. Refused forms are kept in ``rejected_signups``.
     """
     source = open_source(spark, source)
-    forms = source.table("signups").distinct()
+    forms = source.table("signups")
     with Warehouse(spark, warehouse).transaction() as changes:
-        books = Books(changes, source)
-        fresh = unseen(forms, changes.table_or_empty("handled_signups", forms), "signup_id")
-        judged = signups.register(fresh, books.table("users"), books.table("subscriptions"))
-        judged = changes.append("handled_signups", judged)
-
-        def insert(name: str, key: str) -> None:
-            books.insert(name, judged.dropna(subset=key).select(*SCHEMAS[name].names))
-
-        changes.side_by_side(
-            lambda: insert("users", "user_id"),
-            lambda: insert("subscriptions", "subscription_id"),
-            lambda: changes.append("rejected_signups", signups.rejected(judged)),
-        )
-    asked = source.table("signups").select("signup_id").distinct()
+        books = Books(changes, source, "users", "subscriptions")
+        register(books, forms, books.table("users"), books.table("subscriptions"))
+    asked = forms.select("signup_id").distinct()
     return changes.table("handled_signups").join(asked, "signup_id").select(*VERDICT_COLUMNS)
 
 
@@ -161,18 +151,22 @@ def post_charge_results(
     """Merge the provider's latest outcomes into the payments: new charges, refunds, corrections.
 
     Returns all payments with the ``action`` taken. Messages with an outcome that is not understood
-    are kept in ``unrecognised_messages``.
+    are kept in ``unrecognised_messages``. New charges of a day that ``billing_day_run`` has booked
+    under its own ids are refused, and nothing is changed.
     """
     source = open_source(spark, source)
     messages = source.table("charge_results")
     parts = id_ranges_of(messages, "payment_id")
     with Warehouse(spark, warehouse).transaction() as changes:
-        books = Books(changes, source)
+        books = Books(changes, source, "payments")
 
         def post() -> None:
             outcomes = billing.final_outcomes(messages)
             changed = billing.changed_payments(books.table("payments", parts), outcomes)
-            books.upsert("payments", changes.replace("last_posted", changed).drop("action"), parts)
+            changed = changes.replace("last_posted", changed)
+            days = changed.where(F.col("action") == "inserted").select("payment_date").distinct()
+            _claim(changes, POSTED_DAYS, [day for (day,) in days.collect()])
+            books.upsert("payments", changed.drop("action"))
 
         def quarantine() -> None:
             unknown = messages.where(~has_known_outcome()).distinct()
@@ -186,13 +180,51 @@ def post_charge_results(
     return merged.fillna("unchanged", "action")
 
 
+def is_closed(snapshot: Snapshot, day: date) -> bool:
+    return day.isoformat() in snapshot.notes.get(CLOSED_DAYS, [])
+
+
+def close_day(books: Books, day: date) -> None:
+    """Cancel and charge for a day, in books that hold subscriptions and payments."""
+    _claim(books.changes, CLOSED_DAYS, [day])
+    charges, _ = books.changes.side_by_side(
+        lambda: _cancel_and_charge(books, day), lambda: books.adopt("payments")
+    )
+    books.insert("payments", charges.drop("kind").withColumn("created_at", utc_now()))
+
+
+def register(books: Books, forms: DataFrame, users: DataFrame, subscriptions: DataFrame) -> None:
+    """Handle the forms that are new, with keys above those in ``users`` and ``subscriptions``."""
+    changes, forms = books.changes, forms.distinct()
+    fresh = unseen(forms, changes.table_or_empty("handled_signups", forms), "signup_id")
+    judged = changes.append("handled_signups", signups.register(fresh, users, subscriptions))
+
+    def insert(name: str, key: str) -> None:
+        books.insert(name, judged.dropna(subset=key).select(*SCHEMAS[name].names))
+
+    changes.side_by_side(
+        lambda: insert("users", "user_id"),
+        lambda: insert("subscriptions", "subscription_id"),
+        lambda: changes.append("rejected_signups", signups.rejected(judged)),
+    )
+
+
+def _claim(changes: Transaction, way: str, days: list[date]) -> None:
+    """Note that the charges of some days are booked in one of the two ways, never in both."""
+    (other_way,) = {CLOSED_DAYS, POSTED_DAYS} - {way}
+    claimed = {day.isoformat() for day in days}
+    if twice := claimed.intersection(changes.notes.get(other_way, [])):
+        raise AlreadyBooked(f"the charges of {', '.join(sorted(twice))} would be booked twice")
+    changes.notes[way] = sorted(claimed.union(changes.notes.get(way, [])))
+
+
 def _cancel(books: Books, day: date) -> None:
     requests = books.source.table("cancellations")
-    parts = id_ranges_of(requests, "subscription_id")
-    ended = billing.newly_cancelled(books.table("subscriptions", parts), requests, day)
+    named = books.table("subscriptions", id_ranges_of(requests, "subscription_id"))
+    ended = billing.newly_cancelled(named, requests, day)
     ended = books.changes.append("applied_cancellations", ended)
     books.changes.side_by_side(
-        lambda: books.upsert("subscriptions", ended, parts),
+        lambda: books.upsert("subscriptions", ended),
         lambda: log.info("cancelled %d subscriptions", ended.count()),
     )
 
@@ -205,8 +237,9 @@ def _cancel_and_charge(books: Books, day: date) -> DataFrame:
     # An id that the provider already uses would draw another charge's messages.
     taken = books.table("payments").select("payment_id").union(messages.select("payment_id"))
     charges = fresh_ids(priced, "payment_id", taken, unique_by="subscription_id")
+    month = months_with([day], "payment_date")
     stored, _ = books.changes.side_by_side(
-        lambda: books.changes.append("charges", charges.select(*CHARGE_COLUMNS)),
-        lambda: books.changes.append("unpriced_charges", unpriced),
+        lambda: books.changes.append("charges", charges.select(*CHARGE_COLUMNS), month),
+        lambda: books.changes.append("unpriced_charges", unpriced, month),
     )
     return stored

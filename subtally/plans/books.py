@@ -1,30 +1,44 @@
 """The copies of the operational tables that the billing jobs change."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from subtally.operators.quality import require_none
+from subtally.operators.rows import among
+from subtally.session import cached
+from subtally.sources import Parts, Source, Transaction
+from subtally.sources.parts import id_range, id_ranges_of, parts_for_copying
+from subtally.sources.schemas import SCHEMAS, key_of
 
-from subtally.sources import Parts, Source, Transaction, id_ranges_of
-from subtally.sources.schemas import key_of
+# Two rows with the same id are the same user, subscription or payment if they agree in these.
+IDENTITY = {
+    "users": ("email", "signup_date"),
+    "subscriptions": ("user_id", "plan_type", "start_date"),
+    "payments": ("subscription_id", "payment_date"),
+}
 
 
 class Books:
-    """Users, subscriptions and payments as one transaction sees them.
+    """The ``tables`` among users, subscriptions and payments, as one transaction sees them.
 
-    The source is never written to. A table is copied from it along with its first change; from
-    then on, a change rewrites only the ranges of ids that it touches. The rows of a change are
-    read several times, so they should be stored ones.
+    The source is never written to. A table is copied from it along with its first change. Each
+    later job first takes over the rows that are new or changed in the source, but keeps those that
+    were made or changed here, whose ids ``own_<table>`` lists. A change rewrites only the ranges of
+    ids that it touches. Its rows are read several times, so they should be stored ones.
     """
 
-    def __init__(self, changes: Transaction, source: Source):
+    def __init__(self, changes: Transaction, source: Source, *tables: str):
         self.changes = changes
         self.source = source
-        self._originals: dict[str, DataFrame] = {}
+        self._originals = {name: source.whole_table(name) for name in tables}
+        changes.side_by_side(*(partial(self._catch_up, name) for name in tables if name in changes))
 
     def table(self, name: str, parts: Parts | None = None) -> DataFrame:
         """A table as it is now, or only its rows in some ranges of ids."""
         if name in self.changes:
             return self.changes.table(name, parts)
-        if name not in self._originals:
-            self._originals[name] = self.source.whole_table(name)
         return self._originals[name].where(parts.holds_row()) if parts else self._originals[name]
 
     def adopt(self, name: str, except_for: Parts | None = None) -> None:
@@ -32,15 +46,42 @@ class Books:
         if name not in self.changes:
             rows = self.table(name)
             rows = rows.where(~except_for.holds_row()) if except_for else rows
-            self.changes.append(name, rows, id_ranges_of(rows, key_of(name)).for_copying(rows))
+            self.changes.append(name, rows, parts_for_copying(rows, id_range(key_of(name))))
 
     def insert(self, name: str, rows: DataFrame) -> None:
-        """Add rows that have new ids."""
+        """Add rows under ids that were handed out here."""
         self.adopt(name)
-        self.changes.append(name, rows, id_ranges_of(rows, key_of(name)))
+        self.changes.side_by_side(
+            lambda: self.changes.append(name, rows, id_ranges_of(rows, key_of(name))),
+            lambda: self._note_as_own(name, rows, handed_out=True),
+        )
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Put rows in place of those with their ids, and add the others."""
+        self.changes.side_by_side(
+            lambda: self._merge(name, rows), lambda: self._note_as_own(name, rows, handed_out=False)
+        )
 
-    def upsert(self, name: str, rows: DataFrame, parts: Parts) -> None:
-        """Put rows that lie in ``parts`` in place of those with their ids, and add the others."""
+    def _merge(self, name: str, rows: DataFrame) -> None:
+        parts = id_ranges_of(rows, key_of(name))
         kept = self.table(name, parts).join(rows, key_of(name), "left_anti")
         self.adopt(name, except_for=parts)
-        self.changes.replace_parts(name, kept.unionByName(rows), parts)
+        self.changes.replace_parts(name, kept.unionByName(rows, allowMissingColumns=True), parts)
+
+    def _note_as_own(self, name: str, rows: DataFrame, handed_out: bool) -> None:
+        identity = F.when(F.lit(handed_out), F.struct(*IDENTITY[name])).alias("handed_out_to")
+        self.changes.append(f"own_{name}", rows.select(key_of(name), identity))
+
+    def _catch_up(self, name: str) -> None:
+        key, rows = key_of(name), self._originals[name]
+        if f"own_{name}" in self.changes:
+            own = self.changes.table(f"own_{name}")
+            rivals = among(rows, own.dropna(), key).join(own, key)
+            rivals = rivals.where(F.col("handed_out_to") != F.struct(*IDENTITY[name]))
+            require_none(rivals.select(key), f"the source has other {name} under ids of the books")
+            rows = rows.join(own, key, "left_anti")
+        content = F.struct(*SCHEMAS[name].names).alias("_content")
+        known = self.changes.table(name).select(key, content)
+        news = rows.select("*", content).join(known, known.columns, "left_anti").drop("_content")
+        with cached(news):
+            self._merge(name, news)

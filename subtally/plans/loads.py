@@ -5,13 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subtally.functions.dates import is_among
-from subtally.functions.payments import is_paid
-from subtally.operators import exports, history, marts, quality, star
-from subtally.operators.rows import unseen
+from subtally.operators import exports, history, quality
 from subtally.plans.tables import read
 from subtally.session import materialise
-from subtally.sources import Location, Warehouse, id_ranges_of, months_of, months_with
+from subtally.sources import Location, Warehouse, id_ranges_of
 
 log = logging.getLogger(__name__)
 
@@ -54,14 +51,6 @@ def upsert_dim_users(
     return merge_extracts(Warehouse(spark, warehouse), *read(spark, source, "user_extracts"))
 
 
-def incremental_mrr_refresh(
-    spark: SparkSession, source: Location, warehouse: str | None = None
-) -> DataFrame:
-    """Fold the source's new and late payments into the stored payment fact and daily mart."""
-    tables = read(spark, source, "payments", "subscriptions")
-    return fold_payments(Warehouse(spark, warehouse), *tables)
-
-
 def merge_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Merge a batch into ``dim_users_current``, and return all users with the ``action`` taken.
 
@@ -76,35 +65,3 @@ def merge_extracts(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
         repeated = quality.repeated_keys(changes.table(name, parts), "user_id")
         quality.require_none(repeated, f"{name} would have several rows for a user")
     return history.merge_actions(changes.base.table_or_empty(name, extracts), changes.table(name))
-
-
-def fold_payments(warehouse: Warehouse, payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Add the payments that ``fact_payments`` lacks, and restate their dates in the daily mart.
-
-    Both tables are kept by month. Months without a new payment are neither read nor written, and
-    within the others only the dates with a new paid payment are computed again. Returns the mart
-    with each row's ``previous_revenue`` and its ``added_payments``.
-    """
-    with warehouse.transaction() as changes:
-        if changes.holds_readers:
-            raise RuntimeError("the marts are older than the facts; finish the nightly run first")
-        facts = star.fact_payments(payments)
-        months = months_of(facts, "payment_date")
-        if "fact_payments" in changes:
-            facts = unseen(facts, changes.table("fact_payments", months), "payment_id")
-        else:
-            months = months.for_copying(facts)
-        added = changes.append("fact_payments", facts, months)
-
-        paid_dates = added.where(is_paid()).select("payment_date").distinct()
-        days = [day for (day,) in paid_dates.collect()]
-        affected = changes.table("fact_payments", months_with(days, "payment_date"))
-        affected = affected.where(is_among("payment_date", days))
-        restated = marts.daily_revenue(affected, subscriptions)
-
-        months = months_with(days, "date")
-        kept = changes.table_or_empty("mart_mrr_daily", restated, months)
-        kept = kept.where(~is_among("date", days))
-        changes.replace_parts("mart_mrr_daily", kept.unionByName(restated), months)
-    before = changes.base.table_or_empty("mart_mrr_daily", restated)
-    return marts.restatement(before, changes.table("mart_mrr_daily"), added, subscriptions)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subtally.days import today
 from subtally.operators.profiles import control_totals
-from subtally.plans import stages
+from subtally.plans import serving, stages
 from subtally.sources import (
     Location,
     Snapshot,
@@ -40,13 +40,13 @@ def daily_warehouse_run(
 ) -> DataFrame:
     """Rebuild and publish the whole warehouse, or finish a run that stopped halfway.
 
-    SQL clients find the marts in ``database``, one of the catalog or one at a JDBC address.
+    SQL clients find the tables in ``database``, one of the catalog or one at a JDBC address.
     Returns each table's row count and a control total, read back from what was published.
     """
     source = open_source(spark, source)
     result = run(source, Warehouse(spark, warehouse), run_day or today(), retry_delay, resume)
     if database:
-        stages.serve_marts(result, database)
+        serving.serve(result, database)
     totals = {
         "raw_users": F.count("country"),
         "raw_subscriptions": F.count("cancelled_at"),

@@ -6,16 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from subtally.functions.dates import month_number
 from subtally.operators import star
 from subtally.plans.tables import MARTS, Tables
 from subtally.sources import Snapshot, Source, StoredSource, Transaction
-from subtally.sources.database import replace_tables
+from subtally.sources.parts import months_of, parts_for_copying
 from subtally.sources.schemas import OPERATIONAL_TABLES
 
 log = logging.getLogger(__name__)
 
 CHECKED_MART = "mart_mrr_daily"
 
+# These marts are stored by the month of a column, like the payments, so that a refresh can restate
+# single months.
+REVENUE_PERIODS = {"mart_mrr_daily": "date", "mart_revenue_by_country": "month"}
+
 
 def copy_raw(changes: Transaction, source: Source) -> None:
     """Replace the raw copies of the operational tables."""
@@ -43,10 +48,17 @@ def merge_plans(changes: Transaction, source: Source) -> DataFrame:
     return changes.table("dim_plans")
 
 
+def replace_payment_fact(changes: Transaction, raw: Source) -> DataFrame:
+    """Store the payment fact by month, so that later batches need to read only their own."""
+    facts = star.fact_payments(raw.whole_table("payments"))
+    months = parts_for_copying(facts, month_number("payment_date"))
+    return changes.replace("fact_payments", facts, months)
+
+
 def build_star(changes: Transaction, raw: Source, run_day: date) -> None:
     """Replace the user dimension and both facts, and complete the plan dimension."""
     changes.side_by_side(
-        lambda: changes.replace("fact_payments", star.fact_payments(raw.whole_table("payments"))),
+        lambda: replace_payment_fact(changes, raw),
         lambda: changes.replace(
             "fact_subscriptions", star.fact_subscriptions(raw.whole_table("subscriptions"), run_day)
         ),
@@ -59,9 +71,12 @@ def build_star(changes: Transaction, raw: Source, run_day: date) -> None:
 def build_marts(changes: Transaction, run_day: date) -> None:
     """Replace the four marts from the stored star schema, and make this the published state."""
     tables = Tables(changes.warehouse.spark, StoredSource(changes.base), run_day)
+    months = months_of(tables["fact_payments"], "payment_date")
 
     def build(name: str) -> None:
-        changes.replace(name, MARTS[name](tables))
+        period = REVENUE_PERIODS.get(name)
+        parts = months._replace(split_by=month_number(period)) if period else None
+        changes.replace(name, MARTS[name](tables), parts)
 
     changes.side_by_side(*(partial(build, name) for name in MARTS))
     changes.release_readers()
@@ -74,24 +89,6 @@ def count_published(snapshot: Snapshot) -> int:
     return rows
 
 
-def serve_marts(snapshot: Snapshot, database: str | None = None) -> None:
-    """Make the marts readable by name in the session's SQL, and in ``database`` if there is one.
-
-    A database at a JDBC address gets copies of them, all in one transaction. One of Spark's catalog
-    gets views, which are switched one after another.
-    """
-    spark, marts = snapshot.warehouse.spark, {name: snapshot.table(name) for name in MARTS}
-    for name, rows in marts.items():
-        rows.createOrReplaceTempView(name)
-    if database and database.startswith("jdbc:"):
-        replace_tables(spark, database, marts)
-    elif database:
-        for name in marts:
-            urls = map(snapshot.warehouse.storage.url, snapshot.folders(name))
-            scans = " UNION ALL ".join(f"SELECT * FROM parquet.`{url}`" for url in urls)
-            spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {scans}")
-
-
 def _hold_readers(changes: Transaction) -> None:
     """Keep readers on the last run's tables until this run has its marts."""
     if CHECKED_MART in changes:

@@ -1,7 +1,4 @@
-"""Ways to partition a stored table, so that a batch reads and rewrites only what it touches.
-
-The number of parts is bounded: one per calendar month, or about 1,200 for all 64-bit ids.
-"""
+"""Ways to partition a stored table, so that a batch reads and rewrites only what it touches."""
 
 from collections.abc import Iterable
 from datetime import date
@@ -11,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import EPOCH, month_number
-from subtally.session import estimated_bytes
 
-# A range of ids is about two million wide at first, and 2% of the ids below it later on.
-ID_SCALE = 100_000_000
-RANGES_PER_SCALE = 48
+# A range has about 17 million ids, and so some hundred megabytes at most, in a table of any size.
+ID_RANGE_BITS = 24
 
 # A task writes a file for every part that it has rows of. More than this many are too small.
 MAX_PARTS_PER_TASK = 8
 
-# Less than this is written in one piece instead of as many tiny parts.
-MIN_SCATTERED_BYTES = 2**24
-
 
 class Parts(NamedTuple):
     """Some parts of a table: the expression that numbers a row's part, and the numbers meant.
@@ -42,17 +34,19 @@ class Parts(NamedTuple):
         """These parts together with the ones that ``rows`` fall in."""
         return _parts(self.split_by, self.numbers | _touched(rows, self.split_by).numbers)
 
-    def too_many_for(self, rows: DataFrame) -> bool:
-        """Whether ``rows`` are too few to be worth splitting into these parts."""
-        return self.scattered and estimated_bytes(rows) < MIN_SCATTERED_BYTES
 
-    def for_copying(self, scan: DataFrame) -> "Parts":
-        """These parts for writing a table just as it is read, which is often in their order."""
-        if not self.scattered or self.too_many_for(scan):
-            return self
-        pieces = scan.select(self.split_by, F.spark_partition_id().alias("task")).distinct()
-        files, tasks = pieces.agg(F.count("*"), F.max("task") + 1).first()
-        return self._replace(scattered=files > len(self.numbers) + MAX_PARTS_PER_TASK * tasks)
+def id_range(column: str) -> Column:
+    """The number of an id's range. Ids are handed out in sequence, so recent ones share a few."""
+    return F.shiftright(column, ID_RANGE_BITS)
+
+
+def parts_for_copying(scan: DataFrame, split_by: Column) -> Parts:
+    """The parts of a table that is written just as it is read, which is often in their order."""
+    pieces = scan.select(split_by.alias("part"), F.spark_partition_id().alias("task")).distinct()
+    figures = (F.collect_set("part"), F.count("*"), F.max("task"))
+    numbers, files, last_task = pieces.agg(*figures).first()
+    scattered = files > len(numbers) + MAX_PARTS_PER_TASK * ((last_task or 0) + 1)
+    return Parts(split_by, frozenset(numbers), scattered)
 
 
 def months_of(rows: DataFrame, column: str) -> Parts:
@@ -67,17 +61,12 @@ def months_with(days: Iterable[date], column: str) -> Parts:
 
 
 def id_ranges_of(rows: DataFrame, column: str) -> Parts:
-    """The ranges of consecutive ids that ``rows`` fall in.
-
-    Ids are handed out in sequence, so the recent ones that a batch names share a few ranges. The
-    ranges widen with the ids, which keeps that true for a table of any size.
-    """
-    magnitude = F.log1p(F.greatest(column, F.lit(0)) / ID_SCALE)
-    return _touched(rows, F.floor(magnitude * RANGES_PER_SCALE))
+    """The ranges of consecutive ids that ``rows`` fall in."""
+    return _touched(rows, id_range(column))
 
 
 def _touched(rows: DataFrame, split_by: Column) -> Parts:
-    found = rows.select(split_by).distinct().collect()
+    found = rows.select(split_by.alias("part")).dropna().distinct().collect()
     return _parts(split_by, (number for (number,) in found))
 
 

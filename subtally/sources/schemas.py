@@ -55,6 +55,9 @@ SCHEMAS = {
         created_at=CLOCK,
     ),
     "plan_prices": columns(plan_type=TEXT, monthly_price=INT),
+    "plan_price_history": columns(
+        price_id=LONG, plan_type=TEXT, monthly_price=INT, valid_from=DATE, valid_to=DATE
+    ),
     "charge_results": columns(
         event_id=LONG,
         payment_id=LONG,

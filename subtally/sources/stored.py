@@ -15,10 +15,16 @@ NIGHTLY_NAMES = {
 
 
 class StoredSource:
-    """One state of a warehouse, be it the nightly run's or the one that the billing jobs keep."""
+    """One state of a warehouse.
 
-    def __init__(self, snapshot: Snapshot):
+    It may hold an input table twice: as the nightly run's raw copy, from which the facts and marts
+    are made, and as the billing jobs' ``books``. The raw copy is read unless the books are asked
+    for.
+    """
+
+    def __init__(self, snapshot: Snapshot, books: bool = False):
         self.snapshot = snapshot
+        self.books = books
 
     def __contains__(self, name: str) -> bool:
         return self._stored_name(name) in self.snapshot
@@ -32,4 +38,6 @@ class StoredSource:
         return self.snapshot.table(self._stored_name(name))
 
     def _stored_name(self, name: str) -> str:
-        return name if name in self.snapshot else NIGHTLY_NAMES.get(name, name)
+        nightly = NIGHTLY_NAMES.get(name, name)
+        wanted, other = (name, nightly) if self.books else (nightly, name)
+        return wanted if wanted in self.snapshot else other

@@ -103,9 +103,9 @@ class Transaction(Snapshot):
         super().__init__(base.warehouse, base.version + 1, manifest)
         self.base = base
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._store(name, rows, kept=[])
+    def replace(self, name: str, rows: DataFrame, parts: Parts | None = None) -> DataFrame:
+        """Make ``rows``, which lie in ``parts``, the whole table, and return them as stored."""
+        return self._store(name, rows, [], parts)
 
     def replace_parts(self, name: str, rows: DataFrame, parts: Parts) -> DataFrame:
         """Make ``rows`` the content of some parts of a table, and return them as stored.
@@ -214,8 +214,8 @@ class Warehouse:
             return []
         folder = f"{name}/{uuid.uuid4().hex}"
         log.info("writing %s", folder)
-        if parts is None or parts.too_many_for(rows) or len(parts.numbers) == 1:
-            if parts and len(parts.numbers) == 1:
+        if parts is None or len(parts.numbers) == 1:
+            if parts:
                 folder += f"/{PART_COLUMN}={min(parts.numbers)}"
             rows.write.parquet(self.storage.url(folder))
             return [folder]

@@ -127,7 +127,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         }
         for n in range(500)
     ]
-    return {
+    tables = {
         "users": users,
         "subscriptions": subscriptions,
         "payments": payments,
@@ -137,3 +137,14 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "signups": with_copies(signups),
         "user_extracts": with_copies(extracts),
     }
+    periods = [
+        {
+            "price_id": key(n),
+            "plan_type": pick(PLANS),
+            "monthly_price": pick([*PRICES.values(), 29000, 0]),
+            "valid_from": pick(DAYS[::2]),
+            "valid_to": pick([None, pick(DAYS)]),
+        }
+        for n in range(40)
+    ]
+    return tables | {"plan_price_history": periods}

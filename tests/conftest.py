@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from subtally.days import RUN_DAY_VARIABLE
 from subtally.session import build_session
+from subtally.sources import Snapshot
 from tests.awkward import awkward_rows
 from tests.support import RUN_DAY, write_tables
 
@@ -48,10 +49,9 @@ def configure(spark) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture
-def as_if_huge(configure, monkeypatch) -> None:
+def as_if_huge(configure) -> None:
     """Make every job take the way that it takes for very large tables."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("subtally.sources.parts.MIN_SCATTERED_BYTES", 0)
 
 
 def sample_tables(size: str) -> str:
@@ -95,3 +95,16 @@ def empty(tables) -> str:
 def root(tmp_path) -> str:
     """The folder for a new warehouse."""
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def folders_read(monkeypatch) -> set[str]:
+    """The warehouse folders that have been opened for reading so far."""
+    opened, read = set(), Snapshot._read
+
+    def note_and_read(snapshot: Snapshot, name: str, folders: list[str]):
+        opened.update(folders)
+        return read(snapshot, name, folders)
+
+    monkeypatch.setattr(Snapshot, "_read", note_and_read)
+    return opened

@@ -47,6 +47,7 @@ user = row_maker("users")
 subscription = row_maker("subscriptions")
 payment = row_maker("payments")
 price = row_maker("plan_prices")
+period = row_maker("plan_price_history")
 message = row_maker("charge_results")
 cancellation = row_maker("cancellations")
 signup = row_maker("signups")

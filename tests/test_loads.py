@@ -1,7 +1,8 @@
 from datetime import date, datetime, timedelta
 
 from subtally.jobs import definitions
-from subtally.plans import loads, nightly
+from subtally.plans import loads, nightly, quality, refresh
+from subtally.plans.tables import FACTS, MARTS
 from subtally.sources import FileSource, Warehouse
 from tests.support import (
     RUN_DAY,
@@ -12,6 +13,7 @@ from tests.support import (
     run_sql,
     sorted_rows,
     subscription,
+    user,
 )
 
 
@@ -49,13 +51,13 @@ def test_a_refresh_restates_only_the_dates_with_new_payments(spark, tables, root
     paid = [payment(key, subscription_id=1, payment_date=day) for key, day in days]
     warehouse = Warehouse(spark, root)
 
-    def refresh(payments: list[dict]) -> list[tuple]:
+    def fold(payments: list[dict]) -> list[tuple]:
         source = tables(payments=payments, subscriptions=[subscription(1)])
-        return sorted_rows(loads.incremental_mrr_refresh(spark, source, root).drop("plan_type"))
+        return sorted_rows(refresh.incremental_mrr_refresh(spark, source, root).drop("plan_type"))
 
-    refresh(paid[:2])
+    fold(paid[:2])
     january_folder, _ = warehouse.snapshot().folders("mart_mrr_daily")
-    assert refresh(paid) == [
+    assert fold(paid) == [
         (january, 1, 100, 100.0, 100, 0),
         (march, 1, 200, 100.0, 100, 1),
         (later, 1, 100, 100.0, None, 1),
@@ -63,17 +65,32 @@ def test_a_refresh_restates_only_the_dates_with_new_payments(spark, tables, root
     refreshed = warehouse.snapshot()
     assert january_folder in refreshed.folders("mart_mrr_daily")
 
-    assert [row[-2:] for row in refresh(paid)] == [(100, 0), (200, 0), (100, 0)]
+    assert [row[-2:] for row in fold(paid)] == [(100, 0), (200, 0), (100, 0)]
     assert warehouse.snapshot().tables == refreshed.tables
 
 
-def test_a_refresh_goes_on_from_the_nightly_run(spark, awkward, tables, root):
-    data = read_tables(awkward, "subscriptions", "payments")
-    earlier = tables(subscriptions=data["subscriptions"], payments=data["payments"][:2900])
-    nightly.run(FileSource(spark, earlier), Warehouse(spark, root), RUN_DAY)
-    loads.incremental_mrr_refresh(spark, awkward, root)
-    for name in ("mart_mrr_daily", "fact_payments"):
+def test_a_refresh_brings_the_nightly_run_up_to_date(spark, awkward, tables, root):
+    data = read_tables(awkward, "users", "subscriptions", "payments")
+    nightly.daily_warehouse_run(spark, tables(**{name: data[name][:-20] for name in data}), root)
+    refresh.incremental_mrr_refresh(spark, awkward, root)
+    for name in ("dim_users", *FACTS, *MARTS):
         assert_same(Warehouse(spark, root).table(name), run_sql(definitions()[name], awkward))
+    balanced = run_sql(definitions()["revenue_reconciliation"], awkward)
+    assert_same(quality.revenue_reconciliation(spark, root), balanced)
+
+
+def test_a_refresh_of_one_payment_touches_one_month(spark, tables, root, folders_read):
+    known = {"users": [user(1)], "subscriptions": [subscription(1, user_id=1)]}
+    year = [payment(n, subscription_id=1, payment_date=date(2024, n, 1)) for n in range(1, 13)]
+    late = payment(13, subscription_id=1, payment_date="2024-03-02")
+    source = FileSource(spark, tables(payments=year, **known))
+    before = nightly.run(source, Warehouse(spark, root), RUN_DAY)
+    folders_read.clear()
+    refresh.incremental_mrr_refresh(spark, tables(payments=[late], **known), root)
+    after = Warehouse(spark, root).snapshot()
+    for name in ("mart_mrr_daily", "mart_revenue_by_country"):
+        assert len(set(before.folders(name)) & set(after.folders(name))) == 11
+    assert len(folders_read & set(before.folders("fact_payments"))) == 1
 
 
 def test_history_keeps_its_order_through_a_clock_change(spark, tables):

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from subtally.jobs import definitions, jobs
-from subtally.plans import layers, nightly, reports, single_tables
+from subtally.plans import analyst_sql, billing, layers, nightly, reports, serving, single_tables
 from subtally.plans.tables import FACTS, MARTS, read
 from subtally.sources import FileSource, NotCommitted, Warehouse
 from subtally.sources.schemas import SchemaError
@@ -158,6 +158,65 @@ def test_layers_can_be_run_one_by_one(spark, source_paying, root):
             assert rows_of(session.sql("SELECT daily_revenue FROM mart_mrr_daily")) == [(amount,)]
 
 
+def test_a_billing_job_in_the_same_warehouse_does_not_shadow_the_source(spark, source_paying, root):
+    billing.billing_day_run(spark, source_paying(100), root)
+    totals = rows_of(nightly.daily_warehouse_run(spark, source_paying(1000), root))
+    for name in ("raw_payments", "fact_payments", "mart_mrr_daily"):
+        assert (name, 1, 1000) in totals
+
+
+REVENUE_THREE_WAYS = """
+    SELECT net_amount FROM {0}fact_payments UNION ALL SELECT daily_revenue FROM {0}mart_mrr_daily
+    UNION ALL SELECT revenue FROM {0}mart_revenue_by_country"""
+
+
+def test_between_any_two_statements_catalog_views_are_all_old_or_all_new(
+    spark, source_paying, root, monkeypatch
+):
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop")
+    old, new = (
+        nightly.run(FileSource(spark, source_paying(amount)), Warehouse(spark, root), RUN_DAY)
+        for amount in (100, 250)
+    )
+    serving.serve(old, "shop")
+    seen, run = [], spark.sql
+
+    def look() -> None:
+        seen.append(rows_of(spark.newSession().sql(REVENUE_THREE_WAYS.format("shop."))))
+
+    monkeypatch.setattr(spark, "sql", lambda statement: look() or run(statement))
+    serving.serve(new, "shop")
+    look()
+    assert seen == [[(100,)] * 3, [(250,)] * 3]
+
+
+def test_a_catalog_view_reads_only_its_table_and_shows_new_columns(
+    spark, tables, source_paying, root
+):
+    spark.sql("CREATE DATABASE IF NOT EXISTS growing")
+    nightly.daily_warehouse_run(spark, tables(), root, database="growing")
+    assert spark.newSession().table("growing.fact_payments").isEmpty()
+    source = source_paying(100)
+    set_column(source, "payments", "card", pa.array(["blue"]))
+    nightly.daily_warehouse_run(spark, source, root, database="growing")
+    cards = spark.newSession().sql("SELECT card FROM growing.fact_payments WHERE amount = 100")
+    assert rows_of(cards) == [("blue",)]
+    assert all("/fact_payments/" in file for file in cards.inputFiles())
+
+
+def test_own_sql_sees_only_whole_publishes(spark, source_paying, root):
+    def seen() -> list[tuple]:
+        return rows_of(analyst_sql.run_sql(spark, root, REVENUE_THREE_WAYS.format("")))
+
+    nightly.daily_warehouse_run(spark, source_paying(100), root)
+    later = FileSource(spark, source_paying(250))
+    with pytest.raises(Killed):
+        nightly.run(later, FaultyWarehouse(spark, root, "mart_mrr_daily", [Killed()]), RUN_DAY)
+    assert seen() == [(100,)] * 3
+    nightly.daily_warehouse_run(spark, later, root)
+    assert seen() == [(250,)] * 3
+
+
 def test_the_check_fails_without_a_mart(spark, source_paying, root):
     layers.load_raw_tables(spark, source_paying(100), root)
     with pytest.raises(NotCommitted):

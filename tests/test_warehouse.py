@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from subtally.operators.rows import literal_rows
 from subtally.sources import NotCommitted, Warehouse, id_ranges_of, months_of
+from subtally.sources.parts import id_range, parts_for_copying
 from subtally.sources.warehouse import ConcurrentCommit
 from tests.support import sorted_rows
 
@@ -103,35 +104,27 @@ def test_appended_rows_may_lack_columns_or_bring_new_ones(warehouse, dated):
     assert sorted_rows(warehouse.table("a")) == [(1, JANUARY, None), (2, None, "x")]
 
 
-def test_recent_ids_share_few_ranges_in_a_table_of_any_size(spark):
-    for highest in (10**6, 10**10, 10**13, 2**62):
-        newest_percent = spark.range(highest - highest // 100, highest, highest // 10**4)
-        assert len(id_ranges_of(newest_percent, "id").numbers) <= 2
-    extremes = literal_rows(spark, [(-(2**63),), (2**63 - 1,)], "id")
-    assert id_ranges_of(extremes, "id").numbers <= set(range(1250))
+def test_ranges_of_ids_are_equally_wide_in_a_table_of_any_size(spark):
+    for lowest in (-(2**63), 0, 2**40, 2**62):
+        assert len(id_ranges_of(spark.range(lowest, lowest + 2**26, 2**16), "id").numbers) == 4
 
 
-@pytest.mark.parametrize(("least_bytes", "folders"), [(0, 12), (2**24, 1)])
-def test_only_large_writes_are_split_into_many_parts(
-    warehouse, dated, monkeypatch, least_bytes, folders
-):
-    monkeypatch.setattr("subtally.sources.parts.MIN_SCATTERED_BYTES", least_bytes)
+def test_even_a_tiny_table_is_split_into_its_parts(warehouse, dated):
     year, update = dated(*((n, date(2025, n, 15)) for n in range(1, 13))), dated((0, MARCH))
     with warehouse.transaction() as changes:
         changes.append("a", year, months_of(year, "day"))
-        assert len(changes.folders("a")) == folders
+        assert len(changes.folders("a")) == 12
         assert sorted_rows(changes.table("a", months_of(update, "day"))) == [(3, MARCH)]
         changes.replace_parts("a", update, months_of(update, "day"))
     assert sorted_rows(warehouse.table("a"), "id") == [(n,) for n in range(13) if n != 3]
 
 
-def test_a_copy_is_shuffled_only_if_its_rows_are_out_of_order(spark, monkeypatch):
-    monkeypatch.setattr("subtally.sources.parts.MIN_SCATTERED_BYTES", 0)
+def test_a_copy_is_shuffled_only_if_its_rows_are_out_of_order(spark):
     ordered = spark.range(0, 10**9, 10**5, numPartitions=8)
     shuffled = ordered.select((F.col("id") * 7919 % 10**9).alias("id"))
-    parts = id_ranges_of(ordered, "id")
-    assert parts.scattered and parts.for_copying(shuffled).scattered
-    assert not parts.for_copying(ordered).scattered
+    parts = parts_for_copying(ordered, id_range("id"))
+    assert parts.numbers == id_ranges_of(ordered, "id").numbers and not parts.scattered
+    assert parts_for_copying(shuffled, id_range("id")).scattered
 
 
 def test_unused_folders_are_those_that_no_kept_version_reads(warehouse, dated):
