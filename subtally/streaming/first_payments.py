@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between
 from subtally.functions.payments import is_paid
-from subtally.operators.rows import earliest, union_all
+from subtally.operators.rows import among, earliest, union_all
 from subtally.operators.skew import lookup
 from subtally.session import cached
 from subtally.sources import FileSource, Parts, Transaction, Warehouse, id_ranges_of
@@ -41,16 +41,19 @@ def stream_first_payment_match(
 def _fold(changes: Transaction, batch: DataFrame, within_days: int) -> None:
     """A payment is kept only until its subscription is known, and only the first of each date.
 
-    Most payments are renewals, which change nothing. They are dropped before the parts to rewrite
-    are chosen, which leaves those of the recent subscriptions.
+    Only the stored subscriptions that the batch's payments name are looked up. Most payments are
+    renewals, which change nothing, and are dropped before the parts to rewrite are chosen.
     """
     arrived = batch.dropna(subset="start_date").select(*START_COLUMNS)
     payments = batch.dropna(subset="payment_id").select(*PAYMENT_COLUMNS)
 
-    def with_stored(rows: DataFrame, table: str, parts: Parts | None = None) -> DataFrame:
+    def with_stored(rows: DataFrame, table: str, parts: Parts) -> DataFrame:
         return changes.table_or_empty(table, rows, parts).select(*rows.columns).union(rows)
 
-    with cached(_placed(payments, with_stored(arrived, MATCHES), within_days)) as placed:
+    payers = payments.select("subscription_id").distinct()
+    known = changes.table_or_empty(MATCHES, arrived, id_ranges_of(payments, "subscription_id"))
+    starts = among(known.select(*START_COLUMNS), payers, "subscription_id").union(arrived)
+    with cached(_placed(payments, starts, within_days)) as placed:
         parts = id_ranges_of(union_all([arrived, placed]), "subscription_id")
         if WAITING in changes:
             placed = placed.union(_placed(changes.table(WAITING, parts), arrived, within_days))

@@ -11,11 +11,12 @@ from subtally.functions.dates import month_start
 from subtally.operators import billing, marts, star
 from subtally.operators.rows import totals, union_all, unseen
 from subtally.session import cached
-from subtally.sources import FileSource, Transaction, Warehouse, id_ranges_of, months_of
+from subtally.sources import FileSource, Parts, Transaction, Warehouse, id_ranges_of, months_of
 from subtally.streaming.runner import follow
 
 LIVE_REVENUE = "live_mrr_daily"
 LIVE_CHURN = "live_churn_monthly"
+REQUESTS, COUNTED = "cancellation_requests", "counted_cancellations"
 
 
 def stream_mrr_daily(
@@ -44,14 +45,30 @@ def stream_churn_monthly(
 ) -> DataFrame:
     """Keep the churn per start month and plan current as cancellation requests arrive.
 
-    A request dated after the run day is put off to the first batch of a run that reaches its date.
+    Each start counts afresh, from the subscriptions as they are now and from all requests so far.
+    So a request that is dated after the run day counts from the first start that reaches its date.
     """
-    run_day = run_day or today()
-    files = FileSource(spark, source)
+    files, target = FileSource(spark, source), Warehouse(spark, warehouse)
     requests = files.stream("cancellations", files_per_batch)
     requests = requests.select("subscription_id", "cancel_date").dropna()
-    fold = partial(_fold_requests, subscriptions=files.table("subscriptions"), day=run_day)
-    return follow(requests, fold, Warehouse(spark, warehouse), LIVE_CHURN, every)
+    subscriptions, day = files.table("subscriptions"), run_day or today()
+
+    def fold(changes: Transaction, batch: DataFrame) -> None:
+        parts = id_ranges_of(batch, "subscription_id")
+        changes.side_by_side(
+            lambda: _count_cancellations(changes, _ended(subscriptions, batch, day), parts),
+            lambda: changes.append(REQUESTS, batch.distinct(), parts),
+        )
+
+    with target.transaction() as changes:
+        on_record = marts.monthly_churn(star.fact_subscriptions(subscriptions, day))
+        counts = [on_record.withColumn("newly_cancelled", F.lit(0))]
+        if REQUESTS in changes:
+            so_far = changes.table(REQUESTS)
+            parts = id_ranges_of(so_far, "subscription_id")
+            counts.append(changes.replace(COUNTED, _ended(subscriptions, so_far, day), parts))
+        _store_churn(changes, *counts)
+    return follow(requests, fold, target, LIVE_CHURN, every)
 
 
 def _fold_payments(changes: Transaction, batch: DataFrame, files: FileSource) -> None:
@@ -77,35 +94,26 @@ def _fold_payments(changes: Transaction, batch: DataFrame, files: FileSource) ->
         changes.replace(LIVE_REVENUE, mart)
 
 
-def _fold_requests(
-    changes: Transaction, batch: DataFrame, subscriptions: DataFrame, day: date
-) -> None:
-    requests = changes.table_or_empty("postponed_requests", batch).unionByName(batch)
-    postponed = requests.where(F.col("cancel_date") > day).distinct()
-    changes.side_by_side(
-        lambda: _count_cancellations(changes, requests, subscriptions, day),
-        lambda: changes.replace("postponed_requests", postponed),
+def _ended(subscriptions: DataFrame, requests: DataFrame, day: date) -> DataFrame:
+    """The subscriptions that the requests end, each as a row that adds one to the churn mart."""
+    return billing.newly_cancelled(subscriptions, requests, day).select(
+        "subscription_id",
+        month_start("start_date").alias("month"),
+        "plan_type",
+        F.lit(1).alias("newly_cancelled"),
+        F.lit(1).alias("churned_subscriptions"),
     )
 
 
-def _count_cancellations(
-    changes: Transaction, requests: DataFrame, subscriptions: DataFrame, day: date
-) -> None:
-    parts = id_ranges_of(requests, "subscription_id")
-    ended = billing.newly_cancelled(subscriptions, requests, day).select(
-        "subscription_id", month_start("start_date").alias("month"), "plan_type"
-    )
-    counted = changes.table_or_empty("counted_cancellations", ended, parts)
-    fresh = ended.join(counted, "subscription_id", "left_anti")
-    added = changes.append("counted_cancellations", fresh, parts).withColumns(
-        {"newly_cancelled": F.lit(1), "churned_subscriptions": F.lit(1)}
-    )
-    if LIVE_CHURN in changes:
-        so_far = changes.table(LIVE_CHURN)
-    else:
-        so_far = marts.monthly_churn(star.fact_subscriptions(subscriptions, day))
+def _count_cancellations(changes: Transaction, ended: DataFrame, parts: Parts) -> None:
+    with cached(ended):
+        fresh = unseen(ended, changes.table_or_empty(COUNTED, ended, parts), "subscription_id")
+        _store_churn(changes, changes.table(LIVE_CHURN), changes.append(COUNTED, fresh, parts))
+
+
+def _store_churn(changes: Transaction, *counts: DataFrame) -> None:
     mart = (
-        union_all([added, so_far])
+        union_all(counts)
         .groupBy("month", "plan_type")
         .agg(*totals("new_subscriptions", "newly_cancelled", "churned_subscriptions"))
         .withColumn("churn_rate_pct", marts.churn_rate())

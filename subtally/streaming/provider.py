@@ -7,9 +7,10 @@ from subtally.functions.dates import hour_start
 from subtally.functions.payments import FAILED, REFUNDED, SUCCESS, has_known_outcome
 from subtally.functions.ratios import percent
 from subtally.operators.billing import MESSAGE_ORDER, as_payments
-from subtally.operators.rows import latest, totals, union_all, unseen
+from subtally.operators.rows import among, latest, totals, union_all, unseen
 from subtally.operators.skew import lookup
 from subtally.operators.star import fact_payments
+from subtally.session import cached
 from subtally.sources import FileSource, Transaction, Warehouse, id_ranges_of, months_of
 from subtally.streaming.runner import follow
 
@@ -66,9 +67,20 @@ def stream_failure_streaks(
 
 
 def _fold_payments(changes: Transaction, batch: DataFrame) -> None:
-    parts = id_ranges_of(batch, "payment_id")
-    rivals = changes.table_or_empty(LIVE_PAYMENTS, batch, parts).unionByName(batch)
-    changes.replace_parts(LIVE_PAYMENTS, latest(rivals, ["payment_id"], MESSAGE_ORDER), parts)
+    """New payments are appended. Only a range of ids in which a row is outdated is rewritten."""
+    key, moment = "payment_id", F.struct(*MESSAGE_ORDER)
+    parts, newest = id_ranges_of(batch, key), latest(batch, [key], MESSAGE_ORDER)
+    if LIVE_PAYMENTS not in changes:
+        changes.append(LIVE_PAYMENTS, newest, parts)
+        return
+    known = among(changes.table(LIVE_PAYMENTS, parts), batch.select(key).distinct(), key)
+    with cached(newest.join(known.select(key, moment.alias("known")), key, "left")) as compared:
+        newer = compared.where(moment > F.col("known")).drop("known")
+        outdated = id_ranges_of(newer, key)
+        kept = changes.table(LIVE_PAYMENTS, outdated).join(newer, key, "left_anti")
+        changes.replace_parts(LIVE_PAYMENTS, kept.unionByName(newer), outdated)
+        fresh = compared.where(F.isnull("known")).drop("known")
+        changes.append(LIVE_PAYMENTS, fresh, id_ranges_of(fresh, key))
 
 
 def _fold_outcomes(changes: Transaction, batch: DataFrame) -> None:

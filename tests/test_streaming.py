@@ -8,13 +8,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from subtally.jobs import definitions, jobs
-from subtally.sources import Transaction, Warehouse
-from subtally.streaming import marts, provider
+from subtally.operators.billing import as_payments
+from subtally.operators.rows import union_all
+from subtally.sources import FileSource, Transaction, Warehouse
+from subtally.streaming import first_payments, marts, provider
 from tests.awkward import awkward_rows
 from tests.support import (
     assert_same,
     cancellation,
     message,
+    payment,
     rows_of,
     run_sql,
     subscription,
@@ -48,20 +51,22 @@ def test_batches_and_stops_do_not_change_the_result(spark, tmp_path, root, monke
 
     def commit_and_die(changes: Transaction, commit=Transaction.commit) -> None:
         commit(changes)
-        raise OSError("stopped before Spark noted the batch as done")
+        if changes.notes != changes.base.notes:
+            raise OSError("stopped before Spark noted the batch as done")
 
     deliver_third(0)
     assert_same(job(spark, str(source), root), run_sql(definitions()[name], source))
 
     deliver_third(1)
     deliver_third(2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="noted"):
         patch.setattr(Transaction, "commit", commit_and_die)
         job(spark, str(source), root, files_per_batch=1)
 
     result = job(spark, str(source), root, files_per_batch=1)
     assert_same(result, run_sql(definitions()[name], source))
-    assert Warehouse(spark, root).latest_version() == 3
+    recounts_at_start = 3 if name == "stream_churn_monthly" else 0
+    assert Warehouse(spark, root).latest_version() == 3 + recounts_at_start
 
 
 def test_a_batch_that_was_written_but_not_committed_is_done_again(spark, small, root, monkeypatch):
@@ -104,3 +109,58 @@ def test_a_request_for_a_later_day_counts_once_that_day_has_come(spark, tmp_path
         mart = marts.stream_churn_monthly(spark, str(tmp_path), root, run_day=day)
         counts += rows_of(mart, "newly_cancelled")
     assert counts == [(0,), (2,)]
+
+
+def test_a_restart_without_new_requests_counts_those_that_are_due(spark, tmp_path, root):
+    deliver(tmp_path, "subscriptions", [subscription(1)])
+    deliver(
+        tmp_path, "cancellations", [cancellation(1, subscription_id=1, cancel_date="2025-06-21")]
+    )
+    for day, count in ((20, 0), (21, 1)):
+        mart = marts.stream_churn_monthly(spark, str(tmp_path), root, run_day=date(2025, 6, day))
+        assert rows_of(mart, "newly_cancelled") == [(count,)]
+
+
+def test_cohorts_grow_with_the_subscriptions_between_two_starts(spark, tmp_path, root):
+    for key in (1, 2):
+        deliver(tmp_path, "subscriptions", [subscription(key)])
+        request = cancellation(key, subscription_id=key, cancel_date="2025-06-01")
+        deliver(tmp_path, "cancellations", [request])
+        mart = marts.stream_churn_monthly(spark, str(tmp_path), root)
+        assert rows_of(mart) == [(date(2025, 1, 1), "Basic", key, key, key, 100.0)]
+
+
+FAR_APART = [number << 40 for number in range(1, 11)]
+
+
+def test_one_message_reads_and_rewrites_only_its_range_of_ids(spark, tmp_path, root, folders_read):
+    def folders_after(messages: list[dict]) -> set[str]:
+        deliver(tmp_path, "charge_results", messages)
+        stream = FileSource(spark, str(tmp_path)).table("charge_results")
+        batch = stream.where(stream.event_id.isin([row["event_id"] for row in messages]))
+        folders_read.clear()
+        with Warehouse(spark, root).transaction() as changes:
+            provider._fold_payments(changes, as_payments(batch))
+        return set(changes.folders(provider.LIVE_PAYMENTS))
+
+    before = folders_after([message(key, payment_id=key) for key in FAR_APART])
+    appended = folders_after([message(1, payment_id=FAR_APART[0] + 1)])
+    assert before < appended and len(folders_read & before) == 1
+    updated = folders_after([message(2, payment_id=FAR_APART[5], occurred_at="2025-06-21 00:00")])
+    assert appended - updated == folders_read & appended and len(appended - updated) == 1
+
+
+def test_one_payment_reads_and_rewrites_only_its_range_of_matches(
+    spark, tables, root, folders_read
+):
+    source = tables(subscriptions=map(subscription, FAR_APART))
+    starts = first_payments.stream_first_payment_match(spark, source, root)
+    paid = FileSource(spark, tables(payments=[payment(1, subscription_id=FAR_APART[3])]))
+    batch = union_all([starts.limit(0), paid.table("payments")])
+    folders_read.clear()
+    with Warehouse(spark, root).transaction() as changes:
+        first_payments._fold(changes, batch, within_days=7)
+    before, after = (
+        set(state.folders(first_payments.MATCHES)) for state in (changes.base, changes)
+    )
+    assert before - after == folders_read & before and len(before - after) == 1
