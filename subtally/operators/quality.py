@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import month_start
-from subtally.functions.payments import FAILED, SUCCESS, is_paid, is_refunded, net_amount
+from subtally.functions.payments import FAILED, SUCCESS, is_failed, is_paid, is_refunded, net_amount
 from subtally.functions.subscriptions import ACTIVE, CANCELLED, has_cancel_date
-from subtally.operators.billing import final_outcomes
-from subtally.operators.rows import each_between, literal_rows, totals, union_all
+from subtally.operators.billing import MESSAGE_ORDER, as_payments
+from subtally.operators.rows import among, each_between, latest, literal_rows, totals, union_all
 from subtally.operators.skew import lookup
 from subtally.operators.star import STANDARD_PRICES, dim_users, paid_by_month, with_owner
 
@@ -171,30 +171,37 @@ def revenue_alerts(daily_revenue: DataFrame, last_day: date, days: int = 28) ->
     )
 
 
-def provider_differences(payments: DataFrame, messages: DataFrame, last_day: date) -> DataFrame:
+def provider_differences(
+    payments: DataFrame, messages: DataFrame, last_day: date, feed_start: date | None = None
+) -> DataFrame:
     """The charges up to ``last_day`` on which the payments and the provider's last word differ.
 
-    Only the days that the messages reach back to are searched for payments without a message.
+    A message is expected for every payment from ``feed_start`` on, by default the day of the first
+    message. Older payments are looked at only if a message names them, as a late refund does.
     """
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
+    def side(rows: DataFrame, name: str, understood: Column) -> DataFrame:
         outcome = F.struct("status", is_refunded().alias("refunded")).alias("outcome")
-        revenue = F.when(is_paid(), net_amount()).otherwise(0).alias("revenue")
+        revenue = F.when(is_paid(), net_amount()).when(understood, 0).alias("revenue")
         told = F.struct("payment_date", "amount", outcome, revenue)
         return rows.select("payment_id", told.alias(name))
 
-    first_day, first_id = (messages.agg(F.min(of)).scalar() for of in ("charge_date", "payment_id"))
-    is_recent = (F.col("payment_date") >= first_day) | (F.col("payment_id") >= first_id)
+    first_message = messages.agg(F.min("occurred_at").cast("date")).scalar()
+    is_recent = F.col("payment_date") >= (feed_start or first_message)
+    last_words = latest(as_payments(messages), ["payment_id"], MESSAGE_ORDER)
+    named = messages.select("payment_id").distinct()
+    older = among(payments.where(~is_recent), named, "payment_id")
     booked, reported = F.col("booked"), F.col("reported")
     finding = (
-        F.when(booked.isNull(), "not_booked")
-        .when(reported.isNull() & (booked["payment_date"] >= first_day), "not_reported")
+        F.when(reported.isNull(), "not_reported")
+        .when(reported["revenue"].isNull(), "unrecognised_outcome")
+        .when(booked.isNull(), "not_booked")
         .when(booked["amount"] != reported["amount"], "amount_differs")
         .when(booked["outcome"] != reported["outcome"], "outcome_differs")
     )
     return (
-        side(payments.where(is_recent), "booked")
-        .join(side(final_outcomes(messages), "reported"), "payment_id", "full")
+        side(payments.where(is_recent).union(older), "booked", understood=F.lit(True))
+        .join(side(last_words, "reported", understood=is_failed()), "payment_id", "full")
         .select(
             "payment_id",
             F.coalesce("booked.payment_date", "reported.payment_date").alias("payment_date"),

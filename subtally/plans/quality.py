@@ -51,11 +51,14 @@ def revenue_reconciliation(
 
 
 def provider_reconciliation(
-    spark: SparkSession, source: Location, run_day: date | None = None
+    spark: SparkSession,
+    source: Location,
+    run_day: date | None = None,
+    feed_start: date | None = None,
 ) -> DataFrame:
     """The charges on which the books and the payment provider disagree, with the money at stake."""
     tables = read(spark, source, "payments", "charge_results")
-    return quality.provider_differences(*tables, source_end(run_day or today()))
+    return quality.provider_differences(*tables, source_end(run_day or today()), feed_start)
 
 
 def late_arrival_profile(spark: SparkSession, source: Location) -> DataFrame:
