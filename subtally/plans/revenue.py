@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from subtally.days import previous_month_end, today
-from subtally.operators import recurring, revenue, sketches
+from subtally.operators import pricing, recurring, revenue, sketches
 from subtally.plans.tables import read
 from subtally.sources import Location, Warehouse
 
@@ -59,6 +59,12 @@ def revenue_by_country_at_payment(spark: SparkSession, source: Location) -> Data
     return revenue.by_country_at_payment(*tables)
 
 
+def price_realisation(spark: SparkSession, source: Location) -> DataFrame:
+    """Discounts and overcharges per month and plan, against the list price on each charge's day."""
+    tables = read(spark, source, "payments", "subscriptions", "plan_price_history")
+    return pricing.realisation(*tables)
+
+
 def failed_payment_recovery(
     spark: SparkSession, source: Location, within_days: int = 14
 ) -> DataFrame:
