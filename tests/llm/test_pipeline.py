@@ -15,7 +15,10 @@ def folder(spark, tmp_path_factory) -> str:
     random, path = Random(1), tmp_path_factory.mktemp("corpus")
     item = prose(random, 25)
     languages = random.choices(["en", "de", "fr", "es"], [7, 1, 1, 1], k=len(CLEAN))
-    rows = [(key, prose(random, random.randint(60, 200), lang), lang) for key, lang in zip(CLEAN, languages)]
+    rows = [
+        (key, prose(random, random.randint(60, 200), lang), lang)
+        for key, lang in zip(CLEAN, languages)
+    ]
     rows += [(key, prose(random, 80).replace(" ", "$$$ "), "en") for key in JUNK]
     rows += [(key, text.replace(" ", "\n", 1), lang) for key, (_, text, lang) in zip(COPIES, rows)]
     rows += [(key, f"{prose(random, 60)} {item} {prose(random, 40)}", "en") for key in LEAKS]

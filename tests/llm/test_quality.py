@@ -64,10 +64,8 @@ def test_the_views_teach_each_other_what_no_label_shows(spark):
     ]
     docs = documents(spark, rows)
     labels = labels_of(spark, [(key, int(key < 300), 0) for key in range(600)])
-    alone, together = (
-        np.mean(rows_of(score_quality(docs, labels, exchanges=n).where("doc_id >= 900"), "content_score"))
-        for n in (0, 2)
-    )
+    judged = (score_quality(docs, labels, exchanges=n).where("doc_id >= 900") for n in (0, 2))
+    alone, together = (np.mean(rows_of(scores, "content_score")) for scores in judged)
     assert together < 0.02 and together < alone / 3
 
 
