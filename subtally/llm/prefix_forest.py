@@ -1,6 +1,7 @@
 """Approximate nearest neighbours by a forest of hash prefixes (Bawa, Condie and Ganesan, 2005)."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import one_per_id
+from subtally.llm.frames import one_per_id, stored
 from subtally.llm.words import ranges
 
 HASH_BITS = 32
@@ -18,6 +19,13 @@ ROWS_PER_PRODUCT = 1024
 NEIGHBOURS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
+class Goal(NamedTuple):
+    """Each of a query's ``k`` nearest vectors is to be found with a probability of ``recall``."""
+
+    k: int
+    recall: float
+
+
 class PrefixForest:
     """The index of one shard: per tree, the sorted hash strings of its vectors.
 
@@ -50,13 +58,14 @@ class PrefixForest:
         return np.vstack(strings).view(">u4") | np.arange(self.trees) << HASH_BITS
 
     def search(
-        self, query: np.ndarray, hashes: np.ndarray, k: int, recall: float, seen: np.ndarray
+        self, query: np.ndarray, hashes: np.ndarray, goal: Goal, reach: float, seen: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest rows found and their distances. Rows marked in ``seen`` are skipped.
+        """The nearest rows found and their distances. Rows marked in ``seen`` are skipped.
 
         The search descends to the longest prefix that the query shares with any vector, and then
         ascends in all trees together, one bit at a time, marking the rows that it compares. It
-        stops once a vector as near as the k-th would have been met with probability ``recall``.
+        stops when it has a candidate per tree, and is as sure as the ``goal`` asks to have met any
+        vector that is within ``reach`` and as near as its k-th.
         """
         best, distances = np.empty(0, np.int32), np.empty(0)
         for depth in range(self._longest_prefix(hashes), -1, -1):
@@ -69,11 +78,11 @@ class PrefixForest:
             seen |= met
             measured = np.sqrt(np.square(self.vectors[new] - query).sum(axis=1))
             best, distances = np.append(best, new), np.append(distances, measured)
-            nearest = np.lexsort((best, distances))[:k]
+            nearest = np.lexsort((best, distances))[: goal.k]
             best, distances = best[nearest], distances[nearest]
-            if len(best) == k:
-                missed = (1 - self._bit_agreement(query, distances[-1]) ** depth) ** self.trees
-                if missed <= 1 - recall:
+            if len(best) == goal.k and np.count_nonzero(seen) >= self.trees:
+                agreement = self._bit_agreement(query, min(reach, distances[-1]))
+                if (1 - agreement**depth) ** self.trees <= 1 - goal.recall:
                     break
         return best, distances
 
@@ -94,7 +103,7 @@ def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    recall: float = 0.9,
+    recall: float = 0.95,
     trees: int = 128,
     shard_rows: int = 32_768,
     seed: int = 0,
@@ -103,9 +112,10 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``. Every vector is indexed: they are dealt by id
     into shards of about ``shard_rows``, so that no group of copies can overfill one, and each
-    shard's forest is searched with all queries, in blocks of the same size. Each true neighbour is
-    found with a probability of at least ``recall``; the clearer it stands out, the fewer are
-    compared.
+    shard's forest is searched with all queries, in blocks of the same size. A first pass stays near
+    the leaves, and tells how far a query's k-th neighbour can be at most. The second ascends until
+    each true neighbour is found with a probability of at least ``recall``. So the clearer the
+    neighbours stand out, the fewer vectors are compared, also in the shards that hold none.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in
     double precision. Ties go to the smaller id.
@@ -121,27 +131,33 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return NEIGHBOURS.empty_table()
-        (ids, indexed), (query_ids, asked) = _unpacked(shard), _unpacked(block)
-        forest = PrefixForest(indexed, trees, seed)
+        (ids, indexed), (owners, asked) = _unpacked(shard.sort_by("vec_id")), _unpacked(block)
+        forest, reaches = PrefixForest(indexed, trees, seed), block["reach"].to_numpy()
         rows, scores = zip(
             *(
-                forest.search(query, hashes, k, recall, seen=ids == own)
-                for own, query, hashes in zip(query_ids, asked, forest.hashes(asked))
+                forest.search(query, hashes, Goal(k, recall), reach, seen=ids == own)
+                for own, query, hashes, reach in zip(owners, asked, forest.hashes(asked), reaches)
             )
         )
-        owners = np.repeat(query_ids, list(map(len, rows)))
+        owners = np.repeat(owners, list(map(len, rows)))
         return pa.table([owners, ids[np.concatenate(rows)], np.concatenate(scores)], NEIGHBOURS)
 
-    cell = ("shard", "block", "length")
-    vectors = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    queries = queries.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
-    found = vectors.groupBy(*cell).cogroup(queries.groupBy(*cell))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (
-        found.applyInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    def ranked(asking: DataFrame) -> DataFrame:
+        cell = ("shard", "block", "length")
+        left = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
+        right = asking.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return (
+            left.groupBy(*cell)
+            .cogroup(right.groupBy(*cell))
+            .applyInArrow(search, "query_id long, vec_id long, score double")
+            .select("query_id", rank.alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+        )
+
+    kth = ranked(queries.withColumn("reach", F.lit(0.0))).where(F.col("rank") == k)
+    reaches = stored(kth.select("query_id", "score").toDF("vec_id", "reach"), "reaches")
+    return ranked(queries.join(reaches, "vec_id", "left").fillna(math.inf, "reach"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -161,6 +177,5 @@ def _each_of(count: int) -> Column:
 
 
 def _unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     values = pc.list_flatten(rows["embedding"]).to_numpy()
     return rows["vec_id"].to_numpy(), values.reshape(len(rows), -1)

@@ -145,7 +145,9 @@ def _stretches(words: Words, hashes: np.ndarray, length: int) -> tuple[np.ndarra
     half, text = length // 2, words.text_of()
     pair_sums = np.cumsum(scramble(hashes + scramble(np.roll(hashes, 1))))
     runs = pair_sums[half - 1 :] - pair_sums[: 1 - half]
-    lowest = sliding_window_view(runs, length - half + 1).argmin(axis=1)
+    # Searching a view copies it, so that of a long text is searched in parts.
+    views = np.array_split(sliding_window_view(runs, length - half + 1), len(runs) // 2**15 + 1)
+    lowest = np.concatenate([view.argmin(axis=1) for view in views])
     starts = np.flatnonzero(text[: len(lowest)] == text[length - 1 :])
     at, first, count = np.unique(starts + lowest[starts], return_index=True, return_counts=True)
     return starts[first], count + length - 1, runs[at].view(np.int64)

@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from subtally.llm.prefix_forest import PrefixForest, nearest_neighbours
+from subtally.llm.prefix_forest import Goal, PrefixForest, nearest_neighbours
 from subtally.llm.queries import embedding_neighbours
 from tests.llm.support import with_clashing
 from tests.support import read_tables, rows_of, sorted_rows
@@ -57,13 +57,14 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
     assert len(found) == 3200 and recall_of(found, dict(enumerate(points))) >= 0.9
 
 
-def test_clear_neighbours_are_found_among_few_candidates():
+def test_few_vectors_are_compared_if_clear_neighbours_are_here_or_elsewhere():
     points = clustered(8000)
-    forest = PrefixForest(points, trees=32, seed=0)
-    for own, hashes in enumerate(forest.hashes(points[:20])):
-        seen = np.arange(len(points)) == own
-        forest.search(points[own], hashes, 10, 0.9, seen)
-        assert seen.mean() < 0.05
+    forest, strangers = PrefixForest(points, trees=32, seed=0), points[:20, ::-1]
+    for queries, reach in ((points[:20], math.inf), (strangers, 1.5)):
+        for query, hashes in zip(queries, forest.hashes(queries)):
+            seen = np.zeros(len(points), bool)
+            forest.search(query, hashes, Goal(10, 0.95), reach, seen)
+            assert seen.mean() < 0.05
 
 
 def test_ties_among_very_many_copies_go_to_the_smaller_ids(spark):
