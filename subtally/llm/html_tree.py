@@ -24,7 +24,7 @@ NOT_TEXT_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
 )
-# Words in the classes and ids of what surrounds an article.
+# Words in the classes and ids of what surrounds an article, and of what holds one.
 NOT_TEXT_WORDS = frozenset(
     """ad ads adsbygoogle advert adverts advertisement advertising aside banner breadcrumb
     breadcrumbs comment comments consent cookie cookies copyright disqus foot footer gdpr header
@@ -32,6 +32,7 @@ NOT_TEXT_WORDS = frozenset(
     related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
     topbar widget""".split()
 )
+TEXT_WORDS = frozenset("article body content entry main post story text".split())
 # The open elements that a start tag ends by itself.
 ENDS = {
     "li": ("li",),
@@ -58,21 +59,20 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Element:
-    """A block, or an inline element that is not text. ``step`` is its tag and generalised class."""
+    """A block, or an inline element that is not text. ``name`` is its classes, or else its id."""
 
-    __slots__ = ("parent", "tag", "step", "is_clutter", "may_wrap_page")
+    __slots__ = ("parent", "tag", "name", "is_clutter", "may_wrap_page", "sounds_like_text")
 
     def __init__(self, parent: int, tag: str, attributes: str = "", in_article: bool = False):
-        self.parent, self.tag, self.step = parent, tag, tag
+        self.parent, self.tag, self.name = parent, tag, ""
         own_header = {"header"} if in_article else ()
         self.is_clutter = tag in NOT_TEXT and tag not in own_header
-        self.may_wrap_page = tag == "form"
+        self.may_wrap_page, self.sounds_like_text = tag == "form", False
         if not attributes:
             return
         given = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
         classes = DESCRIBES_OTHER.sub("", given.get("class", "")).split()
-        if classes:
-            self.step = f"{tag}.{re.sub('[0-9]+', '', classes[0].lower())}"
+        self.name = ".".join(classes) or given.get("id", "")
         if (
             "hidden" in given
             or given.get("aria-hidden") == "true"
@@ -83,8 +83,9 @@ class Element:
         elif not self.is_clutter:
             # The id of a heading is made from its words.
             names = " ".join([*classes, "" if is_heading(tag) else given.get("id", "")])
-            words = NOT_TEXT_WORDS.intersection(map(str.lower, NAME_WORD.findall(names)))
-            self.is_clutter = self.may_wrap_page = bool(words.difference(own_header))
+            words = set(map(str.lower, NAME_WORD.findall(names))).difference(own_header)
+            self.is_clutter = self.may_wrap_page = bool(words & NOT_TEXT_WORDS)
+            self.sounds_like_text = bool(words & TEXT_WORDS)
 
 
 class Run(NamedTuple):

@@ -5,6 +5,8 @@ host come from a few templates, so each page votes for the path of its best cont
 that win most often are then used for all of them.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 from operator import attrgetter
@@ -15,13 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subtally.llm.frames import stored, whole_text
-from subtally.llm.html_tree import Run, is_heading, read_page
+from subtally.llm.html_tree import Element, Run, is_heading, read_page
 from subtally.llm.words import pieces
 from subtally.operators.skew import lookup
 
-# The elements that can hold an article, with the weight that their name lends to their text.
+# The elements that can hold an article, with the weight that their tag lends to their text.
 CONTAINERS = {"article": 4.0, "main": 2.0, "section": 1.0, "div": 1.0, "td": 1.0, "body": 1.0}
 
+# The weight is so many times higher if the container has the headline, or a name like "story".
+HEADLINE_BONUS, NAME_BONUS = 1.5, 1.5
+
 # A container passes this share of its text on to the container around it.
 PASSED_ON = 0.6
 
@@ -32,30 +37,28 @@ HOST = r"^\s*(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 
 class Page:
-    """A page's containers with their scores, and the text within them."""
+    """A page's text, and its containers with their hashed ``paths`` and their ``scores``."""
 
     def __init__(self, source: str):
         self.elements, runs = read_page(source)
         dropped = self._clutter(runs)
         self.runs = [run for run in runs if not dropped[run.element]]
+        self.steps = _generalised_steps(self.elements)
 
-        # An article is taken whole, so nothing inside of it is a container of its own.
         self.paths, self.holder, hashes = {0: 0}, [0], [0]
+        parents = {element.parent for element in self.elements}
         for number, element in enumerate(self.elements[1:], 1):
-            path = xxhash.xxh64_intdigest(element.step.encode(), seed=hashes[element.parent])
+            path = xxhash.xxh64_intdigest(self.steps[number].encode(), seed=hashes[element.parent])
             hashes.append(path >> 1)
             around = self.holder[element.parent]
-            in_article = self.elements[around].tag == "article"
-            if element.tag in CONTAINERS and not in_article and not dropped[number]:
+            # An article is taken whole, and a bare div without blocks is only a paragraph.
+            is_part = self.elements[around].tag == "article" or (
+                around and self.steps[number] == "div" and number not in parents
+            )
+            if element.tag in CONTAINERS and not is_part and not dropped[number]:
                 self.paths[number] = hashes[number]
             self.holder.append(number if number in self.paths else around)
-
-        self.scores = dict.fromkeys(self.paths, 0.0)
-        for run in self.runs:
-            self.scores[self.holder[run.element]] += 0 if run.is_link else len(run.text.strip())
-        for number in reversed(list(self.paths)[1:]):
-            self.scores[self._around(number)] += PASSED_ON * self.scores[number]
-            self.scores[number] *= CONTAINERS[self.elements[number].tag]
+        self.scores = self._scores()
 
     def best(self) -> int:
         """The container with the highest score, or the one around it that adds only headings."""
@@ -77,7 +80,7 @@ class Page:
     def text(self, container: int) -> str:
         """The blocks in a container, and in others on its path if that says what they are."""
         alike = {number for number, path in self.paths.items() if path == self.paths[container]}
-        is_nameless = self.elements[container].step in ("div", "td")
+        is_nameless = self.steps[container] in ("div", "td")
         inside = self._within({container} if is_nameless else alike)
         blocks = groupby((run for run in self.runs if inside[run.element]), attrgetter("block"))
         lines = (" ".join("".join(run.text for run in runs).split()) for _, runs in blocks)
@@ -86,10 +89,26 @@ class Page:
     def path(self, number: int) -> str:
         steps = []
         while number >= 0:
-            steps.append(self.elements[number].step)
+            steps.append(self.steps[number])
             number = self.elements[number].parent
         return "/".join(reversed(steps))
 
+    def _scores(self) -> dict[int, float]:
+        """Each container's characters outside of links, by the container's weight."""
+        sizes = dict.fromkeys(self.paths, 0.0)
+        for run in self.runs:
+            sizes[self.holder[run.element]] += 0 if run.is_link else len(run.text.strip())
+        for number in reversed(list(self.paths)[1:]):
+            sizes[self._around(number)] += PASSED_ON * sizes[number]
+        headed = {held for held, element in zip(self.holder, self.elements) if element.tag == "h1"}
+        return {
+            number: size
+            * CONTAINERS[self.elements[number].tag]
+            * (HEADLINE_BONUS if number and number in headed else 1)
+            * (NAME_BONUS if self.elements[number].sounds_like_text else 1)
+            for number, size in sizes.items()
+        }
+
     def _around(self, container: int) -> int:
         return self.holder[self.elements[container].parent]
 
@@ -131,6 +150,21 @@ class Page:
         return self._within(roots)
 
 
+def _generalised_steps(elements: list[Element]) -> list[str]:
+    """Each element's step of a path: its tag and first class, without the digits of a page's id.
+
+    Siblings that only their full names tell apart, such as "col-8" and "col-4", keep those.
+    """
+    full = [f"{one.tag}.{one.name}" if one.name else one.tag for one in elements]
+    general = [
+        f"{one.tag}.{re.sub('[0-9]+', '', one.name.partition('.')[0])}" if one.name else one.tag
+        for one in elements
+    ]
+    places = [(element.parent, step) for element, step in zip(elements, general)]
+    variants = Counter(place for place, _ in set(zip(places, full)))
+    return [own if variants[place] > 1 else place[1] for place, own in zip(places, full)]
+
+
 def extract_main_text(pages: DataFrame, min_pages: int = 3, min_share: float = 0.02) -> DataFrame:
     """The article of each of ``pages`` (``page_id``, ``url``, ``html``), one line per block.
 

@@ -29,6 +29,8 @@ LAYOUTS = {
         <TR><TD class=footer>{noise}</TABLE>""",
     "one_form": """<form action="/"><div role="navigation">{noise}</div><div class="text">
         <h1>{title}</h1>{story}</div><select><option>{noise}</select></form>""",
+    "numbered": """<div class=c1>{noise}</div><main><div class=c2><h1>{title}</h1>{story}</div>
+        <div class=c3><div><p>{noise}</div><div><p>{noise}</div></div></main>""",
     "bare": "<script>a = '</div><p>{noise}'</script><h1>{title}</h1>{story}<!-- <p>{noise} -->",
 }
 
@@ -42,6 +44,7 @@ SNIPPETS = {
     "<article><b><div class=ad>x</b>y</div>story</div></span> on</article>": "story\non",
     "<article><section>" + "long " * 99 + "</section><section>short": "long " * 98 + "long\nshort",
     f"<nav>{MENU}</nav><form><p>Your name</form><footer>fine print</footer>": "",
+    "<div id=x><div>a long paragraph</div><div>end</div></div>ps": "a long paragraph\nend",
     "plain text": "plain text",
     "<p>cut off <a href='": "cut off",
 }
