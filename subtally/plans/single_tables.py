@@ -37,8 +37,8 @@ def fact_subscriptions(
 
 def fact_payments(spark: SparkSession, source: Location, warehouse: str | None = None) -> DataFrame:
     """Replace the payment fact: every payment with its amount net of refunds."""
-    facts = star.fact_payments(_newest(spark, source).whole_table("payments"))
-    return Warehouse(spark, warehouse).replace("fact_payments", facts)
+    with Warehouse(spark, warehouse).transaction() as changes:
+        return stages.replace_payment_fact(changes, _newest(spark, source))
 
 
 def mart_mrr_daily(
