@@ -87,7 +87,8 @@ def fit_rates(
     sums = [F.sum(expected * F.col("posteriors")[domain]) for domain in range(len(weights))]
 
     def totals_of(rows: DataFrame) -> np.ndarray:
-        return np.array([total or 0.0 for total in rows.agg(*sums).first()])
+        # The last digits depend on the order in which the tasks finished.
+        return np.array([float(f"{total or 0:.10g}") for total in rows.agg(*sums).first()])
 
     rated = members.withColumn("rate", F.lit(1.0))
     totals = supply = totals_of(rated)

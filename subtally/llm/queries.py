@@ -97,18 +97,13 @@ def export_tokens(
 ) -> DataFrame:
     """Write ``docs`` as token ids, read them back, and give each one's place, length and CRC-32.
 
-    ``output`` defaults to a new folder below ``spark.checkpoint.dir``, which the column ``folder``
-    names. ``tokenizers``, the folder of ``TOKENIZER_FILE``, defaults to ``$TOKENIZER_DIR``.
+    ``output`` defaults to a new folder below ``spark.checkpoint.dir``, whose name is logged.
+    ``tokenizers``, the folder of ``TOKENIZER_FILE``, defaults to ``$TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
     output = output or scratch_folder(spark, "tokens")
     tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     write_tokens(docs, output, tokenizer, END_ID)
     log.info("wrote token ids to %s", output)
-    return read_tokens(spark, output).select(
-        "doc_id",
-        "start",
-        "n_tokens",
-        F.crc32("ids").alias("ids_crc32"),
-        F.lit(output).alias("folder"),
-    )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return read_tokens(spark, output).select("doc_id", "start", "n_tokens", checksum)

@@ -112,7 +112,7 @@ def test_the_sample_corpus_round_trips(spark, small):
         ids = packed(tokenizer, row["text"])
         expected.append((row["doc_id"], start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
-    assert sorted_rows(token_checksums(spark, small).drop("folder")) == expected
+    assert sorted_rows(token_checksums(spark, small)) == expected
 
 
 def test_an_empty_table_is_written_and_never_overwritten(spark, tmp_path):
