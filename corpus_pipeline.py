@@ -1,7 +1,7 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
-Run it as ``spark-submit corpus_pipeline.py FOLDER``, where the folder has the Parquet tables
-``documents``, ``labels`` and ``benchmark``.
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``. The first folder has the Parquet tables
+``documents``, ``labels`` and ``benchmark``; the second is made for the token files.
 
 Every stage but the last returns the rows that it keeps unchanged, with all of their columns,
 whatever those are called. It drops rows without an id, keeps at most one of the rows that share an
@@ -20,6 +20,9 @@ from subtally.llm.queries import export_tokens, mix_languages, table
 from subtally.llm.simhash import near_duplicates
 from subtally.session import build_session
 
+# The session setting that names the folder for the token files; by default, a new scratch folder.
+OUTPUT_SETTING = "spark.subtally.tokenOutput"
+
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier rejects as junk or as toxic. Without labels, that is nothing."""
@@ -48,8 +51,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row as token ids; return its place, length and checksum, and the folder."""
-    return export_tokens(docs)
+    """Write every row as token ids, and return its place, length and checksum in the files."""
+    return export_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
 STAGES = [
@@ -79,5 +82,6 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 if __name__ == "__main__":
-    written = run(build_session(), sys.argv[1])
-    written.groupBy("folder").agg(F.count("*"), F.sum("n_tokens")).show(truncate=False)
+    tables, output = sys.argv[1:]
+    written = run(build_session(settings={OUTPUT_SETTING: output}), tables)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
