@@ -35,3 +35,9 @@ def test_components_that_no_task_sees_whole(spark, configure, monkeypatch, thres
         found.setdefault(label, []).append(node)
     expected = [list(chain), list(star), *([node, node + 1] for node in pairs)]
     assert sorted(map(sorted, found.values())) == expected
+
+
+def test_a_chain_is_one_component_without_python_workers(spark):
+    links = spark.range(100).where("id != 70").selectExpr("id", "id + 1")
+    groups = identity.components(links, in_jvm=True).groupBy("label").count()
+    assert sorted_rows(groups, "count") == [(30,), (71,)]
