@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from subtally.functions.dates import month_number
 from subtally.operators import star
 from subtally.plans.tables import MARTS, Tables
+from subtally.session import cached
 from subtally.sources import Snapshot, Source, StoredSource, Transaction
 from subtally.sources.parts import months_of, parts_for_copying
 from subtally.sources.schemas import OPERATIONAL_TABLES
@@ -71,12 +72,13 @@ def build_star(changes: Transaction, raw: Source, run_day: date) -> None:
 def build_marts(changes: Transaction, run_day: date) -> None:
     """Replace the four marts from the stored star schema, and make this the published state."""
     tables = Tables(changes.warehouse.spark, StoredSource(changes.base), run_day)
-    months = months_of(tables["fact_payments"], "payment_date")
 
     def build(name: str) -> None:
-        period = REVENUE_PERIODS.get(name)
-        parts = months._replace(split_by=month_number(period)) if period else None
-        changes.replace(name, MARTS[name](tables), parts)
+        if name in REVENUE_PERIODS:
+            with cached(MARTS[name](tables)) as mart:
+                changes.replace(name, mart, months_of(mart, REVENUE_PERIODS[name]))
+        else:
+            changes.replace(name, MARTS[name](tables))
 
     changes.side_by_side(*(partial(build, name) for name in MARTS))
     changes.release_readers()
