@@ -1,6 +1,7 @@
 """What the classifiers see of a document: sets of hashed yes-or-no features."""
 
 import string
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,8 @@ from subtally.llm.words import LETTER_OR_DIGIT, Words, offsets, scramble
 FEATURE_BITS = 20
 FEATURE_COUNT = 2**FEATURE_BITS
 
+BLOCK_ROWS = 500
+
 # The kinds of characters whose shares of a text are features.
 CHARACTER_KINDS = (
     string.ascii_uppercase,
@@ -50,9 +53,12 @@ class FeatureSets(NamedTuple):
         return cls(size, distinct >> FEATURE_BITS, distinct & FEATURE_COUNT - 1)
 
     @classmethod
-    def from_arrow(cls, lists: pa.ChunkedArray) -> "FeatureSets":
-        rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
-        return cls(len(lists), rows, pc.list_flatten(lists).to_numpy())
+    def in_blocks(cls, lists: pa.ChunkedArray) -> Iterator[tuple[int, "FeatureSets"]]:
+        """A column that ``to_arrow`` made, in blocks, each with the number of its first row."""
+        for first in range(0, len(lists), BLOCK_ROWS):
+            block = lists.slice(first, BLOCK_ROWS)
+            rows = np.repeat(np.arange(len(block)), pc.list_value_length(block).to_numpy())
+            yield first, cls(len(block), rows, pc.list_flatten(block).to_numpy())
 
     def to_arrow(self) -> pa.Array:
         starts = offsets(np.bincount(self.row, minlength=self.size))

@@ -3,6 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from subtally.llm.features import FEATURE_COUNT, FeatureSets
 from subtally.models.optimise import minimise
@@ -13,6 +14,8 @@ SIGNIFICANT = 15.0
 # The weight of the squared coefficients against the summed log loss.
 PENALTY = 1.0
 
+UNLABELLED = -1
+
 
 class Classifier(NamedTuple):
     """Softmax regression: per class, a ``bias`` and ``weights`` for the chosen ``features``."""
@@ -22,20 +25,24 @@ class Classifier(NamedTuple):
     bias: np.ndarray
 
     @classmethod
-    def fit(cls, examples: FeatureSets, labels: np.ndarray, classes: int) -> "Classifier":
-        """Learn ``labels``, which count from 0, from the features that depend on them.
+    def fit(cls, examples: pa.ChunkedArray, labels: np.ndarray, classes: int) -> "Classifier":
+        """Learn ``labels``, which count from 0 or are ``UNLABELLED``, from lists of features.
 
         As in Wang and Manning (2012), a feature is held back the less by the penalty, the more
         lopsided its counts are. One rare word can then outweigh many that lean a little.
         """
         features, leeway = _telling_features(examples, labels, classes)
-        rows, columns = _restricted(examples, features)
-        truth = np.eye(classes)[:, labels]
+        entries = [np.empty((2, 0), np.int32)]
+        for first, block in FeatureSets.in_blocks(examples):
+            rows, columns = _restricted(block, features)
+            entries.append(np.array([first + rows, columns], np.int32))
+        rows, columns = np.hstack(entries)
+        truth = np.arange(classes)[:, None] == labels
 
         def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
             model = unpacked(flat)
-            logs = _log_softmax(model._sums(examples.size, rows, columns))
-            errors = np.exp(logs) - truth
+            logs = _log_softmax(model._sums(len(labels), rows, columns))
+            errors = np.exp(logs) * (labels != UNLABELLED) - truth
             slopes = [np.bincount(columns, error[rows], len(features)) for error in errors]
             gradient = np.concatenate([errors.sum(axis=1), *(slopes * leeway)])
             return PENALTY / 2 * flat @ flat - (truth * logs).sum(), gradient + PENALTY * flat
@@ -83,25 +90,31 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 
 def _telling_features(
-    examples: FeatureSets, labels: np.ndarray, classes: int
+    examples: pa.ChunkedArray, labels: np.ndarray, classes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that pass a G-test, or the strongest if labels are too few for that.
 
     Each comes with the log of the ratio between its highest and its lowest frequency in a class.
     """
-    features = np.flatnonzero(np.bincount(examples.feature))
-    rows, columns = _restricted(examples, features)
-    cells = np.bincount(labels[rows] * len(features) + columns, minlength=classes * len(features))
-    having = cells.reshape(classes, len(features))
-    sizes = np.bincount(labels, minlength=classes)[:, None]
-    strength = np.zeros(len(features))
-    for seen in (having, sizes - having):
-        expected = sizes * seen.sum(axis=0) / max(examples.size, 1)
-        ratio = np.divide(seen, expected, out=np.ones(seen.shape), where=seen > 0)
-        strength += 2 * (seen * np.log(ratio)).sum(axis=0)
-    telling = strength > min(SIGNIFICANT, 0.7 * strength.max(initial=0))
-    by_chance = sizes * having.sum(axis=0) / max(examples.size, 1)
-    return features[telling], np.ptp(np.log((having + 1) / (by_chance + 1)), axis=0)[telling]
+    having = np.zeros((classes, FEATURE_COUNT), np.int32)
+    for first, block in FeatureSets.in_blocks(examples):
+        label = labels[first + block.row]
+        np.add.at(having, (label[label != UNLABELLED], block.feature[label != UNLABELLED]), 1)
+    sizes = np.bincount(labels[labels != UNLABELLED], minlength=classes)[:, None]
+
+    def by_chance(counts: np.ndarray) -> np.ndarray:
+        return sizes * counts.sum(axis=0) / max(sizes.sum(), 1)
+
+    def deviance(counts: np.ndarray) -> np.ndarray:
+        ratio = np.divide(counts, by_chance(counts), out=np.ones(counts.shape), where=counts > 0)
+        return 2 * (counts * np.log(ratio)).sum(axis=0)
+
+    seen = np.flatnonzero(having.any(axis=0))
+    parts = (having[:, some] for some in np.array_split(seen, 16))
+    strength = np.concatenate([deviance(part) + deviance(sizes - part) for part in parts])
+    telling = seen[strength > min(SIGNIFICANT, 0.7 * strength.max(initial=0))]
+    counts = having[:, telling]
+    return telling, np.ptp(np.log((counts + 1) / (by_chance(counts) + 1)), axis=0)
 
 
 def _restricted(documents: FeatureSets, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +122,7 @@ def _restricted(documents: FeatureSets, features: np.ndarray) -> tuple[np.ndarra
     place = np.full(FEATURE_COUNT, -1, np.int32)
     place[features] = np.arange(len(features))
     columns = place[documents.feature]
-    return documents.row[columns >= 0], columns[columns >= 0].astype(np.intp)
+    return documents.row[columns >= 0], columns[columns >= 0]
 
 
 def _log_softmax(sums: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subtally.llm.features import FeatureSets, content_features
+from subtally.llm.features import content_features
 from subtally.llm.frames import labelled_sample, stored, texts_by_id
 from subtally.llm.linear import Classifier
 from subtally.llm.words import Words, pieces
@@ -141,8 +141,7 @@ def _domain_classifier(
     found = [domain if domain in names else None for domain in sample["domain"].to_pylist()]
     domains = [domain for domain in (*names, None) if domain in found] or [None]
     classes = np.array([domains.index(domain) for domain in found], int)
-    examples = FeatureSets.from_arrow(sample["features"])
-    return Classifier.fit(examples, classes, len(domains)), domains
+    return Classifier.fit(sample["features"], classes, len(domains)), domains
 
 
 def _memberships(docs: DataFrame, classifier: Classifier) -> DataFrame:

@@ -25,7 +25,7 @@ from subtally.llm.frames import (
     texts_by_id,
     whole_text,
 )
-from subtally.llm.linear import Blend, Classifier, probability
+from subtally.llm.linear import UNLABELLED, Blend, Classifier, probability
 from subtally.llm.words import pieces
 from subtally.operators.rows import union_all
 
@@ -165,27 +165,32 @@ def _confident(opinions: DataFrame, flaw: str, pupil: str, label: int, level: fl
 
 def _fit_judge(flaw: str, labelled: pa.Table, lessons: list[pa.Table]) -> Judge:
     """Train each view on true and on pseudo-labels. Calibrate on true labels that neither saw."""
-    labelled = labelled.filter(pc.field(flaw).is_valid())
-    labelled = labelled.sort_by([(flaw, "ascending"), ("doc_id", "ascending")])
-    held_out = np.arange(len(labelled)) % CALIBRATE_ONE_IN == CALIBRATE_ONE_IN // 2
-    held_out[-1] = False
-    training, calibration = labelled.filter(~held_out), labelled.filter(held_out)
-    truth = calibration[flaw].to_numpy()
+    truth = _labels(labelled, flaw)
+    held_out = np.concatenate(
+        [np.flatnonzero(truth == label)[1::CALIBRATE_ONE_IN] for label in (0, 1)]
+    )
+    training = truth.copy()
+    training[held_out] = UNLABELLED
 
     classifiers, calibrations, odds = [], [], []
     for view in VIEWS:
-        meant = (pc.field("pupil") == view) & pc.field(flaw).is_valid()
-        tables = [training, *(lesson.filter(meant) for lesson in lessons)]
-        features, label = pa.concat_tables(table.select([view, flaw]) for table in tables).columns
-        classifiers.append(Classifier.fit(FeatureSets.from_arrow(features), label.to_numpy(), 2))
-        raw = _log_odds(classifiers[-1], FeatureSets.from_arrow(calibration[view]))
-        calibrations.append(Blend(np.ones(1), 0).refitted(raw, truth))
+        tables = [labelled, *(lesson.filter(pc.field("pupil") == view) for lesson in lessons)]
+        features = pa.concat_tables(table.select([view]) for table in tables)[view]
+        labels = np.concatenate([training, *(_labels(table, flaw) for table in tables[1:])])
+        classifier = Classifier.fit(features, labels, classes=2)
+        blocks = FeatureSets.in_blocks(labelled[view])
+        raw = np.hstack([_log_odds(classifier, block) for _, block in blocks])[:, held_out]
+        classifiers.append(classifier)
+        calibrations.append(Blend(np.ones(1), 0).refitted(raw, truth[held_out]))
         odds.append(calibrations[-1](raw))
 
     # Independent views would add their log odds, less the prior that both of them contain.
-    share = pc.mean(labelled[flaw]).as_py()
-    independent = Blend(np.ones(2), -np.log(share / (1 - share)))
-    return Judge(classifiers, calibrations, independent.refitted(np.array(odds), truth))
+    independent = Blend(np.ones(2), -np.log((truth == 1).sum() / (truth == 0).sum()))
+    return Judge(classifiers, calibrations, independent.refitted(np.array(odds), truth[held_out]))
+
+
+def _labels(examples: pa.Table, flaw: str) -> np.ndarray:
+    return examples[flaw].fill_null(UNLABELLED).to_numpy()
 
 
 def _log_odds(classifier: Classifier, view: FeatureSets) -> np.ndarray:
@@ -213,7 +218,7 @@ def _fetch_views(sample: DataFrame) -> pa.Table:
     alike = [F.slice("content", 1, SKETCH_FEATURES), *set(rest.names) - {"doc_id"}]
     first = F.row_number().over(Window.partitionBy(*alike).orderBy("doc_id")) == 1
     described = sample.mapInArrow(describe, schema).withColumn("is_first", first)
-    return described.where("is_first").toArrow().sort_by("doc_id")
+    return described.where("is_first").orderBy("doc_id").toArrow()
 
 
 def _chances(judges: dict[str, Judge], text: Column, metadata: Column) -> Column:
