@@ -145,18 +145,24 @@ def _probed(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
 
 
 def _lines_that_meet(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
-    """The distinct lines that probe a segment of another line, or have one that is probed."""
+    """The distinct lines that probe a segment of another line, or have one that is probed.
+
+    Each is fetched from a single document, so that the copies of a common line stay spread out.
+    """
     probes = _probed(lines, tolerance).select("doc_id", "digest", "key", "is_segment")
     probes = stored(probes, "probes")
-    index = probes.where("is_segment").groupBy("key").agg(F.min("digest").alias("owner"))
+    owners = [F.min("digest").alias("owner"), F.min_by("doc_id", "digest").alias("owner_doc_id")]
+    index = probes.where("is_segment").groupBy("key").agg(*owners)
+    both = F.stack(F.lit(2), "digest", "doc_id", "owner", "owner_doc_id")
     met = (
         lookup(probes, index, "key", spread_by="doc_id")
         .where(F.col("digest") != F.col("owner"))
-        .select(F.explode(F.array("digest", "owner")).alias("digest"))
-        .distinct()
+        .select(both.alias("digest", "doc_id"))
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"))
     )
-    contents = lines.select("digest", "content")
-    return contents.join(growing(stored(met, "lines-met")), "digest", "left_semi").distinct()
+    fetched = lines.join(growing(stored(met, "lines-met")), ["digest", "doc_id"], "left_semi")
+    return fetched.select("digest", "content").distinct()
 
 
 def _with_sketches(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
