@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.driver.memory": "3g",
         "spark.log.level": "OFF",
     }
     session = build_session("local[4]", settings)
