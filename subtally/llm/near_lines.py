@@ -13,6 +13,10 @@ from subtally.llm.edit_distance import banded_distance
 from subtally.llm.frames import constant, growing, stored, texts_by_id
 from subtally.operators.identity import components
 from subtally.operators.skew import lookup
+from subtally.session import shuffle_partitions
+
+# Comparing a line with so many others costs less than finding a better way.
+SMALL_BUCKET = 64
 
 PROBES = "array<struct<edits: int, shorter_by: int, segment: int, shift: int>>"
 REMOVED = "array<struct<line: int, kept_doc_id: long, kept_line: int>>"
@@ -89,23 +93,23 @@ def near_line_links(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """Each pair of different, near ``lines`` once, as ``digest``, ``other`` and their ``distance``.
 
     ``lines`` has ``doc_id``, ``content`` and its ``digest``. Lines made from one template share
-    segments by the thousand, so those that meet any other are indexed again under finer keys, and
-    no bucket is expanded into all of its pairs.
+    segments by the thousand, so those that meet any other are indexed again under finer keys. Where
+    a bucket is crowded even then, its lines meet through their shortened forms instead. The work
+    for a line is thus bounded by its length, whatever the size of the corpus, and no link is lost.
     """
     suspects = stored(_with_sketches(_lines_that_meet(lines, tolerance), tolerance), "suspects")
     probes = (
         _probed(suspects, tolerance)
         .select("*", F.posexplode("traces").alias("group", "trace"))
         .withColumn("key", F.xxhash64("key", "group", "trace"))
-        .select("key", "digest", "parity", "edits", "shorter_by", "is_segment")
-    )
-    probes = stored(probes, "fine-probes")
-    index = probes.where("is_segment").select(
-        "key", F.col("digest").alias("other"), F.col("parity").alias("other_parity")
+        .select("key", "digest", "parity", "length", "edits", "is_segment")
     )
+    probes, index = _uncrowded(stored(probes, "fine-probes"), suspects, tolerance)
+    index = index.toDF("key", "other", "other_parity", "other_length", "edits")
+    longer_by = F.col("length") - F.col("other_length")
     candidates = (
-        lookup(probes, index, "key", spread_by="digest")
-        .where((F.col("shorter_by") > 0) | (F.col("digest") < F.col("other")))
+        lookup(probes.drop("edits"), index, "key", spread_by="digest")
+        .where((longer_by > 0) | (longer_by == 0) & (F.col("digest") < F.col("other")))
         .where(F.bit_count(F.col("parity").bitwiseXOR(F.col("other_parity"))) <= 4 * F.col("edits"))
         .select("digest", "other", "edits")
         .distinct()
@@ -190,6 +194,78 @@ def _with_sketches(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     )
 
 
+def _uncrowded(
+    probes: DataFrame, suspects: DataFrame, tolerance: Tolerance
+) -> tuple[DataFrame, DataFrame]:
+    """The probes and their index, with shortened forms in place of the crowded buckets."""
+    probes, index = probes.drop("is_segment"), probes.where("is_segment").drop("is_segment")
+    large = index.groupBy("key").count().where(F.col("count") > SMALL_BUCKET)
+    large = stored(large, "large-buckets")
+    if large.isEmpty():
+        return probes, index
+    members = stored(lookup(probes, large, "key", spread_by="digest"), "bucket-members")
+    crowded = _crowded(members.join(suspects.select("digest", "content"), "digest"))
+    crowded = stored(crowded, "crowded-buckets")
+    cores = (
+        lookup(members, crowded, "key", spread_by="digest")
+        .groupBy("digest")
+        .agg(F.min("head").alias("head"), F.min("tail").alias("tail"))
+    )
+    forms = _shortened(suspects.join(stored(cores, "line-cores"), "digest"), tolerance)
+    forms = stored(forms.select(probes.columns), "shortened-lines")
+    index = lookup(index, crowded, "key", spread_by="digest", how="left")
+    index = index.where(F.col("head").isNull()).select(probes.columns)
+    return probes.union(forms), index.union(forms)
+
+
+def _crowded(members: DataFrame) -> DataFrame:
+    """The buckets that have more lines than a line in them has shortened forms.
+
+    All lines of a bucket begin with the same ``head`` letters and end with the same ``tail``. Their
+    distances depend on the core between those alone, such as the number in a template.
+    """
+
+    def shared_start(text: Column) -> Column:
+        least, greatest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        agreeing = F.array_append(F.zip_with(least, greatest, F.equal_null), False)
+        return F.array_position(agreeing, False).cast("int") - 1
+
+    buckets = members.groupBy("key", "count", "edits").agg(
+        shared_start(F.col("content")).alias("head"),
+        shared_start(F.reverse("content")).alias("tail"),
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+    )
+    return (
+        buckets.withColumn("tail", F.least("tail", F.col("shortest") - F.col("head")))
+        .where(F.col("count") > F.pow(F.col("longest") - F.col("head") - F.col("tail"), "edits"))
+        .select("key", "head", "tail")
+    )
+
+
+def _shortened(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """A ``key`` for each way to delete up to ``edits`` letters from the core of a line.
+
+    Near lines become equal once the edited letters are deleted from both (Bocek, Hunt and Stiller,
+    2007), and all lines that become equal are within twice the tolerance of each other.
+    """
+    forms = lines.repartition(shuffle_partitions(lines.sparkSession), "digest").withColumns(
+        {
+            "length": F.length("content"),
+            "edits": tolerance.edits(F.length("content")),
+            "at": F.col("head"),
+        }
+    )
+    last, nowhere = F.length("content") - F.col("tail") - 1, F.array(F.lit(None).cast("int"))
+    without = F.overlay("content", F.lit(""), F.col("at") + 1, 1)
+    for done in range(tolerance.max_edits):
+        may_delete = (F.col("edits") > done) & (F.col("at") <= last)
+        places = F.when(may_delete, F.concat(F.sequence("at", last), nowhere)).otherwise(nowhere)
+        forms = forms.withColumn("at", F.explode(places))
+        forms = forms.withColumn("content", F.coalesce(without, "content"))
+    return forms.withColumn("key", F.xxhash64("content"))
+
+
 def _classes(places: DataFrame, links: DataFrame) -> DataFrame:
     """For each line that has a copy or a link: where its class first occurs, and its links."""
     degrees = links.select(F.explode(F.array("digest", "other")).alias("digest"))

@@ -5,8 +5,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from subtally.llm import near_lines
 from subtally.llm.edit_distance import banded_distance
-from subtally.llm.near_lines import Tolerance, dedup_lines
+from subtally.llm.near_lines import Tolerance, dedup_lines, near_line_links
 from tests.llm.support import by_id, documents, prose, smallest_reachable, with_clashing
 from tests.support import rows_of
 
@@ -76,6 +77,49 @@ def test_against_brute_force(spark, as_if_huge, tolerance):
         assert (found[key]["n_lines"], found[key]["n_removed"]) == (len(lines), len(removed))
 
 
+def lines_of(spark, contents: list[str]):
+    """Each line in a document of its own, with its place in the list for a digest."""
+    docs = documents(spark, enumerate(contents))
+    return docs.selectExpr("doc_id", "text AS content", "doc_id AS digest")
+
+
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """For each search, the number of times that a probe met an indexed line."""
+    counts, uncrowded = [], near_lines._uncrowded
+
+    def counting(*arguments):
+        probes, index = uncrowded(*arguments)
+        counts.append(probes.join(index, "key").count())
+        return probes, index
+
+    monkeypatch.setattr(near_lines, "_uncrowded", counting)
+    return counts
+
+
+def test_crowded_buckets_lose_no_link(spark, as_if_huge, monkeypatch):
+    """The lines have 38 to 42 letters, so some are allowed one edit and the others two."""
+    monkeypatch.setattr(near_lines, "SMALL_BUCKET", 2)
+    random = Random(3)
+    cores = sorted({"".join(random.choices("0 5é😀", k=random.randint(0, 4))) for _ in range(900)})
+    contents = [f"the parcel 0{core}0 has left our store today" for core in cores]
+    expected = Counter(
+        (one, other, distance)
+        for one, other in combinations(range(len(cores)), 2)
+        if (distance := levenshtein(cores[one], cores[other]))
+        <= min(len(contents[one]), len(contents[other])) // 20
+    )
+    found = rows_of(near_line_links(lines_of(spark, contents), Tolerance()))
+    assert Counter((*sorted(pair), distance) for *pair, distance in found) == expected
+
+
+def test_lines_from_one_template_are_not_compared_in_all_pairs(spark, comparisons):
+    numbers = Random(4).sample(range(10**7, 10**8), 6000)
+    contents = [f"Your order has been shipped under the number {number}." for number in numbers]
+    assert not near_line_links(lines_of(spark, contents), Tolerance()).isEmpty()
+    assert comparisons[0] < 300 * len(contents)
+
+
 def test_odd_rows(spark):
     long = prose(Random(2), 20_000, "de")
     rows = [(None, "x"), (1, None), (2, ""), *[(3, "x\n\n \n\nx\r\ny")] * 2, (4, long)]
