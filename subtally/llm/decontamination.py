@@ -5,18 +5,19 @@ well-chosen masks leave no way to place the replacements that spoils all of thei
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from subtally.llm.frames import stored, texts_by_id, whole_text
+from subtally.llm.frames import constant, stored, texts_by_id, whole_text
 from subtally.llm.words import LETTER_OR_DIGIT, Words, pieces, scramble
+from subtally.operators.rows import union_all
 from subtally.operators.skew import lookup
 
 # The Bloom filter has 64-bit cells, eight per seed up to this many, or 32 MB.
@@ -25,6 +26,10 @@ MAX_FILTER_CELL_BITS = 22
 # Three groups of six bits of a seed, from these places on, choose its bits in a cell.
 FILTER_BIT_PLACES = (24, 30, 36)
 
+# A hit is compared with each benchmark passage that has its seed, if they are no more than this.
+# Otherwise, as in the instruction that many items begin with, its windows are looked up whole.
+FEW_PASSAGES = 64
+
 # Spaces and punctuation beyond ASCII.
 OTHER_SEPARATORS = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
@@ -43,6 +48,17 @@ class Seeding(NamedTuple):
         """How far before its seed an overlap can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def sizes(self) -> range:
+        """The lengths of overlaps. Those below the window are of short items that occur whole."""
+        return range(self.window - self.margin, self.window + 1)
+
+    def blanks(self) -> list[int]:
+        """Each set of words that may differ in an overlap, as bits."""
+        bits = [1 << word for word in range(self.window)]
+        sets = (combinations(bits, count) for count in range(self.substitutions + 1))
+        return list(map(sum, chain.from_iterable(sets)))
+
     def is_lossless(self) -> bool:
         """Whether every overlap holds a seed, wherever its substitutions lie."""
         placed = [
@@ -50,8 +66,7 @@ class Seeding(NamedTuple):
             for mask in self.masks
             for shift in range(self.window - len(mask) + 1)
         ]
-        spoilt = combinations([1 << word for word in range(self.window)], self.substitutions)
-        return all(any(not seed & sum(words) for seed in placed) for words in spoilt)
+        return all(any(not seed & words for seed in placed) for words in self.blanks())
 
 
 def find_contamination(
@@ -81,10 +96,9 @@ def find_contamination(
     wanted = stored(wanted, "benchmark-seeds")
     hits = _seeds(docs, seeding, _bloom_filter(wanted)).drop("size")
     hits = stored(hits.withColumnRenamed("id", "doc_id"), "seed-hits")
-    windows = _verified(lookup(hits, wanted, "seed", spread_by="doc_id"), seeding)
     return (
         docs.select("doc_id")
-        .join(_merged(windows), "doc_id", "left")
+        .join(_merged(_windows(hits, wanted, seeding)), "doc_id", "left")
         .select(
             "doc_id",
             F.col("overlaps").isNotNull().alias("contaminated"),
@@ -162,6 +176,25 @@ def _passing(seeds: np.ndarray, cells: np.ndarray) -> np.ndarray:
     return at
 
 
+def _windows(hits: DataFrame, wanted: DataFrame, seeding: Seeding) -> DataFrame:
+    """Each overlapping window once. A hit costs bounded work, however many items have its seed."""
+    common = wanted.groupBy("seed").count().where(F.col("count") > FEW_PASSAGES)
+    common = stored(common, "common-seeds")
+    found = []
+    if not common.isEmpty():
+        wanted = lookup(wanted, common, "seed", spread_by="item_context", how="left")
+        wanted, is_common = stored(wanted, "counted-seeds"), F.col("count").isNotNull()
+        their_hits = lookup(hits, common, "seed", spread_by="doc_id")
+        found.append(_looked_up(their_hits, wanted.where(is_common), seeding))
+        wanted = wanted.where(~is_common)
+    found.append(_verified(lookup(hits, wanted, "seed", spread_by="doc_id"), seeding))
+    return (
+        union_all(found)
+        .groupBy("doc_id", "start_word", (F.col("start_word") + F.col("size")).alias("end_word"))
+        .agg(F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
+    )
+
+
 def _verified(hits: DataFrame, seeding: Seeding) -> DataFrame:
     """The windows around the hits in which document and item differ little enough."""
     words = [
@@ -171,18 +204,54 @@ def _verified(hits: DataFrame, seeding: Seeding) -> DataFrame:
     differing = sum(F.when(own != item, bit).otherwise(0) for own, item, bit in words)
     absent = sum(F.when((own == 0) | (item == 0), bit).otherwise(0) for own, item, bit in words)
     window = F.expr("shiftleft(shiftleft(1L, size) - 1, shift)")
-    start = F.col("word") - seeding.margin + F.col("shift")
     allowed = F.when(F.col("size") == seeding.window, seeding.substitutions).otherwise(0)
     return (
         hits.withColumns({"differing": differing, "absent": absent})
-        .withColumn("shift", F.explode(F.lit(list(range(seeding.margin + 1)))))
+        .withColumn("shift", _each_shift(seeding))
         .withColumn("substitutions", F.bit_count(window.bitwiseAND(F.col("differing"))))
         .where((window.bitwiseAND(F.col("absent")) == 0) & (F.col("substitutions") <= allowed))
-        .groupBy("doc_id", start.alias("start_word"), (start + F.col("size")).alias("end_word"))
-        .agg(F.min("item_id").alias("item_id"), F.min("substitutions").alias("substitutions"))
+        .select("doc_id", _start_word(seeding), "size", "item_id", "substitutions")
     )
 
 
+def _looked_up(hits: DataFrame, wanted: DataFrame, seeding: Seeding) -> DataFrame:
+    """What ``_verified`` would find, without pairing any hit with an item.
+
+    Each window is hashed under masks that blank out only the words that may differ. Equal hashes
+    then prove an overlap, so the smallest item can stand for all that share one.
+    """
+    words = F.slice("context", F.col("shift") + 1, F.col("size")).alias("words")
+    blanks = F.when(F.col("size") == seeding.window, constant(seeding.blanks(), "array<long>"))
+    unblanked = F.filter("words", lambda _, at: F.bit_get("blanks", at) == 0)
+
+    def hashed(seeds: DataFrame, *place: Column | str) -> DataFrame:
+        return (
+            seeds.withColumn("shift", _each_shift(seeding))
+            .select(*place, "size", words)
+            .where(~F.array_contains("words", 0))
+            .distinct()
+            .withColumn("blanks", F.explode(blanks.otherwise(F.lit([0]))))
+            .select("*", F.xxhash64("blanks", unblanked).alias("key"))
+        )
+
+    items = hashed(wanted.withColumnRenamed("item_context", "context"), "item_id")
+    items = stored(items.groupBy("key").agg(F.min("item_id").alias("item_id")), "item-windows")
+    sized = hits.withColumn("size", F.explode(F.lit(list(seeding.sizes))))
+    windows = hashed(sized, "doc_id", _start_word(seeding)).select(
+        "key", "doc_id", "start_word", "size", F.bit_count("blanks").alias("substitutions")
+    )
+    return lookup(windows, items, "key", spread_by="doc_id").drop("key")
+
+
+def _each_shift(seeding: Seeding) -> Column:
+    """One row for each word of a seed's context at which an overlap can start."""
+    return F.explode(F.lit(list(range(seeding.margin + 1))))
+
+
+def _start_word(seeding: Seeding) -> Column:
+    return (F.col("word") - seeding.margin + F.col("shift")).alias("start_word")
+
+
 def _merged(windows: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("doc_id").orderBy("start_word", "end_word")
     reach = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

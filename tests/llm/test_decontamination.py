@@ -67,6 +67,26 @@ def test_against_brute_force_also_with_an_overfull_filter(
     assert 40 < sum(row["contaminated"] for row in found.values()) < 130
 
 
+def test_items_with_a_common_instruction_are_found_without_pairing(spark, as_if_huge, monkeypatch):
+    random = Random(6)
+    instruction = words(random, 8)
+    items = [[*instruction, *words(random, size)] for size in [1, 3, *[7] * 80]]
+    texts = [
+        [word if random.random() > 0.15 else "x" for word in random.choice(items[: key + 1])]
+        for key in range(60)
+    ]
+    texts += [items[0], ["x", *items[1], "x"], [*instruction, *words(random, 9, "de")]]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    benchmark = benchmark_of(spark, enumerate(map(" ".join, items)))
+    found = by_id(find_contamination(docs, benchmark))
+    for key, text in enumerate(texts):
+        assert covered(found[key]) == covered_by_brute_force(text, items)
+    assert [found[key]["contaminated"] for key in (60, 61, 62)] == [True, True, False]
+
+    monkeypatch.setattr("subtally.llm.decontamination.FEW_PASSAGES", len(items))
+    assert by_id(find_contamination(docs, benchmark)) == found
+
+
 def test_every_quote_in_the_sample_corpus_is_found(spark, medium):
     data = read_tables(medium, "documents", "benchmark")
     found = by_id(benchmark_overlaps(spark, medium))
