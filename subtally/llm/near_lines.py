@@ -4,6 +4,8 @@ Near lines are found as in Pass-Join (Li, Deng, Wang and Feng, 2011): cut into o
 there may be edits, a line keeps at least one segment intact, and almost in its place.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +20,8 @@ from subtally.session import shuffle_partitions
 # Comparing a line with so many others costs less than finding a better way.
 SMALL_BUCKET = 64
 
+PADDING = " \t\r"
+
 PROBES = "array<struct<edits: int, shorter_by: int, segment: int, shift: int>>"
 REMOVED = "array<struct<line: int, kept_doc_id: long, kept_line: int>>"
 
@@ -125,12 +129,18 @@ def near_line_links(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
 def _lines(docs: DataFrame) -> DataFrame:
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     return (
-        lines.withColumn("content", F.btrim("content", F.lit(" \t\r")))
+        lines.withColumn("content", _trimmed(F.col("content")))
         .where(F.col("content") != "")
         .withColumn("digest", F.xxhash64("content"))
     )
 
 
+def _trimmed(line: Column) -> Column:
+    """Spark decodes a whole line to trim it, so only the few that need it are trimmed."""
+    is_padded = reduce(or_, (line.startswith(space) | line.endswith(space) for space in PADDING))
+    return F.when(is_padded, F.btrim(line, F.lit(PADDING))).otherwise(line)
+
+
 def _probed(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     """One row per substring that a line probes with. Those that are its own segments are marked."""
     length = F.col("length") - F.col("shorter_by")
@@ -138,12 +148,18 @@ def _probed(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
         (length * segment / (F.col("edits") + 1)).cast("int")
         for segment in (F.col("segment").cast("long"), F.col("segment").cast("long") + 1)
     )
-    piece = F.substring("content", start + F.col("shift") + 1, end - start)
+    # Where each letter is one byte, a piece can be cut out without counting the letters before it.
+    is_ascii = F.col("length") == F.octet_length("content")
+    keys = (
+        F.xxhash64(length, "segment", F.substring(line, start + F.col("shift") + 1, end - start))
+        for line in ("bytes", "content")
+    )
     return (
         lines.withColumn("length", F.length("content"))
+        .withColumn("bytes", F.when(is_ascii, F.col("content").cast("binary")))
         .select("*", F.inline(constant(tolerance.probes(), PROBES)))
         .where(F.col("edits") == tolerance.edits(length))
-        .withColumn("key", F.xxhash64(length, "segment", piece))
+        .withColumn("key", F.nvl2("bytes", *keys))
         .withColumn("is_segment", (F.col("shorter_by") == 0) & (F.col("shift") == 0))
     )
 
@@ -159,7 +175,7 @@ def _lines_that_meet(lines: DataFrame, tolerance: Tolerance) -> DataFrame:
     index = probes.where("is_segment").groupBy("key").agg(*owners)
     both = F.stack(F.lit(2), "digest", "doc_id", "owner", "owner_doc_id")
     met = (
-        lookup(probes, index, "key", spread_by="doc_id")
+        lookup(probes, growing(index), "key", spread_by="doc_id")
         .where(F.col("digest") != F.col("owner"))
         .select(both.alias("digest", "doc_id"))
         .groupBy("digest")
