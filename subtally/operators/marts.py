@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between, month_start
 from subtally.functions.ratios import percent
+from subtally.operators.rows import union_all
 from subtally.operators.skew import SALT, HotKeys
 from subtally.operators.star import paid_by_day, paid_payments, with_owner, with_plan
 
@@ -18,13 +19,8 @@ def daily_revenue(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
     ``arpu`` is the mean net amount of a payment, not the revenue per user.
     """
-    return _revenue_per(F.col("payment_date"), "plan_type", payments, subscriptions).select(
-        F.col("period").alias("date"),
-        "plan_type",
-        F.col("payers").alias("paying_subscriptions"),
-        F.col("revenue").alias("daily_revenue"),
-        (F.col("revenue") / F.col("payment_count")).alias("arpu"),
-    )
+    hot = _hot_payers(payments, subscriptions, "plan_type")
+    return _as_daily(_revenue_per(F.col("payment_date"), "plan_type", payments, subscriptions, hot))
 
 
 def restatement(
@@ -67,12 +63,26 @@ def country_revenue(payments: DataFrame, subscriptions: DataFrame, users: DataFr
     subscriptions once per country; ``quality.duplicate_user_keys`` finds such users.
     """
     owned = with_owner(subscriptions, users, "country")
-    return _revenue_per(month_start("payment_date"), "country", payments, owned).select(
-        "country",
-        F.col("period").alias("month"),
-        "revenue",
-        F.col("payers").alias("active_subscriptions"),
-    )
+    hot = _hot_payers(payments, owned, "country")
+    return _as_monthly(_revenue_per(month_start("payment_date"), "country", payments, owned, hot))
+
+
+def revenue_figures(payments: DataFrame, subscriptions: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of both revenue marts as one small result, which ``revenue_marts`` takes apart.
+
+    Both halves send the payments to the same tasks, so Spark reads and shuffles them only once.
+    """
+    owned = with_owner(subscriptions, users, "country")
+    hot = _hot_payers(payments, owned, "country")
+    daily = _revenue_per(F.col("payment_date"), "plan_type", payments, subscriptions, hot)
+    monthly = _revenue_per(month_start("payment_date"), "country", payments, owned, hot)
+    return union_all([daily.withColumn("is_daily", F.lit(True)), monthly])
+
+
+def revenue_marts(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What ``daily_revenue`` and ``country_revenue`` return, from their ``revenue_figures``."""
+    is_daily = F.col("is_daily").isNotNull()
+    return _as_daily(figures.where(is_daily)), _as_monthly(figures.where(~is_daily))
 
 
 def user_cohorts(users: DataFrame, run_day: date) -> DataFrame:
@@ -95,8 +105,32 @@ def user_cohorts(users: DataFrame, run_day: date) -> DataFrame:
     )
 
 
+def _as_daily(figures: DataFrame) -> DataFrame:
+    return figures.select(
+        F.col("period").alias("date"),
+        "plan_type",
+        F.col("payers").alias("paying_subscriptions"),
+        F.col("revenue").alias("daily_revenue"),
+        (F.col("revenue") / F.col("payment_count")).alias("arpu"),
+    )
+
+
+def _as_monthly(figures: DataFrame) -> DataFrame:
+    return figures.select(
+        "country",
+        F.col("period").alias("month"),
+        "revenue",
+        F.col("payers").alias("active_subscriptions"),
+    )
+
+
+def _hot_payers(payments: DataFrame, subscriptions: DataFrame, segment: str) -> HotKeys:
+    key = "subscription_id"
+    return HotKeys.for_join(paid_payments(payments), subscriptions.select(key, segment), key)
+
+
 def _revenue_per(
-    period: Column, segment: str, payments: DataFrame, subscriptions: DataFrame
+    period: Column, segment: str, payments: DataFrame, subscriptions: DataFrame, hot: HotKeys
 ) -> DataFrame:
     """``revenue``, ``payment_count`` and distinct ``payers`` per period and subscriptions' column.
 
@@ -105,7 +139,6 @@ def _revenue_per(
     """
     key, paid = "subscription_id", paid_payments(payments)
     segments = subscriptions.select(key, segment)
-    hot = HotKeys.for_join(paid, segments, key)
     payers = F.count_if(~hot.is_hot) + F.size(F.collect_set(F.when(hot.is_hot, F.col(key))))
     return (
         hot.spread(paid, by="payment_id")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from subtally.functions.dates import month_number
-from subtally.operators import star
+from subtally.operators import marts, star
 from subtally.plans.tables import MARTS, Tables
 from subtally.session import cached
 from subtally.sources import Snapshot, Source, StoredSource, Transaction
@@ -72,15 +72,19 @@ def build_star(changes: Transaction, raw: Source, run_day: date) -> None:
 def build_marts(changes: Transaction, run_day: date) -> None:
     """Replace the four marts from the stored star schema, and make this the published state."""
     tables = Tables(changes.warehouse.spark, StoredSource(changes.base), run_day)
+    figures = marts.revenue_figures(
+        tables["fact_payments"], tables["fact_subscriptions"], tables["dim_users"]
+    )
+    revenue = dict(zip(REVENUE_PERIODS, marts.revenue_marts(figures)))
 
     def build(name: str) -> None:
-        if name in REVENUE_PERIODS:
-            with cached(MARTS[name](tables)) as mart:
-                changes.replace(name, mart, months_of(mart, REVENUE_PERIODS[name]))
+        if name in revenue:
+            changes.replace(name, revenue[name], months_of(revenue[name], REVENUE_PERIODS[name]))
         else:
             changes.replace(name, MARTS[name](tables))
 
-    changes.side_by_side(*(partial(build, name) for name in MARTS))
+    with cached(figures):
+        changes.side_by_side(*(partial(build, name) for name in MARTS))
     changes.release_readers()
 
 

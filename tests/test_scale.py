@@ -15,6 +15,7 @@ from subtally.operators.reports import first_vs_renewal_revenue
 from subtally.operators.rows import fresh_ids
 from subtally.operators.skew import lookup, with_stretch
 from subtally.plans import customers, reports
+from subtally.plans.tables import read
 from subtally.session import materialise, scratch_folder
 from tests.support import assert_same, rows_of
 
@@ -78,6 +79,15 @@ def test_revenue_figures_shuffle_the_payments_once_and_spread_a_hot_payer(spark,
         assert not any("_salt" in keys and "sum" in columns for columns, keys in exchanges)
 
 
+def test_both_revenue_marts_share_one_shuffle_of_the_payments(spark, awkward, sixteen_tasks):
+    star = read(spark, awkward, "fact_payments", "fact_subscriptions", "dim_users")
+    figures = marts.revenue_figures(*star)
+    assert len(re.findall("ReadSchema: .*payment_date", plan_of(figures))) == 1
+    daily, by_country = marts.revenue_marts(figures)
+    assert_same(daily, marts.daily_revenue(*star[:2]))
+    assert_same(by_country, marts.country_revenue(*star))
+
+
 def test_stretches_cut_up_a_dense_cluster_in_order(spark, sixteen_tasks):
     number = F.col("id")
     rows = spark.range(30_000).select(F.when(number % 3 == 0, number).otherwise(number * 10**9))
