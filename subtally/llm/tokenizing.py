@@ -44,6 +44,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
         self.is_wordwise = _is_wordwise(json.loads(definition))
 
@@ -57,7 +58,7 @@ class Encoder:
             parts = pa.array(distinct, pa.large_binary()).take(coded.indices)
             ends = np.cumsum(pc.list_value_length(words).to_numpy())
         else:
-            parts = pa.array(map(self._packed, texts.to_pylist()), pa.large_binary())
+            parts = pa.array(map(self._encoded, texts.to_pylist()), pa.large_binary())
             ends = np.arange(1, len(texts) + 1)
         starts = offsets(pc.binary_length(parts).to_numpy()) // ID_BYTES
         return np.frombuffer(parts.buffers()[2], "<u4", starts[-1]), starts[ends]
@@ -69,16 +70,23 @@ class Encoder:
             return self._word(word[:-1]) + self._word(word[-1:])
         if word.isalpha() and not word.islower():
             return self._word(word.lower())
-        ids = self._packed(word.decode())
+        if word.isalpha():
+            # The steps before the model leave a word of the letters a to z as it is.
+            ids = _packed([token.id for token in self._model.tokenize(word.decode())])
+        else:
+            ids = self._encoded(word.decode())
         if len(self._known) >= MAX_KNOWN_WORDS:
             self._known.clear()
         if len(word) <= MAX_KNOWN_WORD_BYTES:
             self._known[word] = ids
         return ids
 
-    def _packed(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _encoded(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _is_wordwise(definition: dict) -> bool:
