@@ -75,6 +75,8 @@ def close_pairs(prints: DataFrame, max_distance: int) -> DataFrame:
     decoded = stored(decoded, "codewords")
     left = _keys(decoded, max_distance, is_left=True).toDF("one", "shares", "key")
     right = _keys(decoded, max_distance, is_left=False).drop("shares").toDF("other", "key")
+    # Spark estimates the keys at one row per fingerprint, and would broadcast dozens of times that.
+    right = right.hint("merge")
     differing = F.col("one").bitwiseXOR(F.col("other"))
     # A pair counts only for the way that its first two segments meet exactly.
     first, second = (F.bit_count(_segment(differing, n)) == F.col("shares")[n] for n in (0, 1))

@@ -57,6 +57,12 @@ def test_all_close_pairs_are_found(spark, as_if_huge, distance):
     assert sorted_rows(close_pairs(rows, distance)) == expected
 
 
+def test_the_many_keys_of_a_small_table_are_not_broadcast(spark, capsys):
+    close_pairs(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_a_drifting_text_forms_chains(spark, as_if_huge):
     random = Random(1)
     text, texts = words(random, 500, "de"), {}
