@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between, month_start
 from subtally.functions.ratios import percent
-from subtally.operators.rows import union_all
-from subtally.operators.skew import SALT, HotKeys
+from subtally.operators.rows import total, union_all
+from subtally.operators.skew import SALT, HotKeys, in_bounded_tasks
 from subtally.operators.star import paid_by_day, paid_payments, with_owner, with_plan
 
 DAILY_REVENUE_COLUMNS = ("date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu")
@@ -137,18 +137,21 @@ def _revenue_per(
     The payments are shuffled once: those of a subscription are summed where the join has put them.
     Only the few hot subscriptions lie in several tasks, and have to be told apart by id afterwards.
     """
-    key, paid = "subscription_id", paid_payments(payments)
+    key, paid = "subscription_id", hot.spread(paid_payments(payments), by="payment_id")
     segments = subscriptions.select(key, segment)
-    payers = F.count_if(~hot.is_hot) + F.size(F.collect_set(F.when(hot.is_hot, F.col(key))))
-    return (
-        hot.spread(paid, by="payment_id")
+    pieces = (
+        in_bounded_tasks(paid, hot.row_count, key, SALT)
         .join(hot.replicate(segments), [key, SALT])
         .groupBy(key, SALT, period.alias("period"), segment)
         .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
+    )
+    sums = [F.sum(name).alias(name) for name in ("revenue", "payment_count")]
+    if hot.salts == 1:
+        return pieces.groupBy("period", segment).agg(*sums, F.count("*").alias("payers"))
+    payers = F.when(F.isnull("hot_payer"), F.col("pieces")).otherwise(1)
+    return (
+        pieces.groupBy("period", segment, F.when(hot.is_hot, F.col(key)).alias("hot_payer"))
+        .agg(*sums, F.count("*").alias("pieces"))
         .groupBy("period", segment)
-        .agg(
-            F.sum("revenue").alias("revenue"),
-            F.sum("payment_count").alias("payment_count"),
-            (payers if hot.salts > 1 else F.count("*")).alias("payers"),
-        )
+        .agg(*sums, total(payers).alias("payers"))
     )

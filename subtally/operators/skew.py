@@ -26,12 +26,19 @@ MAX_HOT_KEYS = 256
 
 MAX_STRETCHES = 4096
 
+# Sorting and grouping this many slim rows takes a task a few hundred megabytes at most.
+ROWS_PER_TASK = 500_000
+
 
 class HotKeys(NamedTuple):
-    """Which values of a key are very frequent, as null may be, and how many salts each gets."""
+    """Which values of a key are very frequent, as null may be, and how many salts each gets.
+
+    ``row_count`` estimates all rows from the sample, and is 0 if none was drawn.
+    """
 
     is_hot: Column
     salts: int
+    row_count: int = 0
 
     @classmethod
     def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
@@ -45,9 +52,11 @@ class HotKeys(NamedTuple):
         with_total = sample.rollup("value").count()
         counts = dict(with_total.orderBy(F.desc("count")).head(MAX_HOT_KEYS + 1))
         pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        piece = max(counts.pop(None, 0) / pieces, 1)
+        sampled = counts.pop(None, 0)
+        piece = max(sampled / pieces, 1)
         hot = [found for found, count in counts.items() if count >= max(piece, MIN_SIGHTINGS)]
-        return cls(value.isin(hot), math.ceil(max(counts.values(), default=1) / piece))
+        salts = math.ceil(max(counts.values(), default=1) / piece)
+        return cls(value.isin(hot), salts, round(sampled / SAMPLE_FRACTION))
 
     @classmethod
     def for_join(cls, rows: DataFrame, dimension: DataFrame, *key: str) -> "HotKeys":
@@ -67,6 +76,18 @@ class HotKeys(NamedTuple):
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
 
 
+def in_bounded_tasks(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Deal out about ``row_count`` rows by ``key``, so that more rows make more tasks.
+
+    Spark sizes tasks by compressed shuffle bytes. Slim rows take some thirty times that once they
+    are sorted and grouped. A number of partitions that was asked for is not merged again.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *key)
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,
