@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
+from subtally.jobs import definitions
 from subtally.operators import marts, skew
+from subtally.plans.single_tables import mart_mrr_daily
 from tests.support import assert_same, run_sql, sorted_rows
 
 PAYMENTS = 2_200_000
@@ -49,3 +51,9 @@ def test_daily_revenue_takes_a_task_per_half_million_payments(many):
     rows, tasks = rows_and_tasks(marts.daily_revenue(*many[:2]).drop("date"))
     assert rows == [("Pro", 1001, PAYMENTS // 2, 1.0)] * 2
     assert tasks == 5
+
+
+def test_the_daily_mart_is_the_same_in_small_tasks(spark, awkward, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    assert_same(mart_mrr_daily(spark, awkward), run_sql(definitions()["mart_mrr_daily"], awkward))
