@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from subtally.functions.dates import days_between, month_start
 from subtally.functions.payments import is_failed, is_paid
 from subtally.operators.rows import each_between, latest, total, totals, union_all
-from subtally.operators.skew import SALT, HotKeys, lookup
+from subtally.operators.skew import SALT, HotKeys, in_bounded_tasks, lookup
 from subtally.operators.star import paid_by_day, paid_by_month, with_owner, with_plan
+from subtally.session import fits_broadcast
 
 DRILLDOWN_DIMENSIONS = ("month", "plan_type", "country", "marketing_channel")
 
@@ -112,6 +113,9 @@ def by_country_at_payment(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     events = union_all([hot.spread(paid, "subscription_id"), hot.replicate(countries)])
+    if not all(map(fits_broadcast, sources := (payments, users, extracts))):
+        row_count = union_all(rows.select() for rows in sources).count()
+        events = in_bounded_tasks(events, row_count, "user_id", SALT)
     located = events.withColumns(
         {
             "country": F.last("whereabouts", ignorenulls=True).over(timeline)["country"],

@@ -88,6 +88,24 @@ def in_bounded_tasks(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *key)
 
 
+def sums_by(rows: DataFrame, key: str, *within: Column | str, **values: Column) -> DataFrame:
+    """The sums of the named ``values`` per ``key`` and ``within``, where most groups are tiny.
+
+    Summing those before the shuffle would hold a whole input split in memory and save nothing, so
+    in a large table only the hot keys are. A join on ``key`` then needs no further shuffle.
+    """
+    rows = rows.select(key, *within, *(value.alias(name) for name, value in values.items()))
+    groups = rows.columns[: 1 + len(within)]
+
+    def summed(some: DataFrame) -> DataFrame:
+        return some.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in values))
+
+    if fits_broadcast(rows) or (hot := HotKeys.find(rows, key)).row_count <= ROWS_PER_TASK:
+        return summed(rows)
+    evened = rows.where(~hot.is_hot).unionByName(summed(rows.where(hot.is_hot)))
+    return summed(in_bounded_tasks(evened, hot.row_count, key))
+
+
 def lookup(
     rows: DataFrame,
     dimension: DataFrame,

@@ -9,7 +9,7 @@ from subtally.functions.dates import month_start
 from subtally.functions.payments import is_paid, net_amount
 from subtally.functions.subscriptions import has_cancel_date, length_days
 from subtally.operators.rows import literal_rows
-from subtally.operators.skew import lookup
+from subtally.operators.skew import lookup, sums_by
 from subtally.sources.schemas import SchemaError
 
 # What the user dimension says about a user.
@@ -106,11 +106,8 @@ def with_price(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _paid_by(payments: DataFrame, period: Column) -> DataFrame:
-    return (
-        paid_payments(payments)
-        .groupBy("subscription_id", period)
-        .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
-    )
+    figures = {"revenue": F.col("net_amount"), "payment_count": F.lit(1)}
+    return sums_by(paid_payments(payments), "subscription_id", period, **figures)
 
 
 def _extended(rows: DataFrame, **computed: Column) -> DataFrame:

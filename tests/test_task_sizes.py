@@ -5,9 +5,11 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from subtally.jobs import definitions
 from subtally.operators import marts, skew
+from subtally.operators.revenue import by_country_at_payment
 from subtally.plans.single_tables import mart_mrr_daily
 from tests.support import assert_same, run_sql, sorted_rows
 
@@ -57,3 +59,25 @@ def test_the_daily_mart_is_the_same_in_small_tasks(spark, awkward, as_if_huge, m
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
     assert_same(mart_mrr_daily(spark, awkward), run_sql(definitions()["mart_mrr_daily"], awkward))
+
+
+def test_sums_keep_hot_and_null_keys_in_small_tasks(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5000)
+    rows = spark.range(30_000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 1100 END AS key",
+        "nullif(id % 4, 0) AS day",
+        "nullif(id % 5, 0) AS value",
+    )
+    sums = skew.sums_by(rows, "key", "day", value=F.col("value"))
+    assert_same(sums, rows.groupBy("key", "day").agg(F.sum("value").alias("value")))
+
+
+def test_country_timelines_take_a_task_per_half_million_rows(many, capsys):
+    extracts = many[2].selectExpr(
+        "user_id", "user_id AS extract_id", "TIMESTAMP '2025-01-31' AS extracted_at", "'JP' country"
+    )
+    located = by_country_at_payment(*many, extracts).drop("month")
+    located.explain()
+    dealt = [line for line in capsys.readouterr().out.splitlines() if "5), REPARTITION_BY" in line]
+    assert all(any(f"({key}#" in line for line in dealt) for key in ("user_id", "subscription_id"))
+    assert sorted_rows(located) == [(country, PAYMENTS // 2, 1001) for country in ("JP", "KR")]
