@@ -29,6 +29,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Per session and setting: how many blocks rely on it now, and the value that it had before them.
+_held_settings: dict[tuple[JavaObject, str], tuple[int, str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +44,25 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a setting for the block. Of blocks that run side by side, the last one restores it."""
+    key = (spark._jsparkSession, name)
+    with _settings_lock:
+        blocks, before = _held_settings.get(key) or (0, spark.conf.get(name))
+        spark.conf.set(name, value)
+        _held_settings[key] = (blocks + 1, before)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            blocks, before = _held_settings.pop(key)
+            if blocks > 1:
+                _held_settings[key] = (blocks - 1, before)
+            else:
+                spark.conf.set(name, before)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

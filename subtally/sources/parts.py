@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import EPOCH, month_number
@@ -15,6 +15,9 @@ ID_RANGE_BITS = 24
 # A task writes a file for every part that it has rows of. More than this many are too small.
 MAX_PARTS_PER_TASK = 8
 
+# A task keeps at most this many files open. If it has rows of more parts, it must sort them.
+MAX_OPEN_FILES = 32
+
 
 class Parts(NamedTuple):
     """Some parts of a table: the expression that numbers a row's part, and the numbers meant.
@@ -43,10 +46,11 @@ def id_range(column: str) -> Column:
 def parts_for_copying(scan: DataFrame, split_by: Column) -> Parts:
     """The parts of a table that is written just as it is read, which is often in their order."""
     pieces = scan.select(split_by.alias("part"), F.spark_partition_id().alias("task")).distinct()
-    figures = (F.collect_set("part"), F.count("*"), F.max("task"))
-    numbers, files, last_task = pieces.agg(*figures).first()
+    pieces = pieces.withColumn("open_files", F.count("*").over(Window.partitionBy("task")))
+    figures = (F.collect_set("part"), F.count("*"), F.max("task"), F.max("open_files"))
+    numbers, files, last_task, open_files = pieces.agg(*figures).first()
     scattered = files > len(numbers) + MAX_PARTS_PER_TASK * ((last_task or 0) + 1)
-    return Parts(split_by, frozenset(numbers), scattered)
+    return Parts(split_by, frozenset(numbers), scattered or (open_files or 0) >= MAX_OPEN_FILES)
 
 
 def months_of(rows: DataFrame, column: str) -> Parts:

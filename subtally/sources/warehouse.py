@@ -18,14 +18,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from subtally.session import scratch_folder, side_by_side
-from subtally.sources.parts import Parts
+from subtally.session import scratch_folder, setting, side_by_side
+from subtally.sources.parts import MAX_OPEN_FILES, Parts
 from subtally.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
 PART_COLUMN = "_part"
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 # While a change that spans several commits is under way, this note has the version to read.
 READERS_VERSION = "readers_version"
 
@@ -223,7 +225,9 @@ class Warehouse:
         if parts.scattered:
             # Unlike a repartition, a rebalance cuts up a part that is too large for one task.
             rows = rows.hint("rebalance", PART_COLUMN)
-        rows.write.parquet(self.storage.url(folder), partitionBy=PART_COLUMN)
+        # With a file open for each part, a task passes its rows on instead of sorting them all.
+        with setting(rows.sparkSession, OPEN_FILES_SETTING, str(MAX_OPEN_FILES)):
+            rows.write.parquet(self.storage.url(folder), partitionBy=PART_COLUMN)
         return [f"{folder}/{part}" for part in self.storage.folders(folder)]
 
     def unused_folders(self, versions_kept: int) -> list[str]:

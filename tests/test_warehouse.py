@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from subtally.operators.rows import literal_rows
@@ -137,3 +138,28 @@ def test_unused_folders_are_those_that_no_kept_version_reads(warehouse, dated):
         folders += map(warehouse.storage.url, changes.folders("a"))
     assert sorted_rows(warehouse.published().table("a"), "id") == [(0,)]
     assert warehouse.unused_folders(versions_kept=2) == [folders[1]]
+
+
+def test_parts_are_written_without_a_sort_and_the_session_is_restored(
+    spark, warehouse, dated, monkeypatch
+):
+    name, write = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet
+    rows, open_files = dated((1, JANUARY), (2, MARCH), (3, JANUARY)), []
+    months = months_of(rows, "day")
+
+    def write_and_note(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        open_files.append(int(spark.conf.get(name)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    with warehouse.transaction() as changes:
+        changes.side_by_side(
+            lambda: changes.replace("a", rows, months), lambda: changes.replace("b", rows, months)
+        )
+    assert min(open_files) > len(months.numbers) and spark.conf.get(name) == "0"
+    assert sorted_rows(changes.table("a")) == sorted_rows(changes.table("b")) == sorted_rows(rows)
+
+
+def test_one_task_with_very_many_parts_is_enough_to_gather_them(spark):
+    rows = spark.range(400, numPartitions=10)
+    assert parts_for_copying(rows, F.least("id", F.lit(40))).scattered
