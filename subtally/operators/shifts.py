@@ -19,6 +19,7 @@ from subtally.functions.payments import is_failed, is_paid, is_refunded, net_amo
 from subtally.functions.subscriptions import CANCELLED
 from subtally.operators.quality import revenue_alerts
 from subtally.operators.rows import total, totals
+from subtally.operators.skew import sums_by
 from subtally.operators.star import with_owner
 
 BASELINE_DAYS = 28
@@ -70,19 +71,18 @@ def revenue_shift(
     The causes lead from everything that was billed to what the mart shows.
     """
     amount = F.col("amount")
-    charges = (
-        payments.where(F.col("payment_date").between(day - timedelta(BASELINE_DAYS), day))
-        .groupBy("subscription_id", "payment_date", "amount")
-        .agg(
-            F.count("*").alias("size"),
-            F.sum(amount).alias("billed"),
-            total(F.when(is_failed(), amount)).alias("failed"),
-            total(F.when(is_paid(), amount)).alias("paid"),
-            total(F.when(is_paid(), net_amount())).alias("net"),
-            F.count_if(is_paid() & ~is_refunded() & (amount > 0)).alias("collected"),
-        )
-        .withColumn("repeated", amount * F.greatest(F.col("collected") - 1, F.lit(0)))
-    )
+    charges = sums_by(
+        payments.where(F.col("payment_date").between(day - timedelta(BASELINE_DAYS), day)),
+        "subscription_id",
+        "payment_date",
+        "amount",
+        size=F.lit(1),
+        billed=amount,
+        failed=F.when(is_failed(), amount).otherwise(0),
+        paid=F.when(is_paid(), amount).otherwise(0),
+        net=F.when(is_paid(), net_amount()).otherwise(0),
+        collected=F.when(is_paid() & ~is_refunded() & (amount > 0), 1).otherwise(0),
+    ).withColumn("repeated", amount * F.greatest(F.col("collected") - 1, F.lit(0)))
     sums = ("billed", "failed", "paid", "net", "repeated")
     owned = with_owner(subscriptions, users, "country", "marketing_channel", how="left")
     cells = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from subtally.jobs import definitions
 from subtally.operators import marts, skew
 from subtally.operators.revenue import by_country_at_payment
+from subtally.operators.shifts import revenue_shift
 from subtally.plans.single_tables import mart_mrr_daily
 from tests.support import assert_same, run_sql, sorted_rows
 
@@ -61,6 +62,13 @@ def test_the_daily_mart_is_the_same_in_small_tasks(spark, awkward, as_if_huge, m
     assert_same(mart_mrr_daily(spark, awkward), run_sql(definitions()["mart_mrr_daily"], awkward))
 
 
+def test_a_revenue_shift_takes_a_task_per_half_million_payments(many):
+    parts = revenue_shift(*many, date(2025, 1, 31))
+    rows, tasks = rows_and_tasks(parts.where("segment = 'repeated_charges'").select("after"))
+    assert rows == [(PAYMENTS // 2 - 1001,)]
+    assert tasks == 5
+
+
 def test_sums_keep_hot_and_null_keys_in_small_tasks(spark, as_if_huge, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 5000)
     rows = spark.range(30_000).selectExpr(
