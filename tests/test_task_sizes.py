@@ -89,3 +89,10 @@ def test_country_timelines_take_a_task_per_half_million_rows(many, capsys):
     dealt = [line for line in capsys.readouterr().out.splitlines() if "5), REPARTITION_BY" in line]
     assert all(any(f"({key}#" in line for line in dealt) for key in ("user_id", "subscription_id"))
     assert sorted_rows(located) == [(country, PAYMENTS // 2, 1001) for country in ("JP", "KR")]
+
+
+def test_country_revenue_takes_a_task_per_half_million_payments(many):
+    assert rows_and_tasks(marts.country_revenue(*many).drop("month")) == (
+        [("KR", PAYMENTS, 1001)],
+        5,
+    )
