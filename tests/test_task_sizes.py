@@ -11,6 +11,7 @@ from subtally.jobs import definitions
 from subtally.operators import marts, skew
 from subtally.operators.revenue import by_country_at_payment
 from subtally.operators.shifts import revenue_shift
+from subtally.plans.quality import revenue_reconciliation
 from subtally.plans.single_tables import mart_mrr_daily
 from tests.support import assert_same, run_sql, sorted_rows
 
@@ -96,3 +97,10 @@ def test_country_revenue_takes_a_task_per_half_million_payments(many):
         [("KR", PAYMENTS, 1001)],
         5,
     )
+
+
+def test_revenue_reconciles_in_small_tasks(spark, awkward, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
+    expected = run_sql(definitions()["revenue_reconciliation"], awkward)
+    assert_same(revenue_reconciliation(spark, awkward), expected)
