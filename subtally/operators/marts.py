@@ -10,6 +10,7 @@ from subtally.functions.ratios import percent
 from subtally.operators.rows import total, union_all
 from subtally.operators.skew import SALT, HotKeys, in_bounded_tasks
 from subtally.operators.star import paid_by_day, paid_payments, with_owner, with_plan
+from subtally.session import fits_broadcast
 
 DAILY_REVENUE_COLUMNS = ("date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu")
 
@@ -125,8 +126,11 @@ def _as_monthly(figures: DataFrame) -> DataFrame:
 
 
 def _hot_payers(payments: DataFrame, subscriptions: DataFrame, segment: str) -> HotKeys:
-    key = "subscription_id"
-    return HotKeys.for_join(paid_payments(payments), subscriptions.select(key, segment), key)
+    """Many payments are sampled however few the subscriptions, as their number sizes the tasks."""
+    key, paid = "subscription_id", paid_payments(payments)
+    if fits_broadcast(paid.select(key, "payment_date", "net_amount")):
+        return HotKeys.for_join(paid, subscriptions.select(key, segment), key)
+    return HotKeys.find(paid, key)
 
 
 def _revenue_per(

@@ -104,3 +104,10 @@ def test_revenue_reconciles_in_small_tasks(spark, awkward, as_if_huge, monkeypat
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 200)
     expected = run_sql(definitions()["revenue_reconciliation"], awkward)
     assert_same(revenue_reconciliation(spark, awkward), expected)
+
+
+def test_daily_revenue_takes_as_many_tasks_when_the_subscriptions_are_broadcast(many, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    rows, tasks = rows_and_tasks(marts.daily_revenue(*many[:2]).drop("date"))
+    assert rows == [("Pro", 1001, PAYMENTS // 2, 1.0)] * 2
+    assert tasks == 5
