@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from subtally.operators.skew import in_bounded_tasks
+
 # New ids are numbered in this many independent lanes.
 ID_LANES = 4096
 
@@ -61,9 +63,13 @@ def among(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     return found.to(stored.schema)
 
 
-def unseen(rows: DataFrame, seen: DataFrame, *key: str) -> DataFrame:
-    """Those of the distinct ``rows`` whose key is not in the much larger ``seen``."""
-    return rows.join(among(seen, rows, *key), list(key), "left_anti")
+def unseen(rows: DataFrame, seen: DataFrame, *key: str, row_count: int = 0) -> DataFrame:
+    """Those of the distinct ``rows`` whose key is not in the much larger ``seen``.
+
+    Given the ``row_count`` of both together, each task compares a bounded share of the keys.
+    """
+    keys = in_bounded_tasks(rows.select(*key), row_count, *key)
+    return rows.join(among(seen, keys, *key), list(key), "left_anti")
 
 
 def bucket_offsets(rows: DataFrame, bucket: str, descending: bool = False) -> DataFrame:

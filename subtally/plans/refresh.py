@@ -8,6 +8,7 @@ from subtally.functions.dates import is_among, month_number
 from subtally.operators import marts, star
 from subtally.operators.rows import among, unseen
 from subtally.plans.tables import MARTS, Tables
+from subtally.session import fits_broadcast
 from subtally.sources import Location, StoredSource, Transaction, Warehouse
 from subtally.sources.parts import months_of, months_with, parts_for_copying
 
@@ -65,7 +66,9 @@ def _add_payments(changes: Transaction, facts: DataFrame) -> DataFrame:
     if name not in changes:
         return changes.append(name, facts, parts_for_copying(facts, month_number("payment_date")))
     months = months_of(facts, "payment_date")
-    return changes.append(name, unseen(facts, changes.table(name, months), "payment_id"), months)
+    key, stored = "payment_id", changes.table(name, months)
+    row_count = 0 if fits_broadcast(facts.select(key)) else facts.count() + stored.count()
+    return changes.append(name, unseen(facts, stored, key, row_count=row_count), months)
 
 
 def _add_customers(changes: Transaction, source: Tables) -> DataFrame:

@@ -1,18 +1,21 @@
 """More payments make more tasks, not larger ones, and change no result."""
 
 import uuid
+from collections.abc import Callable
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.jobs import definitions
 from subtally.operators import marts, skew
 from subtally.operators.revenue import by_country_at_payment
 from subtally.operators.shifts import revenue_shift
+from subtally.plans import refresh
 from subtally.plans.quality import revenue_reconciliation
 from subtally.plans.single_tables import mart_mrr_daily
+from subtally.sources import Warehouse
 from tests.support import assert_same, run_sql, sorted_rows
 
 PAYMENTS = 2_200_000
@@ -39,10 +42,17 @@ def many(spark, as_if_huge) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def rows_and_tasks(result: DataFrame) -> tuple[list[tuple], int]:
     """The sorted rows of a result, and the tasks of the widest stage that made them."""
-    context, tag = result.sparkSession.sparkContext, uuid.uuid4().hex
+    return rows_and_tasks_of_job(result.sparkSession, lambda: result)
+
+
+def rows_and_tasks_of_job(
+    spark: SparkSession, run: Callable[[], DataFrame]
+) -> tuple[list[tuple], int]:
+    """The same for a job that does some of its work before it returns its result."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
-        rows = sorted_rows(result)
+        rows = sorted_rows(run())
     finally:
         context.removeJobTag(tag)
     tracker = context.statusTracker()
@@ -111,3 +121,13 @@ def test_daily_revenue_takes_as_many_tasks_when_the_subscriptions_are_broadcast(
     rows, tasks = rows_and_tasks(marts.daily_revenue(*many[:2]).drop("date"))
     assert rows == [("Pro", 1001, PAYMENTS // 2, 1.0)] * 2
     assert tasks == 5
+
+
+def test_a_refresh_tells_new_payments_from_stored_ones_in_bounded_tasks(spark, many, root):
+    payments, number = many[0], F.col("payment_id")
+    with Warehouse(spark, root).transaction() as changes:
+        refresh._add_payments(changes, payments.where(number >= 2))
+        batch = payments.where((number < 4) | (number == PAYMENTS - 1))
+        assert rows_and_tasks_of_job(
+            spark, lambda: refresh._add_payments(changes, batch).select(number)
+        ) == ([(0,), (1,)], 5)
