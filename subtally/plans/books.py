@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from subtally.operators.quality import require_none
 from subtally.operators.rows import among
-from subtally.session import cached
+from subtally.operators.skew import in_bounded_tasks
+from subtally.session import cached, fits_broadcast
 from subtally.sources import Parts, Source, Transaction
 from subtally.sources.parts import id_range, id_ranges_of, parts_for_copying
 from subtally.sources.schemas import SCHEMAS, key_of
@@ -82,6 +83,9 @@ class Books:
             rows = rows.join(own, key, "left_anti")
         content = F.struct(*SCHEMAS[name].names).alias("_content")
         known = self.changes.table(name).select(key, content)
+        if not fits_broadcast(known):
+            row_count = max(known.count(), self._originals[name].count())
+            known = in_bounded_tasks(known, row_count, *known.columns)
         news = rows.select("*", content).join(known, known.columns, "left_anti").drop("_content")
         with cached(news):
             self._merge(name, news)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subtally.days import source_end, today
 from subtally.operators.rows import totals, union_all
+from subtally.operators.skew import sums_by
 from subtally.operators.star import with_plan
 from subtally.plans import billing, nightly, stages
 from subtally.plans.books import Books
@@ -67,7 +68,7 @@ def _do_business(source: Source, warehouse: Warehouse, day: date) -> None:
 
 
 def _figures(published: Snapshot) -> DataFrame:
-    charged = published.table("fact_payments").groupBy("subscription_id").count()
+    charged = sums_by(published.table("fact_payments"), "subscription_id", count=F.lit(1))
     figures = {
         "new_subscriptions": "total_subs",
         "churned_subscriptions": "churned",

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 from datetime import date
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,13 @@ from subtally.jobs import definitions
 from subtally.operators import marts, skew
 from subtally.operators.revenue import by_country_at_payment
 from subtally.operators.shifts import revenue_shift
-from subtally.plans import refresh
+from subtally.plans import business_days, refresh
+from subtally.plans.books import Books
 from subtally.plans.quality import revenue_reconciliation
 from subtally.plans.single_tables import mart_mrr_daily
 from subtally.sources import Warehouse
 from tests.support import assert_same, run_sql, sorted_rows
+from tests.test_scale import plan_of
 
 PAYMENTS = 2_200_000
 
@@ -131,3 +134,30 @@ def test_a_refresh_tells_new_payments_from_stored_ones_in_bounded_tasks(spark, m
         assert rows_and_tasks_of_job(
             spark, lambda: refresh._add_payments(changes, batch).select(number)
         ) == ([(0,), (1,)], 5)
+
+
+def test_the_books_catch_up_with_their_source_in_bounded_tasks(spark, many, root, monkeypatch):
+    payments = many[0].withColumn("created_at", F.lit(None).cast("timestamp_ntz"))
+    merged = []
+
+    def note(books: Books, name: str, news: DataFrame) -> None:
+        merged.append(rows_and_tasks(news.agg(F.count("*"), F.min("payment_id"))))
+
+    monkeypatch.setattr(Books, "_merge", note)
+    with Warehouse(spark, root).transaction() as changes:
+        changes.replace("payments", payments.where("payment_id < 1000"))
+        Books(changes, SimpleNamespace(whole_table=lambda name: payments), "payments")
+    assert merged == [([(PAYMENTS - 1000, 1000)], 5)]
+
+
+def test_a_business_day_counts_its_payments_in_bounded_tasks(many):
+    payments, subscriptions, _ = many
+    tables = {
+        "fact_payments": payments,
+        "fact_subscriptions": subscriptions,
+        "mart_churn_monthly": marts.monthly_churn(subscriptions.withColumn("is_churned", F.lit(0))),
+        "mart_mrr_daily": subscriptions.selectExpr("plan_type", "3L AS daily_revenue"),
+    }
+    figures = business_days._figures(SimpleNamespace(table=tables.get))
+    assert "5), REPARTITION_BY_NUM" in plan_of(figures)
+    assert sorted_rows(figures) == [("Pro", 2000, 0, PAYMENTS, 6000)]
