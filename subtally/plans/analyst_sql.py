@@ -9,11 +9,13 @@ from subtally.plans import nightly, serving
 from subtally.sources import Location, StoredSource, Warehouse, open_source
 
 # Each join follows an aggregation to its key, so no subscription, user or plan can overload a task.
+# Payments are stored by month, so a task that summed them as read would hold a group for nearly
+# each. The rebalance brings those of a subscription together first, and cuts up a hot one.
 PLANS_BY_COUNTRY_SQL = """
 WITH per_subscription AS (
     SELECT subscription_id, count(*) AS payment_count,
         sum(net_amount) FILTER (WHERE status = 'success') AS revenue
-    FROM fact_payments
+    FROM (SELECT /*+ REBALANCE(subscription_id) */ * FROM fact_payments)
     GROUP BY ALL
 ), per_owner AS (
     SELECT user_id, plan_type, count(*) AS total_subs, sum(is_churned) AS churned,

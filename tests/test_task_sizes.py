@@ -1,5 +1,6 @@
 """More payments make more tasks, not larger ones, and change no result."""
 
+import re
 import uuid
 from collections.abc import Callable
 from datetime import date
@@ -10,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.jobs import definitions
-from subtally.operators import marts, skew
+from subtally.operators import marts, skew, star
 from subtally.operators.revenue import by_country_at_payment
 from subtally.operators.shifts import revenue_shift
-from subtally.plans import business_days, refresh
+from subtally.plans import analyst_sql, business_days, refresh
 from subtally.plans.books import Books
 from subtally.plans.quality import revenue_reconciliation
 from subtally.plans.single_tables import mart_mrr_daily
+from subtally.plans.tables import MARTS
 from subtally.sources import Warehouse
 from tests.support import assert_same, run_sql, sorted_rows
 from tests.test_scale import plan_of
@@ -161,3 +163,18 @@ def test_a_business_day_counts_its_payments_in_bounded_tasks(many):
     figures = business_days._figures(SimpleNamespace(table=tables.get))
     assert "5), REPARTITION_BY_NUM" in plan_of(figures)
     assert sorted_rows(figures) == [("Pro", 2000, 0, PAYMENTS, 6000)]
+
+
+def test_the_default_statement_gathers_slim_payments_before_it_sums_them(spark, many, root):
+    payments, subscriptions, users = many
+    facts = subscriptions.selectExpr("*", "0 AS is_churned", "3 AS subscription_days")
+    with Warehouse(spark, root).transaction() as changes:
+        changes.replace("fact_payments", payments)
+        changes.replace("fact_subscriptions", facts)
+        changes.replace("dim_users", users)
+        changes.replace("dim_plans", star.standard_plans(spark))
+        for name in MARTS:
+            changes.replace(name, spark.range(0))
+    answer = analyst_sql.warehouse_sql_access(spark, root)
+    assert re.search(r"Input \[3\].*\n.*\(subscription_id#.*REBALANCE", plan_of(answer))
+    assert sorted_rows(answer) == [("Pro", "KR", 2000, 0, 6000, PAYMENTS, PAYMENTS, 79000)]
