@@ -9,7 +9,7 @@ from subtally.functions.dates import EPOCH
 from subtally.functions.payments import is_refunded
 from subtally.functions.ratios import percent, rounded_ratio
 from subtally.operators.rows import totals
-from subtally.operators.skew import SALT, HotKeys
+from subtally.operators.skew import SALT, HotKeys, in_bounded_tasks, sums_by
 from subtally.operators.star import paid_payments, with_plan
 
 # The two kinds of payment in the revenue split.
@@ -68,9 +68,8 @@ def avg_subscription_days(subscriptions: DataFrame) -> DataFrame:
 
 def refund_rate_by_plan(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The share of refunds among all charge attempts of a plan, failed ones included."""
-    per_subscription = payments.groupBy("subscription_id").agg(
-        F.count("*").alias("total_payments"), F.count_if(is_refunded()).alias("refunded_count")
-    )
+    counts = {"total_payments": F.lit(1), "refunded_count": is_refunded().cast("int")}
+    per_subscription = sums_by(payments, "subscription_id", **counts)
     return (
         with_plan(per_subscription, subscriptions)
         .groupBy("plan_type")
@@ -96,9 +95,9 @@ def first_vs_renewal_revenue(payments: DataFrame) -> DataFrame:
             *totals("revenue", "payment_count"),
         ]
 
+    by_payer = hot.spread(paid, by="payment_id").repartition(key, SALT)
     pieces = (
-        hot.spread(paid, by="payment_id")
-        .repartition(key, SALT)
+        in_bounded_tasks(by_payer, hot.row_count, key, SALT)
         .groupBy(key, SALT, "payment_date")
         .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
         .groupBy(key, SALT)

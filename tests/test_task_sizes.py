@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subtally.jobs import definitions
-from subtally.operators import marts, skew, star
+from subtally.operators import marts, reports, skew, star
 from subtally.operators.revenue import by_country_at_payment
 from subtally.operators.shifts import revenue_shift
 from subtally.plans import analyst_sql, business_days, refresh
@@ -178,3 +178,16 @@ def test_the_default_statement_gathers_slim_payments_before_it_sums_them(spark,
     answer = analyst_sql.warehouse_sql_access(spark, root)
     assert re.search(r"Input \[3\].*\n.*\(subscription_id#.*REBALANCE", plan_of(answer))
     assert sorted_rows(answer) == [("Pro", "KR", 2000, 0, 6000, PAYMENTS, PAYMENTS, 79000)]
+
+
+def test_first_payments_are_told_from_renewals_in_bounded_tasks(many):
+    rows, tasks = rows_and_tasks(reports.first_vs_renewal_revenue(many[0]))
+    kinds = (reports.FIRST_PAYMENT, reports.RENEWAL_PAYMENT)
+    assert rows == [(kind, PAYMENTS // 2, PAYMENTS // 2) for kind in kinds]
+    assert tasks == 5
+
+
+def test_refunds_are_counted_in_bounded_tasks(many):
+    flag = F.expr("CASE payment_id % 4 WHEN 0 THEN true WHEN 1 THEN false END")
+    rates = reports.refund_rate_by_plan(many[0].withColumn("refund_flag", flag), many[1])
+    assert rows_and_tasks(rates) == ([("Pro", PAYMENTS, PAYMENTS // 4, 25.0)], 5)
