@@ -191,3 +191,10 @@ def test_refunds_are_counted_in_bounded_tasks(many):
     flag = F.expr("CASE payment_id % 4 WHEN 0 THEN true WHEN 1 THEN false END")
     rates = reports.refund_rate_by_plan(many[0].withColumn("refund_flag", flag), many[1])
     assert rows_and_tasks(rates) == ([("Pro", PAYMENTS, PAYMENTS // 4, 25.0)], 5)
+
+
+def test_country_revenue_takes_as_many_tasks_when_the_owners_are_broadcast(many, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1m")
+    payments, subscriptions, users = many
+    revenue = marts.country_revenue(payments, subscriptions.limit(2), users.limit(2))
+    assert rows_and_tasks(revenue.drop("month")) == ([("KR", PAYMENTS // 2 + 1100, 2)], 5)
