@@ -130,7 +130,7 @@ def _hot_payers(payments: DataFrame, subscriptions: DataFrame, segment: str) ->
     key, paid = "subscription_id", paid_payments(payments)
     if fits_broadcast(paid.select(key, "payment_date", "net_amount")):
         return HotKeys.for_join(paid, subscriptions.select(key, segment), key)
-    return HotKeys.find(paid, key)
+    return HotKeys.find(paid, key, bounded=True)
 
 
 def _revenue_per(

@@ -41,22 +41,28 @@ class HotKeys(NamedTuple):
     row_count: int = 0
 
     @classmethod
-    def find(cls, rows: DataFrame, *key: str) -> "HotKeys":
+    def find(cls, rows: DataFrame, *key: str, bounded: bool = False) -> "HotKeys":
         """Spot the hot values of a key of one or more columns.
 
         The hottest is cut into pieces that are no longer hot, but not into more than it was
         sighted, so that the copies on the other side stay few next to its rows.
+
+        ``bounded`` is for rows that go on to ``in_bounded_tasks``. Once those tasks outnumber the
+        shuffle partitions, a hot key is cut into several pieces for each task. Otherwise its pieces
+        would grow with the table, and the tasks that happen to get a few of them would too.
         """
         value = F.xxhash64(*key)
         sample = rows.select(value.alias("value")).sample(SAMPLE_FRACTION, seed=0)
         with_total = sample.rollup("value").count()
         counts = dict(with_total.orderBy(F.desc("count")).head(MAX_HOT_KEYS + 1))
-        pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        sampled = counts.pop(None, 0)
+        sampled, partitions = counts.pop(None, 0), shuffle_partitions(rows.sparkSession)
+        row_count, hottest = round(sampled / SAMPLE_FRACTION), max(counts.values(), default=1)
+        tasks = max(partitions, math.ceil(row_count / ROWS_PER_TASK)) if bounded else partitions
+        pieces = PIECES_PER_PARTITION * tasks
         piece = max(sampled / pieces, 1)
         hot = [found for found, count in counts.items() if count >= max(piece, MIN_SIGHTINGS)]
-        salts = math.ceil(max(counts.values(), default=1) / piece)
-        return cls(value.isin(hot), salts, round(sampled / SAMPLE_FRACTION))
+        salts = min(pieces, hottest) if hot and tasks > partitions else math.ceil(hottest / piece)
+        return cls(value.isin(hot), salts, row_count)
 
     @classmethod
     def for_join(cls, rows: DataFrame, dimension: DataFrame, *key: str) -> "HotKeys":

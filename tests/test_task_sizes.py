@@ -198,3 +198,14 @@ def test_country_revenue_takes_as_many_tasks_when_the_owners_are_broadcast(many,
     payments, subscriptions, users = many
     revenue = marts.country_revenue(payments, subscriptions.limit(2), users.limit(2))
     assert rows_and_tasks(revenue.drop("month")) == ([("KR", PAYMENTS // 2 + 1100, 2)], 5)
+
+
+def test_a_hot_subscription_does_not_outgrow_the_tasks(many, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20_000)
+    payments, key = many[0], "subscription_id"
+    hot = marts._hot_payers(payments, many[1], "plan_type")
+    dealt = skew.in_bounded_tasks(hot.spread(payments, "payment_id"), hot.row_count, key, skew.SALT)
+    sizes = dealt.groupBy(F.spark_partition_id()).count()
+    largest, in_all = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert in_all == PAYMENTS
+    assert largest < 2 * skew.ROWS_PER_TASK
