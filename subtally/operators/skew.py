@@ -118,17 +118,22 @@ def lookup(
     key: str | Sequence[str],
     spread_by: str,
     how: str = "inner",
+    bounded: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to the few rows per ``key`` of ``dimension``; an inner or a left join.
 
     A dimension that is small enough is left for Spark to broadcast. Beyond that size, the rows of
-    each hot key are spread over all tasks by the column ``spread_by``.
+    each hot key are spread over all tasks by the column ``spread_by``. ``bounded`` is for slim
+    rows: it counts the dimension, and sizes the tasks by the rows of both sides.
     """
     key = [key] if isinstance(key, str) else list(key)
     if fits_broadcast(dimension):
         return rows.join(dimension, key, how)
-    hot = HotKeys.find(rows, *key)
-    return hot.spread(rows, spread_by).join(hot.replicate(dimension), [*key, SALT], how).drop(SALT)
+    hot = HotKeys.find(rows, *key, bounded=bounded)
+    spread = hot.spread(rows, spread_by)
+    if bounded:
+        spread = in_bounded_tasks(spread, hot.row_count + dimension.count(), *key, SALT)
+    return spread.join(hot.replicate(dimension), [*key, SALT], how).drop(SALT)
 
 
 def with_stretch(rows: DataFrame, order: Column) -> DataFrame:

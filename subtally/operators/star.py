@@ -97,7 +97,9 @@ def with_owner(
 ) -> DataFrame:
     """Add attributes of its user to each subscription. One user may own very many of them."""
     owners = users.select("user_id", *attributes)
-    return lookup(subscriptions, owners, "user_id", spread_by="subscription_id", how=how)
+    return lookup(
+        subscriptions, owners, "user_id", spread_by="subscription_id", how=how, bounded=True
+    )
 
 
 def with_price(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:

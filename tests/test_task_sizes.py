@@ -45,6 +45,22 @@ def many(spark, as_if_huge) -> tuple[DataFrame, DataFrame, DataFrame]:
     return payments, subscriptions, users
 
 
+@pytest.fixture
+def many_users(spark, many, monkeypatch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Few payments; subscriptions, of which one user owns half; users for seven small tasks."""
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10_000)
+    payments, subscriptions, _ = many
+    owner = F.expr("if(user_id < 1000, 0, user_id)")
+    users = spark.range(65_000, numPartitions=2).selectExpr(
+        "id AS user_id",
+        "'' AS email",
+        "if(id = 0, 'JP', 'KR') AS country",
+        "'ads' AS marketing_channel",
+        "DATE '2025-06-20' - int(id % 100) AS signup_date",
+    )
+    return payments.where("payment_id < 2000"), subscriptions.withColumn("user_id", owner), users
+
+
 def rows_and_tasks(result: DataFrame) -> tuple[list[tuple], int]:
     """The sorted rows of a result, and the tasks of the widest stage that made them."""
     return rows_and_tasks_of_job(result.sparkSession, lambda: result)
@@ -209,3 +225,8 @@ def test_a_hot_subscription_does_not_outgrow_the_tasks(many, monkeypatch):
     largest, in_all = sizes.agg(F.max("count"), F.sum("count")).first()
     assert in_all == PAYMENTS
     assert largest < 2 * skew.ROWS_PER_TASK
+
+
+def test_the_country_report_finds_the_owners_in_bounded_tasks(many_users):
+    report = reports.country_revenue_report(marts.country_revenue(*many_users))
+    assert rows_and_tasks(report.drop("month")) == ([("JP", 1500, 501, 1), ("KR", 500, 500, 2)], 7)
