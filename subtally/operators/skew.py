@@ -94,6 +94,16 @@ def in_bounded_tasks(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *key)
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a table in which few repeat.
+
+    Looking for repeats before the shuffle would hold a whole input split in memory and save
+    nothing, so a large table is dealt out first.
+    """
+    row_count = 0 if fits_broadcast(rows) else rows.count()
+    return in_bounded_tasks(rows, row_count, *rows.columns).distinct()
+
+
 def sums_by(rows: DataFrame, key: str, *within: Column | str, **values: Column) -> DataFrame:
     """The sums of the named ``values`` per ``key`` and ``within``, where most groups are tiny.
 

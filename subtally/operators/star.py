@@ -9,7 +9,7 @@ from subtally.functions.dates import month_start
 from subtally.functions.payments import is_paid, net_amount
 from subtally.functions.subscriptions import has_cancel_date, length_days
 from subtally.operators.rows import literal_rows
-from subtally.operators.skew import lookup, sums_by
+from subtally.operators.skew import distinct_rows, lookup, sums_by
 from subtally.sources.schemas import SchemaError
 
 # What the user dimension says about a user.
@@ -21,7 +21,7 @@ STANDARD_PRICES = {"Free": 0, "Basic": 29000, "Pro": 79000, "Enterprise": 149000
 
 def dim_users(users: DataFrame) -> DataFrame:
     """The distinct descriptive rows of the users. A user with differing rows keeps them all."""
-    return users.select("user_id", *USER_ATTRIBUTES).distinct()
+    return distinct_rows(users.select("user_id", *USER_ATTRIBUTES))
 
 
 def standard_plans(spark: SparkSession) -> DataFrame:

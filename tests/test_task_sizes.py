@@ -230,3 +230,12 @@ def test_a_hot_subscription_does_not_outgrow_the_tasks(many, monkeypatch):
 def test_the_country_report_finds_the_owners_in_bounded_tasks(many_users):
     report = reports.country_revenue_report(marts.country_revenue(*many_users))
     assert rows_and_tasks(report.drop("month")) == ([("JP", 1500, 501, 1), ("KR", 500, 500, 2)], 7)
+
+
+def test_the_user_dimension_drops_repeats_in_bounded_tasks(many_users):
+    users = many_users[2]
+    again = users.where("user_id < 100").coalesce(1)
+    moved = again.withColumn("country", F.lit(None).cast("string"))
+    rows, tasks = rows_and_tasks(star.dim_users(users.union(again).union(moved).union(moved)))
+    assert rows == sorted_rows(users.union(moved))
+    assert tasks == 7
