@@ -239,3 +239,10 @@ def test_the_user_dimension_drops_repeats_in_bounded_tasks(many_users):
     rows, tasks = rows_and_tasks(star.dim_users(users.union(again).union(moved).union(moved)))
     assert rows == sorted_rows(users.union(moved))
     assert tasks == 7
+
+
+def test_the_revenue_marts_are_built_together_in_bounded_tasks(many_users):
+    figures = marts.revenue_figures(*many_users).select("plan_type", "country", "revenue", "payers")
+    rows, tasks = rows_and_tasks(figures)
+    assert rows == [(None, "JP", 1500, 501), (None, "KR", 500, 500), ("Pro", None, 2000, 1001)]
+    assert tasks == 7
