@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from subtally.jobs import definitions
 from subtally.operators import marts, reports, skew, star
+from subtally.operators.quality import reconcile_revenue
 from subtally.operators.revenue import by_country_at_payment
 from subtally.operators.shifts import revenue_shift
 from subtally.plans import analyst_sql, business_days, refresh
@@ -246,3 +247,11 @@ def test_the_revenue_marts_are_built_together_in_bounded_tasks(many_users):
     rows, tasks = rows_and_tasks(figures)
     assert rows == [(None, "JP", 1500, 501), (None, "KR", 500, 500), ("Pro", None, 2000, 1001)]
     assert tasks == 7
+
+
+def test_a_reconciliation_finds_missing_owners_in_bounded_tasks(spark, many_users):
+    payments, subscriptions, users = many_users
+    daily = spark.sql("SELECT DATE '2025-01-30' AS date, 2000L AS daily_revenue")
+    monthly = spark.sql("SELECT DATE '2025-01-01' AS month, 500L AS revenue")
+    months = reconcile_revenue(payments, subscriptions, users.where("user_id > 0"), daily, monthly)
+    assert rows_and_tasks(months.drop("month")) == ([(2000, 2000, 500, 0, 1500)], 7)
