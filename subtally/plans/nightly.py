restart_warehouse_run: keep the summed revenue over a restart

Symptom: A nightly run that stopped among its mart writes sampled, shuffled and joined all payments again when it was restarted.
Evidence: The revenue figures lived only in the marts stage's cache. On 5.3 million payments the restart read 13.3 million rows to make the same 8,469 rows a second time.
Fix: The run commits those figures as a stage of its own, and the marts stage reads them unless a later commit may have changed the facts. Publishing empties the table; uncommitted mart files are still never read.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1669 -> 1154 s, shuffle 5.27 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.66 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 194 -> 168 MB; at 6 GB of input CPU 6845 -> 4219 s, shuffle 32.12 -> 27.85 GB, spill 0.00 -> 0.00 GB, read 38.95 -> 33.92 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1696 -> 1105 s, shuffle 5.44 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.58 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 190 -> 168 MB.

@@ -1,4 +1,4 @@
-"""The nightly run: copy the sources, build the star schema, build the marts, check."""
+"""The nightly run: copy the sources, build the star schema, sum revenue, build the marts, check."""
 
 import logging
 import time
@@ -85,6 +85,7 @@ def run(
     work: dict[str, Callable[[Transaction], object]] = {
         "load": load,
         "star": lambda changes: stages.build_star(changes, StoredSource(changes.base), run_day),
+        "revenue": lambda changes: stages.sum_revenue(changes, run_day),
         "marts": lambda changes: stages.build_marts(changes, run_day),
         "check": lambda changes: stages.count_published(changes.base),
     }

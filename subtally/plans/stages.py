@@ -22,6 +22,10 @@ CHECKED_MART = "mart_mrr_daily"
 # single months.
 REVENUE_PERIODS = {"mart_mrr_daily": "date", "mart_revenue_by_country": "month"}
 
+# This table holds the rows of both until they are published; the note, the version that stored it.
+REVENUE_FIGURES = "revenue_figures"
+FIGURES_VERSION = "revenue_figures_version"
+
 
 def copy_raw(changes: Transaction, source: Source) -> None:
     """Replace the raw copies of the operational tables."""
@@ -69,12 +73,22 @@ def build_star(changes: Transaction, raw: Source, run_day: date) -> None:
     _hold_readers(changes)
 
 
+def sum_revenue(changes: Transaction, run_day: date) -> None:
+    """Store the revenue marts' figures, which are few but take a join of all payments to make."""
+    tables = Tables(changes.warehouse.spark, StoredSource(changes.base), run_day)
+    changes.replace(REVENUE_FIGURES, _revenue_figures(tables))
+    changes.notes[FIGURES_VERSION] = changes.version
+
+
 def build_marts(changes: Transaction, run_day: date) -> None:
-    """Replace the four marts from the stored star schema, and make this the published state."""
+    """Replace the four marts from the stored star schema, and make this the published state.
+
+    The figures of ``sum_revenue`` are used only if theirs is the latest commit, as any later one
+    may have changed the star schema.
+    """
     tables = Tables(changes.warehouse.spark, StoredSource(changes.base), run_day)
-    figures = marts.revenue_figures(
-        tables["fact_payments"], tables["fact_subscriptions"], tables["dim_users"]
-    )
+    is_summed = changes.notes.pop(FIGURES_VERSION, None) == changes.base.version
+    figures = changes.table(REVENUE_FIGURES) if is_summed else _revenue_figures(tables)
     revenue = dict(zip(REVENUE_PERIODS, marts.revenue_marts(figures)))
 
     def build(name: str) -> None:
@@ -85,6 +99,7 @@ def build_marts(changes: Transaction, run_day: date) -> None:
 
     with cached(figures):
         changes.side_by_side(*(partial(build, name) for name in MARTS))
+    changes.clear(REVENUE_FIGURES)
     changes.release_readers()
 
 
@@ -95,6 +110,12 @@ def count_published(snapshot: Snapshot) -> int:
     return rows
 
 
+def _revenue_figures(tables: Tables) -> DataFrame:
+    return marts.revenue_figures(
+        tables["fact_payments"], tables["fact_subscriptions"], tables["dim_users"]
+    )
+
+
 def _hold_readers(changes: Transaction) -> None:
     """Keep readers on the last run's tables until this run has its marts."""
     if CHECKED_MART in changes:

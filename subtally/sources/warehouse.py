@@ -133,6 +133,11 @@ class Transaction(Snapshot):
             self._store(name, merged, _outside(folders, crowded), parts)
         return added
 
+    def clear(self, name: str) -> None:
+        """Leave a table, if there is one, without rows. Its files stay for the earlier versions."""
+        if name in self:
+            self.tables[name] = {**self.tables[name], "folders": []}
+
     def side_by_side(self, *writes: Callable[[], Any]) -> list:
         """Run functions that each write to other tables, several at a time."""
         return side_by_side(self.warehouse.spark, writes, self.warehouse.parallel_writes)

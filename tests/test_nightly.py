@@ -140,6 +140,49 @@ def test_a_stopped_run_is_invisible_and_resumes_at_its_stage(spark, source_payin
     assert restarted.writes.keys() == MARTS.keys()
 
 
+def stop_among_the_marts(spark, source: str, root: str) -> None:
+    warehouse = FaultyWarehouse(spark, root, "mart_mrr_daily", [Killed()])
+    with pytest.raises(Killed):
+        nightly.run(FileSource(spark, source), warehouse, RUN_DAY)
+
+
+def test_a_restart_among_the_marts_reads_no_payments(spark, tables, root, folders_read):
+    # Made up for the test: repeated ids, null keys and texts, and an unknown subscription.
+    source = tables(
+        users=[user(1, country="KR"), user(1, country=None)],
+        subscriptions=[*[subscription(1, user_id=1)] * 2, subscription(2, plan_type=None)],
+        payments=[payment(1, subscription_id=key) for key in (1, 1, 2, 3, None)],
+    )
+    stop_among_the_marts(spark, source, root)
+    folders_read.clear()
+    result = nightly.run(FileSource(spark, source), Warehouse(spark, root), RUN_DAY)
+    assert not any("payments" in folder for folder in folders_read)
+    daily = {folder for folder in folders_read if folder.startswith("mart_mrr_daily")}
+    assert daily == set(result.folders("mart_mrr_daily"))
+
+    day = date(2025, 1, 1)
+    assert sorted_rows(result.table("mart_mrr_daily")) == [
+        (day, None, 1, 100, 100.0),
+        (day, "Basic", 1, 400, 100.0),
+    ]
+    assert sorted_rows(result.table("mart_revenue_by_country")) == [
+        (None, day, 400, 1),
+        ("KR", day, 400, 1),
+    ]
+    assert result.table("revenue_figures").isEmpty()
+    unused = result.warehouse.unused_folders(versions_kept=1)
+    assert any("/revenue_figures/" in folder for folder in unused)
+
+
+def test_a_restart_follows_facts_that_were_rebuilt_meanwhile(spark, source_paying, root):
+    source = source_paying(100)
+    stop_among_the_marts(spark, source, root)
+    layers.build_star_schema(spark, source_paying(250), root)
+    result = nightly.run(FileSource(spark, source), Warehouse(spark, root), RUN_DAY)
+    assert rows_of(result.table("mart_mrr_daily"), "daily_revenue") == [(250,)]
+    assert rows_of(result.table("mart_revenue_by_country"), "revenue") == [(250,)]
+
+
 def test_a_run_can_start_over_once_the_source_is_repaired(spark, source_paying, root):
     faulty = source_paying(100)
     set_column(faulty, "payments", "net_amount", pa.array([1]))
