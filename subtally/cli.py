@@ -1,4 +1,4 @@
-"""Run a job by name. Its options are the parameters of its function."""
+"""Run a job by name. Its options are the parameters of its function that are not keyword-only."""
 
 import argparse
 import inspect
@@ -51,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[common], help=summary, description=about)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                continue
             shown = "today" if parameter.name == "run_day" else parameter.default
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",

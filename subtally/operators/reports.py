@@ -66,27 +66,36 @@ def avg_subscription_days(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def refund_rate_by_plan(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """The share of refunds among all charge attempts of a plan, failed ones included."""
+def refund_rate_by_plan(
+    payments: DataFrame, subscriptions: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
+    """The share of refunds among all charge attempts of a plan, failed ones included.
+
+    The payments are sampled for ``hot`` subscriptions, unless those are given.
+    """
+    key = "subscription_id"
+    attempts = payments.select(key, "payment_id", "refund_flag")
+    hot = hot or HotKeys.for_sums(attempts, key)
     counts = {"total_payments": F.lit(1), "refunded_count": is_refunded().cast("int")}
-    per_subscription = sums_by(payments, "subscription_id", **counts)
+    pieces = sums_by(hot.spread(attempts, by="payment_id"), key, hot=hot, **counts)
     return (
-        with_plan(per_subscription, subscriptions)
+        with_plan(pieces, subscriptions, hot)
         .groupBy("plan_type")
         .agg(*totals("total_payments", "refunded_count"))
         .withColumn("refund_rate_pct", percent("refunded_count", "total_payments"))
     )
 
 
-def first_vs_renewal_revenue(payments: DataFrame) -> DataFrame:
+def first_vs_renewal_revenue(payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Revenue of each subscription's first paid day against that of all its later days.
 
     Renewals are what remains of the total, so the payments are shuffled once and never joined back.
     Only the few hot subscriptions are cut into pieces, whose first days must be compared again.
+    The payments are sampled for them, unless they are given as ``hot``.
     """
     key, sums = "subscription_id", ("first_revenue", "first_count", "revenue", "payment_count")
     paid = paid_payments(payments)
-    hot = HotKeys.find(paid, key)
+    hot = hot or HotKeys.find(paid, key)
 
     def of_first_day(revenue: str, count: str) -> list[Column]:
         return [

@@ -69,6 +69,11 @@ class HotKeys(NamedTuple):
         """The keys to spread in a join; none if the dimension is small enough to be broadcast."""
         return cls(F.lit(False), 1) if fits_broadcast(dimension) else cls.find(rows, *key)
 
+    @classmethod
+    def for_sums(cls, rows: DataFrame, *key: str) -> "HotKeys":
+        """The keys to spread for ``sums_by``; none if the rows are few enough to be broadcast."""
+        return cls(F.lit(False), 1) if fits_broadcast(rows) else cls.find(rows, *key)
+
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Add the salt: a hash of the column ``by`` where the key is hot, else 0."""
         salt = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
@@ -104,18 +109,26 @@ def distinct_rows(rows: DataFrame) -> DataFrame:
     return in_bounded_tasks(rows, row_count, *rows.columns).distinct()
 
 
-def sums_by(rows: DataFrame, key: str, *within: Column | str, **values: Column) -> DataFrame:
+def sums_by(
+    rows: DataFrame, key: str, *within: Column | str, hot: HotKeys | None = None, **values: Column
+) -> DataFrame:
     """The sums of the named ``values`` per ``key`` and ``within``, where most groups are tiny.
 
     Summing those before the shuffle would hold a whole input split in memory and save nothing, so
     in a large table only the hot keys are. A join on ``key`` then needs no further shuffle.
+
+    Finding the hot keys and setting them aside take a read each. Rows that ``hot`` has spread need
+    neither: their sums are per salt too, and the caller adds them up after its join.
     """
-    rows = rows.select(key, *within, *(value.alias(name) for name, value in values.items()))
-    groups = rows.columns[: 1 + len(within)]
+    keys = [key, SALT] if hot else [key]
+    rows = rows.select(*keys, *within, *(value.alias(name) for name, value in values.items()))
+    groups = rows.columns[: len(keys) + len(within)]
 
     def summed(some: DataFrame) -> DataFrame:
         return some.groupBy(*groups).agg(*(F.sum(name).alias(name) for name in values))
 
+    if hot:
+        return summed(in_bounded_tasks(rows, hot.row_count, *keys))
     if fits_broadcast(rows) or (hot := HotKeys.find(rows, key)).row_count <= ROWS_PER_TASK:
         return summed(rows)
     evened = rows.where(~hot.is_hot).unionByName(summed(rows.where(hot.is_hot)))

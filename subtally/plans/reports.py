@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from subtally.days import today
 from subtally.operators import reports
 from subtally.operators.profiles import control_totals
+from subtally.operators.skew import HotKeys
 from subtally.plans.layers import publish
 from subtally.plans.tables import read
 from subtally.sources import Location, Snapshot, StoredSource, Warehouse, open_source
@@ -64,14 +65,19 @@ def avg_subscription_days(
     return reports.avg_subscription_days(subscriptions)
 
 
-def refund_rate_by_plan(spark: SparkSession, source: Location) -> DataFrame:
+def refund_rate_by_plan(
+    spark: SparkSession, source: Location, *, hot: HotKeys | None = None
+) -> DataFrame:
     """The share of each plan's charge attempts that were refunded."""
-    return reports.refund_rate_by_plan(*read(spark, source, "fact_payments", "fact_subscriptions"))
+    facts = read(spark, source, "fact_payments", "fact_subscriptions")
+    return reports.refund_rate_by_plan(*facts, hot)
 
 
-def first_vs_renewal_revenue(spark: SparkSession, source: Location) -> DataFrame:
+def first_vs_renewal_revenue(
+    spark: SparkSession, source: Location, *, hot: HotKeys | None = None
+) -> DataFrame:
     """Revenue split into first payments and renewals."""
-    return reports.first_vs_renewal_revenue(*read(spark, source, "fact_payments"))
+    return reports.first_vs_renewal_revenue(*read(spark, source, "fact_payments"), hot)
 
 
 def run_analyst_reports(
@@ -86,6 +92,8 @@ def run_analyst_reports(
     state = open_source(spark, source)
     if not isinstance(state, StoredSource):
         state = StoredSource(publish(spark, state, None, run_day))
+    # Two reports group the payments by subscription, and one sample serves both.
+    hot = HotKeys.find(*read(spark, state, "fact_payments"), "subscription_id")
     jobs = [
         partial(recent_daily_revenue, spark, state, run_day),
         partial(revenue_by_plan, spark, state),
@@ -93,8 +101,8 @@ def run_analyst_reports(
         partial(country_revenue_report, spark, state),
         partial(channel_efficiency, spark, state, run_day),
         partial(avg_subscription_days, spark, state, run_day),
-        partial(refund_rate_by_plan, spark, state),
-        partial(first_vs_renewal_revenue, spark, state),
+        partial(refund_rate_by_plan, spark, state, hot=hot),
+        partial(first_vs_renewal_revenue, spark, state, hot=hot),
     ]
     with Warehouse(spark, output, parallel_writes=len(jobs)).transaction() as changes:
 

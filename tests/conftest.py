@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from subtally.days import RUN_DAY_VARIABLE
+from subtally.operators.skew import HotKeys
 from subtally.session import build_session
 from subtally.sources import Snapshot
 from tests.awkward import awkward_rows
@@ -98,6 +99,19 @@ def root(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def keys_sampled(monkeypatch) -> list[str]:
+    """The key columns of each search for hot keys so far; every search reads its table."""
+    sampled, find = [], HotKeys.find
+
+    def note_and_find(rows, *key, **options):
+        sampled.extend(key)
+        return find(rows, *key, **options)
+
+    monkeypatch.setattr(HotKeys, "find", note_and_find)
+    return sampled
+
+
 @pytest.fixture
 def folders_read(monkeypatch) -> set[str]:
     """The warehouse folders that have been opened for reading so far."""

@@ -22,6 +22,12 @@ def test_help_lists_every_job(capsys):
     assert jobs().keys() <= set(capsys.readouterr().out.split())
 
 
+def test_what_jobs_hand_to_each_other_is_no_option(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["refund_rate_by_plan", "--help"])
+    assert "--hot" not in capsys.readouterr().out
+
+
 def test_options_reach_the_job(tables, tmp_path):
     source = tables(subscriptions=[subscription(1), subscription(2, start_date="2025-01-02")])
     cli.main(["renewals_due", source, "--run-day", "2025-03-02", "--save", f"{tmp_path}/due"])

@@ -96,6 +96,14 @@ def test_reports_are_stored_in_order_and_replaced(spark, small, finished, root):
             assert rows_of(report, *orders[name]) == rows_of(expected, *orders[name])
 
 
+def test_the_reports_share_one_sample_of_the_payments(
+    spark, small, finished, root, as_if_huge, keys_sampled
+):
+    totals = reports.run_analyst_reports(spark, finished, root)
+    assert keys_sampled == ["subscription_id"]
+    assert_same(totals, run_sql(definitions()["run_analyst_reports"], small))
+
+
 def test_a_report_on_a_warehouse_reads_only_its_mart(spark, finished):
     files = reports.revenue_by_plan(spark, finished).inputFiles()
     assert files and all("/mart_mrr_daily/" in file for file in files)

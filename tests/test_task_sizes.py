@@ -19,9 +19,9 @@ from subtally.plans import analyst_sql, business_days, refresh
 from subtally.plans.books import Books
 from subtally.plans.quality import revenue_reconciliation
 from subtally.plans.single_tables import mart_mrr_daily
-from subtally.plans.tables import MARTS
+from subtally.plans.tables import MARTS, read
 from subtally.sources import Warehouse
-from tests.support import assert_same, run_sql, sorted_rows
+from tests.support import assert_same, payment, run_sql, sorted_rows, subscription
 from tests.test_scale import plan_of
 
 PAYMENTS = 2_200_000
@@ -210,6 +210,41 @@ def test_refunds_are_counted_in_bounded_tasks(many):
     assert rows_and_tasks(rates) == ([("Pro", PAYMENTS, PAYMENTS // 4, 25.0)], 5)
 
 
+def test_refunds_are_counted_in_one_read_and_one_shuffle_of_the_payments(many):
+    plan = plan_of(reports.refund_rate_by_plan(*many[:2]))
+    assert plan.count(f"Range (0, {PAYMENTS},") == 1
+    # The other shuffle by this key is that of the subscriptions.
+    assert plan.count("hashpartitioning(subscription_id") == 2
+
+
+@pytest.mark.parametrize("shared", [True, False])
+def test_payment_reports_keep_odd_rows_when_spread(spark, tables, as_if_huge, monkeypatch, shared):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    # Made up for the test: ten payments of each kind, so that every id is there five times.
+    kinds = [
+        {"subscription_id": 1, "refund_flag": True},
+        {"subscription_id": 1, "payment_date": "2025-02-01"},
+        {"subscription_id": 2, "status": None},
+        {"subscription_id": 3},
+        {"subscription_id": None},
+    ]
+    source = tables(
+        subscriptions=[subscription(1), subscription(1), subscription(2, plan_type=None)],
+        payments=[payment(key, **kind) for kind in kinds for key in range(10)],
+    )
+    payments, subscriptions = read(spark, source, "fact_payments", "fact_subscriptions")
+    given = {"hot": skew.HotKeys.find(payments, "subscription_id")} if shared else {}
+    assert sorted_rows(reports.refund_rate_by_plan(payments, subscriptions, **given)) == [
+        (None, 10, 0, 0.0),
+        ("Basic", 40, 20, 50.0),
+    ]
+    assert sorted_rows(reports.first_vs_renewal_revenue(payments, **given)) == [
+        (reports.FIRST_PAYMENT, 0, 20),
+        (reports.RENEWAL_PAYMENT, 1000, 10),
+    ]
+
+
 def test_country_revenue_takes_as_many_tasks_when_the_owners_are_broadcast(many, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "1m")
     payments, subscriptions, users = many
