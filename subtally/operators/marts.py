@@ -15,22 +15,33 @@ from subtally.session import fits_broadcast
 DAILY_REVENUE_COLUMNS = ("date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu")
 
 
-def daily_revenue(payments: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def hot_subscriptions(payments: DataFrame, subscriptions: DataFrame) -> HotKeys:
+    """The keys to spread, which ``daily_revenue`` and ``restatement`` can share as ``hot``."""
+    return _hot_payers(payments, subscriptions, "plan_type")
+
+
+def daily_revenue(
+    payments: DataFrame, subscriptions: DataFrame, hot: HotKeys | None = None
+) -> DataFrame:
     """Revenue and paying subscriptions per day and plan.
 
     ``arpu`` is the mean net amount of a payment, not the revenue per user.
     """
-    hot = _hot_payers(payments, subscriptions, "plan_type")
+    hot = hot or hot_subscriptions(payments, subscriptions)
     return _as_daily(_revenue_per(F.col("payment_date"), "plan_type", payments, subscriptions, hot))
 
 
 def restatement(
-    before: DataFrame, after: DataFrame, added: DataFrame, subscriptions: DataFrame
+    before: DataFrame,
+    after: DataFrame,
+    added: DataFrame,
+    subscriptions: DataFrame,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """The daily revenue mart ``after`` payments were ``added``, with what changed in each row."""
     key = ["date", "plan_type"]
     previous = before.select(*key, F.col("daily_revenue").alias("previous_revenue"))
-    additions = with_plan(paid_by_day(added), subscriptions).groupBy(*key)
+    additions = with_plan(paid_by_day(added, hot), subscriptions, hot).groupBy(*key)
     additions = additions.agg(F.sum("payment_count").alias("added_payments"))
     compared = after.join(previous, key, "left").join(additions, key, "left")
     return compared.fillna(0, "added_payments")

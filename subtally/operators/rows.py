@@ -52,24 +52,28 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _extreme(rows, keys, order, F.min)
 
 
-def among(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+def among(stored: DataFrame, batch: DataFrame, *key: str, span: tuple | None = None) -> DataFrame:
     """The ``stored`` rows whose key is in ``batch``.
 
     Only the range that the batch spans in the first key column is read, which skips nearly all
     files when that column grows with time. A small batch needs no shuffle of what is read.
+    Given that range as ``span``, its lowest and highest value, the batch is not read to find it.
     """
-    low, high = (batch.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
+    low, high = span or (batch.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
     found = stored.where(F.col(key[0]).between(low, high)).join(batch, list(key), "left_semi")
     return found.to(stored.schema)
 
 
-def unseen(rows: DataFrame, seen: DataFrame, *key: str, row_count: int = 0) -> DataFrame:
+def unseen(
+    rows: DataFrame, seen: DataFrame, *key: str, row_count: int = 0, span: tuple | None = None
+) -> DataFrame:
     """Those of the distinct ``rows`` whose key is not in the much larger ``seen``.
 
     Given the ``row_count`` of both together, each task compares a bounded share of the keys.
+    ``span`` is the range of the rows' first key column, as for ``among``.
     """
     keys = in_bounded_tasks(rows.select(*key), row_count, *key)
-    return rows.join(among(seen, keys, *key), list(key), "left_anti")
+    return rows.join(among(seen, keys, *key, span=span), list(key), "left_anti")
 
 
 def bucket_offsets(rows: DataFrame, bucket: str, descending: bool = False) -> DataFrame:

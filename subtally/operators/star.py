@@ -73,13 +73,14 @@ def paid_payments(payments: DataFrame) -> DataFrame:
     return payments.where(is_paid() & F.col("subscription_id").isNotNull())
 
 
-def paid_by_day(payments: DataFrame) -> DataFrame:
+def paid_by_day(payments: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """``revenue`` and ``payment_count`` of the paid payments per subscription and ``date``.
 
     A subscription is left with one row per period however many payments it has, so that joins on it
-    are free of skew, and counting these rows counts distinct subscriptions.
+    are free of skew, and counting these rows counts distinct subscriptions. If the ``hot``
+    subscriptions are given, they keep a row per salt instead, which ``with_plan`` can join.
     """
-    return _paid_by(payments, F.col("payment_date").alias("date"))
+    return _paid_by(payments, F.col("payment_date").alias("date"), hot)
 
 
 def paid_by_month(payments: DataFrame) -> DataFrame:
@@ -111,9 +112,10 @@ def with_price(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     return lookup(subscriptions, plans, "plan_type", spread_by="subscription_id", how="left")
 
 
-def _paid_by(payments: DataFrame, period: Column) -> DataFrame:
+def _paid_by(payments: DataFrame, period: Column, hot: HotKeys | None = None) -> DataFrame:
     figures = {"revenue": F.col("net_amount"), "payment_count": F.lit(1)}
-    return sums_by(paid_payments(payments), "subscription_id", period, **figures)
+    paid = paid_payments(hot.spread(payments, by="payment_id") if hot else payments)
+    return sums_by(paid, "subscription_id", period, hot=hot, **figures)
 
 
 def _extended(rows: DataFrame, **computed: Column) -> DataFrame:

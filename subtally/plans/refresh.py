@@ -3,13 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subtally.functions.dates import is_among, month_number
 from subtally.operators import marts, star
-from subtally.operators.rows import among, unseen
+from subtally.operators.rows import among, total, unseen
 from subtally.plans.tables import MARTS, Tables
-from subtally.session import fits_broadcast
-from subtally.sources import Location, StoredSource, Transaction, Warehouse
+from subtally.session import cached, fits_broadcast
+from subtally.sources import Location, Parts, StoredSource, Transaction, Warehouse
 from subtally.sources.parts import months_of, months_with, parts_for_copying
 
 DAILY, BY_COUNTRY = "mart_mrr_daily", "mart_revenue_by_country"
@@ -39,8 +40,11 @@ def fold_payments(warehouse: Warehouse, payments: DataFrame, source: Tables) ->
     with warehouse.transaction() as changes:
         if changes.holds_readers:
             raise RuntimeError("the marts are older than the facts; finish the nightly run first")
-        added = changed = _add_payments(changes, star.fact_payments(payments))
+        facts = star.fact_payments(payments)
         subscriptions = source["subscriptions"]
+        if not any(name in changes for name in ("fact_payments", DAILY, BY_COUNTRY)):
+            return _first_load(changes, facts, subscriptions)
+        added = changed = _add_payments(changes, facts)
         has_star = all(name in changes for name in ("dim_users", "fact_subscriptions", BY_COUNTRY))
         if has_star:
             changed = added.unionByName(_add_customers(changes, source))
@@ -61,14 +65,32 @@ def fold_payments(warehouse: Warehouse, payments: DataFrame, source: Tables) ->
     return marts.restatement(before, changes.table(DAILY), added, subscriptions)
 
 
+def _first_load(changes: Transaction, facts: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Start the fact and the daily mart. All dates are new, so they need not be looked up."""
+    months = parts_for_copying(facts, month_number("payment_date"))
+    added = changes.append("fact_payments", facts, months)
+    hot = marts.hot_subscriptions(added, subscriptions)
+    same_months = Parts(month_number("date"), months.numbers, scattered=True)
+    daily = changes.replace(DAILY, marts.daily_revenue(added, subscriptions, hot), same_months)
+    return marts.restatement(daily.limit(0), daily, added, subscriptions, hot)
+
+
 def _add_payments(changes: Transaction, facts: DataFrame) -> DataFrame:
     name = "fact_payments"
     if name not in changes:
         return changes.append(name, facts, parts_for_copying(facts, month_number("payment_date")))
-    months = months_of(facts, "payment_date")
-    key, stored = "payment_id", changes.table(name, months)
-    row_count = 0 if fits_broadcast(facts.select(key)) else facts.count() + stored.count()
-    return changes.append(name, unseen(facts, stored, key, row_count=row_count), months)
+    key = "payment_id"
+    # One read of the batch tells its months, its size and the ids that it spans.
+    per_day = facts.groupBy("payment_date").agg(
+        F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high")
+    )
+    with cached(per_day):
+        months = months_of(per_day, "payment_date")
+        batch_size, low, high = per_day.agg(total("rows"), F.min("low"), F.max("high")).first()
+    stored = changes.table(name, months)
+    row_count = 0 if fits_broadcast(facts.select(key)) else batch_size + stored.count()
+    new = unseen(facts, stored, key, row_count=row_count, span=(low, high))
+    return changes.append(name, new, months)
 
 
 def _add_customers(changes: Transaction, source: Tables) -> DataFrame:

@@ -1,8 +1,12 @@
 from datetime import date, datetime, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from subtally.jobs import definitions
+from subtally.operators import skew
 from subtally.plans import loads, nightly, quality, refresh
-from subtally.plans.tables import FACTS, MARTS
+from subtally.plans.tables import FACTS, MARTS, Tables
 from subtally.sources import FileSource, Warehouse
 from tests.support import (
     RUN_DAY,
@@ -93,6 +97,46 @@ def test_a_refresh_of_one_payment_touches_one_month(spark, tables, root, folders
     assert len(folders_read & set(before.folders("fact_payments"))) == 1
 
 
+def test_a_first_load_samples_its_payments_once(spark, awkward, root, as_if_huge, keys_sampled):
+    result = refresh.incremental_mrr_refresh(spark, awkward, root)
+    assert keys_sampled == ["subscription_id"]
+    mart = result.drop("previous_revenue", "added_payments")
+    assert_same(mart, run_sql(definitions()["mart_mrr_daily"], awkward))
+
+
+def test_a_refresh_sizes_up_its_batch_in_one_read(spark, tables, root, as_if_huge):
+    paid = [payment(key, subscription_id=1) for key in (1, 2)]
+    source = Tables(spark, tables(payments=paid, subscriptions=[subscription(1)]))
+    warehouse, rows_read = Warehouse(spark, root), spark.sparkContext.accumulator(0)
+    is_read = F.udf(lambda _: rows_read.add(1) or True, "boolean")
+    refresh.fold_payments(warehouse, source["payments"].where("payment_id = 1"), source)
+    result = refresh.fold_payments(warehouse, source["payments"].where(is_read("amount")), source)
+    assert sorted_rows(result, "previous_revenue", "added_payments") == [(100, 1)]
+    # The other two reads look up its ids and copy its rows.
+    assert rows_read.value <= 3 * len(paid)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_a_refresh_keeps_odd_rows(spark, tables, root, configure, monkeypatch, broadcast_bytes):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 4)
+    # Made up for the test: repeated and null ids, a null plan, and one hot subscription.
+    known = [subscription(1), subscription(1), subscription(2, plan_type=None)]
+    first = [payment(key, subscription_id=1) for key in (1, 1, 2, 3, 4, None)]
+    first += [payment(5, subscription_id=2), payment(6), payment(7, subscription_id=3)]
+    second = [payment(key, subscription_id=1) for key in (1, 8, 8, None)]
+
+    def fold(payments: list[dict]) -> list[tuple]:
+        source = tables(payments=payments, subscriptions=known)
+        return sorted_rows(refresh.incremental_mrr_refresh(spark, source, root).drop("date"))
+
+    no_plan = (None, 1, 100, 100.0, None, 0)
+    assert fold(first) == [no_plan, ("Basic", 1, 1200, 100.0, None, 12)]
+    assert fold(second) == [no_plan, ("Basic", 1, 1800, 100.0, 1200, 6)]
+    assert fold([]) == [no_plan, ("Basic", 1, 1800, 100.0, 1800, 0)]
+
+
 def test_history_keeps_its_order_through_a_clock_change(spark, tables):
     pulls = [datetime(2025, 3, 9, 1) + timedelta(minutes=20 * step) for step in range(10)]
     rows = [
