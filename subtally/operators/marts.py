@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from subtally.functions.dates import days_between, month_start
 from subtally.functions.ratios import percent
 from subtally.operators.rows import total, union_all
-from subtally.operators.skew import SALT, HotKeys, in_bounded_tasks
+from subtally.operators.skew import HotKeys, in_bounded_tasks
 from subtally.operators.star import paid_by_day, paid_payments, with_owner, with_plan
 from subtally.session import fits_broadcast
 
@@ -153,11 +153,11 @@ def _revenue_per(
     Only the few hot subscriptions lie in several tasks, and have to be told apart by id afterwards.
     """
     key, paid = "subscription_id", hot.spread(paid_payments(payments), by="payment_id")
-    segments = subscriptions.select(key, segment)
+    payer, segments = hot.salted(key), subscriptions.select(key, segment)
     pieces = (
-        in_bounded_tasks(paid, hot.row_count, key, SALT)
-        .join(hot.replicate(segments), [key, SALT])
-        .groupBy(key, SALT, period.alias("period"), segment)
+        in_bounded_tasks(paid, hot.row_count, *payer)
+        .join(hot.replicate(segments), payer)
+        .groupBy(*payer, period.alias("period"), segment)
         .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
     )
     sums = [F.sum(name).alias(name) for name in ("revenue", "payment_count")]

@@ -9,7 +9,7 @@ from subtally.functions.dates import EPOCH
 from subtally.functions.payments import is_refunded
 from subtally.functions.ratios import percent, rounded_ratio
 from subtally.operators.rows import totals
-from subtally.operators.skew import SALT, HotKeys, in_bounded_tasks, sums_by
+from subtally.operators.skew import HotKeys, in_bounded_tasks, sums_by
 from subtally.operators.star import paid_payments, with_plan
 
 # The two kinds of payment in the revenue split.
@@ -104,12 +104,13 @@ def first_vs_renewal_revenue(payments: DataFrame, hot: HotKeys | None = None) ->
             *totals("revenue", "payment_count"),
         ]
 
-    by_payer = hot.spread(paid, by="payment_id").repartition(key, SALT)
+    payer = hot.salted(key)
+    by_payer = hot.spread(paid, by="payment_id").repartition(*payer)
     pieces = (
-        in_bounded_tasks(by_payer, hot.row_count, key, SALT)
-        .groupBy(key, SALT, "payment_date")
+        in_bounded_tasks(by_payer, hot.row_count, *payer)
+        .groupBy(*payer, "payment_date")
         .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
-        .groupBy(key, SALT)
+        .groupBy(*payer)
         .agg(F.min("payment_date").alias("payment_date"), *of_first_day("revenue", "payment_count"))
     )
     # All other subscriptions are complete by now, and are added up as if they were one.

@@ -61,8 +61,8 @@ class HotKeys(NamedTuple):
         pieces = PIECES_PER_PARTITION * tasks
         piece = max(sampled / pieces, 1)
         hot = [found for found, count in counts.items() if count >= max(piece, MIN_SIGHTINGS)]
-        salts = min(pieces, hottest) if hot and tasks > partitions else math.ceil(hottest / piece)
-        return cls(value.isin(hot), salts, row_count)
+        salts = min(pieces, hottest) if tasks > partitions else math.ceil(hottest / piece)
+        return cls(value.isin(hot), salts if hot else 1, row_count)
 
     @classmethod
     def for_join(cls, rows: DataFrame, dimension: DataFrame, *key: str) -> "HotKeys":
@@ -74,6 +74,14 @@ class HotKeys(NamedTuple):
         """The keys to spread for ``sums_by``; none if the rows are few enough to be broadcast."""
         return cls(F.lit(False), 1) if fits_broadcast(rows) else cls.find(rows, *key)
 
+    def salted(self, *key: str) -> list[str]:
+        """The columns by which to deal out, group and join spread rows.
+
+        A single salt is left out. Spark would fold it to a constant, no longer see that the rows
+        of a key lie together, and shuffle them again.
+        """
+        return [*key, SALT] if self.salts > 1 else list(key)
+
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Add the salt: a hash of the column ``by`` where the key is hot, else 0."""
         salt = F.pmod(F.xxhash64(by), F.lit(self.salts)).cast("int")
@@ -120,7 +128,7 @@ def sums_by(
     Finding the hot keys and setting them aside take a read each. Rows that ``hot`` has spread need
     neither: their sums are per salt too, and the caller adds them up after its join.
     """
-    keys = [key, SALT] if hot else [key]
+    keys = hot.salted(key) if hot else [key]
     rows = rows.select(*keys, *within, *(value.alias(name) for name, value in values.items()))
     groups = rows.columns[: len(keys) + len(within)]
 
@@ -155,7 +163,7 @@ def lookup(
     hot = HotKeys.find(rows, *key, bounded=bounded)
     spread = hot.spread(rows, spread_by)
     if bounded:
-        spread = in_bounded_tasks(spread, hot.row_count + dimension.count(), *key, SALT)
+        spread = in_bounded_tasks(spread, hot.row_count + dimension.count(), *hot.salted(*key))
     return spread.join(hot.replicate(dimension), [*key, SALT], how).drop(SALT)
 
 

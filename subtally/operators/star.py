@@ -9,7 +9,7 @@ from subtally.functions.dates import month_start
 from subtally.functions.payments import is_paid, net_amount
 from subtally.functions.subscriptions import has_cancel_date, length_days
 from subtally.operators.rows import literal_rows
-from subtally.operators.skew import SALT, HotKeys, distinct_rows, lookup, sums_by
+from subtally.operators.skew import HotKeys, distinct_rows, lookup, sums_by
 from subtally.sources.schemas import SchemaError
 
 # What the user dimension says about a user.
@@ -94,7 +94,7 @@ def with_plan(rows: DataFrame, subscriptions: DataFrame, hot: HotKeys | None = N
     Rows that ``hot`` has spread are joined on their salt too, so that they stay in their tasks.
     """
     key, plans = "subscription_id", subscriptions.select("subscription_id", "plan_type")
-    return rows.join(hot.replicate(plans), [key, SALT]) if hot else rows.join(plans, key)
+    return rows.join(hot.replicate(plans), hot.salted(key)) if hot else rows.join(plans, key)
 
 
 def with_owner(

@@ -217,6 +217,17 @@ def test_refunds_are_counted_in_one_read_and_one_shuffle_of_the_payments(many):
     assert plan.count("hashpartitioning(subscription_id") == 2
 
 
+def test_payments_without_a_hot_subscription_are_shuffled_once(many):
+    payments, subscriptions = many[0].where("subscription_id > 0"), many[1]
+    results_and_tables = [
+        (reports.refund_rate_by_plan(payments, subscriptions), 2),
+        (reports.first_vs_renewal_revenue(payments), 1),
+        (marts.daily_revenue(payments, subscriptions), 2),
+    ]
+    for result, table_count in results_and_tables:
+        assert plan_of(result).count("hashpartitioning(subscription_id") == table_count
+
+
 @pytest.mark.parametrize("shared", [True, False])
 def test_payment_reports_keep_odd_rows_when_spread(spark, tables, as_if_huge, monkeypatch, shared):
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
