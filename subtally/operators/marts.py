restart_warehouse_run: join the payments once for both revenue marts

Symptom: The daily and the country mart shared one shuffle of the payments, but each read, sorted, joined and grouped it in a stage of its own.
Evidence: Those were the costliest stages, 7 to 10 CPU seconds each on 5 million rows, with tasks of 186 MB that held a group per subscription and period.
Fix: The payments are joined once to each subscription's plan and country. A window in the join's sort order marks a subscription's first payment of a day and month, so payers are counted without a group per subscription.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1669 -> 1154 s, shuffle 5.27 -> 4.58 GB, spill 0.00 -> 0.00 GB, read 6.51 -> 5.66 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 194 -> 168 MB; at 6 GB of input CPU 6845 -> 4219 s, shuffle 32.12 -> 27.85 GB, spill 0.00 -> 0.00 GB, read 38.95 -> 33.92 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1696 -> 1105 s, shuffle 5.44 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.58 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 190 -> 168 MB.

@@ -2,18 +2,21 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subtally.functions.dates import days_between, month_start
 from subtally.functions.ratios import percent
 from subtally.operators.rows import total, union_all
-from subtally.operators.skew import HotKeys, in_bounded_tasks
+from subtally.operators.skew import HotKeys, ahead_of_join, in_bounded_tasks
 from subtally.operators.star import paid_by_day, paid_payments, with_owner, with_plan
 from subtally.session import fits_broadcast
 
 DAILY_REVENUE_COLUMNS = ("date", "plan_type", "paying_subscriptions", "daily_revenue", "arpu")
 
+# Beside the period, these tell the rows of ``revenue_figures`` apart.
+SEGMENT_COLUMNS = ("is_daily", "plan_type", "country")
+
 
 def hot_subscriptions(payments: DataFrame, subscriptions: DataFrame) -> HotKeys:
     """The keys to spread, which ``daily_revenue`` and ``restatement`` can share as ``hot``."""
@@ -28,7 +31,8 @@ def daily_revenue(
     ``arpu`` is the mean net amount of a payment, not the revenue per user.
     """
     hot = hot or hot_subscriptions(payments, subscriptions)
-    return _as_daily(_revenue_per(F.col("payment_date"), "plan_type", payments, subscriptions, hot))
+    pieces = _summed_pieces(F.col("payment_date"), "plan_type", payments, subscriptions, hot)
+    return _as_daily(_revenue_per(pieces, hot, "plan_type"))
 
 
 def restatement(
@@ -76,19 +80,21 @@ def country_revenue(payments: DataFrame, subscriptions: DataFrame, users: DataFr
     """
     owned = with_owner(subscriptions, users, "country")
     hot = _hot_payers(payments, owned, "country")
-    return _as_monthly(_revenue_per(month_start("payment_date"), "country", payments, owned, hot))
+    pieces = _summed_pieces(month_start("payment_date"), "country", payments, owned, hot)
+    return _as_monthly(_revenue_per(pieces, hot, "country"))
 
 
 def revenue_figures(payments: DataFrame, subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """The rows of both revenue marts as one small result, which ``revenue_marts`` takes apart.
 
-    Both halves send the payments to the same tasks, so Spark reads and shuffles them only once.
+    A subscription has a row for its plan and one for its country, so the payments are read,
+    shuffled, sorted and joined only once for both.
     """
     owned = with_owner(subscriptions, users, "country")
     hot = _hot_payers(payments, owned, "country")
-    daily = _revenue_per(F.col("payment_date"), "plan_type", payments, subscriptions, hot)
-    monthly = _revenue_per(month_start("payment_date"), "country", payments, owned, hot)
-    return union_all([daily.withColumn("is_daily", F.lit(True)), monthly])
+    plans = subscriptions.select("subscription_id", "plan_type", F.lit(True).alias("is_daily"))
+    countries = owned.select("subscription_id", "country")
+    return _revenue_per(_marked_pieces(payments, plans, countries, hot), hot, *SEGMENT_COLUMNS)
 
 
 def revenue_marts(figures: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,29 +150,70 @@ def _hot_payers(payments: DataFrame, subscriptions: DataFrame, segment: str) ->
     return HotKeys.find(paid, key, bounded=True)
 
 
-def _revenue_per(
+def _summed_pieces(
     period: Column, segment: str, payments: DataFrame, subscriptions: DataFrame, hot: HotKeys
 ) -> DataFrame:
-    """``revenue``, ``payment_count`` and distinct ``payers`` per period and subscriptions' column.
+    """The paid payments of each subscription, summed per period and subscriptions' column.
 
     The payments are shuffled once: those of a subscription are summed where the join has put them.
-    Only the few hot subscriptions lie in several tasks, and have to be told apart by id afterwards.
     """
     key, paid = "subscription_id", hot.spread(paid_payments(payments), by="payment_id")
     payer, segments = hot.salted(key), subscriptions.select(key, segment)
-    pieces = (
+    return (
         in_bounded_tasks(paid, hot.row_count, *payer)
         .join(hot.replicate(segments), payer)
         .groupBy(*payer, period.alias("period"), segment)
         .agg(F.sum("net_amount").alias("revenue"), F.count("*").alias("payment_count"))
+        .withColumn("payers", F.lit(1))
     )
+
+
+def _marked_pieces(
+    payments: DataFrame, plans: DataFrame, countries: DataFrame, hot: HotKeys
+) -> DataFrame:
+    """Each paid payment under its day and plan, and again under its month and country.
+
+    Only a subscription's first payment in a period counts as a payer. A repeated row of
+    ``plans`` or ``countries`` repeats the revenue, but not the payer.
+    """
+    key = "subscription_id"
+    payer, paid = hot.salted(key), hot.spread(paid_payments(payments), by="payment_id")
+    by_day = Window.partitionBy(*payer, "month").orderBy("payment_date")
+    placed = (
+        ahead_of_join(paid, hot.row_count, *payer)
+        .withColumn("month", month_start("payment_date"))
+        .withColumns({"place": F.row_number().over(by_day), "first_of_day": F.rank().over(by_day)})
+    )
+    alike = Window.partitionBy(*payer, *SEGMENT_COLUMNS).orderBy(key)
+    segments = union_all(
+        ahead_of_join(hot.replicate(rows), hot.row_count, *payer) for rows in (plans, countries)
+    ).withColumn("is_repeat", F.row_number().over(alike) > 1)
+
+    is_daily = F.col("is_daily")
+    is_first = F.col("place") == F.when(is_daily, F.col("first_of_day")).otherwise(1)
+    return placed.join(segments, payer).select(
+        key,
+        F.when(is_daily, F.col("payment_date")).otherwise(F.col("month")).alias("period"),
+        *SEGMENT_COLUMNS,
+        F.col("net_amount").alias("revenue"),
+        F.lit(1).alias("payment_count"),
+        (is_first & ~F.col("is_repeat")).cast("int").alias("payers"),
+    )
+
+
+def _revenue_per(pieces: DataFrame, hot: HotKeys, *segment: str) -> DataFrame:
+    """The pieces' ``revenue``, ``payment_count`` and distinct ``payers`` per period and segment.
+
+    Only the few hot subscriptions lie in several tasks, and have to be told apart by id.
+    """
     sums = [F.sum(name).alias(name) for name in ("revenue", "payment_count")]
     if hot.salts == 1:
-        return pieces.groupBy("period", segment).agg(*sums, F.count("*").alias("payers"))
-    payers = F.when(F.isnull("hot_payer"), F.col("pieces")).otherwise(1)
+        return pieces.groupBy("period", *segment).agg(*sums, total("payers").alias("payers"))
+    hot_payer = F.when(hot.is_hot, F.col("subscription_id")).alias("hot_payer")
+    payers = F.when(F.isnull("hot_payer"), F.col("payers")).otherwise(1)
     return (
-        pieces.groupBy("period", segment, F.when(hot.is_hot, F.col(key)).alias("hot_payer"))
-        .agg(*sums, F.count("*").alias("pieces"))
-        .groupBy("period", segment)
+        pieces.groupBy("period", *segment, hot_payer)
+        .agg(*sums, F.sum("payers").alias("payers"))
+        .groupBy("period", *segment)
         .agg(*sums, total(payers).alias("payers"))
     )

@@ -107,6 +107,18 @@ def in_bounded_tasks(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
     return rows.repartition(max(math.ceil(row_count / ROWS_PER_TASK), cores), *key)
 
 
+def ahead_of_join(rows: DataFrame, row_count: int, *key: str) -> DataFrame:
+    """Deal out one side of a join by its ``key``, so that a window can share the join's shuffle.
+
+    Like a join that directly follows ``in_bounded_tasks``, many rows get at least one task per
+    shuffle partition. Both sides must be given the same ``row_count``.
+    """
+    if row_count <= ROWS_PER_TASK:
+        return rows.repartition(*key)
+    at_least = shuffle_partitions(rows.sparkSession) * ROWS_PER_TASK
+    return in_bounded_tasks(rows, max(row_count, at_least), *key)
+
+
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """The distinct rows of a table in which few repeat.
 

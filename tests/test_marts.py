@@ -2,7 +2,9 @@
 
 from datetime import date
 
-from subtally.operators import marts, star
+import pytest
+
+from subtally.operators import marts, skew, star
 from subtally.plans import reports, single_tables
 from subtally.plans.tables import read
 from tests.support import RUN_DAY, payment, rows_of, sorted_rows, subscription, user
@@ -42,3 +44,40 @@ def test_a_user_with_two_rows_doubles_sums_but_not_distinct_counts(spark, tables
     users = star.dim_users(users)
     assert sorted_rows(marts.country_revenue(*facts, users)) == [("KR", date(2025, 1, 1), 200, 1)]
     assert rows_of(marts.user_cohorts(users, RUN_DAY)) == [(date(2025, 6, 1), None, 2, 1, 1)]
+
+
+@pytest.mark.parametrize("sampled", [0.001, 1.0], ids=["even", "hot"])
+def test_both_revenue_marts_keep_odd_rows(spark, tables, as_if_huge, monkeypatch, sampled):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", sampled)
+    first, second, february = date(2025, 1, 1), date(2025, 1, 2), date(2025, 2, 1)
+    # Made up for the test: repeated ids, and nulls for a plan, a country, an owner and a date.
+    days = [None, first, second, february] * 2
+    source = tables(
+        users=[user(1, country="KR"), user(1, country="KR"), user(2)],
+        subscriptions=[
+            *(subscription(1, user_id=owner) for owner in (1, 2)),
+            subscription(2, user_id=2, plan_type=None),
+            subscription(3),
+        ],
+        payments=[
+            *(payment(key, subscription_id=1, payment_date=day) for key, day in enumerate(days)),
+            *(payment(9, subscription_id=key) for key in (2, 2, 3, 4, None)),
+        ],
+    )
+    facts = read(spark, source, "fact_payments", "fact_subscriptions", "dim_users")
+    daily, by_country = marts.revenue_marts(marts.revenue_figures(*facts))
+    assert sorted_rows(daily.drop("arpu")) == [
+        (None, "Basic", 1, 400),
+        (first, None, 1, 200),
+        (first, "Basic", 2, 500),
+        (second, "Basic", 1, 400),
+        (february, "Basic", 1, 400),
+    ]
+    assert sorted_rows(by_country) == [
+        (None, None, 200, 1),
+        (None, first, 600, 2),
+        (None, february, 200, 1),
+        ("KR", None, 400, 1),
+        ("KR", first, 800, 1),
+        ("KR", february, 400, 1),
+    ]

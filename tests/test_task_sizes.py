@@ -295,6 +295,15 @@ def test_the_revenue_marts_are_built_together_in_bounded_tasks(many_users):
     assert tasks == 7
 
 
+@pytest.mark.parametrize("least_id", [0, 1], ids=["hot", "even"])
+def test_the_revenue_marts_share_one_join_of_the_payments(many, least_id):
+    payments = many[0].where(F.col("subscription_id") >= least_id)
+    plan = plan_of(marts.revenue_figures(payments, *many[1:]))
+    assert len(re.findall(r"Left keys .*\[subscription_id", plan)) == 1
+    # Payments, plans and countries are shuffled once each.
+    assert plan.count("hashpartitioning(subscription_id") == 3
+
+
 def test_a_reconciliation_finds_missing_owners_in_bounded_tasks(spark, many_users):
     payments, subscriptions, users = many_users
     daily = spark.sql("SELECT DATE '2025-01-30' AS date, 2000L AS daily_revenue")
